@@ -33,7 +33,9 @@ def _value(scalar: str, nesting: int = _PLAIN_NESTING) -> str:
     if nesting == 0:
         return f"(?>{scalar})"
     inner = _value(scalar, nesting - 1)
-    containers = (_listed("[", inner, "]"), _listed("(", inner, ")"), _listed("{", _entry(_STRING, inner), "}"))
+    # Without a comma, parentheses make no tuple.
+    a_tuple = rf"(?=\( *+{inner} *+,)" + _listed("(", inner, ")")
+    containers = (_listed("[", inner, "]"), a_tuple, _listed("{", _entry(_STRING, inner), "}"))
     return f"(?>{scalar}|{'|'.join(containers)})"
 
 

@@ -4,94 +4,129 @@ Nodes move to the neighbouring community that raises modularity most. When that
 node and the search goes on in the smaller graph.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchstats.graph.components import both_ways, connected_components, relabel
+from watchstats.graph.components import both_ways, connected_components, follow_labels, relabel
 from watchstats.operators.skew import HotKeys, salted_join
 from watchstats.operators.windows import KeyedRows
 from watchstats.scratch import materialize, materialize_with
 
 # Only this share of the nodes may move in one sweep; if all did, neighbours would swap places forever.
-_MOVING_PERCENT = 70
+_MOVING_PERCENT = 85
 
 
-def communities(edges: DataFrame, sweeps_per_level: int = 4, min_gain: float = 0.01) -> DataFrame:
+def communities(edges: DataFrame, **search) -> DataFrame:
     """For each `node` of an undirected weighted graph: the smallest node of its `community`, and its `size`.
 
-    The search ends with the first level that adds less than `min_gain` to modularity. Every community is connected.
+    Every community is connected. See `modularity_labels` for the options of the search.
     """
-    first_level, totals = materialize_with(_merge_parallel(both_ways(edges)), volume=F.sum("weight"))
-    links, levels, reached = first_level, [], -1.0
-    hubs = first_hubs = HotKeys.find(links, ["src"])
-    while totals["volume"]:
-        labels, modularity = _move_nodes(links, hubs, totals["volume"], sweeps_per_level, seed=len(levels))
-        levels.append(labels)
-        if modularity < reached + min_gain:
-            break
-        reached = modularity
-        links = materialize(_merge_parallel(relabel(links, labels, hubs)))
-        hubs = HotKeys.find(links, ["src"])
+    graph = _Graph.of(both_ways(edges))
+    # A node that leaves can cut its community in two. Separating such parts only raises modularity.
+    ends = graph.links.where("src < dst").select("src", "dst", F.struct("src", "dst").alias("edge"))
+    labels = materialize(_search(graph, **search))
+    inner = relabel(ends, labels, graph.hubs).where("src = dst").select("edge.*")
+    return connected_components(labels.select("node"), inner).withColumnRenamed("component", "community")
 
-    nodes = first_level.select(F.col("src").alias("node")).distinct()
-    labels = levels.pop() if levels else nodes.withColumn("label", F.col("node"))
-    for finer in reversed(levels):
-        coarser = labels.select(F.col("node").alias("label"), F.col("label").alias("coarser"))
-        labels = salted_join(finer, coarser, ["label"], spread_by=["node"]).select("node", F.col("coarser").alias("label"))
 
-    # A node that leaves can cut its community in two. Separating such parts only raises modularity.
-    ends = first_level.where("src < dst").select("src", "dst", F.struct("src", "dst").alias("edge"))
-    inner = relabel(ends, materialize(labels), first_hubs).where("src = dst").select("edge.*")
-    return connected_components(nodes, inner).withColumnRenamed("component", "community")
+def modularity_labels(edges: DataFrame, **search) -> DataFrame:
+    """A `label` for each `node`, such that modularity is high. Cheaper than `communities`, but not always connected.
+
+    A level ends after `sweeps` sweeps, and the search ends when a level adds less than `min_gain` to modularity.
+    """
+    return _search(_Graph.of(both_ways(edges)), **search)
+
+
+@dataclass(frozen=True)
+class _Graph:
+    """One level of the search. `links` has each edge in both directions, with the `degree` of its `src`."""
 
+    links: DataFrame
+    hubs: HotKeys
+    nodes: int
+    volume: float
 
-def _merge_parallel(links: DataFrame) -> DataFrame:
-    return links.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("weight"))
+    @classmethod
+    def of(cls, links: DataFrame) -> "_Graph":
+        merged, totals = materialize_with(
+            links.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("weight")),
+            nodes=F.count_distinct("src"),
+            volume=F.sum("weight"),
+        )
+        hubs = HotKeys.find(merged, ["src"], at_most=totals.nodes)
+        with_degrees = KeyedRows.of(merged, ["src"], hot=hubs).with_aggregates(degree=F.sum("weight")).rows()
+        return cls(materialize(with_degrees), hubs, totals.nodes, totals.volume)
+
+    def crowded(self, members: DataFrame) -> HotKeys:
+        return HotKeys.find(members, ["label"], at_most=self.nodes)
 
 
-def _move_nodes(links: DataFrame, hubs: HotKeys, volume: float, sweeps: int, seed: int) -> tuple[DataFrame, float]:
-    """Start with every node on its own. Return the best labels seen within the sweeps, and their modularity."""
-    degrees = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-    members, large = degrees.withColumn("label", F.col("node")), HotKeys({})
+def _search(graph: _Graph, sweeps: int = 4, min_gain: float = 0.01) -> DataFrame:
+    levels, nodes = [], graph.nodes
+    while True:
+        labels, gain = _move_nodes(graph, sweeps, min_gain)
+        levels.append(labels)
+        if gain < min_gain:
+            return follow_labels(levels, nodes).select("node", "label")
+        graph = _Graph.of(relabel(graph.links, labels, graph.hubs))
+
+
+def _move_nodes(graph: _Graph, sweeps: int, min_gain: float) -> tuple[DataFrame, float]:
+    """Start with every node on its own. Return the best labels seen, and how much modularity they add."""
+    members = graph.links.select(F.col("src").alias("node"), F.col("src").alias("label"), "degree").distinct()
     seen = []
     for sweep in range(sweeps + 1):
         choices, totals = materialize_with(
-            _choices(links, members, hubs, large, volume),
-            modularity=F.sum("modularity"),
-            restless=F.count_if(F.col("choice") != F.col("label")),
+            _choices(graph, members), modularity=F.zeroifnull(F.sum("modularity")), promise=F.zeroifnull(F.sum("gain"))
         )
-        seen.append((choices.select("node", "label"), totals["modularity"]))
-        if not totals["restless"]:
+        seen.append((totals.modularity, choices.select("node", "label")))
+        if totals.promise < 2 * min_gain:
             break
-        may_move = F.pmod(F.xxhash64("node", F.lit(seed), F.lit(sweep)), 100) < _MOVING_PERCENT
-        members = choices.select("node", "degree", F.when(may_move, F.col("choice")).otherwise(F.col("label")).alias("label"))
-        large = HotKeys.find(members, ["label"])
-    return max(seen, key=lambda candidate: candidate[1])
-
-
-def _choices(links: DataFrame, members: DataFrame, hubs: HotKeys, large: HotKeys, volume: float) -> DataFrame:
-    """For each node: the community it would do best in, and its part of the present modularity."""
-    members = KeyedRows.of(members, ["label"], hot=large).with_aggregates(size=F.sum("degree")).rows()
-    targets = members.select(F.col("node").alias("dst"), F.col("label").alias("option"), "size")
-    is_loop = F.col("src") == F.col("dst")
-    staying = targets.withColumns({"src": F.col("dst"), "weight": F.lit(0.0)})
+        members = _move_some(choices, sweep) if sweep else _gather(graph, choices)
+    modularity, labels = max(seen, key=lambda candidate: candidate[0])
+    return labels, modularity - seen[0][0]
+
+
+def _choices(graph: _Graph, members: DataFrame) -> DataFrame:
+    """For each node: its part of the present `modularity`, its best `choice` of label, and the `gain` from moving."""
+    sized = KeyedRows.of(members, ["label"], hot=graph.crowded(members)).with_aggregates(size=F.sum("degree")).rows()
+    neighbours = salted_join(
+        graph.links, sized.select(F.col("node").alias("dst"), "label", "size"), ["dst"], spread_by=["src"], hot=graph.hubs
+    )
     options = (
-        salted_join(links, targets, ["dst"], spread_by=["src"], hot=hubs)
-        .unionByName(staying)
-        .groupBy(F.col("src").alias("node"), "option")
+        neighbours.withColumnRenamed("src", "node")
+        .unionByName(sized, allowMissingColumns=True)
+        .groupBy("node", "degree", "label")
         .agg(
-            F.sum(F.when(is_loop, 0.0).otherwise(F.col("weight"))).alias("pull"),
-            F.sum("weight").alias("inner"),
+            F.bool_or(F.col("dst").isNull()).alias("is_own"),
+            F.zeroifnull(F.sum(F.when(F.col("dst") != F.col("node"), F.col("weight")))).alias("pull"),
+            F.zeroifnull(F.sum("weight")).alias("pull_with_loop"),
             F.max("size").alias("size"),
         )
     )
-    degree, size, is_own = F.col("degree"), F.col("size"), F.col("option") == F.col("label")
-    gain = F.col("pull") - degree * F.when(is_own, size - degree).otherwise(size) / volume
-    return (
-        salted_join(options, members.drop("size"), ["node"], spread_by=["option"], hot=hubs)
-        .groupBy("node", "label", "degree")
-        .agg(
-            F.max_by("option", F.struct(gain, is_own, "option")).alias("choice"),
-            F.sum(F.when(is_own, (F.col("inner") - degree * size / volume) / volume)).alias("modularity"),
-        )
+    degree, size, is_own, volume = F.col("degree"), F.col("size"), F.col("is_own"), F.lit(graph.volume)
+    worth = 2 * (F.col("pull") - degree * F.when(is_own, size - degree).otherwise(size) / volume) / volume
+    return options.groupBy("node", "degree").agg(
+        F.max(F.when(is_own, F.col("label"))).alias("label"),
+        F.max(F.when(is_own, (F.col("pull_with_loop") - degree * size / volume) / volume)).alias("modularity"),
+        F.max_by("label", F.struct(worth, is_own, "label")).alias("choice"),
+        (F.max(worth) - F.max(F.when(is_own, worth))).alias("gain"),
     )
+
+
+def _gather(graph: _Graph, choices: DataFrame) -> DataFrame:
+    """The first move of a level. A lone node that is chosen is leaving too, so its followers go where it goes."""
+    chosen = choices.select("node", "degree", F.col("choice").alias("label"))
+    onward = choices.select(F.col("node").alias("label"), F.col("choice").alias("onward"))
+    followed = salted_join(chosen, onward, ["label"], spread_by=["node"], hot=graph.crowded(chosen))
+    # Two nodes that choose each other meet at the smaller one.
+    label = F.when(F.col("onward") == F.col("node"), F.least("node", "label")).otherwise(F.col("label"))
+    settled = followed.select("node", label.alias("label"), "degree")
+    return follow_labels([settled, settled], graph.nodes)
+
+
+def _move_some(choices: DataFrame, sweep: int) -> DataFrame:
+    may_move = F.pmod(F.xxhash64("node", F.lit(sweep)), 100) < _MOVING_PERCENT
+    return choices.select("node", F.when(may_move, F.col("choice")).otherwise(F.col("label")).alias("label"), "degree")

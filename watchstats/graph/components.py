@@ -5,6 +5,8 @@ ranked node of its neighbourhood. Under a fresh random ranking that removes a co
 long chain takes a logarithmic number of steps, and the graph only ever shrinks.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,20 +17,21 @@ from watchstats.scratch import materialize, materialize_with
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """For each of the distinct `nodes`: the smallest node of its `component`, and that component's `size`."""
-    merges: list[DataFrame] = []
+    merges, link_counts = [], []
     while True:
         links, found = materialize_with(both_ways(edges.where("src != dst")).distinct(), links=F.count("*"))
-        if not found["links"]:
+        link_counts.append(found.links)
+        if not found.links:
             break
         merges.append(materialize(_pick_leaders(links, step=len(merges))))
-        edges = relabel(links.where("src < dst"), merges[-1], HotKeys.find(links, ["src"]))
+        edges = relabel(links.where("src < dst"), merges[-1], HotKeys.find(links, ["src"], at_most=found.links))
 
-    roots = nodes.withColumn("label", F.col("node")).limit(0)
-    for leaders in reversed(merges):
-        roots = _follow(leaders, roots)
-    labelled = materialize(nodes.join(roots, "node", "left").withColumn("label", F.coalesce("label", "node")))
-    named = KeyedRows.of(labelled, ["label"]).with_aggregates(component=F.min("node"), size=F.count("*"))
-    return named.rows().select("node", "component", "size")
+    labelled = nodes.withColumn("label", F.col("node"))
+    if merges:
+        roots = follow_labels(merges, nodes_at_most=link_counts[0])
+        labelled = materialize(nodes.join(roots, "node", "left").withColumn("label", F.coalesce("label", "node")))
+    groups = KeyedRows.of(labelled, ["label"], hot=HotKeys.find(labelled, ["label"], at_most=link_counts[0]))
+    return groups.with_aggregates(component=F.min("node"), size=F.count("*")).rows().select("node", "component", "size")
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -45,6 +48,17 @@ def relabel(edges: DataFrame, labels: DataFrame, hubs: HotKeys) -> DataFrame:
     return edges.drop("src", "dst").withColumnsRenamed({"src_label": "src", "dst_label": "dst"})
 
 
+def follow_labels(steps: Sequence[DataFrame], nodes_at_most: int) -> DataFrame:
+    """Chain mappings from `node` to `label`, first to last. A label that the next mapping does not know is final."""
+    final = steps[-1]
+    for earlier in reversed(steps[:-1]):
+        onward = final.select(F.col("node").alias("label"), F.col("label").alias("onward"))
+        crowded = HotKeys.find(earlier, ["label"], at_most=nodes_at_most)
+        followed = salted_join(earlier, onward, ["label"], "left", spread_by=["node"], hot=crowded)
+        final = followed.withColumn("label", F.coalesce("onward", "label")).drop("onward")
+    return final
+
+
 def _pick_leaders(links: DataFrame, step: int) -> DataFrame:
     # Every other step ranks by name instead, which folds a whole star around its smallest node at once.
     def rank(end: str) -> Column:
@@ -53,10 +67,3 @@ def _pick_leaders(links: DataFrame, step: int) -> DataFrame:
 
     lowest = F.min(F.least(rank("src"), rank("dst")))
     return links.groupBy(F.col("src").alias("node")).agg(lowest["node"].alias("label"))
-
-
-def _follow(leaders: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pass each label on to where later steps took it."""
-    onward = roots.select(F.col("node").alias("label"), F.col("label").alias("root"))
-    followed = salted_join(leaders, onward, ["label"], "left", spread_by=["node"])
-    return followed.select("node", F.coalesce("root", "label").alias("label"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchstats.graph.communities import communities
+from watchstats.graph.communities import communities, modularity_labels
 from watchstats.graph.components import both_ways
 from watchstats.graph.pagerank import pagerank
 from watchstats.operators.sessions import title_moves, title_transitions
@@ -19,8 +19,16 @@ def title_flow_rank(plays: DataFrame) -> DataFrame:
 
 def title_communities(plays: DataFrame) -> DataFrame:
     """Divide the titles into connected groups, such that viewers mostly move within a group."""
-    edges = title_moves(plays).select("from_content_id", "to_content_id", F.lit(1)).toDF("src", "dst", "weight")
-    return communities(edges).toDF("content_id", "community_id", "community_titles")
+    return communities(_move_edges(plays)).toDF("content_id", "community_id", "community_titles")
+
+
+def title_themes(plays: DataFrame) -> DataFrame:
+    """A `theme` for each title that viewers move to or from: a cheaper stand-in for its community."""
+    return modularity_labels(_move_edges(plays), sweeps=2, min_gain=0.02).toDF("content_id", "theme")
+
+
+def _move_edges(plays: DataFrame) -> DataFrame:
+    return title_moves(plays).select("from_content_id", "to_content_id", F.lit(1)).toDF("src", "dst", "weight")
 
 
 def co_occurrences(timelines: KeyedRows, reach: int, stretch: Column) -> DataFrame:

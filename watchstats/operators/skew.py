@@ -36,9 +36,16 @@ class HotKeys:
     slices: dict[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], rows_per_slice: int | None = None) -> "HotKeys":
-        """Estimate the size of each key from a sample of the key columns. This runs one Spark job."""
+    def find(
+        cls, rows: DataFrame, keys: Sequence[str], *, rows_per_slice: int | None = None, at_most: float = math.inf
+    ) -> "HotKeys":
+        """Estimate the size of each key from a sample of the key columns.
+
+        This runs one Spark job, unless the caller knows that no key has more than `at_most` rows and that is few.
+        """
         limit = rows_per_slice or int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        if at_most <= limit:
+            return cls({})
         sightings = min(_SIGHTINGS, limit)
         heaviest = (
             rows.select(*keys)

@@ -67,6 +67,6 @@ def forecast_hourly_plays(spark: SparkSession, data_dir: str, *, as_of: date = F
 
 
 def split_shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A viewing profile for each persona of each account, with title communities standing for taste."""
+    """A viewing profile for each persona of each account, with learned title themes standing for taste."""
     plays = load_plays(spark, data_dir)
-    return persona_profiles(plays, title_graph.title_communities(plays).withColumnRenamed("community_id", "theme"))
+    return persona_profiles(plays, title_graph.title_themes(plays))

@@ -91,7 +91,7 @@ def heavy_hitters(plays: DataFrame, share: float = 0.002) -> DataFrame:
         .agg(F.sum("plays").alias("plays"), *leaders)
         .unpivot("plays", list(keys), "key_kind", "leaders")
         .select("key_kind", "plays", F.inline("leaders"))
-        .where(F.col("count") >= share * F.col("plays") * (1 - 1e-12))
+        .where(item.isNotNull() & (F.col("count") / F.col("plays") >= share))
         .select(
             kind,
             F.when(kind == "viewer", item).when(kind == "pair", unpacked[0]).alias("user_id"),
