@@ -5,7 +5,7 @@ import json
 import warnings
 
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -97,7 +97,7 @@ VALUES = st.recursive(
 @st.composite
 def damaged_bags(draw) -> list[str]:
     """A bag, and what it becomes when any one of its characters is dropped, or replaced by some junk."""
-    write = draw(st.sampled_from([repr, lambda value: json.dumps(value, ensure_ascii=False)]))
+    write = draw(st.sampled_from([repr, json.dumps, lambda value: json.dumps(value, ensure_ascii=False)]))
     entries = draw(st.lists(st.tuples(KEYS, VALUES), max_size=3))
     bag = "{" + ", ".join(f"{write(key)}: {write(value)}" for key, value in entries) + "}"
     junk = draw(st.sampled_from(list("{}[](),:'\"\\#0u-. \n")))
@@ -114,7 +114,13 @@ def as_python_reads_it(bag: str) -> dict | None:
     return literal if isinstance(literal, dict) else None
 
 
-@settings(max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
+def as_stored(text: str) -> str:
+    """Python keeps escaped surrogates as they are, but a UTF-8 column can only hold whole characters."""
+    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
+# A failure names its bag, so there is no need to shrink, which would take a Spark job per attempt.
+@settings(max_examples=6, deadline=None, derandomize=True, phases=[Phase.generate], suppress_health_check=[*HealthCheck])
 @given(st.lists(damaged_bags(), min_size=40, max_size=40))
 def test_the_fast_path_never_disagrees_with_python(spark, families):
     bags = bag_frame(spark, {bag for family in families for bag in family})
@@ -123,6 +129,6 @@ def test_the_fast_path_never_disagrees_with_python(spark, families):
         literal = as_python_reads_it(bag)
         value = (literal or {}).get(LANGUAGE, "")
         assert is_dict == (literal is not None), bag
-        assert language == (None if value is None else str(value)), bag
-        named = [(key, value in (None, "")) for key, value in (literal or {}).items() if isinstance(key, str)]
-        assert sorted(keys or []) == sorted(named), bag
+        assert language == (None if value is None else as_stored(str(value))), bag
+        named = {as_stored(key): value for key, value in (literal or {}).items() if isinstance(key, str)}
+        assert sorted(keys or []) == sorted((key, value in (None, "")) for key, value in named.items()), bag

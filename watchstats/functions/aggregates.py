@@ -52,12 +52,12 @@ def most_counted(value: Column, count: Column) -> Column:
 
 def hour_counts() -> Column:
     """The number of plays in each of the 24 hours: a summary that can be stored and added up later."""
-    return F.array(*[F.count_if(F.col("hour_segment") == hour) for hour in HOURS])
+    return F.array(*[F.expr(f"count_if(hour_segment = {hour})") for hour in HOURS])
 
 
-def sum_hour_counts(counts: Column) -> Column:
+def sum_hour_counts(counts: str) -> Column:
     """Add up the `hour_counts` of a group, hour by hour."""
-    return F.array(*[F.sum(counts[hour]) for hour in HOURS])
+    return F.array(*[F.expr(f"sum({counts}[{hour}])") for hour in HOURS])
 
 
 def busiest_hour(counts: Column) -> Column:

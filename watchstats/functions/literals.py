@@ -21,7 +21,7 @@ def values_of(bags: pa.Array, key: str) -> pa.Array:
         found = properties.get(key, "")
         return None if found is None else _encodable(str(found))
 
-    return pa.array(_read_each(bags, value, broken=""), pa.string())
+    return _read_each(bags, value, pa.string(), broken="")
 
 
 def keys_of(bags: pa.Array) -> pa.Array:
@@ -31,15 +31,17 @@ def keys_of(bags: pa.Array) -> pa.Array:
         named = {_encodable(key): value for key, value in properties.items() if isinstance(key, str)}
         return [(key, value in (None, "")) for key, value in named.items()]
 
-    return pa.array(_read_each(bags, keys, broken=None), _KEY_LIST)
+    return _read_each(bags, keys, _KEY_LIST, broken=None)
 
 
 def are_dicts(bags: pa.Array) -> pa.Array:
     """Whether each bag is a well-formed dict literal."""
-    return pa.array(_read_each(bags, lambda _: True, broken=False), pa.bool_())
+    return _read_each(bags, lambda _: True, pa.bool_(), broken=False)
 
 
-def _read_each(bags: pa.Array, read: Callable[[dict], object], broken: object) -> list:
+def _read_each(bags: pa.Array, read: Callable[[dict], object], result_type: pa.DataType, broken: object) -> pa.Array:
+    """Apply `read` once to each distinct bag of the batch. Null stays null."""
+
     def outcome(bag: str) -> object:
         try:
             literal = ast.literal_eval(bag)
@@ -47,9 +49,11 @@ def _read_each(bags: pa.Array, read: Callable[[dict], object], broken: object) -
         except (SyntaxError, ValueError, TypeError, OverflowError, MemoryError, RecursionError):
             return broken
 
+    distinct = bags.dictionary_encode()
     with warnings.catch_warnings():
         warnings.simplefilter("ignore")
-        return [None if bag is None else outcome(bag) for bag in bags.to_pylist()]
+        outcomes = [outcome(bag) for bag in distinct.dictionary.to_pylist()]
+    return pa.array(outcomes, result_type).take(distinct.indices)
 
 
 def _encodable(text: str) -> str:

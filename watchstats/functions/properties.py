@@ -1,6 +1,6 @@
 """Read the property bag of each event: text that should hold a dict literal, but is often broken.
 
-Most bags are *plain*: string keys, no escapes, ordinary numbers and shallow nesting. A regular expression reads those
+Most bags are *plain*: simple string keys, ordinary values and shallow nesting. A regular expression reads those
 inside the JVM. Only the others are handed to Python, which receives null in place of every plain bag.
 """
 
@@ -14,8 +14,11 @@ from watchstats.functions import literals
 from watchstats.schema import BAG
 
 # Every quantifier is possessive, so matching takes linear time and constant stack however long the bag is.
-_STRING = r"""(?:'[^'\\\x00\r\n]*+'|"[^"\\\x00\r\n]*+")"""
+_KEY = r"""u?+(?:'[^'\\\x00\r\n]*+'|"[^"\\\x00\r\n]*+")"""
+_ESCAPE = r"""\\(?:[\\'"nrt]|u\p{XDigit}{4})"""
+_STRING = rf"""u?+(?:'(?:[^'\\\x00\r\n]++|{_ESCAPE})*+'|"(?:[^"\\\x00\r\n]++|{_ESCAPE})*+")"""
 _SCALAR = rf"{_STRING}|-?+(?:0|[1-9]\d{{0,17}}+)(?:\.\d++)?+|True|False|None"
+_BLANKS = ("None", "''", '""', "u''", 'u""')
 _FOREIGN_WORDS = "true|false|null|nan"
 _PLAIN_NESTING = 2
 
@@ -35,7 +38,7 @@ def _value(scalar: str, nesting: int = _PLAIN_NESTING) -> str:
     inner = _value(scalar, nesting - 1)
     # Without a comma, parentheses make no tuple.
     a_tuple = rf"(?=\( *+{inner} *+,)" + _listed("(", inner, ")")
-    containers = (_listed("[", inner, "]"), a_tuple, _listed("{", _entry(_STRING, inner), "}"))
+    containers = (_listed("[", inner, "]"), a_tuple, _listed("{", _entry(_KEY, inner), "}"))
     return f"(?>{scalar}|{'|'.join(containers)})"
 
 
@@ -48,9 +51,9 @@ def _bag(entry: str) -> str:
 
 
 _PLAIN_VALUE = _value(_SCALAR)
-_PLAIN_ENTRY = _entry(_STRING, _PLAIN_VALUE)
+_PLAIN_ENTRY = _entry(_KEY, _PLAIN_VALUE)
 _PLAIN_BAG = _bag(_PLAIN_ENTRY)
-_PLAIN_OR_FOREIGN_BAG = _bag(_entry(_STRING, _value(f"{_SCALAR}|{_FOREIGN_WORDS}")))
+_PLAIN_OR_FOREIGN_BAG = _bag(_entry(_KEY, _value(f"{_SCALAR}|{_FOREIGN_WORDS}")))
 
 
 def with_property(events: DataFrame, key: str, *, dialect: str = "python", source: str = BAG) -> DataFrame:
@@ -68,14 +71,16 @@ def with_property(events: DataFrame, key: str, *, dialect: str = "python", sourc
 
 
 def _with_literal_property(events: DataFrame, bag: Column, key: str) -> DataFrame:
-    wanted = _entry(rf"""(?:'\Q{key}\E'|"\Q{key}\E")""", f"({_PLAIN_VALUE})")
+    wanted = _entry(rf"""u?+(?:'\Q{key}\E'|"\Q{key}\E")""", f"({_PLAIN_VALUE})")
     token, settled = F.col("_token"), F.col("_settled")
-    is_string = token.startswith("'") | token.startswith('"')
+    is_string = (token.startswith("'") | token.startswith('"')) & ~token.contains("\\")
     has_no_value = (token == "") & (~bag.contains("}") | bag.rlike(_PLAIN_OR_FOREIGN_BAG))
-    from_python = _in_python(lambda bags: literals.values_of(bags, key), "string", F.when(~settled, bag))
+    # Where only the value needs decoding, Python gets it without the rest of its bag; such values repeat a lot.
+    unsettled = F.when(token == "", bag).otherwise(F.concat(F.lit(f"{{{key!r}: "), token, F.lit("}")))
+    from_python = _in_python(lambda bags: literals.values_of(bags, key), "string", F.when(~settled, unsettled))
     value = (
         F.when(~settled, from_python)
-        .when(is_string, token.substr(F.lit(2), F.length(token) - 2))
+        .when(is_string, _unquoted(token))
         .when(token == "None", None)
         .otherwise("")
     )
@@ -110,12 +115,12 @@ def with_property_keys(events: DataFrame, name: str, *, source: str = BAG) -> Da
     `blank` tells whether the last value of the key is `None` or "".
     """
     bag, plain, keys, values = F.col(source), F.col("_plain"), F.col("_keys"), F.col("_values")
-    entry = F.lit(_entry(f"({_STRING})", f"({_PLAIN_VALUE})"))
-    unquoted_keys = F.transform(F.regexp_extract_all(bag, entry, 1), lambda k: k.substr(F.lit(2), F.length(k) - 2))
+    entry = F.lit(_entry(f"u?+({_KEY})", f"({_PLAIN_VALUE})"))
+    unquoted_keys = F.transform(F.regexp_extract_all(bag, entry, 1), _unquoted)
 
     def describe(key: Column) -> Column:
         last_value = F.get(values, (F.array_position(keys, key) - 1).cast("int"))
-        return F.struct(key.alias("key"), last_value.isin("None", "''", '""').alias("blank"))
+        return F.struct(key.alias("key"), last_value.isin(*_BLANKS).alias("blank"))
 
     from_python = _in_python(literals.keys_of, _KEY_LIST, F.when(~plain, bag))
     return (
@@ -127,5 +132,9 @@ def with_property_keys(events: DataFrame, name: str, *, source: str = BAG) -> Da
     )
 
 
+def _unquoted(string: Column) -> Column:
+    return string.substr(F.lit(2), F.length(string) - 2)
+
+
 def _in_python(read: Callable[[pa.Array], pa.Array], result_type: str, bag: Column) -> Column:
     return F.arrow_udf(read, result_type)(F.make_valid_utf8(bag))

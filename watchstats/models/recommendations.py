@@ -4,12 +4,14 @@ Two titles are related if viewers tend to play them close together. A viewer's t
 title scores by how strongly it is related to that profile. No viewer is ever scored against the whole catalogue.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchstats.models.title_graph import co_occurrences
 from watchstats.operators.sessions import timelines
-from watchstats.operators.skew import lookup_join, spread_out
+from watchstats.operators.skew import HotKeys, lookup_join, salted_join, spread_out
 from watchstats.operators.windows import KeyedRows, top_per_group
 from watchstats.schema import PAIR
 from watchstats.scratch import materialize
@@ -34,32 +36,47 @@ def recommend_titles(plays: DataFrame, places: int = 10) -> DataFrame:
     Where the model knows too few, the most watched titles fill the list, with negative scores.
     """
     profile = materialize(plays.where(F.col("content_id").isNotNull()).groupBy(*PAIR).agg(F.count("*").alias("plays")))
-    related = lookup_join(spread_out(profile, *PAIR), related_titles(plays), ["content_id"], spread_by=["user_id"])
-    votes = related.select("user_id", "candidate", F.log1p("plays") * F.col("affinity"))
-    vote = F.col("vote")
-    scores = (
-        votes.union(_popular_titles(profile, places))
-        .union(profile.select("user_id", "content_id", F.lit(None)))
-        .toDF("user_id", "content_id", "vote")
-        .groupBy("user_id", "content_id")
-        .agg(
-            F.coalesce(F.sum(F.when(vote > 0, vote)), F.max(vote)).alias("score"),
-            F.bool_or(vote.isNull()).alias("is_watched"),
-        )
-        .where(~F.col("is_watched"))
+    audiences = materialize(profile.groupBy("content_id").agg(F.count("*").alias("viewers")))
+    # Each title is also its own candidate, with no affinity. That marks it as watched without a second join.
+    itself = audiences.select("content_id", F.col("content_id").alias("candidate"))
+    model = related_titles(plays).unionByName(itself, allowMissingColumns=True)
+
+    broad = HotKeys.find(profile, ["user_id"])
+    # An ordinary viewer's titles share a task, so their votes are added up there and not shuffled.
+    parts = [spread_out(profile.where(~broad.include(["user_id"])), "user_id")]
+    if broad:
+        parts.append(spread_out(profile.where(broad.include(["user_id"])), *PAIR))
+    picks = materialize(reduce(DataFrame.union, [_best_candidates(part, model, places) for part in parts]))
+
+    fillers = _popular_titles(profile.select(*PAIR), picks, audiences, places)
+    return _best(picks.unionByName(fillers), places).select("user_id", "place", "content_id", "score")
+
+
+def _best(scored: DataFrame, places: int) -> DataFrame:
+    return top_per_group(scored, ["user_id"], [F.desc("score"), "content_id"], places)
+
+
+def _best_candidates(profile: DataFrame, model: DataFrame, places: int) -> DataFrame:
+    votes = lookup_join(profile, model, ["content_id"], spread_by=["user_id"])
+    scored = votes.groupBy("user_id", F.col("candidate").alias("content_id")).agg(
+        F.round(F.sum(F.log1p("plays") * F.col("affinity")), 9).alias("score"),
+        F.bool_or(F.col("affinity").isNull()).alias("is_watched"),
     )
-    ranked = top_per_group(scores, ["user_id"], [F.desc("score"), "content_id"], places)
-    return ranked.select("user_id", "place", "content_id", "score")
+    return _best(scored.where(~F.col("is_watched")), places).select(*PAIR, "score")
 
 
-def _popular_titles(profile: DataFrame, places: int) -> DataFrame:
-    """For a viewer with n titles, the n + `places` most watched ones; at least `places` of those are new to them."""
-    audiences = profile.groupBy("content_id").agg((-F.count("*")).alias("fewer_viewers"), F.lit(0).alias("chart"))
-    chart = KeyedRows.of(materialize(audiences), ["chart"], order=["fewer_viewers", "content_id"])
-    ranks = chart.with_running_total("rank", F.lit(1)).rows().select("rank", "content_id")
+def _popular_titles(watched: DataFrame, picks: DataFrame, audiences: DataFrame, places: int) -> DataFrame:
+    """For the viewers whose list is short: the most watched titles that they have neither played nor been offered."""
+    served = picks.groupBy("user_id").count().where(F.col("count") == places)
+    known = salted_join(watched.unionByName(picks.select(*PAIR)), served, ["user_id"], "left", spread_by=["content_id"])
+    known = materialize(known.where(F.col("count").isNull()).drop("count"))
 
+    chart = audiences.select(F.lit(0).alias("chart"), (-F.col("viewers")).alias("fewer_viewers"), "content_id")
+    ranked = KeyedRows.of(chart, ["chart"], order=["fewer_viewers", "content_id"]).with_running_total("rank", F.lit(1))
+    # A viewer who knows n titles looks at the first n + places of the chart, one for each known title and the rest
+    # with the first, so that no row has to list them all.
     nth = F.col("nth")
-    numbered = KeyedRows.of(profile.select(*PAIR), ["user_id"], order=["content_id"]).with_running_total("nth", F.lit(1))
-    offered = F.sequence(F.when(nth == 1, nth).otherwise(nth + places), nth + places)
-    offers = numbered.rows().select("user_id", F.explode(offered).alias("rank"))
-    return lookup_join(offers, ranks, ["rank"], spread_by=["user_id"]).select("user_id", "content_id", -F.col("rank"))
+    counted = KeyedRows.of(known, ["user_id"], order=["content_id"]).with_running_total("nth", F.lit(1)).rows()
+    ranks = counted.select("user_id", F.explode(F.sequence(F.when(nth > 1, nth + places).otherwise(1), nth + places)))
+    offers = lookup_join(ranks.toDF("user_id", "rank"), ranked.rows(), ["rank"], spread_by=["user_id"])
+    return offers.join(known, list(PAIR), "left_anti").select(*PAIR, (-F.col("rank")).alias("score"))

@@ -115,7 +115,7 @@ def merge_profiles(left: DataFrame, right: DataFrame) -> DataFrame:
         F.min("top_play").alias("top_play"),
         F.sum("mou").alias("mou"),
         F.sum("streams").alias("streams"),
-        sum_hour_counts(F.col("hours")).alias("hours"),
+        sum_hour_counts("hours").alias("hours"),
         F.min("first_day").alias("first_day"),
         F.max("last_day").alias("last_day"),
     )

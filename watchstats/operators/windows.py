@@ -33,6 +33,7 @@ class KeyedRows:
     order: Sequence[str]
     ordinary: DataFrame
     hot: DataFrame | None
+    unplaced_slices: int = 0
 
     @classmethod
     def of(
@@ -46,12 +47,12 @@ class KeyedRows:
         if not hot:
             return cls(keys, order, rows, None)
         is_hot = hot.include(keys)
-        hot_rows = rows.where(is_hot)
-        if order:
-            # Stored, because Spark picks new range bounds each time it evaluates the plan.
-            sliced = hot_rows.repartitionByRange(min(sum(hot.slices.values()), MAX_SLICES), *keys, *order)
-            hot_rows = materialize(sliced.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(keys, order, rows.where(~is_hot), hot_rows)
+        if not order:
+            return cls(keys, order, rows.where(~is_hot), rows.where(is_hot))
+        slices = min(sum(hot.slices.values()), MAX_SLICES)
+        sliced = rows.where(is_hot).repartitionByRange(slices, *keys, *order).withColumn(_SLICE, F.spark_partition_id())
+        # Stored, because Spark picks new range bounds each time it evaluates the plan.
+        return cls(keys, order, rows.where(~is_hot), materialize(sliced), slices)
 
     def rows(self) -> DataFrame:
         """All rows as one DataFrame again."""
@@ -110,11 +111,14 @@ class KeyedRows:
             # Slices are consecutive ranges, so there are fewer than MAX_HOT_KEYS + MAX_SLICES summaries.
             summaries = rows.groupBy(*slice_keys).agg(slice_summary.alias("_carry"))
             carries = summaries.withColumn("_carry", fold(F.col("_carry")).over(_earlier_rows(self.keys, [_SLICE])))
+            if self.unplaced_slices:
+                rows = rows.repartitionById(self.unplaced_slices, _SLICE)
             within = rows.withColumn(name, fold(value).over(_earlier_rows(slice_keys, self.order)))
             joined = null_safe_join(within, F.broadcast(carries), slice_keys)
             return joined.withColumn(name, merge(F.col(name), F.col("_carry"))).drop("_carry")
 
-        return self._map(by_window, by_slices)
+        # The first such step gives each slice a task of its own, and later ones find it there.
+        return replace(self._map(by_window, by_slices), unplaced_slices=0)
 
     def _map(self, ordinary: Callable[[DataFrame], DataFrame], hot: Callable[[DataFrame], DataFrame]) -> "KeyedRows":
         return replace(self, ordinary=ordinary(self.ordinary), hot=None if self.hot is None else hot(self.hot))

@@ -2,17 +2,24 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from watchstats.plans import audience, audits, cleaning, languages, learning, profiles
 
+Query = Callable[[SparkSession, str], DataFrame]
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of the query modules."""
+
+def named_queries() -> dict[str, Query]:
+    return queries_of(profiles, cleaning, languages, audits, audience, learning)
+
+
+def queries_of(*modules: ModuleType) -> dict[str, Query]:
+    """Every public function that the given modules define."""
     return {
         name: query
-        for module in (profiles, cleaning, languages, audits, audience, learning)
+        for module in modules
         for name, query in inspect.getmembers(module, inspect.isfunction)
         if query.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -25,7 +25,7 @@ def title_summary(plays: DataFrame) -> DataFrame:
         F.count_if(F.col("streams") > 1).alias("repeat_viewers"),
         F.sum("streams").cast("long").alias("plays"),
         F.sum("mou").alias("mou"),
-        sum_hour_counts(F.col("hours")).alias("hours"),
+        sum_hour_counts("hours").alias("hours"),
     )
     return (
         totals.join(exact_median(pairs, ["content_id"], "mou", "median_viewer_mou"), "content_id")

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from watchstats.functions.aggregates import total_usage
+from watchstats.functions.properties import with_property
 from watchstats.functions.times import arrival_lag_days, hour_start
-from watchstats.operators.cleaning import clean_events
-from watchstats.schema import PLAY_COLUMNS
+from watchstats.operators.cleaning import drop_incomplete, type_events
+from watchstats.schema import BAG, LANGUAGE, PLAY_COLUMNS
 from watchstats.sources.tables import KeyedTable, Table
 from watchstats.streaming.sink import CATCH_UP, append_once, reused, start_query, upsert_once
 
@@ -30,7 +31,9 @@ class LiveHourlyUsage:
         self.set_aside = Table(spark, f"{path}/set_aside")
 
     def start(self, events: DataFrame, *, trigger: Mapping = CATCH_UP) -> StreamingQuery:
-        plays = clean_events(events).select(*PLAY_COLUMNS)
+        # The totals need no language, so only the plays that are set aside have their bag read.
+        typed = drop_incomplete(type_events(events)).withColumn(BAG, F.when(~self._is_timely(), F.col(BAG)))
+        plays = with_property(typed, LANGUAGE).select(*PLAY_COLUMNS)
         self.totals.create_if_missing(_hourly(plays).schema)
         self.set_aside.create_if_missing(plays.schema)
         return start_query(plays, self.path, self._store, trigger)
