@@ -12,7 +12,9 @@ from pyspark.sql.types import StructType
 from watchstats.operators.cleaning import clean_events
 from watchstats.schema import EVENT_FIELDS, LANGUAGE, LOG_HEADER
 
-EVENT_SCHEMA = pa.schema({"event_order": pa.int64(), "folder_date": pa.date32(), **dict.fromkeys(EVENT_FIELDS, pa.string())})
+EVENT_SCHEMA = pa.schema(
+    {"event_order": pa.int64(), "folder_date": pa.date32(), **dict.fromkeys(EVENT_FIELDS, pa.string())}
+)
 HEADER_LINE = "\t".join(LOG_HEADER)
 
 

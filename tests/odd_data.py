@@ -86,7 +86,7 @@ def odd_log_files(seed: int = 0) -> dict[tuple[str, str], list[str | None]]:
 
     folders = [f"temp_2025{day}_00001" for day in ("0329", "0330", "0401", "0405", "0410", "0411", "0431")]
     folders += ["temp_20250402_00002", "temp_20250402_00001_old"]
-    names = ["events_a.csv", "events_B.csv", "events_a b+c%20.csv", "events_[é].csv", "Events_a.csv", "events_a.csv.tmp"]
+    names = [f"events_{middle}.csv" for middle in ("a", "B", "a b+c%20", "[é]")] + ["Events_a.csv", "events_a.csv.tmp"]
     files = {(folder, name): content() for folder in folders for name in rng.sample(names, 4)}
     files["temp_20250406_00001", "events_B.csv"] = [None]
     files["temp_20250331_00001", "events_header_only.csv"] = [HEADER_LINE]
@@ -112,7 +112,7 @@ def write_odd_tables(folder: Path, empty: bool = False) -> str:
     days = [None, date(1900, 1, 1), date(2025, 2, 2), date(2025, 2, 20), date(2025, 3, 8), date(2025, 3, 8), date.max]
     types = ["movie", "vod", "all", "all", "all", "Movie", None]
     requests = [
-        {"request_id": n - 2, "start_date": rng.choice(days), "end_date": rng.choice(days), "content_type": rng.choice(types)}
+        dict(request_id=n - 2, start_date=rng.choice(days), end_date=rng.choice(days), content_type=rng.choice(types))
         for n in range(40)
     ]
     tables = {

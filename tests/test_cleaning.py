@@ -10,7 +10,8 @@ from watchstats.schema import LANGUAGE
 
 def test_only_viewer_type_and_time_are_required(spark):
     kept = [event(title=None), event(value="abc"), event(additionalproperties=None), event(user="NA"), event(user="")]
-    dropped = [event(user=None), event(content_type=None), event(ts=None), event(user=None, content_type=None, ts="junk")]
+    all_wrong = event(user=None, content_type=None, ts="junk")
+    dropped = [event(user=None), event(content_type=None), event(ts=None), all_wrong]
     events = events_of(spark, kept + dropped)
     assert_same_rows(clean_events(events).select("event_order"), [(n,) for n in range(5)])
     assert_same_rows(
@@ -28,7 +29,8 @@ def test_a_play_is_typed_and_keeps_its_other_fields(spark):
 def test_offset_and_dialect_can_be_chosen(spark):
     events = events_of(spark, [event(additionalproperties='{"selectedAudioLanguage": "Hindi", "hd": true}')])
     assert clean_events(events).select("hour_segment", LANGUAGE).first() == (15, "")
-    assert clean_events(events, offset_minutes=-300, dialect="json").select("hour_segment", LANGUAGE).first() == (5, "Hindi")
+    chosen = clean_events(events, offset_minutes=-300, dialect="json")
+    assert chosen.select("hour_segment", LANGUAGE).first() == (5, "Hindi")
 
 
 @pytest.mark.parametrize("field", ["value", "ts", "additionalproperties"])
@@ -38,6 +40,7 @@ def test_a_strict_run_names_the_unreadable_field(spark, field):
 
 
 def test_missing_fields_are_not_errors(spark):
-    events = events_of(spark, [event(value="nAn"), event(value="", additionalproperties="{}"), event(value=None, ts="")])
+    incomplete = [event(value="nAn"), event(value="", additionalproperties="{}"), event(value=None, ts="")]
+    events = events_of(spark, incomplete)
     assert unreadable_fields(events).isEmpty()
     assert clean_events(events, strict=True).count() == 2

@@ -17,7 +17,8 @@ from watchstats.sources.datasets import run_requests
 def crowd(spark):
     """400,000 plays by far more viewers than a sketch can track. Three viewers hold 25%, 0.2% and 0.09% of them."""
     n = F.col("id")
-    user = F.when(n % 4 == 0, "guest").when(n % 500 == 1, "at the bar").when(n % 1100 == 2, "below").otherwise(n.cast("string"))
+    frequent = F.when(n % 4 == 0, "guest").when(n % 500 == 1, "at the bar").when(n % 1100 == 2, "below")
+    user = frequent.otherwise(n.cast("string"))
     constants = {"content_id": "hit", "content_type": "movie", LANGUAGE: "English", "folder_date": "2023-01-01"}
     return spark.range(0, 400_000, 1, 7).withColumns({"user_id": user, **{k: F.lit(v) for k, v in constants.items()}})
 
@@ -33,7 +34,8 @@ def test_title_reach(spark, sample):
 
 
 def test_sketches_stay_accurate_and_small_for_a_large_audience(crowd):
-    assert title_reach(crowd).first().approx_viewers == pytest.approx(crowd.select("user_id").distinct().count(), rel=0.03)
+    viewers = crowd.select("user_id").distinct().count()
+    assert title_reach(crowd).first().approx_viewers == pytest.approx(viewers, rel=0.03)
     summary = daily_reach_summaries(crowd).first()
     assert max(len(summary.viewers), len(summary.pairs)) < 17_000
 
@@ -44,7 +46,7 @@ def test_range_reach(spark, sample):
         if start and end and asked in REQUEST_TYPES:
             covered = [p for p in sample.plays if start <= p.folder_date <= end and asked in ("all", p.content_type)]
             viewers, pairs = {p.user_id for p in covered}, {(p.user_id, p.content_id) for p in covered}
-            expected[number] = [len(covered), pytest.approx(len(viewers), rel=0.05), pytest.approx(len(pairs), rel=0.05)]
+            expected[number] = [len(covered), *(pytest.approx(len(exact), rel=0.05) for exact in (viewers, pairs))]
     assert {number: rest for number, *rest in audience.approx_range_reach(spark, sample.data_dir).collect()} == expected
 
 

@@ -60,7 +60,8 @@ def test_fields_bind_by_header_name_unless_that_is_turned_off(spark, tmp_path):
     write_log(tmp_path, "20230101", "events_a.csv", [event(user="a", device="tv", updated_type="Clip")])
     assert viewers(spark, tmp_path, align_by_name=False) == ["a"]
     write_log(tmp_path, "20230101", "events_b.csv", [event(user="b", device="tv")], header=LOG_HEADER[::-1])
-    write_file(tmp_path, "temp_20230101_00001", "events_c.csv", "Device\tuserid\tuserid\tupdated_type\ntv\tc\tsecond\tClip\n")
+    misspelled = "Device\tuserid\tuserid\tupdated_type\ntv\tc\tsecond\tClip\n"
+    write_file(tmp_path, "temp_20230101_00001", "events_c.csv", misspelled)
     assert_same_rows(
         read_event_logs(spark, str(tmp_path)).select("userid", "device", "updated_type"),
         [("a", "tv", "Clip"), ("b", "tv", None), ("c", None, None)],

@@ -14,7 +14,8 @@ from watchstats.graph.pagerank import pagerank
 
 
 def graph_frames(spark, nodes, edges):
-    return frame(spark, [(node,) for node in nodes], "node string"), frame(spark, edges, "src string, dst string, weight double")
+    node_rows = [(node,) for node in nodes]
+    return frame(spark, node_rows, "node string"), frame(spark, edges, "src string, dst string, weight double")
 
 
 def assert_components(spark, nodes, pairs):

@@ -1,4 +1,3 @@
-import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame
@@ -34,7 +33,8 @@ def test_the_rules_for_the_dominant_language(spark, either_route):
 
 
 def test_viewers_do_not_share_a_language_and_missing_keys_get_none(spark, either_route):
-    rows = [("ann", "t1", 9.0, "Hin"), ("bob", "t1", 5.0, "Eng"), *[("ann", None, 1.0, "Eng"), (None, "t1", 1.0, "Eng")] * 3]
+    rows = [("ann", "t1", 9.0, "Hin"), ("bob", "t1", 5.0, "Eng")]
+    rows += [("ann", None, 1.0, "Eng"), (None, "t1", 1.0, "Eng")] * 3
     labelled = with_dominant_language(plays_from(spark, rows)).orderBy("event_order")
     assert [row[LANGUAGE] for row in labelled.collect()] == ["Hin", "Eng", *[None] * 6]
 
@@ -45,6 +45,11 @@ def test_further_columns_pass_through_in_place(spark, either_route):
     assert_same_rows(with_dominant_language(plays), plays)
 
 
+def test_without_an_order_column_the_first_row_wins_a_tie(spark, either_route):
+    plays = plays_from(spark, [("ann", "t1", 20.0, name) for name in ("Hin", "Eng", "Tam")]).drop("event_order")
+    assert_same_rows(with_dominant_language(plays), [("ann", "t1", 20.0, "Hin")] * 3)
+
+
 def test_empty_input_keeps_its_columns(spark):
     plays = plays_from(spark, [])
     labelled = with_dominant_language(plays)

@@ -7,7 +7,7 @@ import pytest
 from tests.builders import event, events_of, write_file, write_log
 from tests.comparison import assert_same_rows
 from tests.failures import Stopped, stop_at_commit
-from watchstats import Table, event_detail_from_logs, viewing_profile_from_logs
+from watchstats import Table, clean_events, event_detail_from_logs, viewing_profile, viewing_profile_from_logs
 from watchstats.cli import main
 from watchstats.jobs.event_store import EventStore
 from watchstats.operators.cleaning import InvalidEventError
@@ -109,6 +109,12 @@ def test_loading_replaces_delivered_days_and_rewrites_no_others(spark, tmp_path)
     assert store.loaded_files.read().count() == 3
 
 
+def test_stored_events_give_the_same_profile_as_their_logs(spark, project, tmp_path):
+    store = EventStore(spark, str(tmp_path / "store"))
+    store.load_logs(str(project))
+    assert_same_rows(viewing_profile(clean_events(store.read())), PROFILES.values())
+
+
 @pytest.mark.parametrize("commit", [2, 3])
 def test_a_stopped_load_can_be_run_again(spark, tmp_path, commit):
     write_log(tmp_path, "20230102", "events_a.csv", [event("new")])

@@ -64,7 +64,8 @@ def test_communities_are_connected_and_modular(spark, realistic):
 def test_recommendations_are_complete_unwatched_and_ordered(spark, sample):
     watched = titles_by_viewer(split(sample.plays)[0])
     catalogue = set().union(*watched.values())
-    lists = grouped(sorted(learning.recommend_titles(spark, sample.data_dir).collect()), lambda r: r.user_id, lambda r: r)
+    recommended = sorted(learning.recommend_titles(spark, sample.data_dir).collect())
+    lists = grouped(recommended, lambda row: row.user_id, lambda row: row)
     assert set(lists) <= set(watched)
     for user, titles in watched.items():
         rows, due = lists.get(user, []), min(10, len(catalogue - titles))
@@ -90,7 +91,8 @@ def test_recommendations_hit_twice_as_often_as_the_most_watched_titles(spark, re
 def test_popular_titles_fill_in_for_a_viewer_with_unrelated_ones(spark, either_route):
     watched = {"loner": "z", "a1": "a", "a2": "a", "a3": "a", "b1": "b", "b2": "b", "c1": "c"}
     recommended = recommend_titles(plays_of(spark, [event(*pair) for pair in watched.items()]), places=2)
-    assert_same_rows(recommended.where("user_id IN ('loner', 'a1')").drop("score"),
+    assert_same_rows(
+        recommended.where("user_id IN ('loner', 'a1')").drop("score"),
         [("loner", 1, "a"), ("loner", 2, "b"), ("a1", 1, "b"), ("a1", 2, "c")],
     )
 
@@ -149,15 +151,17 @@ def test_lapse_probabilities_rank_well_and_are_calibrated(spark, realistic):
     days = grouped(history, lambda play: play.user_id, lambda play: play.folder_date)
     stayed = {play.user_id for play in later if play.folder_date < HISTORY_END + timedelta(14)}
     rows = learning.predict_viewer_lapse(spark, realistic.data_dir).collect()
-    assert {row.user_id: row.idle_days for row in rows} == {user: (HISTORY_END - max(d)).days for user, d in days.items()}
-    scores, lapsed = np.array([row.lapse_probability for row in rows]), np.array([row.user_id not in stayed for row in rows])
+    idle_days = {user: (HISTORY_END - max(active)).days for user, active in days.items()}
+    assert {row.user_id: row.idle_days for row in rows} == idle_days
+    scores = np.array([row.lapse_probability for row in rows])
+    lapsed = np.array([row.user_id not in stayed for row in rows])
     assert (np.sign(scores[lapsed][:, None] - scores[~lapsed]).mean() + 1) / 2 >= 0.8
     assert scores.mean() == pytest.approx(lapsed.mean(), abs=0.1)
 
 
 def test_a_history_too_short_to_learn_from_still_ranks_viewers(spark):
     events = [event("daily", folder_date=date(2023, 1, day)) for day in range(1, 6)] + [event("once")]
-    rows = {row.user_id: row.lapse_probability for row in lapse_probabilities(plays_of(spark, events), date(2023, 1, 6)).collect()}
+    rows = dict(lapse_probabilities(plays_of(spark, events), date(2023, 1, 6)).drop("idle_days").collect())
     assert 0 <= rows["daily"] < rows["once"] <= 1
 
 
@@ -192,7 +196,8 @@ def test_embeddings_put_titles_of_the_same_sessions_together(spark):
         for minute, number in enumerate(rng.sample(range(8), 4)):
             time = datetime(2023, 1, 1) + timedelta(hours=session, minutes=minute)
             events.append(event(f"u{session % 7}", f"{'abc'[session % 3]}{number}", ts=time.isoformat()))
-    vectors = {row.content_id: np.array(row.embedding) for row in title_embeddings(plays_of(spark, events), size=8).collect()}
+    rows = title_embeddings(plays_of(spark, events), size=8).collect()
+    vectors = {row.content_id: np.array(row.embedding) for row in rows}
     assert not vectors.pop("lonely").any() and len(vectors) == 24
     for title, vector in vectors.items():
         assert np.linalg.norm(vector) == pytest.approx(1, abs=1e-5)

@@ -51,13 +51,19 @@ def test_plays_without_usage_title_or_bag(spark):
     ]
     assert_same_rows(
         viewing_profile(plays_of(spark, events)).select("content_id", LANGUAGE, "mou", "streams"),
-        [("unmeasured", None, 0.0, 2.0), (None, None, 4.0, 2.0), ("half measured", "Hindi", 1.0, 2.0), ("no bag", "", 3.0, 2.0)],
+        [
+            ("unmeasured", None, 0.0, 2.0),
+            (None, None, 4.0, 2.0),
+            ("half measured", "Hindi", 1.0, 2.0),
+            ("no bag", "", 3.0, 2.0),
+        ],
     )
 
 
 def test_the_usual_hour_goes_by_plays_and_then_by_the_clock(spark):
     late, early = {"ts": "2023-01-01T12:00:00"}, {"ts": "2023-01-01T10:00:00", "value": "99"}
-    events = [event(title="tie", **at) for at in (late, early)] + [event(title="most", **at) for at in (late, early, late)]
+    events = [event(title="tie", **at) for at in (late, early)]
+    events += [event(title="most", **at) for at in (late, early, late)]
     plays = plays_of(spark, events)
     assert_same_rows(viewing_profile(plays).select("content_id", "hour_segment"), [("tie", 15), ("most", 17)])
     assert_same_rows(viewing_hours(plays), [("tie", "ann", [15, 17], 15), ("most", "ann", [15, 17, 17], 17)])
@@ -83,5 +89,5 @@ def test_all_types_at_once_equal_one_type_at_a_time(spark, odd_dir):
 def test_profiles_of_any_split_merge_into_that_of_the_whole(spark, odd_dir):
     plays = load_plays(spark, odd_dir)
     in_first_part = F.xxhash64("event_order") > 0
-    merged = merge_profiles(mergeable_profile(plays.where(in_first_part)), mergeable_profile(plays.where(~in_first_part)))
+    merged = merge_profiles(*[mergeable_profile(plays.where(part)) for part in (in_first_part, ~in_first_part)])
     assert_same_rows(finish_profile(merged).select(*PROFILE_COLUMNS), viewing_profile(plays))

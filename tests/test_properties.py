@@ -45,7 +45,8 @@ def test_well_formed_bags_give_their_language(spark):
 def test_absent_and_malformed_give_empty_text(spark):
     bags = [None, "", "{}", "123", '{"KEY": ""}', '{"other": "value"}', "{'selectedaudiolanguage': 'English'}"]
     bags += ["{'previous': {'KEY': 'English'}}", "{'note': \"'KEY': 'English'\"}", "[{'KEY': 'English'}]"]
-    tails = [", invalid}", ", 'hd': true}", ", 'x': nan}", ", 'x': 01}", ", [1]: 2}", ", 'x': int('1')}", "} x", ",,}", ""]
+    tails = [", invalid}", ", 'hd': true}", ", 'x': nan}", ", 'x': 01}", ", [1]: 2}", ", 'x': int('1')}"]
+    tails += ["} x", ",,}", ""]
     assert_languages(spark, dict.fromkeys(bags + ["{'KEY': 'English'" + tail for tail in tails], ""))
 
 
@@ -64,8 +65,9 @@ def test_hostile_bags_are_not_executed_and_fail_nothing(spark, tmp_path):
 
 
 def test_invalid_utf8_fails_nothing(spark):
-    bags = frame(spark, [(b"{u'selectedAudioLanguage': 'a\xff'}",)], "raw binary").select(F.col("raw").cast("string").alias(BAG))
-    assert with_property(bags, LANGUAGE).first()[LANGUAGE] == "a\ufffd"
+    plain, unusual = b"{'selectedAudioLanguage': 'a\xff'}", b"{0: 0, 'selectedAudioLanguage': 'a\xff'}"
+    bags = frame(spark, [(plain,), (unusual,)], "raw binary").select(F.col("raw").cast("string").alias(BAG))
+    assert with_property(bags, LANGUAGE).select(LANGUAGE).collect() == [("a\ufffd",)] * 2
 
 
 def test_the_json_dialect(spark):
@@ -76,7 +78,8 @@ def test_the_json_dialect(spark):
         "{'KEY': ['a', 7]}": '["a",7]',
     }
     expected |= dict.fromkeys([None, "", '{"KEY": null}', '[{"KEY": "English"}]', '{"a": {"KEY": "English"}}'], "")
-    expected |= {'{"KEY": "English"' + tail: "" for tail in (', "hd": True}', ', "x": NaN}', ",}", ', "cut": "of', ", x: 1}")}
+    tails = [', "hd": True}', ', "x": NaN}', ",}", ', "cut": "of', ", x: 1}"]
+    expected |= {'{"KEY": "English"' + tail: "" for tail in tails}
     assert_languages(spark, expected, dialect="json")
 
 
@@ -88,7 +91,7 @@ def test_an_unknown_dialect_is_rejected(spark):
 TEXT = st.text("ab {}[],:'\"\\é🍿\t", max_size=4)
 KEYS = st.sampled_from([LANGUAGE, LANGUAGE, "hd", ""]) | TEXT
 VALUES = st.recursive(
-    st.sampled_from(["English", "", None, True, 0, -12, 1.25]) | TEXT,
+    st.sampled_from(["English", "", None, True, 0, -102, 1.25, (1280, 720)]) | TEXT,
     lambda inner: st.lists(inner, max_size=2) | st.tuples(inner) | st.dictionaries(KEYS, inner, max_size=2),
     max_leaves=4,
 )
@@ -120,7 +123,9 @@ def as_stored(text: str) -> str:
 
 
 # A failure names its bag, so there is no need to shrink, which would take a Spark job per attempt.
-@settings(max_examples=6, deadline=None, derandomize=True, phases=[Phase.generate], suppress_health_check=[*HealthCheck])
+@settings(
+    max_examples=6, deadline=None, derandomize=True, phases=[Phase.generate], suppress_health_check=list(HealthCheck)
+)
 @given(st.lists(damaged_bags(), min_size=40, max_size=40))
 def test_the_fast_path_never_disagrees_with_python(spark, families):
     bags = bag_frame(spark, {bag for family in families for bag in family})

@@ -26,7 +26,7 @@ def nearest_titles(watched: dict[str, set[str]], places: int) -> list[tuple]:
     rows = []
     for title, mine in audiences.items():
         partners = [(other, len(mine & theirs), len(theirs)) for other, theirs in audiences.items() if other != title]
-        ranked = sorted((-Fraction(shared**2, size), other, shared, size) for other, shared, size in partners if shared > 1)
+        ranked = sorted((-Fraction(both**2, size), other, both, size) for other, both, size in partners if both > 1)
         for place, (_, other, shared, size) in enumerate(ranked[:places], start=1):
             rows.append((title, place, other, shared, shared / math.sqrt(len(mine) * size)))
     return rows
@@ -51,7 +51,8 @@ def test_similar_titles_are_exact_however_many_accounts_count_as_broad(spark, br
 def test_crawlers_of_a_large_catalogue_do_not_pair_every_title_with_every_other(spark):
     catalogue = [f"t{n:05}" for n in range(40_000)]
     found = similar_titles(as_plays(spark, {f"crawler {n}": set(catalogue) for n in range(3)}), places=2)
-    assert_same_rows(found.groupBy("similar_content_id").count(), [("t00000", 39_999), ("t00001", 39_999), ("t00002", 2)])
+    times_chosen = found.groupBy("similar_content_id").count()
+    assert_same_rows(times_chosen, [("t00000", 39_999), ("t00001", 39_999), ("t00002", 2)])
 
 
 def test_similar_viewers_on_sample_data(spark, sample):

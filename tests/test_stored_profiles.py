@@ -30,7 +30,8 @@ def test_each_type_has_its_folder_and_a_rerun_drops_types_that_are_gone(spark, t
 
 def test_a_restarted_backfill_builds_only_what_is_missing_or_changed(spark, tmp_path):
     plays = plays_of(spark, [event(folder_date=FIRST), event(folder_date=SECOND)])
-    asked = [(1, FIRST, FIRST, "all"), (2, FIRST, SECOND, "movie"), (3, FIRST, SECOND, "series"), (4, None, SECOND, "all")]
+    asked = [(1, FIRST, FIRST, "all"), (2, FIRST, SECOND, "movie")]
+    asked += [(3, FIRST, SECOND, "series"), (4, None, SECOND, "all")]
     with pytest.raises(Stopped), stop_at_commit(2):
         backfill_profiles(plays, frame(spark, asked, REQUEST_DDL), str(tmp_path), wave_size=1)
     (finished,) = Table(spark, str(tmp_path)).folders()
@@ -46,7 +47,8 @@ def test_a_restarted_backfill_builds_only_what_is_missing_or_changed(spark, tmp_
 def test_old_plays_age_out_and_a_rerun_replaces_one_snapshot(spark, tmp_path):
     events = [event(value="9", language="Hindi", folder_date=FIRST), event(folder_date=SECOND)]
     table = publish_snapshots(plays_of(spark, events), str(tmp_path), [SECOND, LATE])
-    assert_same_rows(table.read().select("as_of", LANGUAGE, "streams"), [(SECOND, "Hindi", 2.0), (LATE, "English", 1.0)])
+    snapshots = table.read().select("as_of", LANGUAGE, "streams")
+    assert_same_rows(snapshots, [(SECOND, "Hindi", 2.0), (LATE, "English", 1.0)])
     publish_snapshots(plays_of(spark, events * 3), str(tmp_path), [LATE])
     assert_same_rows(table.read().select("as_of", "streams"), [(SECOND, 2.0), (LATE, 3.0)])
 
@@ -68,7 +70,8 @@ def test_deliveries_merge_once_in_any_order_and_across_a_stop(spark, tmp_path):
 
 def test_an_upsert_is_atomic_and_can_be_repeated(spark, tmp_path):
     old = viewing_profile(plays_of(spark, [event(title="kept"), event(title="both"), event(title=None)]))
-    new = viewing_profile(plays_of(spark, [event(title=title, value="7", language=None) for title in ("both", None, "new")]))
+    later = [event(title=title, value="7", language=None) for title in ("both", None, "new")]
+    new = viewing_profile(plays_of(spark, later))
     table = Table(spark, str(tmp_path))
     table.replace(old)
     with pytest.raises(Stopped), stop_at_commit(1):

@@ -84,7 +84,8 @@ def test_a_batch_writes_only_the_pairs_that_it_touches(spark, tmp_path):
     feed = Feed(spark, tmp_path, LiveProfile)
     feed.deliver([event("ann"), event("bob")]).run()
     profile = feed.deliver([event("bob", event_order=2)]).run()
-    assert_same_rows(spark.read.parquet(profile.table.changes.folders()[-1]).select("user_id", "streams"), [("bob", 2.0)])
+    last_write = spark.read.parquet(profile.table.changes.folders()[-1])
+    assert_same_rows(last_write.select("user_id", "streams"), [("bob", 2.0)])
 
 
 def test_a_bigger_or_earlier_play_relabels_those_before_it(spark, tmp_path):
@@ -115,7 +116,8 @@ def test_only_exact_copies_are_dropped(spark, tmp_path):
     distinct = [event(), event(device=""), event(device="null"), event(device="tv"), event(tabname="tv"), event("Ann")]
     feed = Feed(spark, tmp_path, DistinctEvents)
     assert feed.deliver(distinct * 3).run().read().count() == len(distinct)
-    assert feed.deliver([{**row, "folder_date": date(2030, 1, 1)} for row in distinct]).run().read().count() == len(distinct)
+    years_later = [{**row, "folder_date": date(2030, 1, 1)} for row in distinct]
+    assert feed.deliver(years_later).run().read().count() == len(distinct)
 
 
 def test_log_files_are_ingested_once_each_across_restarts(spark, tmp_path):

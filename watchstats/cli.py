@@ -89,10 +89,10 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--strict", action="store_true", help="fail on any unreadable number, time or bag")
         command.set_defaults(run=_run_job, job=job)
 
-    command = commands.add_parser("load", parents=[project, store], help="load new and changed days into an event table")
+    command = commands.add_parser("load", parents=[project, store], help="load changed days into an event table")
     command.set_defaults(run=_run_load)
 
-    command = commands.add_parser("ingest", parents=[project, store], help="append the plays of new log files to a table")
+    command = commands.add_parser("ingest", parents=[project, store], help="append the plays of new log files")
     command.add_argument("--every", help="keep running and look this often, for example '1 minute'")
     command.set_defaults(run=_run_ingest)
 

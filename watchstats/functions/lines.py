@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # A field and the tab after it. Only a field that starts with a double quote is quoted, and may then hold tabs.
 _FIELD = r'("(?:[^"]++|"")*+"[^\t]*+|[^\t]*+)\t'

@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from watchstats.functions import literals
 from watchstats.schema import BAG
 
-# Every quantifier is possessive, so matching takes linear time and constant stack however long the bag is.
-_KEY = r"""u?+(?:'[^'\\\x00\r\n]*+'|"[^"\\\x00\r\n]*+")"""
-_ESCAPE = r"""\\(?:[\\'"nrt]|u\p{XDigit}{4})"""
-_STRING = rf"""u?+(?:'(?:[^'\\\x00\r\n]++|{_ESCAPE})*+'|"(?:[^"\\\x00\r\n]++|{_ESCAPE})*+")"""
-_SCALAR = rf"{_STRING}|-?+(?:0|[1-9]\d{{0,17}}+)(?:\.\d++)?+|True|False|None"
-_BLANKS = ("None", "''", '""', "u''", 'u""')
+# Every quantifier is possessive, so matching takes linear time and constant stack however long the bag is. Spark pays
+# for the length of a pattern on every row, which is why the rarer shapes are left to Python.
+_SIMPLE_STRING = r"""u?+'[^'\\\x00\r\n]*+'|u?+"[^"\\\x00\r\n]*+["]"""
+_ESCAPE = r"""\\[\\'"nrt]|\\u\p{XDigit}{4}"""
+_ESCAPED_STRING = rf"""u?+'(?:[^'\\\x00\r\n]++|{_ESCAPE})*+'|u?+"(?:[^"\\\x00\r\n]++|{_ESCAPE})*+["]"""
+_NUMBER = r"-?+(?!0\d)\d{1,18}+(?:\.\d++)?+"
+_PYTHON_WORDS = "True|False|None"
 _FOREIGN_WORDS = "true|false|null|nan"
-_PLAIN_NESTING = 2
+_BLANKS = ("None", "''", '""', "u''", 'u""')
 
 _KEY_LIST = "array<struct<key:string,blank:boolean>>"
 _CORRUPT = "_corrupt_bag"
@@ -28,32 +29,28 @@ _CORRUPT = "_corrupt_bag"
 
 def _listed(opening: str, item: str, closing: str) -> str:
     """Pattern for comma-separated items between two brackets."""
-    return rf"\{opening} *+(?:{item} *+(?:, *+|(?=\{closing})))*+\{closing}"
+    return rf"\{opening} *+(?:(?>{item}) *+(?:, *+|(?=\{closing})))*+\{closing}"
 
 
-def _value(scalar: str, nesting: int = _PLAIN_NESTING) -> str:
-    """Pattern for a scalar, or for lists, tuples and dicts of scalars up to `nesting` levels deep."""
-    if nesting == 0:
-        return f"(?>{scalar})"
-    inner = _value(scalar, nesting - 1)
-    # Without a comma, parentheses make no tuple.
-    a_tuple = rf"(?=\( *+{inner} *+,)" + _listed("(", inner, ")")
-    containers = (_listed("[", inner, "]"), a_tuple, _listed("{", _entry(_KEY, inner), "}"))
-    return f"(?>{scalar}|{'|'.join(containers)})"
+def _entry(key: str, value: str) -> str:
+    return f"(?>{key}) *+: *+(?>{value})"
 
 
-def _entry(key: str, value: str) -> str:
-    return f"{key} *+: *+{value}"
+def _value(words: str) -> str:
+    """Pattern for a scalar, a dict of scalars, a list of either, or a tuple of numbers."""
+    scalar = f"{_SIMPLE_STRING}|{_NUMBER}|{words}"
+    item = f"{scalar}|{_listed('{', _entry(_SIMPLE_STRING, scalar), '}')}"
+    return "|".join([item, _ESCAPED_STRING, _listed("[", item, "]"), _listed("(", _NUMBER, ")")])
 
 
 def _bag(entry: str) -> str:
-    return r"\A *+" + _listed("{", f"(?>{entry})", "}") + r" *+\z"
+    return r"\A *+" + _listed("{", entry, "}") + r" *+\z"
 
 
-_PLAIN_VALUE = _value(_SCALAR)
-_PLAIN_ENTRY = _entry(_KEY, _PLAIN_VALUE)
+_PLAIN_VALUE = _value(_PYTHON_WORDS)
+_PLAIN_ENTRY = _entry(_SIMPLE_STRING, _PLAIN_VALUE)
 _PLAIN_BAG = _bag(_PLAIN_ENTRY)
-_PLAIN_OR_FOREIGN_BAG = _bag(_entry(_KEY, _value(f"{_SCALAR}|{_FOREIGN_WORDS}")))
+_PLAIN_OR_FOREIGN_BAG = _bag(_entry(_SIMPLE_STRING, _value(f"{_PYTHON_WORDS}|{_FOREIGN_WORDS}")))
 
 
 def with_property(events: DataFrame, key: str, *, dialect: str = "python", source: str = BAG) -> DataFrame:
@@ -71,12 +68,13 @@ def with_property(events: DataFrame, key: str, *, dialect: str = "python", sourc
 
 
 def _with_literal_property(events: DataFrame, bag: Column, key: str) -> DataFrame:
-    wanted = _entry(rf"""u?+(?:'\Q{key}\E'|"\Q{key}\E")""", f"({_PLAIN_VALUE})")
+    # In a plain bag, `token` is the last value of the key if that is a string or None, or else its first character.
+    capture = _entry(rf"""u?+(?:'\Q{key}\E'|"\Q{key}\E")""", f"({_ESCAPED_STRING}|None|.)")
     token, settled = F.col("_token"), F.col("_settled")
     is_string = (token.startswith("'") | token.startswith('"')) & ~token.contains("\\")
     has_no_value = (token == "") & (~bag.contains("}") | bag.rlike(_PLAIN_OR_FOREIGN_BAG))
-    # Where only the value needs decoding, Python gets it without the rest of its bag; such values repeat a lot.
-    unsettled = F.when(token == "", bag).otherwise(F.concat(F.lit(f"{{{key!r}: "), token, F.lit("}")))
+    # Where only a string needs decoding, Python gets it without the rest of its bag; such strings repeat a lot.
+    unsettled = F.when(F.octet_length(token) > 1, F.concat(F.lit(f"{{{key!r}: "), token, F.lit("}"))).otherwise(bag)
     from_python = _in_python(lambda bags: literals.values_of(bags, key), "string", F.when(~settled, unsettled))
     value = (
         F.when(~settled, from_python)
@@ -85,7 +83,7 @@ def _with_literal_property(events: DataFrame, bag: Column, key: str) -> DataFram
         .otherwise("")
     )
     return (
-        events.withColumn("_token", F.regexp_extract(bag, _bag(f"{wanted}|{_PLAIN_ENTRY}"), 1))
+        events.withColumn("_token", F.regexp_extract(bag, _bag(f"(?={capture}|){_PLAIN_ENTRY}"), 1))
         .withColumn("_settled", bag.isNull() | is_string | (token == "None") | has_no_value)
         .withColumn(key, value)
         .drop("_token", "_settled")
@@ -115,7 +113,7 @@ def with_property_keys(events: DataFrame, name: str, *, source: str = BAG) -> Da
     `blank` tells whether the last value of the key is `None` or "".
     """
     bag, plain, keys, values = F.col(source), F.col("_plain"), F.col("_keys"), F.col("_values")
-    entry = F.lit(_entry(f"u?+({_KEY})", f"({_PLAIN_VALUE})"))
+    entry = F.lit(_entry(f"u?+({_SIMPLE_STRING})", f"({_PLAIN_VALUE})"))
     unquoted_keys = F.transform(F.regexp_extract_all(bag, entry, 1), _unquoted)
 
     def describe(key: Column) -> Column:

@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchstats.graph.components import both_ways, connected_components, follow_labels, relabel
+from watchstats.graph.components import connected_components
+from watchstats.graph.edges import both_ways, follow_labels, relabel
 from watchstats.operators.skew import HotKeys, salted_join
 from watchstats.operators.windows import KeyedRows
 from watchstats.scratch import materialize, materialize_with
@@ -18,7 +19,7 @@ from watchstats.scratch import materialize, materialize_with
 _MOVING_PERCENT = 85
 
 
-def communities(edges: DataFrame, **search) -> DataFrame:
+def communities(edges: DataFrame, sweeps: int = 4, min_gain: float = 0.01) -> DataFrame:
     """For each `node` of an undirected weighted graph: the smallest node of its `community`, and its `size`.
 
     Every community is connected. See `modularity_labels` for the options of the search.
@@ -26,17 +27,17 @@ def communities(edges: DataFrame, **search) -> DataFrame:
     graph = _Graph.of(both_ways(edges))
     # A node that leaves can cut its community in two. Separating such parts only raises modularity.
     ends = graph.links.where("src < dst").select("src", "dst", F.struct("src", "dst").alias("edge"))
-    labels = materialize(_search(graph, **search))
+    labels = materialize(_search(graph, sweeps, min_gain))
     inner = relabel(ends, labels, graph.hubs).where("src = dst").select("edge.*")
     return connected_components(labels.select("node"), inner).withColumnRenamed("component", "community")
 
 
-def modularity_labels(edges: DataFrame, **search) -> DataFrame:
+def modularity_labels(edges: DataFrame, sweeps: int, min_gain: float) -> DataFrame:
     """A `label` for each `node`, such that modularity is high. Cheaper than `communities`, but not always connected.
 
     A level ends after `sweeps` sweeps, and the search ends when a level adds less than `min_gain` to modularity.
     """
-    return _search(_Graph.of(both_ways(edges)), **search)
+    return _search(_Graph.of(both_ways(edges)), sweeps, min_gain)
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,7 @@ class _Graph:
         return HotKeys.find(members, ["label"], at_most=self.nodes)
 
 
-def _search(graph: _Graph, sweeps: int = 4, min_gain: float = 0.01) -> DataFrame:
+def _search(graph: _Graph, sweeps: int, min_gain: float) -> DataFrame:
     levels, nodes = [], graph.nodes
     while True:
         labels, gain = _move_nodes(graph, sweeps, min_gain)
@@ -82,6 +83,7 @@ def _move_nodes(graph: _Graph, sweeps: int, min_gain: float) -> tuple[DataFrame,
             _choices(graph, members), modularity=F.zeroifnull(F.sum("modularity")), promise=F.zeroifnull(F.sum("gain"))
         )
         seen.append((totals.modularity, choices.select("node", "label")))
+        # Both ends of an edge claim the gain of joining, so the promise counts it about twice.
         if totals.promise < 2 * min_gain:
             break
         members = _move_some(choices, sweep) if sweep else _gather(graph, choices)
@@ -92,11 +94,11 @@ def _move_nodes(graph: _Graph, sweeps: int, min_gain: float) -> tuple[DataFrame,
 def _choices(graph: _Graph, members: DataFrame) -> DataFrame:
     """For each node: its part of the present `modularity`, its best `choice` of label, and the `gain` from moving."""
     sized = KeyedRows.of(members, ["label"], hot=graph.crowded(members)).with_aggregates(size=F.sum("degree")).rows()
-    neighbours = salted_join(
-        graph.links, sized.select(F.col("node").alias("dst"), "label", "size"), ["dst"], spread_by=["src"], hot=graph.hubs
-    )
+    neighbours = sized.select(F.col("node").alias("dst"), "label", "size")
+    # One row per node and nearby community. The rows of `sized`, which have no `dst`, stand for staying put.
     options = (
-        neighbours.withColumnRenamed("src", "node")
+        salted_join(graph.links, neighbours, ["dst"], spread_by=["src"], hot=graph.hubs)
+        .withColumnRenamed("src", "node")
         .unionByName(sized, allowMissingColumns=True)
         .groupBy("node", "degree", "label")
         .agg(

@@ -5,12 +5,11 @@ ranked node of its neighbourhood. Under a fresh random ranking that removes a co
 long chain takes a logarithmic number of steps, and the graph only ever shrinks.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchstats.operators.skew import HotKeys, salted_join
+from watchstats.graph.edges import both_ways, follow_labels, relabel
+from watchstats.operators.skew import HotKeys
 from watchstats.operators.windows import KeyedRows
 from watchstats.scratch import materialize, materialize_with
 
@@ -23,7 +22,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         link_counts.append(found.links)
         if not found.links:
             break
-        merges.append(materialize(_pick_leaders(links, step=len(merges))))
+        leaders = _pick_leaders(links, step=len(merges))
+        # Going on to the leader's leader stays within the component and saves steps.
+        merges.append(materialize(follow_labels([leaders, leaders], found.links)))
         edges = relabel(links.where("src < dst"), merges[-1], HotKeys.find(links, ["src"], at_most=found.links))
 
     labelled = nodes.withColumn("label", F.col("node"))
@@ -34,31 +35,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return groups.with_aggregates(component=F.min("node"), size=F.count("*")).rows().select("node", "component", "size")
 
 
-def both_ways(edges: DataFrame) -> DataFrame:
-    """Each edge once in each direction, with its other columns."""
-    directions = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return edges.select(F.inline(directions), *[name for name in edges.columns if name not in ("src", "dst")])
-
-
-def relabel(edges: DataFrame, labels: DataFrame, hubs: HotKeys) -> DataFrame:
-    """Replace both ends of each edge by the `label` of that `node`."""
-    for end, other in (("src", "dst"), ("dst", "src")):
-        lookup = labels.select(F.col("node").alias(end), F.col("label").alias(f"{end}_label"))
-        edges = salted_join(edges, lookup, [end], spread_by=[other], hot=hubs)
-    return edges.drop("src", "dst").withColumnsRenamed({"src_label": "src", "dst_label": "dst"})
-
-
-def follow_labels(steps: Sequence[DataFrame], nodes_at_most: int) -> DataFrame:
-    """Chain mappings from `node` to `label`, first to last. A label that the next mapping does not know is final."""
-    final = steps[-1]
-    for earlier in reversed(steps[:-1]):
-        onward = final.select(F.col("node").alias("label"), F.col("label").alias("onward"))
-        crowded = HotKeys.find(earlier, ["label"], at_most=nodes_at_most)
-        followed = salted_join(earlier, onward, ["label"], "left", spread_by=["node"], hot=crowded)
-        final = followed.withColumn("label", F.coalesce("onward", "label")).drop("onward")
-    return final
-
-
 def _pick_leaders(links: DataFrame, step: int) -> DataFrame:
     # Every other step ranks by name instead, which folds a whole star around its smallest node at once.
     def rank(end: str) -> Column:

@@ -20,29 +20,30 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     an iteration, each is within a factor `1 +- e` of that solution.
     """
     edges = materialize(edges.select("src", "dst", "weight"))
-    hubs = HotKeys.find(edges, ["src"])
     senders = edges.select(F.col("src").alias("node"), F.lit(True).alias("sends")).distinct()
     nodes, counts = materialize_with(nodes.join(senders, "node", "left"), nodes=F.count("*"), senders=F.count("sends"))
-    if not counts["nodes"]:
+    if not counts.nodes:
         return nodes.select("node", F.lit(0.0).alias("score"))
+    hubs = HotKeys.find(edges, ["src"], at_most=counts.nodes)
 
     def iterate(masses: DataFrame, base: float) -> DataFrame:
-        sent = salted_join(edges, masses.select(F.col("node").alias("src"), "mass"), ["src"], spread_by=["dst"], hot=hubs)
+        sources = masses.select(F.col("node").alias("src"), "mass")
+        sent = salted_join(edges, sources, ["src"], spread_by=["dst"], hot=hubs)
         inflow = sent.select(F.col("dst").alias("node"), (damping * F.col("mass") * F.col("weight")).alias("mass"))
         return inflow.union(nodes.select("node", F.lit(base))).groupBy("node").agg(F.sum("mass").alias("mass"))
 
     masses = nodes.select("node", F.lit(1.0).alias("mass"))
-    totals = {"total": counts["nodes"], "sent": counts["senders"]}
+    total, on_senders = counts.nodes, counts.senders
     while True:
         # The base that keeps the total mass constant, which is what makes the iteration converge quickly.
-        base = (totals["total"] - damping * (totals["sent"] or 0)) / counts["nodes"]
+        base = (total - damping * on_senders) / counts.nodes
         for _ in range(_STEPS_PER_PLAN):
             before, masses = masses, iterate(masses, base)
-        masses, totals = materialize_with(
+        masses, (total, on_senders, moved) = materialize_with(
             masses.join(before.select("node", F.col("mass").alias("before")), "node").join(nodes, "node"),
             total=F.sum("mass"),
-            sent=F.sum(F.when(F.col("sends"), F.col("mass"))),
+            on_senders=F.zeroifnull(F.sum(F.when(F.col("sends"), F.col("mass")))),
             moved=F.max(F.abs(F.col("mass") - F.col("before"))),
         )
-        if totals["moved"] <= base * tolerance / 2:
-            return masses.select("node", (F.col("mass") / totals["total"]).alias("score"))
+        if moved <= base * tolerance / 2:
+            return masses.select("node", (F.col("mass") / total).alias("score"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchstats.operators.periods import folder_days
-from watchstats.schema import EVENT_FIELDS
+from watchstats.schema import EVENT_FIELDS, ORDER
 from watchstats.sources import log_files
 from watchstats.sources.event_logs import read_log_files
 from watchstats.sources.tables import Table
@@ -22,6 +22,11 @@ class EventStore:
         self.events = Table(spark, f"{path}/events", partition_by="folder_date")
         self.loaded_files = Table(spark, f"{path}/loaded_files")
 
+    def read(self) -> DataFrame:
+        """The stored events, ready for cleaning: their day and their place in its files serve as `event_order`."""
+        order = F.struct("folder_date", "_metadata.file_name", "_metadata.row_index")
+        return self.events.read().select(order.alias(ORDER), *_COLUMNS)
+
     def start_from(self, events: DataFrame) -> None:
         """Fill a new store with events from elsewhere. A store that exists already is left as it is."""
         if not self.events.version:

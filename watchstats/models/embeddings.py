@@ -8,9 +8,9 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from watchstats.graph.edges import with_end_columns
 from watchstats.models.title_graph import co_occurrences
 from watchstats.operators.sessions import in_sessions
-from watchstats.operators.skew import lookup_join
 from watchstats.scratch import materialize, materialize_with
 
 _ID_STRIPES = 4096
@@ -25,8 +25,7 @@ def title_embeddings(plays: DataFrame, size: int = 32, reach: int = 2, iteration
     titled = plays.where(F.col("content_id").isNotNull())
     titles = materialize(_numbered(titled.groupBy("content_id").agg(F.count("*").alias("plays"))))
     counts = materialize(co_occurrences(in_sessions(titled, "content_id"), reach, F.col("session_start")))
-    for end, other in (("src", "dst"), ("dst", "src")):
-        counts = lookup_join(counts, titles.select("content_id", "id").toDF(end, f"{end}_id"), [end], spread_by=[other])
+    counts = with_end_columns(counts, titles.select("content_id", "id"))
     # A title is also its own context; otherwise two titles that only ever follow each other would look unrelated.
     itself = counts.groupBy("src_id").agg(F.col("src_id").alias("dst_id"), F.max("weight").alias("weight"))
     matrix, totals = materialize_with(
@@ -34,10 +33,10 @@ def title_embeddings(plays: DataFrame, size: int = 32, reach: int = 2, iteration
     )
 
     zeros = F.array_repeat(F.lit(0.0).cast("float"), size)
-    if not totals["cells"]:
+    if not totals.cells:
         return titles.select("content_id", "plays", zeros.alias("embedding"))
     als = ALS(userCol="src_id", itemCol="dst_id", ratingCol="weight", implicitPrefs=True, alpha=10.0, regParam=0.1)
-    als.setParams(rank=size, maxIter=iterations, seed=seed).setNumBlocks(4 + totals["cells"] // _COUNTS_PER_BLOCK)
+    als.setParams(rank=size, maxIter=iterations, seed=seed).setNumBlocks(4 + totals.cells // _COUNTS_PER_BLOCK)
     length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
     unit = F.transform("features", lambda x: (x / F.col("length")).cast("float"))
     vectors = als.fit(matrix).itemFactors.withColumn("length", length).where(F.col("length") > 0)
@@ -47,4 +46,5 @@ def title_embeddings(plays: DataFrame, size: int = 32, reach: int = 2, iteration
 def _numbered(titles: DataFrame) -> DataFrame:
     """Add the unique 32-bit `id` that ALS needs. Titles are numbered in many stripes at once, not in one sequence."""
     stripe = F.pmod(F.hash("content_id"), _ID_STRIPES)
-    return titles.withColumn("id", F.row_number().over(Window.partitionBy(stripe).orderBy("content_id")) * _ID_STRIPES + stripe)
+    place = F.row_number().over(Window.partitionBy(stripe).orderBy("content_id"))
+    return titles.withColumn("id", place * _ID_STRIPES + stripe)

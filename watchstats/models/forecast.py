@@ -1,6 +1,6 @@
 """Forecast a week of plays per local hour.
 
-The forecast is a product of three factors: the recent plays per day, the weekday and the hour of the day. Each pools
+The forecast is a product of three factors: the recent plays per hour, the weekday and the hour of the day. Each pools
 many hours of history, which makes it much less noisy than repeating last week.
 """
 
@@ -10,44 +10,40 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchstats.functions.times import minutes
+from watchstats.scratch import materialize_with
 
 
-def forecast_hourly_plays(plays: DataFrame, week_from: date, history_weeks: int = 8, recent_days: int = 14) -> DataFrame:
-    """The 168 hours from `week_from` on, with `last_week_plays` and `forecast_plays`, from the earlier folder days."""
-    history = plays.where(F.col("folder_date") < week_from)
+def forecast_hourly_plays(plays: DataFrame, as_of: date, history_weeks: int = 8, recent_days: int = 14) -> DataFrame:
+    """The 168 hours from `as_of` on, with `last_week_plays` and `forecast_plays`, from the earlier folder days."""
+    history = plays.where(F.col("folder_date") < as_of)
     (first_folder,) = history.agg(F.min("folder_date")).first()
-    days_on_record = min((week_from - (first_folder or week_from)).days, 7 * history_weeks)
-
-    # Hours are numbered from the start of the forecast, so those of the history are negative.
-    hour, day, count = F.col("hour"), F.col("day"), F.col("count")
-    counted = history.groupBy(
-        (F.datediff(F.col("local_time").cast("date"), F.lit(week_from)) * 24 + F.col("hour_segment")).alias("hour")
-    ).count()
-    hours = (
-        plays.sparkSession.range(-24 * max(days_on_record, 7), 0)
-        .toDF("hour")
-        .join(counted, "hour", "left")
-        .withColumns({"day": F.floor(hour / 24), "count": F.zeroifnull(count)})
+    days_on_record = min((as_of - (first_folder or as_of)).days, 7 * history_weeks)
+
+    hour, day = F.col("hour"), F.col("day")
+    on_record = F.when(day >= -days_on_record, F.col("plays"))
+    hours, means = materialize_with(
+        _plays_per_hour(history, as_of, max(days_on_record, 7))
+        .withColumn("day_plays", F.sum(on_record).over(Window.partitionBy(day)))
+        # A median, so that one outage or premiere does not mark its weekday.
+        .withColumn("typical_day", F.median("day_plays").over(Window.partitionBy(F.pmod(day, 7))))
+        .withColumn("typical_hour", F.avg(on_record).over(Window.partitionBy(F.pmod(hour, 24)))),
+        recent_level=F.avg(F.when(day >= -recent_days, on_record)),
+        typical_day=F.avg("typical_day"),
+        typical_hour=F.avg("typical_hour"),
     )
+    weekday_factor = F.coalesce(F.try_divide("typical_day", F.lit(means.typical_day or 0.0)), F.lit(1.0))
+    hour_factor = F.zeroifnull(F.try_divide("typical_hour", F.lit(means.typical_hour or 0.0)))
+    return hours.where(day >= -7).select(
+        (F.lit(as_of).cast("timestamp_ntz") + minutes((hour + 7 * 24) * 60)).alias("hour_start"),
+        F.col("plays").alias("last_week_plays"),
+        ((means.recent_level or 0.0) * weekday_factor * hour_factor).alias("forecast_plays"),
+    )
+
 
-    # From here on there is one row per hour of `history_weeks`, whatever the number of plays.
-    everything = Window.partitionBy()
-    on_record = F.when(day >= -days_on_record, count)
-    # A median, so that one outage or premiere does not mark its weekday.
-    typical_day = F.median("day_plays").over(Window.partitionBy(F.pmod(day, 7)))
-    weekday_factor = F.try_divide(F.col("typical_day"), F.avg("typical_day").over(everything))
-    hour_factor = F.try_divide(F.col("typical_hour"), F.avg("typical_hour").over(everything))
-    recent_level = F.avg(F.when(day >= -recent_days, on_record)).over(everything)
-    forecast = F.zeroifnull(recent_level * F.coalesce(weekday_factor, F.lit(1.0)) * hour_factor)
-    return (
-        hours.withColumn("day_plays", F.sum(on_record).over(Window.partitionBy(day)))
-        .withColumn("typical_day", typical_day)
-        .withColumn("typical_hour", F.avg(on_record).over(Window.partitionBy(F.pmod(hour, 24))))
-        .withColumn("forecast_plays", forecast)
-        .where(day >= -7)
-        .select(
-            (F.lit(week_from).cast("timestamp_ntz") + minutes(((hour + 168) * 60).cast("int"))).alias("hour_start"),
-            count.alias("last_week_plays"),
-            "forecast_plays",
-        )
+def _plays_per_hour(plays: DataFrame, as_of: date, days: int) -> DataFrame:
+    """One row for every local hour of the last `days` days. `hour` and `day` count from `as_of`, so are negative."""
+    hour = F.datediff(F.col("local_time").cast("date"), F.lit(as_of)) * 24 + F.col("hour_segment")
+    every_hour = plays.sparkSession.range(-24 * days, 0).select(F.col("id").cast("int").alias("hour"))
+    return every_hour.join(plays.groupBy(hour.alias("hour")).count(), "hour", "left").select(
+        "hour", F.floor(F.col("hour") / 24).alias("day"), F.zeroifnull("count").alias("plays")
     )

@@ -17,11 +17,9 @@ from watchstats.scratch import materialize, materialize_with
 def lapse_probabilities(plays: DataFrame, as_of: date, horizon_days: int = 14) -> DataFrame:
     """For each viewer with a play before `as_of`: their `idle_days`, and the chance of no play within the horizon."""
     active_days = materialize(plays.where(F.col("folder_date") < as_of).select("user_id", "folder_date").distinct())
-    training, outcomes = materialize_with(
-        _habits(active_days, as_of - timedelta(horizon_days)), viewers=F.count("*"), lapsed=F.count_if(F.col("label") > 0)
-    )
+    training, outcomes = materialize_with(_habits(active_days, as_of - timedelta(horizon_days)), rate=F.avg("label"))
     viewers = _habits(active_days, as_of)
-    if 0 < outcomes["lapsed"] < outcomes["viewers"]:
+    if 0 < (outcomes.rate or 0) < 1:
         viewers = LogisticRegression(regParam=0.002, maxIter=50, tol=1e-4).fit(training).transform(viewers)
         probability = vector_to_array("probability")[1]
     else:

@@ -3,7 +3,7 @@
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # These functions travel with the task, so executors do not need the package installed.
@@ -13,38 +13,41 @@ _ITERATIONS = 25
 _SMOOTHING = 0.1
 
 
-def assign_personas(situations: pd.DataFrame, traits: list[str], max_personas: int) -> pd.DataFrame:
+def assign_personas(situations: pa.Table, traits: list[str], max_personas: int) -> pa.Table:
     """Add `persona`, numbered from 1 by weight, to rows of trait codes (negative if unknown) and a `weight`.
 
     Each persona has its own distribution over every trait. Personas are added for as long as that lowers the Bayesian
     information criterion, so an account with one consistent set of habits stays whole.
     """
-    situations = situations.sort_values(traits, ignore_index=True)
+    situations = situations.sort_by([(trait, "ascending") for trait in traits])
     weights = situations["weight"].to_numpy()
     codes = [situations[trait].to_numpy() for trait in traits]
-    indicators = [(column[:, None] == np.unique(column[column >= 0])).astype(float) for column in codes]
-    parameters = 1 + sum(max(indicator.shape[1] - 1, 0) for indicator in indicators)
+    blocks = [column[:, None] == np.unique(column[column >= 0]) for column in codes]
+    indicators = np.hstack(blocks).astype(float)
+    trait_of = np.repeat(np.arange(len(traits)), [block.shape[1] for block in blocks])
+    parameters = 1 + len(trait_of) - len(set(trait_of))
 
     best_cost, labels = np.inf, None
     for personas in range(1, max_personas + 1):
-        fit, membership = _fit_mixture(indicators, weights, personas)
+        fit, membership = _fit_mixture(indicators, trait_of, weights, personas)
         cost = personas * parameters * np.log(weights.sum()) - 2 * fit
         if cost >= best_cost:
             break
         best_cost, labels = cost, membership.argmax(axis=1)
     by_weight = np.argsort(-np.bincount(labels, weights), kind="stable")
-    return situations.assign(persona=np.argsort(by_weight)[labels] + 1)
+    return situations.append_column("persona", pa.array(np.argsort(by_weight)[labels] + 1, pa.int32()))
 
 
-def _fit_mixture(indicators: list[np.ndarray], weights: np.ndarray, personas: int) -> tuple[float, np.ndarray]:
+def _fit_mixture(
+    indicators: np.ndarray, trait_of: np.ndarray, weights: np.ndarray, personas: int
+) -> tuple[float, np.ndarray]:
     """Expectation-maximization from a fixed random start. Return the log-likelihood and each row's memberships."""
+    same_trait = (trait_of[:, None] == trait_of).astype(float)
     membership = np.random.default_rng(0).dirichlet(np.ones(personas), len(weights))
-    for _ in range(_ITERATIONS):
+    for _ in range(_ITERATIONS if personas > 1 else 1):
         mass = membership * weights[:, None]
-        log_joint = np.log((mass.sum(axis=0) + _SMOOTHING) / (weights.sum() + personas * _SMOOTHING))
-        for indicator in indicators:
-            counts = indicator.T @ mass + _SMOOTHING
-            log_joint = log_joint + indicator @ np.log(counts / counts.sum(axis=0))
-        log_total = np.logaddexp.reduce(log_joint, axis=1)
-        membership = np.exp(log_joint - log_total[:, None])
-    return weights @ log_total, membership
+        sizes, counts = mass.sum(axis=0) + _SMOOTHING, indicators.T @ mass + _SMOOTHING
+        joint = sizes / sizes.sum() * np.exp(indicators @ np.log(counts / (same_trait @ counts)))
+        likelihood = joint.sum(axis=1)
+        membership = joint / likelihood[:, None]
+    return weights @ np.log(likelihood), membership

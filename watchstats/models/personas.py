@@ -46,7 +46,7 @@ def persona_profiles(plays: DataFrame, themes: DataFrame, max_personas: int = 4,
     names = list(traits)
     sittings = F.round(F.sum("weight").over(Window.partitionBy("user_id")))
     busy = spread_out(situations, "user_id").withColumn("sittings", sittings).where(F.col("sittings") >= min_sittings)
-    personas = busy.groupBy("user_id").applyInPandas(
+    personas = busy.groupBy("user_id").applyInArrow(
         lambda account: assign_personas(account, names, max_personas), busy.withColumn("persona", F.lit(1)).schema
     )
 

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchstats.graph.edges import with_end_columns
 from watchstats.models.title_graph import co_occurrences
 from watchstats.operators.sessions import timelines
 from watchstats.operators.skew import HotKeys, lookup_join, salted_join, spread_out
@@ -21,9 +22,7 @@ def related_titles(plays: DataFrame, neighbours: int = 30) -> DataFrame:
     """The model: for each title, its `neighbours` most related titles as `candidate`, with their `affinity`."""
     titled = plays.where(F.col("content_id").isNotNull())
     links = materialize(co_occurrences(timelines(titled, "content_id"), reach=2, stretch=F.lit(True)))
-    volumes = links.groupBy("src").agg(F.sum("weight"))
-    for end, other in (("src", "dst"), ("dst", "src")):
-        links = lookup_join(links, volumes.toDF(end, f"{end}_volume"), [end], spread_by=[other])
+    links = with_end_columns(links, links.groupBy("src").agg(F.sum("weight").alias("volume")))
     # An asymmetric cosine: popular candidates are discounted, but less than a plain cosine would.
     affinity = F.col("weight") / (F.col("src_volume") ** 0.75 * F.col("dst_volume") ** 0.25)
     scored = links.select(F.col("src").alias("content_id"), F.col("dst").alias("candidate"), affinity.alias("affinity"))

@@ -23,7 +23,7 @@ def hour_segments(plays: DataFrame, segments: int = 5, restarts: int = 3) -> Dat
     viewers, totals = materialize_with(counted.select("user_id", "plays", shares.alias("shares")), rows=F.count("*"))
 
     labelled = viewers.withColumn("segment", F.lit(0))
-    if totals["rows"] > 1:
+    if totals.rows > 1:
         points = viewers.withColumn("features", array_to_vector("shares"))
         runs = [KMeans(k=segments, seed=n, maxIter=60, predictionCol="segment").fit(points) for n in range(restarts)]
         best = min(runs, key=lambda model: model.summary.trainingCost)
@@ -35,6 +35,7 @@ def _with_distance(labelled: DataFrame) -> DataFrame:
     centres = labelled.groupBy("segment").agg(F.array(*[F.avg(F.col("shares")[h]) for h in HOURS]).alias("centre"))
     squares = F.zip_with("shares", "centre", lambda share, mean: (share - mean) * (share - mean))
     distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+    # One centre per segment, so the broadcast is a handful of rows.
     return labelled.join(F.broadcast(centres), "segment").withColumn("squared_distance", distance)
 
 

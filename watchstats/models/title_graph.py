@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchstats.graph.communities import communities, modularity_labels
-from watchstats.graph.components import both_ways
+from watchstats.graph.edges import both_ways
 from watchstats.graph.pagerank import pagerank
 from watchstats.operators.sessions import title_moves, title_transitions
 from watchstats.operators.windows import KeyedRows

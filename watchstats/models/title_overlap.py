@@ -8,8 +8,8 @@ bit in a mask per title, and their part of any overlap is the number of bits tha
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchstats.graph.components import both_ways
-from watchstats.operators.skew import HotKeys, lookup_join, salted_join, spread_out
+from watchstats.graph.edges import both_ways, with_end_columns
+from watchstats.operators.skew import HotKeys, salted_join, spread_out
 from watchstats.operators.windows import top_per_group
 from watchstats.scratch import materialize
 
@@ -36,11 +36,9 @@ def similar_titles(plays: DataFrame, places: int = 10, broad_account_titles: int
     if len(broadest) >= MIN_SHARED_VIEWERS:
         uncounted = _nearest_by_mask(materialize(titles), places).withColumn("counted", F.lit(0))
         overlaps = overlaps.unionByName(uncounted).groupBy("src", "dst").agg(F.max("counted").alias("counted"))
-    for end, other in (("src", "dst"), ("dst", "src")):
-        overlaps = lookup_join(overlaps, titles.toDF(end, f"{end}_audience", f"{end}_mask"), [end], spread_by=[other])
 
     shared = F.col("shared_viewers")
-    candidates = overlaps.withColumn("shared_viewers", F.col("counted") + _shared_bits())
+    candidates = with_end_columns(overlaps, titles).withColumn("shared_viewers", F.col("counted") + _shared_bits())
     ranked = top_per_group(candidates.where(shared >= MIN_SHARED_VIEWERS), ["src"], _best_first(shared), places)
     return ranked.select(
         F.col("src").alias("content_id"),
@@ -71,10 +69,9 @@ def _nearest_by_mask(titles: DataFrame, places: int) -> DataFrame:
     left = titles.select(F.col("mask").alias("src_mask")).distinct().withColumn("bit", _join_bits("src_mask"))
     right = leaders.toDF("dst", "dst_audience", "dst_mask").withColumn("bit", _join_bits("dst_mask"))
     hot = HotKeys.find(left, ["bit"], rows_per_slice=1000)
-    met_once = salted_join(left, right, ["bit"], spread_by=["src_mask"], hot=hot).where(
-        "shiftright(src_mask & dst_mask, bit) = 1"
-    )
-    enough = met_once.where(_shared_bits() >= MIN_SHARED_VIEWERS)
+    met = salted_join(left, right, ["bit"], spread_by=["src_mask"], hot=hot)
+    # Two masks meet once for each bit that they share; the meeting at the highest one is kept.
+    enough = met.where("shiftright(src_mask & dst_mask, bit) = 1").where(_shared_bits() >= MIN_SHARED_VIEWERS)
     best = top_per_group(enough, ["src_mask"], _best_first(_shared_bits()), with_self).select("src_mask", "dst")
     members = titles.toDF("src", "src_audience", "src_mask")
     return salted_join(members, best, ["src_mask"], spread_by=["src"]).where("src != dst").select("src", "dst")

@@ -69,7 +69,7 @@ def _candidates(sets: DataFrame, bands: int, min_jaccard: float) -> DataFrame:
     minima = [F.min(F.xxhash64("title_hash", "band", F.lit(row))) for row in range(_HASHES_PER_BAND)]
     buckets = materialize(
         spread_out(sets, "title_set", "tile")
-        .select("title_set", "size", F.explode(F.transform("titles", lambda title: F.xxhash64(title))).alias("title_hash"))
+        .withColumn("title_hash", F.explode(F.transform("titles", lambda title: F.xxhash64(title))))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("title_set", "size", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))

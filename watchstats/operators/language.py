@@ -10,6 +10,7 @@ from watchstats.functions.aggregates import is_measured, top_play
 from watchstats.operators.skew import salted_join
 from watchstats.operators.windows import KeyedRows
 from watchstats.schema import LANGUAGE, ORDER, PAIR
+from watchstats.scratch import materialize
 
 
 def language_of(top: Column) -> Column:
@@ -18,7 +19,12 @@ def language_of(top: Column) -> Column:
 
 
 def with_dominant_language(plays: DataFrame) -> DataFrame:
-    """Overwrite the language of each play with that of its pair. It is null if no play of the pair is measured."""
+    """Overwrite the language of each play with that of its pair. It is null if no play of the pair is measured.
+
+    Further columns pass through. A table without `event_order` is taken in the order in which Spark reads it.
+    """
+    if ORDER not in plays.columns:
+        return with_dominant_language(materialize(plays.withColumn(ORDER, F.monotonically_increasing_id()))).drop(ORDER)
     ranked = KeyedRows.of(plays, PAIR).with_aggregates(_top_play=top_play()).rows()
     return ranked.withColumn(LANGUAGE, language_of(F.col("_top_play"))).drop("_top_play")
 

@@ -108,10 +108,14 @@ def lookup_join(
     max_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Join to a lookup that is probably small: measure it, then broadcast it if it fits and salt the join if not."""
+    prepared, hot = prepare_lookup(lookup, max_bytes)
+    return salted_join(rows, prepared, keys, how, spread_by=spread_by, hot=hot)
+
+
+def prepare_lookup(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> tuple[DataFrame, HotKeys | None]:
+    """Store and measure a lookup for `salted_join`. If it fits it is marked for broadcast, and then no key is hot."""
     stored, measured = materialize_with(lookup, size=F.sum(F.octet_length(F.to_json(F.struct(*lookup.columns)))))
-    if (measured["size"] or 0) <= max_bytes:
-        return rows.join(F.broadcast(stored), list(keys), how)
-    return salted_join(rows, stored, keys, how, spread_by=spread_by)
+    return (F.broadcast(stored), HotKeys({})) if (measured.size or 0) <= max_bytes else (stored, None)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -2,9 +2,9 @@
 WITH files AS (
     SELECT folder, file_name, any_value(header) AS header, count(*) FILTER (place > 1) AS data_lines,
         -- The standard header, in file order.
-        ['userid', 'projectid', 'content_id', 'content_type', 'originmedium', 'originname', 'originsource', 'trackingid',
-         'carouselid', 'device', 'value', 'ts', 'additionalproperties', 'tabname', 'carouselposition', 'contentposition',
-         'Updated_Type'] AS standard
+        ['userid', 'projectid', 'content_id', 'content_type', 'originmedium', 'originname', 'originsource',
+         'trackingid', 'carouselid', 'device', 'value', 'ts', 'additionalproperties', 'tabname', 'carouselposition',
+         'contentposition', 'Updated_Type'] AS standard
     FROM (SELECT DISTINCT folder, file_name FROM log_lines) LEFT JOIN split_lines USING (folder, file_name)
     GROUP BY folder, file_name
 )

@@ -14,11 +14,15 @@ WITH objects AS (
 ), well_formed AS (
     -- DuckDB itself tolerates trailing commas, nan and infinity.
     SELECT event_order, CASE
-        WHEN json_valid(bag) AND NOT regexp_matches(regexp_replace(bag, '"([^"\\]|\\.)*"', '0', 'g'), '(?i),\s*[}\]]|nan|inf')
+        WHEN json_valid(bag)
+            AND NOT regexp_matches(regexp_replace(bag, '"([^"\\]|\\.)*"', '0', 'g'), '(?i),\s*[}\]]|nan|inf')
         THEN bag ELSE '{}' END AS bag
     FROM double_quoted
 )
 SELECT event_order, coalesce(
-    list_reverse(json_extract_string(bag, '$.*'))[list_position(list_reverse(json_keys(bag)), 'selectedAudioLanguage')], ''
+    list_reverse(json_extract_string(bag, '$.*'))[
+        list_position(list_reverse(json_keys(bag)), 'selectedAudioLanguage')
+    ],
+    ''
 ) AS selectedAudioLanguage
 FROM well_formed

@@ -2,7 +2,8 @@
 WITH lines AS (
     SELECT * FROM split_lines JOIN select_log_files USING (folder, file_name) WHERE place > 1
 ), lost AS (
-    SELECT * FROM lines ANTI JOIN (FROM lines WHERE status = 'selected') USING (file_name, line) WHERE status = 'replaced'
+    SELECT * FROM lines ANTI JOIN (FROM lines WHERE status = 'selected') USING (file_name, line)
+    WHERE status = 'replaced'
 )
 SELECT day AS folder_date,
     EXISTS (FROM select_log_files f WHERE f.folder_date = day) AS folder_present,

@@ -2,7 +2,8 @@
 WITH parts AS (
     SELECT *, regexp_extract(
         trim(ts, ' '),
-        '^(\d{4}-\d\d-\d\d)(?:[T ]((?:[01]\d|2[0-3]):[0-5]\d)(?:(:[0-5]\d)(\.\d+)?)?(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))?)?$',
+        '^(\d{4}-\d\d-\d\d)(?:[T ]((?:[01]\d|2[0-3]):[0-5]\d)(?:(:[0-5]\d)(\.\d+)?)?'
+            || '(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))?)?$',
         ['day', 'clock', 'seconds', 'fraction', 'sign', 'zone_hours', 'zone_minutes']
     ) AS t
     FROM playback_events
@@ -11,14 +12,16 @@ WITH parts AS (
         TRY_CAST(
             t.day || ' ' || coalesce(nullif(t.clock, ''), '00:00') || coalesce(nullif(t.seconds, ''), ':00')
             || t.fraction[:7] AS TIMESTAMP
-        ) - to_minutes(coalesce(TRY_CAST(t.sign || t.zone_hours AS INT) * 60 + TRY_CAST(t.sign || t.zone_minutes AS INT), 0))
+        ) - to_minutes(
+            coalesce(TRY_CAST(t.sign || t.zone_hours AS INT) * 60 + TRY_CAST(t.sign || t.zone_minutes AS INT), 0)
+        )
     END AS utc_time
     FROM parts
 )
 SELECT *,
     userid AS user_id,
-    CASE WHEN regexp_full_match(value, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') AND isfinite(TRY_CAST(value AS DOUBLE))
-        THEN TRY_CAST(value AS DOUBLE) END AS mou,
+    CASE WHEN regexp_full_match(value, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+        AND isfinite(TRY_CAST(value AS DOUBLE)) THEN TRY_CAST(value AS DOUBLE) END AS mou,
     1::DOUBLE AS streams,
     utc_time + INTERVAL 330 MINUTE AS local_time,
     hour(local_time)::INT AS hour_segment

@@ -1,6 +1,7 @@
 -- uses: plays
 WITH gaps AS (
-    SELECT *, local_time > lag(local_time) OVER (PARTITION BY user_id ORDER BY local_time) + INTERVAL 30 MINUTE AS is_gap
+    SELECT *,
+        local_time > lag(local_time) OVER (PARTITION BY user_id ORDER BY local_time) + INTERVAL 30 MINUTE AS is_gap
     FROM plays
 ), numbered AS (
     SELECT *, count(*) FILTER (is_gap) OVER (PARTITION BY user_id ORDER BY local_time) AS session_no FROM gaps

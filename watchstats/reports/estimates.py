@@ -32,7 +32,9 @@ def title_reach(plays: DataFrame) -> DataFrame:
 def daily_reach_summaries(plays: DataFrame) -> DataFrame:
     """For each folder day and content type: its plays, and sketches of its viewers and pairs of 16 KB at most each."""
     return plays.groupBy("folder_date", "content_type").agg(
-        F.count("*").alias("plays"), _distinct_sketch("user_id").alias("viewers"), _distinct_sketch(*PAIR).alias("pairs")
+        F.count("*").alias("plays"),
+        _distinct_sketch("user_id").alias("viewers"),
+        _distinct_sketch(*PAIR).alias("pairs"),
     )
 
 
@@ -86,6 +88,7 @@ def heavy_hitters(plays: DataFrame, share: float = 0.002) -> DataFrame:
     )
     leaders = [F.expr(f"approx_top_k_estimate(approx_top_k_combine({k}, {tracked}), {reported}) AS {k}") for k in keys]
     kind = F.col("key_kind")
+    # Grouping by a constant gives no row when there are no plays, rather than a sketch of nothing.
     return (
         branches.groupBy(F.lit(True))
         .agg(F.sum("plays").alias("plays"), *leaders)

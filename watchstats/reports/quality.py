@@ -75,7 +75,8 @@ def field_statistics(events: DataFrame) -> DataFrame:
     """For each of the 17 raw fields: its nulls, distinct values, longest value and most frequent value."""
     names = F.lit(list(EVENT_FIELDS))
     text, rows = F.col("text"), F.col("count")
-    counted = events.select(F.posexplode(F.array(*EVENT_FIELDS)).alias("field", "text")).groupBy("field", "text").count()
+    cells = events.select(F.posexplode(F.array(*EVENT_FIELDS)).alias("field", "text"))
+    counted = cells.groupBy("field", "text").count()
     # One empty entry per field, so that a table without events still reports all of them.
     every_field = events.sparkSession.range(len(EVENT_FIELDS)).select(F.col("id").cast("int").alias("field"))
     return (

@@ -60,7 +60,7 @@ def trending_titles(plays: DataFrame, places: int = CHART_PLACES) -> DataFrame:
     risers = (
         weekly.withColumn("previous_viewers", F.zeroifnull(F.sum("viewers").over(week_before)))
         .withColumn("gain", F.col("viewers") - F.col("previous_viewers"))
-        .where((F.col("gain") > 0) & (week > F.lit(overall["first_week"])))
+        .where((F.col("gain") > 0) & (week > F.lit(overall.first_week)))
     )
     ranked = top_per_group(risers, ["week_start"], [F.desc("gain"), "content_id"], places)
     return ranked.select("week_start", "place", "content_id", "viewers", "previous_viewers", "gain")

@@ -66,7 +66,8 @@ def _busiest_sixty_minutes(plays: DataFrame) -> DataFrame:
     """Each play raises a counter and lowers it an hour later. The highest reading is the fullest span."""
     time = F.col("local_time")
     steps = [F.struct(at.alias("at"), F.lit(step).alias("step")) for at, step in ((time, 1), (time + minutes(60), -1))]
-    changes = plays.select("user_id", F.inline(F.array(*steps))).groupBy("user_id", "at").agg(F.sum("step").alias("net"))
+    stepped = plays.select("user_id", F.inline(F.array(*steps)))
+    changes = stepped.groupBy("user_id", "at").agg(F.sum("step").alias("net"))
     return (
         KeyedRows.of(changes, ["user_id"], order=["at"], hot=HotKeys.find(plays, ["user_id"]))
         .with_running_total("reading", F.col("net"))
@@ -87,7 +88,8 @@ def linked_accounts(events: DataFrame) -> DataFrame:
         .rows()
         .select(F.col("node").alias("src"), "dst")
     )
-    return connected_components(sightings.select("node").distinct(), edges).toDF("user_id", "group_id", "group_accounts")
+    groups = connected_components(sightings.select("node").distinct(), edges)
+    return groups.toDF("user_id", "group_id", "group_accounts")
 
 
 def active_viewers(plays: DataFrame, spans: tuple[int, ...] = ACTIVITY_SPANS) -> DataFrame:

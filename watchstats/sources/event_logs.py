@@ -103,5 +103,6 @@ def _scan(spark: SparkSession, header: Header, paths: Sequence[str]) -> DataFram
     )
     folder, file_name = log_files.folder_and_name(F.col("_metadata.file_path"))
     origin = [log_files.date_of_day_folder(folder).alias("folder_date"), file_name]
-    fields = [(F.col(name) if name in header else F.lit(None)).cast("string").alias(name.lower()) for name in LOG_HEADER]
+    absent = F.lit(None).cast("string")
+    fields = [(F.col(name) if name in header else absent).alias(name.lower()) for name in LOG_HEADER]
     return lines.select(F.struct(*origin, *position_in_file()).alias(ORDER), *origin, *fields)

@@ -14,7 +14,7 @@ import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -127,12 +127,21 @@ class KeyedTable:
     """A table with one row per key, for frequent small changes.
 
     An upsert writes the changed rows only, and reading picks the newest row of each key. After `compact_after` upserts
-    the table is rewritten, so no key ever has more rows than that.
+    the table is rewritten, so no key ever has more rows than that. With `keep_lowest`, the row for which that
+    expression is lowest wins instead of the newest, so a writer need not look at what is stored.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 32):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        compact_after: int = 32,
+        keep_lowest: Column | None = None,
+    ):
         self.keys = list(keys)
         self.compact_after = compact_after
+        self.precedence = -F.col(_VERSION) if keep_lowest is None else keep_lowest
         self.changes = Table(spark, path)
 
     @property
@@ -147,7 +156,7 @@ class KeyedTable:
         changes = self.changes.read()
         if matching is not None:
             changes = changes.join(matching, matching.columns, "left_semi").select(*changes.columns)
-        return self._newest(changes).drop(DELETED, _VERSION)
+        return self._winners(changes).drop(DELETED, _VERSION)
 
     def upsert(self, rows: DataFrame, marks: Mapping | None = None) -> None:
         """Insert or overwrite `rows`, one per key. A row with true in the optional column `DELETED` removes its key."""
@@ -157,9 +166,9 @@ class KeyedTable:
         if len(self.changes.folders()) < self.compact_after:
             self.changes.append(rows, marks)
         else:
-            self.changes.replace(self._newest(rows.unionByName(self.changes.read())), marks)
+            self.changes.replace(self._winners(rows.unionByName(self.changes.read())), marks)
 
-    def _newest(self, changes: DataFrame) -> DataFrame:
+    def _winners(self, changes: DataFrame) -> DataFrame:
         values = [name for name in changes.columns if name not in self.keys]
-        newest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), _VERSION).alias("_row"))
-        return newest.select(*self.keys, "_row.*").where(~F.col(DELETED)).select(*changes.columns)
+        winners = changes.groupBy(*self.keys).agg(F.min_by(F.struct(*values), self.precedence).alias("_row"))
+        return winners.select(*self.keys, "_row.*").where(~F.col(DELETED)).select(*changes.columns)

@@ -35,13 +35,14 @@ class LiveEventDetail:
     """Every play so far, labelled with the current dominant language of its pair.
 
     Plays and labels are stored apart and joined on reading. When a bigger play changes the language of a pair, writing
-    one row relabels all its earlier plays, be they billions.
+    one row relabels all its earlier plays, be they billions. A batch only adds its own plays and its own best play
+    per pair; it reads nothing back.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self.plays = Table(spark, f"{path}/plays")
-        self.labels = KeyedTable(spark, f"{path}/labels", PAIR)
+        self.labels = KeyedTable(spark, f"{path}/labels", PAIR, keep_lowest=F.struct(-F.col("mou"), ORDER))
 
     def start(self, events: DataFrame, *, trigger: Mapping = CATCH_UP) -> StreamingQuery:
         plays = clean_events(events).select(ORDER, *DETAIL_COLUMNS)
@@ -56,8 +57,5 @@ class LiveEventDetail:
 
     def _store(self, plays: DataFrame, batch_id: int) -> None:
         with reused(plays):
-            challengers = plays.where(F.col("content_id").isNotNull())
-            holders = self.labels.read(matching=challengers.select(*PAIR).distinct())
-            winners = top_language_per_pair(holders.unionByName(challengers.select(*holders.columns)))
-            upsert_once(self.labels, winners, batch_id)
+            upsert_once(self.labels, top_language_per_pair(plays.where(F.col("content_id").isNotNull())), batch_id)
             append_once(self.plays, plays, batch_id)
