@@ -1,5 +1,6 @@
 """Reading the landing folder. All files, the damaged ones too, are made up for the tests."""
 
+import random
 from datetime import date
 
 import pyarrow as pa
@@ -84,6 +85,22 @@ def test_quotes_blank_lines_and_ragged_lines(spark, tmp_path):
     assert_same_rows(read_event_logs(spark, str(tmp_path)).select("userid", "device"), lines.values())
 
 
+def test_any_fields_come_back_as_written_whichever_columns_are_read(spark, tmp_path):
+    rng = random.Random(0)
+    rows = [["".join(rng.choices("aé🍿 \"'\\#,\t\x00", k=rng.randrange(4))) for _ in range(3)] for _ in range(3000)]
+
+    def written(field: str) -> str:
+        needs_quotes = "\t" in field or field.startswith('"')
+        return '"' + field.replace('"', '""') + '"' if needs_quotes or rng.random() < 0.3 else field
+
+    surplus = [["x"]] * (len(rows) - 1) + [["x"] * 30_000]
+    lines = ["\t".join([*map(written, row), *extra]) for row, extra in zip(rows, surplus)]
+    write_file(tmp_path, "temp_20230101_00001", "events_a.csv", "\n".join(["userid\tdevice\tts", *lines]))
+    events = read_event_logs(spark, str(tmp_path))
+    assert_same_rows(events.select("userid", "device", "ts"), [[field or None for field in row] for row in rows])
+    assert_same_rows(events.select("ts"), [[row[2] or None] for row in rows])
+
+
 def test_order_and_line_numbers_survive_splitting_a_file(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": 2000})
     events = [event(user=f"viewer {n}") for n in range(300)]

@@ -109,6 +109,17 @@ def test_loading_replaces_delivered_days_and_rewrites_no_others(spark, tmp_path)
     assert store.loaded_files.read().count() == 3
 
 
+def test_a_day_exported_with_fewer_files_is_reloaded_but_a_day_cleared_away_is_kept(spark, tmp_path):
+    days = {"a": "20230101", "b": "20230101", "c": "20230102"}
+    files = [write_log(tmp_path, day, f"events_{name}.csv", [event(name)]) for name, day in days.items()]
+    store = EventStore(spark, str(tmp_path / "store"))
+    store.load_logs(str(tmp_path))
+    for file in files[1:]:
+        file.unlink()
+    assert store.load_logs(str(tmp_path)) == [date(2023, 1, 1)]
+    assert stored_viewers(store) == [(1, "a"), (2, "c")]
+
+
 def test_stored_events_give_the_same_profile_as_their_logs(spark, project, tmp_path):
     store = EventStore(spark, str(tmp_path / "store"))
     store.load_logs(str(project))

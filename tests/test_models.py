@@ -21,8 +21,10 @@ from watchstats.models.lapse import lapse_probabilities
 from watchstats.models.personas import persona_profiles
 from watchstats.models.recommendations import recommend_titles
 from watchstats.models.segments import hour_segments
+from watchstats.models.title_graph import title_themes
+from watchstats.operators.sessions import title_moves
 from watchstats.plans import audience, learning, profiles
-from watchstats.plans.defaults import FORECAST_WEEK_START, HISTORY_END
+from watchstats.plans.defaults import FORECAST_WEEK_START, HISTORY_END, load_plays
 from watchstats.schema import LANGUAGE, PAIR
 
 
@@ -205,6 +207,15 @@ def test_embeddings_put_titles_of_the_same_sessions_together(spark):
         assert {other[0] for other in nearest} == {title[0]}
 
 
+def test_embeddings_foresee_later_moves_better_than_popularity(spark, realistic):
+    plays, is_history = load_plays(spark, realistic.data_dir), F.col("folder_date") < HISTORY_END
+    titles, counts, vectors = map(np.array, zip(*title_embeddings(plays.where(is_history)).collect()))
+    nearest = dict(zip(titles, titles[np.argsort(-vectors @ vectors.T)[:, 1:11]]))
+    popular = titles[np.argsort(-counts)[:10]]
+    moves = [move[1:] for move in title_moves(plays.where(~is_history)).collect() if move.from_content_id in nearest]
+    assert sum(to in nearest[start] for start, to in moves) >= 2 * sum(to in popular for _, to in moves) > 0
+
+
 def test_two_people_on_one_account_are_told_apart_and_one_person_is_not_split(spark, either_route):
     rng = random.Random(0)
 
@@ -237,6 +248,22 @@ def test_two_people_on_one_account_are_told_apart_and_one_person_is_not_split(sp
     )
 
 
+def test_viewers_who_are_put_on_one_account_are_found_again(spark, realistic):
+    keen = [user for user, _ in Counter(play.user_id for play in realistic.plays).most_common(81) if user != "guest"]
+    host_of = dict(zip(keen[0::4], keen[1::4]))
+    plays = load_plays(spark, realistic.data_dir)
+    # The usage marks who really played: summed per persona, it counts the plays of the lodger.
+    is_lodger = F.col("user_id").isin(list(host_of))
+    shared = plays.withColumn("mou", is_lodger.cast("double")).replace(host_of, subset="user_id")
+    rows = persona_profiles(shared, title_themes(plays)).groupBy("user_id", "persona").sum("mou", "streams").collect()
+
+    personas = Counter(row.user_id for row in rows)
+    assert np.mean([personas[user] > 1 for user in host_of.values()]) >= 0.8
+    assert np.mean([personas[user] > 1 for user in keen[2::4] + keen[3::4]]) <= 0.1
+    split_rows = [(lodger, both) for user, _, lodger, both in rows if user in host_of.values() and personas[user] > 1]
+    assert sum(max(lodger, both - lodger) for lodger, both in split_rows) >= 0.9 * sum(both for _, both in split_rows)
+
+
 def test_the_personas_of_an_account_add_up_to_its_profile(spark, odd_dir):
     summed = learning.split_shared_accounts(spark, odd_dir).groupBy(*PAIR).sum("mou", "streams")
     assert_same_rows(summed, profiles.viewing_profile(spark, odd_dir).select(*PAIR, "mou", "streams"))

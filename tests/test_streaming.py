@@ -15,9 +15,11 @@ from watchstats.operators.cleaning import clean_events
 from watchstats.operators.profile import event_detail, viewing_profile
 from watchstats.operators.sessions import viewing_sessions
 from watchstats.schema import EVENT_FIELDS, LANGUAGE, LOG_HEADER
+from watchstats.sources.tables import Table
 from watchstats.streaming.ingest import DistinctEvents, IngestedPlays
 from watchstats.streaming.profiles import LiveEventDetail, LiveProfile
 from watchstats.streaming.sessions import LiveSessions
+from watchstats.streaming.sink import append_once
 from watchstats.streaming.usage import LiveHourlyUsage
 
 
@@ -80,6 +82,13 @@ def test_a_table_is_readable_before_the_first_event(spark, tmp_path, live_table)
     assert Feed(spark, tmp_path, live_table).run().read().isEmpty()
 
 
+def test_a_stream_that_lost_its_checkpoint_fails_rather_than_skipping_batches(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    append_once(table, spark.range(1), batch_id=5)
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        append_once(table, spark.range(1), batch_id=0)
+
+
 def test_a_batch_writes_only_the_pairs_that_it_touches(spark, tmp_path):
     feed = Feed(spark, tmp_path, LiveProfile)
     feed.deliver([event("ann"), event("bob")]).run()

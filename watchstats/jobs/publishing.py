@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from watchstats.operators.language import top_language_per_pair
-from watchstats.operators.periods import Period, profiles_for_periods, valid_requests
+from watchstats.operators.periods import Period, folder_days, profiles_for_periods, valid_requests
 from watchstats.operators.profile import profile_by_type
 from watchstats.reports.estimates import daily_reach_summaries
 from watchstats.schema import PROFILE_DDL
@@ -18,6 +18,8 @@ from watchstats.sources.tables import Table
 # Periods that share one pass over the plays. Each such wave is stored before the next begins.
 PERIODS_PER_WAVE = 32
 
+SNAPSHOT_DAYS = 28
+
 
 def publish_profiles_by_type(plays: DataFrame, path: str) -> Table:
     """Store the movie, tvepisode and vod profiles, each in a folder of its own."""
@@ -40,7 +42,7 @@ def publish_reach_summaries(plays: DataFrame, path: str) -> Table:
     return table
 
 
-def publish_snapshots(plays: DataFrame, path: str, as_of: Sequence[date], window_days: int = 28) -> Table:
+def publish_snapshots(plays: DataFrame, path: str, as_of: Sequence[date], window_days: int = SNAPSHOT_DAYS) -> Table:
     """Store, for each `as_of` day, the profile of the `window_days` folder days up to it. Other snapshots stay."""
     table = Table(plays.sparkSession, path, partition_by="as_of")
     for wave in batched(sorted(set(as_of)), PERIODS_PER_WAVE):
@@ -50,12 +52,16 @@ def publish_snapshots(plays: DataFrame, path: str, as_of: Sequence[date], window
     return table
 
 
-def sundays_of(events: DataFrame) -> list[date]:
-    """Every Sunday from the first to the last folder day of `events`."""
-    first, last = events.agg(F.min("folder_date"), F.max("folder_date")).first()
-    if first is None:
-        return []
-    return [first + timedelta(days) for days in range(6 - first.weekday(), (last - first).days + 1, 7)]
+def sundays_of(events: DataFrame, window_days: int = SNAPSHOT_DAYS) -> list[date]:
+    """The Sundays up to the last folder day of `events` whose snapshot would cover any of them."""
+    days = folder_days(events)
+    return sorted(
+        {
+            day + timedelta(ahead)
+            for day in days
+            for ahead in range(6 - day.weekday(), min(window_days, (days[-1] - day).days + 1), 7)
+        }
+    )
 
 
 def backfill_profiles(plays: DataFrame, requests: DataFrame, path: str, wave_size: int = PERIODS_PER_WAVE) -> Table:

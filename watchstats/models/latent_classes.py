@@ -9,20 +9,24 @@ from pyspark import cloudpickle
 # These functions travel with the task, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ITERATIONS = 25
+_ITERATIONS = 60
 _SMOOTHING = 0.1
 
+# Codes with a smaller share of an account count as unknown; they would cost a parameter each and tell nothing.
+_RARE_SHARE = 0.01
+
 
 def assign_personas(situations: pa.Table, traits: list[str], max_personas: int) -> pa.Table:
     """Add `persona`, numbered from 1 by weight, to rows of trait codes (negative if unknown) and a `weight`.
 
-    Each persona has its own distribution over every trait. Personas are added for as long as that lowers the Bayesian
+    Each persona has its own distribution over every trait. Personas are added for as long as that lowers the Akaike
     information criterion, so an account with one consistent set of habits stays whole.
     """
     situations = situations.sort_by([(trait, "ascending") for trait in traits])
     weights = situations["weight"].to_numpy()
     codes = [situations[trait].to_numpy() for trait in traits]
     blocks = [column[:, None] == np.unique(column[column >= 0]) for column in codes]
+    blocks = [block[:, weights @ block >= _RARE_SHARE * weights.sum()] for block in blocks]
     indicators = np.hstack(blocks).astype(float)
     trait_of = np.repeat(np.arange(len(traits)), [block.shape[1] for block in blocks])
     parameters = 1 + len(trait_of) - len(set(trait_of))
@@ -30,7 +34,7 @@ def assign_personas(situations: pa.Table, traits: list[str], max_personas: int)
     best_cost, labels = np.inf, None
     for personas in range(1, max_personas + 1):
         fit, membership = _fit_mixture(indicators, trait_of, weights, personas)
-        cost = personas * parameters * np.log(weights.sum()) - 2 * fit
+        cost = personas * parameters - fit
         if cost >= best_cost:
             break
         best_cost, labels = cost, membership.argmax(axis=1)

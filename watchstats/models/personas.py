@@ -19,8 +19,8 @@ _HOURS_PER_DAYPART = 4
 def persona_profiles(plays: DataFrame, themes: DataFrame, max_personas: int = 4, min_sittings: int = 20) -> DataFrame:
     """The viewing profile of each persona of each account. An account's personas are numbered from 1, the main one.
 
-    `themes` gives titles a `theme`, such as their genre or community, which stands for taste. A sitting is one device
-    in one part of one day; accounts with fewer than `min_sittings` show too little to be split.
+    `themes` gives titles a `theme`, such as their genre or community, which stands for taste. A sitting is one app
+    installation on one device in one part of a day; accounts with fewer than `min_sittings` are not split.
     """
     traits = {
         "daypart": F.floor(F.col("hour_segment") / _HOURS_PER_DAYPART),
@@ -31,15 +31,15 @@ def persona_profiles(plays: DataFrame, themes: DataFrame, max_personas: int = 4,
     themed = lookup_join(plays, themes.select("content_id", "theme"), ["content_id"], "left", spread_by=[ORDER])
     coded = materialize(
         themed.withColumns({**traits, "day": F.col("local_time").cast("date")}).select(
-            ORDER, *PAIR, "mou", "hour_segment", LANGUAGE, "day", *traits
+            ORDER, *PAIR, "mou", "hour_segment", LANGUAGE, "trackingid", "day", *traits
         )
     )
 
     # Every sitting weighs 1, or a single evening of binge watching would look like another person.
     situations = (
-        coded.groupBy("user_id", "day", *traits)
+        coded.groupBy("user_id", "trackingid", "day", *traits)
         .count()
-        .withColumn("weight", share_within(["user_id", "day", "daypart", "device_code"], "count"))
+        .withColumn("weight", share_within(["user_id", "trackingid", "day", "daypart", "device_code"], "count"))
         .groupBy("user_id", *traits)
         .agg(F.round(F.sum("weight"), 6).alias("weight"))
     )

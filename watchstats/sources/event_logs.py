@@ -19,6 +19,19 @@ from watchstats.sources.first_lines import first_lines
 
 Header = tuple[str, ...]
 
+_FORMAT = {
+    "sep": "\t",
+    "escape": '"',
+    # Left unset, this would be NUL, which would then vanish from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+    "header": True,
+    "mode": "PERMISSIVE",
+    # Even a permissive read fails on a line with more fields than this, which lost line breaks can produce.
+    "maxColumns": 2**20,
+    # When the parser skips an empty quoted field, it misreads the quoted fields after it.
+    "columnPruning": False,
+}
+
 
 class HeaderMismatchError(ValueError):
     """A log file does not have the standard header, and matching by name is off."""
@@ -98,9 +111,7 @@ def _scan_for_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, li
 def _scan(spark: SparkSession, header: Header, paths: Sequence[str]) -> DataFrame:
     bound = {header.index(name): name for name in LOG_HEADER if name in header}
     schema = ", ".join(f"{bound.get(place, f'unused_{place}')} string" for place in range(len(header)))
-    lines = spark.read.csv(
-        [filesystem.literal_path(path) for path in paths], schema, sep="\t", escape='"', header=True, mode="PERMISSIVE"
-    )
+    lines = spark.read.options(**_FORMAT).csv([filesystem.literal_path(path) for path in paths], schema)
     folder, file_name = log_files.folder_and_name(F.col("_metadata.file_path"))
     origin = [log_files.date_of_day_folder(folder).alias("folder_date"), file_name]
     absent = F.lit(None).cast("string")
