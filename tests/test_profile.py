@@ -5,7 +5,6 @@ from tests.builders import event, plays_of
 from tests.comparison import assert_same_rows
 from watchstats.operators.profile import (
     event_detail,
-    finish_profile,
     merge_profiles,
     mergeable_profile,
     profile_by_type,
@@ -90,4 +89,4 @@ def test_profiles_of_any_split_merge_into_that_of_the_whole(spark, odd_dir):
     plays = load_plays(spark, odd_dir)
     in_first_part = F.xxhash64("event_order") > 0
     merged = merge_profiles(*[mergeable_profile(plays.where(part)) for part in (in_first_part, ~in_first_part)])
-    assert_same_rows(finish_profile(merged).select(*PROFILE_COLUMNS), viewing_profile(plays))
+    assert_same_rows(merged.select(*PROFILE_COLUMNS), viewing_profile(plays))

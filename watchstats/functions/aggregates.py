@@ -16,6 +16,11 @@ def total_usage(usage: Column | str = "mou") -> Column:
     return F.coalesce(F.sum(usage), F.lit(0.0))
 
 
+def stable_sum(value: Column) -> Column:
+    """A sum cut to nine decimals, so that the order of adding does not decide between scores that tie."""
+    return F.rint(F.sum(value) * 1e9) / 1e9
+
+
 def audience() -> list[Column]:
     """`plays`, exact `viewers` and `mou` of a group of plays."""
     return [F.count("*").alias("plays"), F.count_distinct("user_id").alias("viewers"), total_usage().alias("mou")]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchstats.operators.periods import folder_days
-from watchstats.operators.profile import finish_profile, merge_profiles, mergeable_profile, upsert_profile
+from watchstats.operators.profile import merge_profiles, mergeable_profile, upsert_profile
 from watchstats.schema import PROFILE_COLUMNS
 from watchstats.sources.tables import Table
 
@@ -40,7 +40,7 @@ class RunningProfile:
 
     def read(self) -> DataFrame:
         """The profile, with the `first_day` and `last_day` on which each pair was delivered."""
-        return finish_profile(self.table.read()).select(*PROFILE_COLUMNS, "first_day", "last_day")
+        return self.table.read().select(*PROFILE_COLUMNS, "first_day", "last_day")
 
 
 def weekly_deliveries(events: DataFrame) -> Iterator[tuple[str, DataFrame]]:

@@ -10,9 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchstats.functions.aggregates import most_counted
+from watchstats.functions.aggregates import most_counted, stable_sum
 from watchstats.operators.cleaning import with_named_language
-from watchstats.operators.skew import salted_join
+from watchstats.operators.skew import HotKeys, salted_join
 from watchstats.schema import LANGUAGE, ORDER, PAIR
 from watchstats.scratch import materialize
 
@@ -25,6 +25,9 @@ class _Source(NamedTuple):
 
 _SOURCES = (_Source(PAIR, 1.0, 2), _Source(("user_id",), 1.0, 2), _Source(("content_id",), 0.5, 5))
 
+# Smaller than usual, because each pair turns into as many rows as its source has languages.
+_PAIRS_PER_SLICE = 5000
+
 
 def predict_languages(history: DataFrame, upcoming: DataFrame) -> DataFrame:
     """The `predicted_language` of each upcoming play, of which only the viewer and the title are looked at.
@@ -36,13 +39,13 @@ def predict_languages(history: DataFrame, upcoming: DataFrame) -> DataFrame:
     (most_frequent,) = overall.agg(most_counted(F.col(LANGUAGE), F.col("count"))).first()
 
     asked = materialize(upcoming.select(*PAIR).distinct())
-    votes = [salted_join(asked, _votes(counts, source), source.keys, spread_by=PAIR) for source in _SOURCES]
+    votes = [_votes(asked, counts, source) for source in _SOURCES]
     # Inside a struct a null title equals a null title, so plays without one find their prediction too.
     pair = F.struct(*PAIR).alias("pair")
     choices = (
         reduce(DataFrame.unionByName, votes)
         .groupBy(*PAIR, LANGUAGE)
-        .agg(F.round(F.sum("vote"), 9).alias("vote"))
+        .agg(stable_sum(F.col("vote")).alias("vote"))
         .groupBy(pair)
         .agg(most_counted(F.col(LANGUAGE), F.col("vote")).alias("choice"))
     )
@@ -51,7 +54,10 @@ def predict_languages(history: DataFrame, upcoming: DataFrame) -> DataFrame:
     return predicted.select(ORDER, "pair.user_id", "pair.content_id", prediction)
 
 
-def _votes(counts: DataFrame, source: _Source) -> DataFrame:
+def _votes(asked: DataFrame, counts: DataFrame, source: _Source) -> DataFrame:
+    """What one source says about each asked pair: a row for every language that it has seen."""
     seen = counts.groupBy(*source.keys, LANGUAGE).agg(F.sum("count").alias("count"))
     evidence = F.sum("count").over(Window.partitionBy(*source.keys)) + source.plays_for_half_weight
-    return seen.select(*source.keys, LANGUAGE, (source.weight * F.col("count") / evidence).alias("vote"))
+    votes = seen.select(*source.keys, LANGUAGE, (source.weight * F.col("count") / evidence).alias("vote"))
+    hot = HotKeys.find(asked, source.keys, rows_per_slice=_PAIRS_PER_SLICE)
+    return salted_join(asked, votes, source.keys, spread_by=PAIR, hot=hot)

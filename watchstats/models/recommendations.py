@@ -4,15 +4,14 @@ Two titles are related if viewers tend to play them close together. A viewer's t
 title scores by how strongly it is related to that profile. No viewer is ever scored against the whole catalogue.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchstats.functions.aggregates import stable_sum
 from watchstats.graph.edges import with_end_columns
 from watchstats.models.title_graph import co_occurrences
 from watchstats.operators.sessions import timelines
-from watchstats.operators.skew import HotKeys, lookup_join, salted_join, spread_out
+from watchstats.operators.skew import HotKeys, lookup_join, prepare_lookup, salted_join, spread_out
 from watchstats.operators.windows import KeyedRows, top_per_group
 from watchstats.schema import PAIR
 from watchstats.scratch import materialize
@@ -39,14 +38,7 @@ def recommend_titles(plays: DataFrame, places: int = 10) -> DataFrame:
     # Each title is also its own candidate, with no affinity. That marks it as watched without a second join.
     itself = audiences.select("content_id", F.col("content_id").alias("candidate"))
     model = related_titles(plays).unionByName(itself, allowMissingColumns=True)
-
-    broad = HotKeys.find(profile, ["user_id"])
-    # An ordinary viewer's titles share a task, so their votes are added up there and not shuffled.
-    parts = [spread_out(profile.where(~broad.include(["user_id"])), "user_id")]
-    if broad:
-        parts.append(spread_out(profile.where(broad.include(["user_id"])), *PAIR))
-    picks = materialize(reduce(DataFrame.union, [_best_candidates(part, model, places) for part in parts]))
-
+    picks = materialize(_best_candidates(profile, model, places))
     fillers = _popular_titles(profile.select(*PAIR), picks, audiences, places)
     return _best(picks.unionByName(fillers), places).select("user_id", "place", "content_id", "score")
 
@@ -56,12 +48,22 @@ def _best(scored: DataFrame, places: int) -> DataFrame:
 
 
 def _best_candidates(profile: DataFrame, model: DataFrame, places: int) -> DataFrame:
-    votes = lookup_join(profile, model, ["content_id"], spread_by=["user_id"])
-    scored = votes.groupBy("user_id", F.col("candidate").alias("content_id")).agg(
-        F.round(F.sum(F.log1p("plays") * F.col("affinity")), 9).alias("score"),
-        F.bool_or(F.col("affinity").isNull()).alias("is_watched"),
-    )
-    return _best(scored.where(~F.col("is_watched")), places).select(*PAIR, "score")
+    """The unwatched titles that the model scores highest for each viewer."""
+    model, hot_titles = prepare_lookup(model)
+
+    def best_for(rows: DataFrame) -> DataFrame:
+        votes = salted_join(rows, model, ["content_id"], spread_by=["user_id"], hot=hot_titles)
+        scored = votes.groupBy("user_id", F.col("candidate").alias("content_id")).agg(
+            stable_sum(F.log1p("plays") * F.col("affinity")).alias("score"),
+            F.bool_or(F.col("affinity").isNull()).alias("is_watched"),
+        )
+        return _best(scored.where(~F.col("is_watched")), places).select(*PAIR, "score")
+
+    broad = HotKeys.find(profile, ["user_id"])
+    is_broad = broad.include(["user_id"])
+    # An ordinary viewer's titles share a task, so their votes are added up there and not shuffled.
+    ordinary = best_for(spread_out(profile.where(~is_broad), "user_id"))
+    return ordinary.union(best_for(spread_out(profile.where(is_broad), *PAIR))) if broad else ordinary
 
 
 def _popular_titles(watched: DataFrame, picks: DataFrame, audiences: DataFrame, places: int) -> DataFrame:

@@ -96,36 +96,37 @@ def viewing_hours(plays: DataFrame) -> DataFrame:
 
 
 def mergeable_profile(plays: DataFrame) -> DataFrame:
-    """The profile of `plays` in a form to which others can be added exactly. See `merge_profiles`."""
-    return per_pair(
-        plays,
-        top_play().alias("top_play"),
-        total_usage().alias("mou"),
-        F.count("*").cast("double").alias("streams"),
-        hour_counts().alias("hours"),
-        F.min("folder_date").alias("first_day"),
-        F.max("folder_date").alias("last_day"),
+    """The profile of `plays`, with the further columns that let `merge_profiles` add others to it exactly."""
+    return _with_language_and_hour(
+        per_pair(
+            plays,
+            top_play().alias("top_play"),
+            total_usage().alias("mou"),
+            F.count("*").cast("double").alias("streams"),
+            hour_counts().alias("hours"),
+            F.min("folder_date").alias("first_day"),
+            F.max("folder_date").alias("last_day"),
+        )
     )
 
 
 def merge_profiles(left: DataFrame, right: DataFrame) -> DataFrame:
     """The `mergeable_profile` of two sets of plays together, from theirs. The order of merging does not matter."""
-    return per_pair(
-        left.unionByName(right),
-        F.min("top_play").alias("top_play"),
-        F.sum("mou").alias("mou"),
-        F.sum("streams").alias("streams"),
-        sum_hour_counts("hours").alias("hours"),
-        F.min("first_day").alias("first_day"),
-        F.max("last_day").alias("last_day"),
+    return _with_language_and_hour(
+        per_pair(
+            left.unionByName(right),
+            F.min("top_play").alias("top_play"),
+            F.sum("mou").alias("mou"),
+            F.sum("streams").alias("streams"),
+            sum_hour_counts("hours").alias("hours"),
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
+        )
     )
 
 
-def finish_profile(mergeable: DataFrame) -> DataFrame:
-    """Add the language and the hour to a `mergeable_profile`, which gives it all columns of a profile."""
-    return mergeable.withColumns(
-        {LANGUAGE: language_of(F.col("top_play")), "hour_segment": busiest_hour(F.col("hours"))}
-    )
+def _with_language_and_hour(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumns({LANGUAGE: language_of(F.col("top_play")), "hour_segment": busiest_hour(F.col("hours"))})
 
 
 def upsert_profile(old: DataFrame, new: DataFrame) -> DataFrame:

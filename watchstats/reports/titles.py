@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from watchstats.functions.aggregates import busiest_hour, is_named, sum_hour_counts
 from watchstats.functions.times import week_start
-from watchstats.operators.profile import finish_profile, mergeable_profile
+from watchstats.operators.profile import mergeable_profile
 from watchstats.operators.windows import exact_median, top_per_group
 from watchstats.reports.languages import leading_language
 from watchstats.schema import LANGUAGE
@@ -17,9 +17,7 @@ CHART_PLACES = 10
 def title_summary(plays: DataFrame) -> DataFrame:
     """One row per title: audience, repeat viewing, typical usage per viewer, leading language and peak hour."""
     titled = plays.where(F.col("content_id").isNotNull())
-    pairs = materialize(
-        finish_profile(mergeable_profile(titled)).select("content_id", LANGUAGE, "mou", "streams", "hours")
-    )
+    pairs = materialize(mergeable_profile(titled).select("content_id", LANGUAGE, "mou", "streams", "hours"))
     totals = pairs.groupBy("content_id").agg(
         F.count("*").alias("viewers"),
         F.count_if(F.col("streams") > 1).alias("repeat_viewers"),

@@ -4,6 +4,7 @@ Spark binds CSV columns by position, but exporters reorder, add and drop columns
 with the same header share one splittable scan, and the scans are lined up by name. The files are never copied or moved.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
@@ -109,11 +110,22 @@ def _scan_for_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, li
 
 
 def _scan(spark: SparkSession, header: Header, paths: Sequence[str]) -> DataFrame:
-    bound = {header.index(name): name for name in LOG_HEADER if name in header}
-    schema = ", ".join(f"{bound.get(place, f'unused_{place}')} string" for place in range(len(header)))
+    schema = ", ".join(f"`{name}` string" for name in _column_names(header))
     lines = spark.read.options(**_FORMAT).csv([filesystem.literal_path(path) for path in paths], schema)
     folder, file_name = log_files.folder_and_name(F.col("_metadata.file_path"))
     origin = [log_files.date_of_day_folder(folder).alias("folder_date"), file_name]
     absent = F.lit(None).cast("string")
     fields = [(F.col(name) if name in header else absent).alias(name.lower()) for name in LOG_HEADER]
     return lines.select(F.struct(*origin, *position_in_file()).alias(ORDER), *origin, *fields)
+
+
+def _column_names(header: Header) -> list[str]:
+    """Names that Spark accepts. Unknown columns keep theirs if they can, as Spark logs each file that differs."""
+    spellings = Counter(name.lower() for name in header)
+
+    def keeps_name(place: int, name: str) -> bool:
+        if name in LOG_HEADER:
+            return place == header.index(name)
+        return name.isascii() and name.isalnum() and spellings[name.lower()] == 1
+
+    return [name if keeps_name(place, name) else f"unused_{place}" for place, name in enumerate(header)]

@@ -45,7 +45,7 @@ class IngestedPlays:
         root = log_files.landing_folder(self.spark, project_dir)
         arrivals = (
             self.spark.readStream.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length long, content binary")
+            .schema("path string, modificationTime timestamp_ltz, length long, content binary")
             .option("pathGlobFilter", f"{log_files.FILE_PREFIX}*{log_files.FILE_SUFFIX}")
             .option("maxFilesPerTrigger", files_per_batch)
             .option("maxFileAge", "36500d")
