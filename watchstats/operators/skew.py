@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchstats.scratch import materialize_with
+from watchstats.schema import ORDER
+from watchstats.scratch import materialize
 
 HOT_KEY_ROWS_SETTING = "spark.watchstats.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -48,8 +49,7 @@ class HotKeys:
             return cls({})
         sightings = min(_SIGHTINGS, limit)
         heaviest = (
-            rows.select(*keys)
-            .sample(fraction=sightings / limit, seed=0)
+            _probe(rows, sightings / limit)
             .groupBy(F.xxhash64(*keys).alias("key_hash"))
             .count()
             .where(F.col("count") > sightings)
@@ -66,6 +66,13 @@ class HotKeys:
         return F.xxhash64(*keys).isin(list(self.slices))
 
 
+def _probe(rows: DataFrame, fraction: float) -> DataFrame:
+    """A sample for sizing keys. Events are picked by a hash, which Spark, unlike `sample`, applies before cleaning."""
+    if ORDER in rows.columns:
+        return rows.where(F.xxhash64(ORDER) / 2.0**64 + 0.5 <= fraction)
+    return rows.sample(fraction=fraction, seed=0)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -114,8 +121,14 @@ def lookup_join(
 
 def prepare_lookup(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> tuple[DataFrame, HotKeys | None]:
     """Store and measure a lookup for `salted_join`. If it fits it is marked for broadcast, and then no key is hot."""
-    stored, measured = materialize_with(lookup, size=F.sum(F.octet_length(F.to_json(F.struct(*lookup.columns)))))
-    return (F.broadcast(stored), HotKeys({})) if (measured.size or 0) <= max_bytes else (stored, None)
+    stored = materialize(lookup)
+    return (F.broadcast(stored), HotKeys({})) if fits_broadcast(stored, max_bytes) else (stored, None)
+
+
+def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure stored or cached rows, by their uncompressed size as text."""
+    (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))).first()
+    return (size or 0) <= max_bytes
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -28,7 +28,8 @@ _FORMAT = {
     "header": True,
     "mode": "PERMISSIVE",
     # Even a permissive read fails on a line with more fields than this, which lost line breaks can produce.
-    "maxColumns": 2**20,
+    # A much larger buffer makes parsing three times slower.
+    "maxColumns": 2**16,
     # When the parser skips an empty quoted field, it misreads the quoted fields after it.
     "columnPruning": False,
 }

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from watchstats.functions.aggregates import total_usage
 from watchstats.operators.cleaning import clean_events
 from watchstats.operators.sessions import SESSION_GAP_MINUTES, continues_session
+from watchstats.operators.skew import fits_broadcast
 from watchstats.sources.tables import DELETED, KeyedTable
 from watchstats.streaming.sink import CATCH_UP, reused, start_query, upsert_once
 
@@ -31,7 +32,8 @@ class LiveSessions:
 
     def _store(self, plays: DataFrame, batch_id: int) -> None:
         with reused(self._stretches(plays)) as stretches:
-            stored = self.table.read(matching=stretches.select("user_id"))
+            viewers = stretches.select("user_id")
+            stored = self.table.read(matching=F.broadcast(viewers) if fits_broadcast(viewers) else viewers)
             upsert_once(self.table, self._changes(stored, stretches), batch_id)
 
     def _stretches(self, plays: DataFrame) -> DataFrame:
