@@ -12,6 +12,7 @@ from watchstats.cli import main
 from watchstats.jobs.event_store import EventStore
 from watchstats.operators.cleaning import InvalidEventError
 from watchstats.schema import DETAIL_COLUMNS, LANGUAGE, PROFILE_COLUMNS
+from watchstats.streaming.ingest import IngestedPlays
 
 DAY = {"start": date(2023, 1, 1), "end": date(2023, 1, 1)}
 JOBS = [viewing_profile_from_logs, event_detail_from_logs]
@@ -148,6 +149,12 @@ def test_the_command_line_reports_a_bad_request(spark, project, capsys):
     assert "Invalid content type." in capsys.readouterr().err
 
 
+def test_the_command_line_ingests_each_file_once(spark, project, tmp_path):
+    for _ in range(2):
+        main(["ingest", str(project), str(tmp_path / "plays")])
+    assert IngestedPlays(spark, str(tmp_path / "plays")).read().count() == 4
+
+
 def test_the_command_line_audits_loads_and_queries(spark, project, tmp_path, odd_dir, capsys):
     main(["audit", "headers", str(project)])
     main(["audit", "files", str(project), "--start", "2024-01-01", "--end", "2024-01-01"])

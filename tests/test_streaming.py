@@ -146,3 +146,19 @@ def test_log_files_are_ingested_once_each_across_restarts(spark, tmp_path):
         with pytest.raises(StreamingQueryException, match="Stopped"), stop_at_commit(1, after=after):
             run()
     assert run() == [(1, "events_a b.csv", "bob"), (1, "events_a b.csv", "bob"), (2, "events_a b.csv", "ann")]
+
+
+def test_a_running_ingest_picks_up_a_day_folder_that_appears_later(spark, tmp_path):
+    write_log(tmp_path, "20230101", "events_a.csv", [event("ann")])
+    plays = IngestedPlays(spark, str(tmp_path / "table"))
+    query = plays.start(str(tmp_path), trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        draft = write_log(tmp_path, "20230102", "draft", [event("bob")])
+        draft.rename(draft.with_name("events_a.csv"))
+        # Twice, because a poll that began before the file landed can end the first wait.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(plays.read().select("user_id"), [("ann",), ("bob",)])
