@@ -5,8 +5,11 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
+from watchstats.session import settings_changed
 from watchstats.sources import filesystem
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _run_folders: dict[tuple[str, str], str] = {}
 
 
@@ -23,11 +26,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, store them as Parquet and read them back.
 
     This cuts lineage like a reliable checkpoint, but later steps can still prune columns and push filters, and the
-    optimizer sees the true size.
+    optimizer sees the true size. Nothing will read the step's shuffle files again, so they are freed at once.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.parquet(path)
+    with settings_changed(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(filesystem.literal_path(path))
 
 

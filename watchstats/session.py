@@ -1,6 +1,7 @@
 """A Spark session suited to these jobs. Any other session gives the same results."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,3 +21,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or create a session. Without `master`, `spark-submit` decides where it runs."""
     builder = SparkSession.builder.appName("watchstats").config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def settings_changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a `with` block."""
+    original = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in original.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

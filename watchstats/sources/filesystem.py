@@ -51,12 +51,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that appears whole or not at all. Raise `FileExistsError` if the name is taken."""
     fs, location = _resolve(spark, path)
     _, draft = _resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = fs.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if fs.exists(location) or not fs.rename(draft, location):
