@@ -95,9 +95,9 @@ TEMPLATES = (
 )
 
 # Parts of words that mark a passage as possibly about licensing.
-CUES = ("licen", "copyright", "rights", "permission", "warrant", "distribut", "liab", "commons", "cc by", "cc0")
+CUES = ("licen", "copyright", "rights", "permission", "distribut", "commons", "cc by", "cc0")
 
 # Words that turn one licence into another, or into none, when they are added or left out.
 DECISIVE_WORDS = frozenset(
-    "not no non never only without lesser affero nc nd sa noncommercial noderivatives sharealike".split()
+    "not no non never only without lesser library affero nc nd sa noncommercial noderivatives sharealike".split()
 )

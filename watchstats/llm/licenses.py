@@ -5,7 +5,8 @@ Zstandard dictionary, and the templates are ranked by how many bytes they save.
 block word by word, which confirms them or shows exactly how the wording was changed.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import lru_cache, partial
 from itertools import pairwise
@@ -25,14 +26,15 @@ MIN_SIMILARITY = 0.9
 
 # Typographic quotes and dashes separate words too.
 _ASCII_WORDS = BETWEEN_PUNCTUATION[:128] + b" " * 128
-_REACH_WORDS = 50
-_BLOCK_WORDS = 2000
-# A winner saves at least this share of what it saves on its own wording, and keeps this share of its words.
-_MIN_SAVING = 0.5
-_MIN_RESEMBLANCE = 0.7
+_LEVEL = 3
+_WINNERS = 8
+# A winner saves at least this share of what it saves on its own wording.
+_MIN_SAVING = 0.25
+# With a lower similarity a passage is other text, not an altered wording.
+_MIN_RESEMBLANCE = 0.8
 _MAX_GAP_WORDS = 30
-# Zstandard stores input as it is unless it gains a few bytes. Padding lets the gain on a short notice show.
-_PADDING = bytes(32)
+# Whether a tiny block is worth entropy coding is a toss-up that would hide the saving. With this tail it never is.
+_PADDING = bytes(range(128, 256))
 
 _MATCH = (
     "struct<license:string, start:long, end:long, saved_bytes:int, similarity:double, confirmed:boolean, "
@@ -66,40 +68,28 @@ def scan_licenses(
 
 
 class Scanner:
-    """The compressors of some templates, and the search with them."""
+    """The search for some templates in one text at a time."""
 
     def __init__(self, templates: tuple[Template, ...], min_similarity: float) -> None:
         self._min_similarity = min_similarity
-        self._licenses = [template.license for template in templates]
-        self._wordings = [template.wording.encode().translate(_ASCII_WORDS).decode().split() for template in templates]
-        spelled = [" ".join(wording).encode() for wording in self._wordings]
-        self._plain = zstandard.ZstdCompressor(level=9)
-        self._compressors = [
-            zstandard.ZstdCompressor(level=9, dict_data=zstandard.ZstdCompressionDict(text, zstandard.DICT_TYPE_RAWCONTENT))
-            for text in (b" %b " % text for text in spelled)
-        ]
-        self._own_savings = np.array([self._savings(wording)[number] for number, wording in enumerate(self._wordings)])
-        self._longest = max(map(len, self._wordings), default=0)
-        # With the longest word of each stretch of a wording among the cues, all of it falls into one block.
+        self._plain = zstandard.ZstdCompressor(level=_LEVEL)
         self._cues = {cue.encode() for cue in CUES}
-        for wording in self._wordings:
-            for first in range(0, len(wording), _REACH_WORDS):
-                stretch = wording[first : first + _REACH_WORDS]
-                if not any(cue in " ".join(stretch).encode() for cue in self._cues):
-                    self._cues.add(max(stretch, key=len).encode())
+        self._by_stride: dict[int, list[_Dictionary]] = defaultdict(list)
+        for template in templates:
+            dictionary = _Dictionary(template, self._plain)
+            self._by_stride[max(1 << len(dictionary.words).bit_length(), 8)].append(dictionary)
+            if not any(cue in _spelled(dictionary.words) for cue in self._cues):
+                self._cues.add(max(dictionary.words, key=len).encode())
 
     def scan(self, text: bytes) -> list[Match]:
-        """The matches of one text that do not overlap, in order and with offsets in code points."""
+        """The matches of one text in order. Of those that overlap, the one with most agreeing words stands."""
         cues = self._cue_positions(text.translate(_ASCII_WORDS))
         if not cues:
             return []
         words = Words.of(Texts.joined([text]), _ASCII_WORDS)
-        found = []
-        for first, end in self._blocks(np.searchsorted(words.ends, cues), len(words.starts)):
-            found += self._search(words.data[words.starts[first] : words.ends[end - 1]].decode().split(), first)
-
+        found = self._search(words.data.decode().split(), np.searchsorted(words.ends, cues))
         taken, matches = np.zeros(len(words.starts), bool), []
-        for match in sorted(found, key=lambda match: (match.start - match.end, not match.confirmed)):
+        for match in sorted(found, key=lambda match: (match.start - match.end) * (2 * match.similarity - 1)):
             if not taken[match.start : match.end].any():
                 taken[match.start : match.end] = True
                 matches.append(match)
@@ -117,57 +107,62 @@ class Scanner:
                 position = text.find(cue, position + 1)
         return positions
 
-    def _blocks(self, cues: np.ndarray, word_count: int) -> list[tuple[int, int]]:
-        """The word ranges around the cues. Long ones are cut, with an overlap that the longest template fits in."""
-        firsts, ends = merge_ranges(np.maximum(cues - _REACH_WORDS, 0), np.minimum(cues + _REACH_WORDS, word_count))
-        return [
-            (start, min(start + _BLOCK_WORDS + self._longest, end))
-            for first, end in zip(firsts.tolist(), ends.tolist())
-            for start in range(first, end, _BLOCK_WORDS)
-        ]
-
-    def _search(self, block: list[str], origin: int) -> list[Match]:
-        """Take the best match of a block, and go on with what lies before and after it. Offsets count words."""
-        matches, pending = [], [(0, len(block))]
-        while pending:
-            first, end = pending.pop()
-            if first < end and (best := self._best_match(block[first:end])):
-                matches.append(best._replace(start=origin + first + best.start, end=origin + first + best.end))
-                pending += [(first, first + best.start), (first + best.end, end)]
-        return matches
-
-    def _best_match(self, words: list[str]) -> Match | None:
-        """The winner that saves most, unless it is altered and a confirmed one covers nearly the same words."""
-        savings = self._savings(words)
-        winners = np.flatnonzero(savings >= np.maximum(_MIN_SAVING * self._own_savings, 1))
-        altered = None
-        for number in winners[np.argsort(-savings[winners], kind="stable")]:
-            match = self._compare(number, words, int(savings[number]))
-            if match and match.confirmed and not (altered and _is_small_part(match, altered)):
-                return match
-            altered = altered or match
-        return altered
-
-    def _savings(self, words: list[str]) -> np.ndarray:
-        block = b"%b %b %b" % (_PADDING, " ".join(words).encode(), _PADDING)
-        sizes = [len(compressor.compress(block)) for compressor in self._compressors]
-        return len(self._plain.compress(block)) - np.array(sizes, int)
-
-    def _compare(self, number: int, words: list[str], saved_bytes: int) -> Match | None:
-        wording = self._wordings[number]
-        runs = _common_runs(wording, words)
-        if not runs:
+    def _search(self, words: list[str], cues: np.ndarray) -> Iterator[Match]:
+        """The matches in all candidate blocks, with offsets in words.
+
+        A block is two strides long and the next begins one stride on, so every passage of a template's length lies
+        whole in one. Much longer blocks would drown a short template's saving in noise.
+        """
+        for stride, dictionaries in self._by_stride.items():
+            for first in (stride * np.union1d(cues // stride, np.maximum(cues // stride - 1, 0))).tolist():
+                block = words[first : first + 2 * stride]
+                for saving, dictionary in self._winners(_spelled(block), dictionaries):
+                    if match := self._compare(dictionary, block, saving):
+                        yield match._replace(start=first + match.start, end=first + match.end)
+
+    def _winners(self, block: bytes, dictionaries: list["_Dictionary"]) -> list[tuple[int, "_Dictionary"]]:
+        alone = len(self._plain.compress(block))
+        savings = [(alone - dictionary.size_of(block), dictionary) for dictionary in dictionaries]
+        ranked = sorted(savings, key=lambda entry: -entry[0])
+        return [(saving, dictionary) for saving, dictionary in ranked if saving >= dictionary.min_saving][:_WINNERS]
+
+    def _compare(self, dictionary: "_Dictionary", block: list[str], saving: int) -> Match | None:
+        wording = dictionary.words
+        if sum(word in block for word in wording) < _MIN_RESEMBLANCE * len(wording):
             return None
-        (head, start, _), (tail, last, size) = runs[0], runs[-1]
-        changes = [(wording[a + n : next_a], words[b + n : next_b]) for (a, b, n), (next_a, next_b, _) in pairwise(runs)]
-        changes = [(wording[:head], []), *changes, (wording[tail + size :], [])]
+        runs = _common_runs(wording, block)
+        gaps = [(wording[run.a + run.size : to.a], block[run.b + run.size : to.b]) for run, to in pairwise(runs)]
+        changes = [(wording[: runs[0].a], []), *gaps, (wording[runs[-1].a + runs[-1].size :], [])]
         common = sum(run.size for run in runs)
         similarity = common / (common + sum(max(len(missing), len(added)) for missing, added in changes))
         if similarity < _MIN_RESEMBLANCE:
             return None
         confirmed = similarity >= self._min_similarity and not any(_is_decisive(*change) for change in changes)
         missing, added = ([" ".join(phrase) for phrase in side if phrase] for side in zip(*changes))
-        return Match(self._licenses[number], start, last + size, saved_bytes, similarity, confirmed, missing, added)
+        start, end = runs[0].b, runs[-1].b + runs[-1].size
+        return Match(dictionary.license, start, end, saving, similarity, confirmed, missing, added)
+
+
+class _Dictionary:
+    """A template as a raw dictionary, and the least that it saves on a block that holds its wording."""
+
+    def __init__(self, template: Template, plain: zstandard.ZstdCompressor) -> None:
+        self.license = template.license
+        self.words = template.wording.encode().translate(_ASCII_WORDS).decode().split()
+        if not self.words:
+            raise ValueError(f"The template for {template.license} has no words.")
+        text = _spelled(self.words)
+        content = zstandard.ZstdCompressionDict(text.removesuffix(_PADDING), zstandard.DICT_TYPE_RAWCONTENT)
+        self._compressor = zstandard.ZstdCompressor(level=_LEVEL, dict_data=content)
+        own_saving = len(plain.compress(text)) - self.size_of(text)
+        self.min_saving = _MIN_SAVING * own_saving
+
+    def size_of(self, block: bytes) -> int:
+        return len(self._compressor.compress(block))
+
+
+def _spelled(words: list[str]) -> bytes:
+    return f" {' '.join(words)} ".encode() + _PADDING
 
 
 def _common_runs(wording: list[str], words: list[str]) -> list:
@@ -188,10 +183,6 @@ def _is_decisive(missing: list[str], added: list[str]) -> bool:
     return renumbered or not DECISIVE_WORDS.isdisjoint([*missing, *added])
 
 
-def _is_small_part(match: Match, whole: Match) -> bool:
-    return whole.start <= match.start and match.end <= whole.end and 2 * (match.end - match.start) < whole.end - whole.start
-
-
 @lru_cache(maxsize=1)
 def _scanner(templates: tuple[Template, ...], min_similarity: float) -> Scanner:
     return Scanner(templates, min_similarity)
