@@ -1,5 +1,6 @@
 """Build a tree from real-world HTML, with the start and end tags that authors may leave out."""
 
+import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -53,7 +54,9 @@ def parse_html(html: str) -> tuple[Element, list[Element]]:
     builder = _TreeBuilder()
     # The standard library rejects unknown marked sections, which browsers read as comments.
     builder.feed(html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").replace("<![", "<! ["))
-    builder.close()
+    # A page that is cut off inside a tag or comment ends there.
+    if not re.match("<[A-Za-z/!?]", builder.rawdata):
+        builder.close()
     return builder.root, builder.styles
 
 
