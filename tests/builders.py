@@ -16,11 +16,17 @@ EVENT_SCHEMA = pa.schema(
     {"event_order": pa.int64(), "folder_date": pa.date32(), **dict.fromkeys(EVENT_FIELDS, pa.string())}
 )
 HEADER_LINE = "\t".join(LOG_HEADER)
+CATALOGUE_DDL = "entry_id long, content_id string, genres array<string>, series_id long, episode_no int"
+REQUEST_DDL = "request_id long, start_date date, end_date date, content_type string"
 
 
-def frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+def table(rows: Iterable[Sequence], ddl: str) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(ddl))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
+def frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+    return spark.createDataFrame(table(rows, ddl))
 
 
 def event(user="ann", title="t1", value="1", language="English", **fields) -> dict:

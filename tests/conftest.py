@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 from typing import NamedTuple
 
@@ -9,7 +10,7 @@ from pyspark.sql import Row, SparkSession
 from tests.odd_data import write_odd_tables
 from watchstats.operators.skew import HOT_KEY_ROWS_SETTING
 from watchstats.plans.cleaning import clean_events
-from watchstats.session import build_session
+from watchstats.session import build_session, settings_changed
 
 
 @pytest.fixture(scope="session")
@@ -30,35 +31,26 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the data sets sf0.001, sf0.01 and sf0.1."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory) -> str:
+def odd_dir(spark, tmp_path_factory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
+def empty_dir(spark, tmp_path_factory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("empty"), empty=True)
 
 
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict], None]]:
     """Change session settings until the end of the test."""
-    original = {}
-
-    def change(settings: dict) -> None:
-        for name, value in settings.items():
-            original.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in original.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(settings_changed(spark, settings))
 
 
 @pytest.fixture(params=["ordinary keys", "hot keys"])

@@ -2,9 +2,11 @@
 
 import random
 from datetime import date
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
+from py4j.protocol import CALL_COMMAND_NAME
 
 from tests.builders import HEADER_LINE, event, log_line, write_file, write_log
 from tests.comparison import assert_same_rows
@@ -14,6 +16,7 @@ from watchstats.schema import EVENT_FIELDS, LOG_HEADER
 from watchstats.sources import event_logs
 from watchstats.sources.datasets import log_lines
 from watchstats.sources.event_logs import HeaderMismatchError, read_event_logs
+from watchstats.sources.log_files import landing_folder, list_files
 from watchstats.sources.log_lines import read_log_lines
 
 JANUARY = {"start": date(2023, 1, 1), "end": date(2023, 1, 3)}
@@ -101,6 +104,31 @@ def test_any_fields_come_back_as_written_whichever_columns_are_read(spark, tmp_p
     assert_same_rows(events.select("ts"), [[row[2] or None] for row in rows])
 
 
+def test_damaged_lines_each_give_a_row_as_the_audit_counts_them(spark, tmp_path):
+    lines = ["\x00\x00", "\x1a", "\x01\t\x02", "wide" + "\tx" * 70_000, "last"]
+    write_file(tmp_path, "temp_20230101_00001", "events_a.csv", "\n".join([HEADER_LINE, *lines]))
+    assert viewers(spark, tmp_path) == [line.split("\t")[0] for line in lines]
+    coverage = day_coverage(read_log_lines(spark, str(tmp_path)), **JANUARY)
+    assert sum(day.lines_read for day in coverage.collect()) == len(lines)
+
+
+def test_only_the_first_of_equal_lines_is_the_header_in_every_file_of_a_task(spark, configure, tmp_path):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 2, "spark.sql.files.minPartitionNum": 1})
+    for count in range(1, 6):
+        write_file(tmp_path, "temp_20230101_00001", f"events_{count}.csv", "\n\n" + "userid\n" * count)
+    assert viewers(spark, tmp_path) == ["userid"] * (1 + 2 + 3 + 4)
+
+
+def test_listing_makes_no_call_to_the_jvm_per_file(spark, tmp_path):
+    for number in range(1000):
+        write_file(tmp_path, "temp_20230101_00001", f"events_{number}.csv", "")
+    client = spark.sparkContext._gateway._gateway_client
+    with patch.object(client, "send_command", wraps=client.send_command) as sent:
+        files = list_files(spark, landing_folder(spark, str(tmp_path)))
+    calls = [call for call in sent.call_args_list if call.args[0].startswith(CALL_COMMAND_NAME)]
+    assert files.count() == 1000 and 0 < len(calls) < 200
+
+
 def test_order_and_line_numbers_survive_splitting_a_file(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": 2000})
     events = [event(user=f"viewer {n}") for n in range(300)]

@@ -6,6 +6,8 @@ import pytest
 from tests.builders import frame
 from tests.comparison import assert_same_rows
 from tests.failures import Stopped, stop_at_commit
+from watchstats.operators.skew import HotKeys
+from watchstats.operators.windows import KeyedRows
 from watchstats.scratch import materialize, scratch_path
 from watchstats.sources import filesystem
 from watchstats.sources.tables import DELETED, KeyedTable, Table
@@ -70,13 +72,37 @@ def test_upserts_and_deletions_with_and_without_compaction(spark, tmp_path, comp
     assert len(table.changes.folders()) <= compact_after
 
 
+def test_many_appends_keep_few_folders_and_leave_a_large_write_alone(spark, tmp_path):
+    table = Table(spark, str(tmp_path), partition_by="name", max_writes=4)
+    table.append(spark.range(50_000, numPartitions=1).selectExpr("'old' AS name", "hash(id) AS amount"))
+    history = table.folders()
+    for amount in range(12):
+        table.append(rows(spark, ("a", amount), ("b", amount)).coalesce(1))
+        assert len(table.folders()) <= 1 + 3 * 2 and table.folders()[:1] == history
+    assert_same_rows(table.read().where("name != 'old'"), [(name, amount) for name in "ab" for amount in range(12)])
+    assert Table(spark, str(tmp_path)).version == 13
+
+
+def test_a_deletion_outlives_the_compaction_of_later_writes(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["name"], compact_after=3)
+    table.upsert(spark.range(50_000, numPartitions=1).selectExpr("string(id) AS name", "hash(id) AS amount"))
+    history = table.changes.folders()
+    table.upsert(frame(spark, [("7", 0, True)], f"name string, amount int, {DELETED} boolean"))
+    for amount in range(3):
+        table.upsert(rows(spark, ("8", amount)))
+    assert_same_rows(table.read().where("name IN ('7', '8')"), [("8", 2)])
+    assert table.changes.folders()[:1] == history
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(shared.removeprefix("file:") in path for path in files)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_cluster_without_a_shared_folder_is_refused_whatever_the_size_of_the_data():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(cluster, "step")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_path(SimpleNamespace(conf={}, sparkContext=context), "step")
+        KeyedRows.of(SimpleNamespace(sparkSession=cluster), ["user_id"], hot=HotKeys({}))

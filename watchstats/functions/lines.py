@@ -20,7 +20,7 @@ def without_byte_order_mark(line: Column) -> Column:
 
 def count_fields(line: Column) -> Column:
     """The number of fields of a line, empty ones included."""
-    return F.array_size(_raw_fields(line))
+    return F.array_size(F.when(_has_quoted_field(line), _respecting_quotes(line)).otherwise(F.split(line, "\t")))
 
 
 def split_fields(line: Column) -> Column:
@@ -30,10 +30,13 @@ def split_fields(line: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inner).otherwise(field)
 
-    return F.transform(_raw_fields(F.regexp_replace(line, r"\r\z", "")), unquote)
+    line = F.when(line.endswith("\r"), F.substr(line, F.lit(1), F.length(line) - 1)).otherwise(line)
+    return F.when(_has_quoted_field(line), F.transform(_respecting_quotes(line), unquote)).otherwise(F.split(line, "\t"))
 
 
-def _raw_fields(line: Column) -> Column:
-    has_quoted_field = line.startswith('"') | line.contains('\t"')
-    respecting_quotes = F.regexp_extract_all(F.concat(line, F.lit("\t")), F.lit(_FIELD), 1)
-    return F.when(has_quoted_field, respecting_quotes).otherwise(F.split(line, "\t"))
+def _has_quoted_field(line: Column) -> Column:
+    return line.startswith('"') | line.contains('\t"')
+
+
+def _respecting_quotes(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit("\t")), F.lit(_FIELD), 1)

@@ -1,39 +1,26 @@
 """Read tab-separated log files as one table of raw events.
 
-Spark binds CSV columns by position, but exporters reorder, add and drop columns. So the headers are read first, files
-with the same header share one splittable scan, and the scans are lined up by name. The files are never copied or moved.
+Exporters reorder, add and drop columns, so the headers are read first. All files then share one splittable text scan,
+and the lines of those with another header than the standard one look up where their fields stand. Lines are split by
+the same functions as in the audits. The files are never copied or moved.
 """
 
-from collections import Counter
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchstats.functions.lines import has_content, split_fields
-from watchstats.schema import LOG_HEADER, ORDER
+from watchstats.operators.skew import MAX_BROADCAST_BYTES
+from watchstats.schema import EVENT_FIELDS, LOG_HEADER, ORDER
+from watchstats.shipping import ship_package
 from watchstats.sources import filesystem, log_files
-from watchstats.sources.first_lines import first_lines
+from watchstats.sources.first_lines import first_lines, opens_file
 
 Header = tuple[str, ...]
 
-_FORMAT = {
-    "sep": "\t",
-    "escape": '"',
-    # Left unset, this would be NUL, which would then vanish from quoted fields.
-    "charToEscapeQuoteEscaping": '"',
-    "header": True,
-    "mode": "PERMISSIVE",
-    # Even a permissive read fails on a line with more fields than this, which lost line breaks can produce.
-    # A much larger buffer makes parsing three times slower.
-    "maxColumns": 2**16,
-    # When the parser skips an empty quoted field, it misreads the quoted fields after it.
-    "columnPruning": False,
-}
-
 
 class HeaderMismatchError(ValueError):
     """A log file does not have the standard header, and matching by name is off."""
@@ -61,26 +48,29 @@ def read_event_logs(
 def read_log_files(spark: SparkSession, paths: Sequence[str], *, align_by_name: bool = True) -> DataFrame:
     """`event_order`, `folder_date`, `file_name` and the 17 text fields of each data line of files in day folders.
 
-    Empty and absent fields are null, surplus ones are ignored and nothing is trimmed. Without `align_by_name`, any
-    header but the standard one raises `HeaderMismatchError`.
+    Only lines of nothing but spaces and tabs are skipped. Empty and absent fields are null, surplus ones are ignored
+    and nothing is trimmed. Without `align_by_name`, any header but the standard one raises `HeaderMismatchError`.
     """
-    layouts = group_by_header(spark, paths) or {LOG_HEADER: []}
-    for header, files in layouts.items():
-        if header != LOG_HEADER and not align_by_name:
-            raise HeaderMismatchError(f"{files[0]} has the header {list(header)}, expected {list(LOG_HEADER)}.")
-    return reduce(DataFrame.unionByName, [_scan(spark, header, files) for header, files in layouts.items()])
-
-
-def group_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[Header, list[str]]:
-    """The given files by the column names in their header. Files without any line are left out."""
-    headers = _peek_at_headers(spark, paths) if paths else {}
-    unopened = [path for path, header in headers.items() if header is None]
-    if unopened:
-        headers.update(_scan_for_headers(spark, unopened))
-    layouts: dict[Header, list[str]] = {}
-    for path, header in sorted(headers.items()):
-        if header and header != [""]:
-            layouts.setdefault(tuple(header), []).append(path)
+    ship_package(spark)
+    layouts = other_layouts(spark, paths)
+    if layouts and not align_by_name:
+        path, header = min((min(files), header) for header, files in layouts.items())
+        raise HeaderMismatchError(f"{path} has the header {list(header)}, expected {list(LOG_HEADER)}.")
+
+    lines, places = _data_lines(spark, paths), range(len(LOG_HEADER))
+    if layouts:
+        lines = lines.join(_field_places(spark, layouts), ["folder", "file_name"], "left")
+        places = [f"coalesce(places[{place}], {place})" for place in places]
+    fields = [f"nullif(get(fields, {place}), '') AS {name}" for place, name in zip(places, EVENT_FIELDS)]
+    return lines.selectExpr(f"struct(folder_date, file_name, block, row) AS {ORDER}", "folder_date", "file_name", *fields)
+
+
+def other_layouts(spark: SparkSession, paths: Sequence[str]) -> dict[Header, list[str]]:
+    """The files that have a header other than the standard one, by that header."""
+    layouts = _by_header(_peek_at_headers(spark, paths)) if paths else {}
+    if unopened := layouts.pop((), None):
+        for header, files in _by_header(_scan_for_headers(spark, unopened)).items():
+            layouts.setdefault(header, []).extend(files)
     return layouts
 
 
@@ -89,44 +79,54 @@ def position_in_file() -> list[Column]:
     return [F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")]
 
 
-def _peek_at_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[str] | None]:
+def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The lines of the files as `value`, without an opening byte-order mark. Only a line feed ends a line."""
+    return spark.read.text([filesystem.literal_path(path) for path in paths], lineSep="\n")
+
+
+def _peek_at_headers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Read only the first bytes of each file, in parallel."""
     files = spark.createDataFrame(pa.table({"path": paths}))
-    lines = files.select("path", F.arrow_udf(first_lines, "string")("path").alias("line"))
-    return dict(lines.select("path", split_fields(F.col("line"))).collect())
+    return files.select("path", F.arrow_udf(first_lines, "string").asNondeterministic()("path").alias("line"))
 
 
-def _scan_for_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[str]]:
+def _scan_for_headers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Scan the whole files instead, for storage that only Spark's connectors can reach."""
-    by_name = {tuple(path.split("/")[-2:]): path for path in paths}
-    lines = spark.read.text([filesystem.literal_path(path) for path in paths])
-    first = (
-        lines.select("_metadata.file_path", F.struct(*position_in_file()).alias("position"), "value")
+    return (
+        scan_lines(spark, paths)
+        .select("_metadata.file_path", F.struct(*position_in_file()).alias("position"), "value")
         .where(has_content(F.col("value")))
         .groupBy("file_path")
         .agg(F.min_by("value", "position").alias("line"))
-        .select(*log_files.folder_and_name(F.col("file_path")), split_fields(F.col("line")))
+        .select(F.concat_ws("/", *log_files.folder_and_name(F.col("file_path"))).alias("path"), "line")
     )
-    return {by_name[folder, name]: header for folder, name, header in first.collect()}
 
 
-def _scan(spark: SparkSession, header: Header, paths: Sequence[str]) -> DataFrame:
-    schema = ", ".join(f"`{name}` string" for name in _column_names(header))
-    lines = spark.read.options(**_FORMAT).csv([filesystem.literal_path(path) for path in paths], schema)
-    folder, file_name = log_files.folder_and_name(F.col("_metadata.file_path"))
-    origin = [log_files.date_of_day_folder(folder).alias("folder_date"), file_name]
-    absent = F.lit(None).cast("string")
-    fields = [(F.col(name) if name in header else absent).alias(name.lower()) for name in LOG_HEADER]
-    return lines.select(F.struct(*origin, *position_in_file()).alias(ORDER), *origin, *fields)
+def _by_header(headers: DataFrame) -> dict[Header, list[str]]:
+    """Collect the files that are neither standard nor empty. Those that could not be opened have the header ()."""
+    header = split_fields(F.col("line"))
+    unusual = F.col("line").isNull() | (F.col("line") != "") & (header != F.lit(list(LOG_HEADER)))
+    layouts = headers.where(unusual).select(header.alias("header"), "path").groupBy("header").agg(F.collect_list("path"))
+    return {tuple(names or ()): files for names, files in layouts.collect()}
 
 
-def _column_names(header: Header) -> list[str]:
-    """Names that Spark accepts. Unknown columns keep theirs if they can, as Spark logs each file that differs."""
-    spellings = Counter(name.lower() for name in header)
+def _data_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    line, file_url = F.col("value"), F.col("_metadata.file_path")
+    folder, file_name = log_files.folder_and_name(file_url)
+    lines = scan_lines(spark, paths).where(has_content(line))
+    lines = lines.select(folder, file_name, *position_in_file(), F.xxhash64(file_url).alias("file"), line)
+    is_header = F.arrow_udf(opens_file, "boolean").asNondeterministic()(F.when(F.col("block") == 0, F.col("file")))
+    added = {"folder_date": log_files.date_of_day_folder(F.col("folder")), "fields": split_fields(line)}
+    return lines.where(~is_header).withColumns(added)
 
-    def keeps_name(place: int, name: str) -> bool:
-        if name in LOG_HEADER:
-            return place == header.index(name)
-        return name.isascii() and name.isalnum() and spellings[name.lower()] == 1
 
-    return [name if keeps_name(place, name) else f"unused_{place}" for place, name in enumerate(header)]
+def _field_places(spark: SparkSession, layouts: dict[Header, list[str]]) -> DataFrame:
+    """For each such file: where each of the standard fields stands in its lines, or -1."""
+    rows = []
+    for header, files in layouts.items():
+        places = [header.index(name) if name in header else -1 for name in LOG_HEADER]
+        rows += [dict(zip(("folder", "file_name"), path.split("/")[-2:]), places=places) for path in files]
+    schema = pa.schema({"folder": pa.string(), "file_name": pa.string(), "places": pa.list_(pa.int32())})
+    table = pa.Table.from_pylist(rows, schema)
+    lookup = spark.createDataFrame(table)
+    return F.broadcast(lookup) if table.nbytes <= MAX_BROADCAST_BYTES else lookup

@@ -2,18 +2,8 @@
 
 import re
 import uuid
-from typing import NamedTuple
 
-from pyspark.sql import SparkSession
-
-
-class Entry(NamedTuple):
-    """One file or folder of a listing."""
-
-    name: str
-    is_folder: bool
-    size: int
-    modified_ms: int
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -21,13 +11,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(location)
 
 
-def list_folder(spark: SparkSession, path: str) -> list[Entry]:
-    """The direct children of a folder, zero-byte files included."""
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder. Each costs a call to the JVM, so use `input_files` where there may be very many."""
     fs, location = _resolve(spark, path)
-    return [
-        Entry(status.getPath().getName(), status.isDirectory(), status.getLen(), status.getModificationTime())
-        for status in fs.listStatus(location)
-    ]
+    return sorted(status.getPath().getName() for status in fs.listStatus(location))
+
+
+def input_files(scan: DataFrame) -> list[str]:
+    """`scan.inputFiles()` in a single call to the JVM. Unlike the rows of a scan, this includes zero-byte files."""
+    return scan.sparkSession._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).mkString("\n").splitlines()
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    fs, location = _resolve(spark, path)
+    return fs.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. Raise `FileExistsError` if the new name is taken."""
+    fs, destination = _resolve(spark, target)
+    fs.mkdirs(destination.getParent())
+    if fs.exists(destination) or not fs.rename(_resolve(spark, source)[1], destination):
+        raise FileExistsError(target)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -56,15 +61,14 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that appears whole or not at all. Raise `FileExistsError` if the name is taken."""
-    fs, location = _resolve(spark, path)
-    _, draft = _resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
-    stream = fs.create(draft, False)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    fs, location = _resolve(spark, draft)
+    stream = fs.create(location, False)
     try:
         stream.write(content)
     finally:
         stream.close()
-    if fs.exists(location) or not fs.rename(draft, location):
-        raise FileExistsError(path)
+    move(spark, draft, path)
 
 
 def create_temporary_folder(spark: SparkSession, parent: str) -> str:

@@ -1,17 +1,14 @@
-"""An Arrow function that peeks at the start of files. Spark's own readers cannot stop early within a file."""
+"""Arrow functions for the first line of a file, which Spark's own readers can neither stop after nor point out."""
 
 import io
 import re
-import sys
+from collections.abc import Iterator
 from functools import cache
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark import cloudpickle
-
-# This function travels with the task, so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def first_lines(paths: pa.Array) -> pa.Array:
@@ -26,9 +23,21 @@ def first_lines(paths: pa.Array) -> pa.Array:
         try:
             fs, location = open_folder(folder)
             with fs.open_input_stream(f"{location}/{name}") as stream:
-                lines = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace")
-                return next((line.rstrip("\n") for line in lines if line.strip(" \t\n")), "")
+                lines = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="\n")
+                return next((line.rstrip("\n") for line in lines if not re.fullmatch(r"[ \t]*\r?\n?", line)), "")
         except (OSError, pa.ArrowException):
             return None
 
     return pa.array([first_line(path) for path in paths.to_pylist()], pa.string())
+
+
+def opens_file(files: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Given the file of each row of a task in reading order, or null: whether the row is the first of its file."""
+    previous = None
+    for batch in files:
+        rows, ids = np.flatnonzero(batch.is_valid()), batch.drop_null().to_numpy()
+        is_first = np.zeros(len(batch), bool)
+        if len(ids):
+            is_first[rows] = np.append(ids[0] != previous, ids[1:] != ids[:-1])
+            previous = ids[-1]
+        yield pa.array(is_first)

@@ -5,6 +5,7 @@ content of a file nor a date inside its name plays any part.
 """
 
 from datetime import date
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,8 +21,6 @@ FILE_PREFIX, FILE_SUFFIX = "events_", ".csv"
 
 SAME_NAME_RULES = ("latest", "keep_all")
 
-_LISTING = pa.schema({"folder": pa.string(), "file_name": pa.string(), "size": pa.int64(), "modified_ms": pa.int64()})
-
 
 def landing_folder(spark: SparkSession, project_dir: str) -> str:
     """The landing folder of a project. Raise `FileNotFoundError` if it is missing or holds nothing."""
@@ -34,22 +33,22 @@ def landing_folder(spark: SparkSession, project_dir: str) -> str:
 
 
 def list_files(spark: SparkSession, root: str, start: date | None = None, end: date | None = None) -> DataFrame:
-    """`folder`, `file_name`, `size` and `modified_ms` of the files under the landing folder `root`.
+    """`folder` and `file_name` of the files in the folders of the landing folder `root`, empty files included.
 
-    Folders whose names sort outside the given dates are not opened.
+    Spark does the listing, on the executors if there are many folders. It passes over hidden names, which start with
+    `_` or `.`. Folders whose names sort outside the given dates are not opened.
     """
-    folders = [entry.name for entry in filesystem.list_folder(spark, root) if entry.is_folder]
-    if start:
-        folders = [name for name in folders if name >= _day_folder(start)]
-    if end:
-        folders = [name for name in folders if name <= _day_folder(end)]
-    files = [
-        {"folder": folder, "file_name": entry.name, "size": entry.size, "modified_ms": entry.modified_ms}
-        for folder in folders
-        for entry in filesystem.list_folder(spark, f"{root}/{folder}")
-        if not entry.is_folder
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(files, _LISTING))
+    return _names(_scan_folders(spark, root, start, end), root)
+
+
+def list_file_versions(spark: SparkSession, root: str) -> DataFrame:
+    """All of `list_files`, with the `size` and `modified_ms` that tell when one has changed; both 0 if it is empty."""
+    scan = _scan_folders(spark, root)
+    url = F.col("_metadata.file_path")
+    versions = scan.where(F.size(F.split(url, "/+")) == _depth(root) + 2).select(
+        *folder_and_name(url), F.col("length").alias("size"), F.unix_millis("modificationTime").alias("modified_ms")
+    )
+    return _names(scan, root).join(versions, ["folder", "file_name"], "left").fillna(0)
 
 
 def classify_files(
@@ -102,5 +101,26 @@ def folder_and_name(file_url: Column) -> tuple[Column, Column]:
     return folder.alias("folder"), name.alias("file_name")
 
 
+def _scan_folders(spark: SparkSession, root: str, start: date | None = None, end: date | None = None) -> DataFrame:
+    names = [name for name in filesystem.list_folder(spark, root) if not name.startswith(("_", "."))]
+    if start:
+        names = [name for name in names if name >= _day_folder(start)]
+    if end:
+        names = [name for name in names if name <= _day_folder(end)]
+    paths = [filesystem.literal_path(f"{root}/{name}") for name in names]
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+
+
+def _names(scan: DataFrame, root: str) -> DataFrame:
+    depth = _depth(root) + 2
+    ends = [url.split("/")[-2:] for url in filesystem.input_files(scan) if _depth(url) == depth]
+    folders, names = (pa.array([unquote(end[part]) for end in ends], pa.string()) for part in (0, 1))
+    return scan.sparkSession.createDataFrame(pa.table({"folder": folders, "file_name": names}))
+
+
+def _depth(path: str) -> int:
+    return sum(map(bool, path.split("/")))
+
+
 def _day_folder(day: date) -> str:
     return f"temp_{day.isoformat().replace('-', '')}_00001"

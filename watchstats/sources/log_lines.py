@@ -9,24 +9,19 @@ from pyspark.sql import functions as F
 from watchstats.functions.lines import has_content, split_fields, without_byte_order_mark
 from watchstats.operators.skew import lookup_join
 from watchstats.scratch import materialize
-from watchstats.sources import filesystem, log_files
-from watchstats.sources.event_logs import position_in_file
+from watchstats.sources import log_files
+from watchstats.sources.event_logs import position_in_file, scan_lines
 
 FILE = ("folder", "file_name")
 
 
 def read_log_lines(spark: SparkSession, project_dir: str) -> DataFrame:
-    """Every line of every file in the landing folder, numbered from 1.
-
-    A file without lines has one row with a null `line`. So has a hidden file, whose name starts with `_` or `.`.
-    """
+    """Every line of every file in the landing folder, numbered from 1. An empty file has one row with a null `line`."""
     root = log_files.landing_folder(spark, project_dir)
     files = log_files.list_files(spark, root)
-    readable = (F.col("size") > 0) & ~F.col("file_name").rlike(r"\A[_.]|\._COPYING_\z")
-    paths = [filesystem.literal_path(path) for path in log_files.paths_of(files.where(readable), root)]
     # Stored, because row ids are only consistent within one scan.
     lines = materialize(
-        spark.read.text(paths, lineSep="\n").select(
+        scan_lines(spark, log_files.paths_of(files, root)).select(
             *log_files.folder_and_name(F.col("_metadata.file_path")), *position_in_file(), F.col("value").alias("line")
         )
     )
@@ -35,7 +30,7 @@ def read_log_lines(spark: SparkSession, project_dir: str) -> DataFrame:
     shifts = blocks.select(*FILE, "block", (last_line_no - F.col("last_row")).alias("shift"))
     numbered = lookup_join(lines, shifts, [*FILE, "block"], spread_by=["row"])
     return numbered.select(*FILE, (F.col("row") + F.col("shift")).alias("line_no"), "line").unionByName(
-        files.where(~readable).select(*FILE, F.lit(1).alias("line_no")), allowMissingColumns=True
+        files.join(blocks, list(FILE), "left_anti").withColumn("line_no", F.lit(1)), allowMissingColumns=True
     )
 
 

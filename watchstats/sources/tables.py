@@ -12,7 +12,8 @@ is what lets a restarted job neither lose nor repeat work. Nothing is ever delet
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,26 +22,39 @@ from pyspark.sql.types import StructType
 from watchstats.sources import filesystem
 
 DELETED = "_deleted"
+MAX_WRITES = 32
+
 _VERSION = "_version"
 
 
+class Changes(NamedTuple):
+    """The rows that left and entered a table between two versions, and the values of their `partitions`."""
+
+    removed: DataFrame
+    added: DataFrame
+    partitions: list[str]
+
+
 class Table:
     """A stored table, optionally with one folder per value of a date, number or plain word."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, max_writes: int = MAX_WRITES):
         self.spark = spark
         self.path = str(path)
         self.partition_by = partition_by
+        self.max_writes = max_writes
         self._newest_seen = 0
 
     @property
     def version(self) -> int:
-        """The number of changes so far; 0 if the table does not exist yet."""
-        if not self._newest_seen:
-            numbers = [int(name.removesuffix(".json")) for name in self._children("versions") if name.endswith(".json")]
-            self._newest_seen = max(numbers, default=0)
-        while filesystem.exists(self.spark, self._version_file(self._newest_seen + 1)):
-            self._newest_seen += 1
+        """The number of changes so far; 0 if the table does not exist yet. It is found by a galloping search."""
+        step = 1
+        while step:
+            if filesystem.exists(self.spark, self._version_file(self._newest_seen + step)):
+                self._newest_seen += step
+                step *= 2
+            else:
+                step //= 2
         return self._newest_seen
 
     @property
@@ -54,7 +68,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned writes, which a retention job may remove once nothing reads or writes them."""
-        in_use = {folder.split("/")[0] for folder in self._current()["folders"]}
+        in_use = _writes_of(self._current()["folders"])
         return [f"{self.path}/data/{name}" for name in self._children("data") if name not in in_use]
 
     def read(self) -> DataFrame:
@@ -62,12 +76,14 @@ class Table:
         current = self._current()
         if not current["version"]:
             raise FileNotFoundError(f"No table at {self.path}")
-        schema = StructType.fromJson(current["schema"])
-        paths = [filesystem.literal_path(f"{self.path}/data/{folder}") for folder in current["folders"]]
-        reader = self.spark.read.schema(schema)
-        if paths:
-            reader = reader.option("basePath", f"{self.path}/data")
-        return reader.parquet(*paths).select(*schema.names)
+        return self._scan(current, current["folders"])
+
+    def changes_since(self, version: int) -> Changes:
+        """How the current partitions differ from those of an earlier version, whose folders must still be there."""
+        current, earlier = self._current(), self._state(version)["folders"]
+        removed, added = set(earlier).difference(current["folders"]), set(current["folders"]).difference(earlier)
+        partitions = sorted({folder.rpartition("=")[2] for folder in removed | added})
+        return Changes(self._scan(current, removed), self._scan(current, added), partitions)
 
     def create_if_missing(self, schema: StructType) -> None:
         """Make the table readable, with no rows, before its first write."""
@@ -75,13 +91,30 @@ class Table:
         if not current["version"]:
             self._commit(current, schema, [], None)
 
+    def set_marks(self, marks: Mapping) -> None:
+        """Record progress in a table that exists, without changing its rows."""
+        current = self._current()
+        self._commit(current, StructType.fromJson(current["schema"]), current["folders"], marks)
+
     def replace(self, rows: DataFrame, marks: Mapping | None = None) -> None:
         """Make `rows` the whole content. They may be computed from the table itself."""
         self._commit(self._current(), rows.schema, self._write(rows), marks)
 
-    def append(self, rows: DataFrame, marks: Mapping | None = None) -> None:
+    def append(
+        self, rows: DataFrame, marks: Mapping | None = None, combine: Callable[[DataFrame, bool], DataFrame] | None = None
+    ) -> None:
+        """Add `rows` as a new write. A table that has `max_writes` already first compacts its latest, small writes.
+
+        `combine` may shrink the rows that are compacted. It is also told whether they are the whole table.
+        """
         current = self._current()
-        self._commit(current, rows.schema, current["folders"] + self._write(rows), marks)
+        folders = current["folders"]
+        if len(_writes_of(folders)) >= self.max_writes:
+            small = self._small_writes(_writes_of(folders))
+            kept = [folder for folder in folders if folder.partition("/")[0] not in small]
+            merged = self._scan(current, set(folders).difference(kept))
+            folders = kept + self._write(combine(merged, not kept) if combine else merged)
+        self._commit(current, rows.schema, folders + self._write(rows), marks)
 
     def replace_partitions(self, rows: DataFrame, values: Iterable, marks: Mapping | None = None) -> None:
         """Put `rows` in place of the partitions with the given values, even of those for which there are no rows."""
@@ -90,6 +123,19 @@ class Table:
         kept = [folder for folder in current["folders"] if folder.split("/")[-1] not in replaced]
         self._commit(current, rows.schema, kept + self._write(rows), marks)
 
+    def _small_writes(self, writes: list[str]) -> list[str]:
+        """The writes from the first that is no larger than all later ones; so a row's write doubles when it is copied."""
+        sizes = [filesystem.total_bytes(self.spark, f"{self.path}/data/{write}") for write in writes]
+        return writes[next((at for at, size in enumerate(sizes[:-2]) if size <= sum(sizes[at + 1 :])), -2) :]
+
+    def _scan(self, state: dict, folders: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(state["schema"])
+        paths = [filesystem.literal_path(f"{self.path}/data/{folder}") for folder in folders]
+        reader = self.spark.read.schema(schema)
+        if paths:
+            reader = reader.option("basePath", f"{self.path}/data")
+        return reader.parquet(*paths).select(*schema.names)
+
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"write=w{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/data/{folder}", partitionBy=self.partition_by)
@@ -108,7 +154,9 @@ class Table:
         filesystem.create_text(self.spark, self._version_file(version), json.dumps(content))
 
     def _current(self) -> dict:
-        version = self.version
+        return self._state(self.version)
+
+    def _state(self, version: int) -> dict:
         if not version:
             return {"version": 0, "folders": [], "marks": {}}
         return json.loads(filesystem.read_text(self.spark, self._version_file(version)))
@@ -118,17 +166,15 @@ class Table:
 
     def _children(self, folder: str) -> list[str]:
         path = f"{self.path}/{folder}"
-        if not filesystem.exists(self.spark, path):
-            return []
-        return sorted(entry.name for entry in filesystem.list_folder(self.spark, path))
+        return filesystem.list_folder(self.spark, path) if filesystem.exists(self.spark, path) else []
 
 
 class KeyedTable:
     """A table with one row per key, for frequent small changes.
 
-    An upsert writes the changed rows only, and reading picks the newest row of each key. After `compact_after` upserts
-    the table is rewritten, so no key ever has more rows than that. With `keep_lowest`, the row for which that
-    expression is lowest wins instead of the newest, so a writer need not look at what is stored.
+    An upsert writes the changed rows only, and reading picks the newest row of each key. No key ever has more than
+    `compact_after` rows. With `keep_lowest`, the row for which that expression is lowest wins instead of the newest, so
+    a writer need not look at what is stored. `partition_by` must be one of the `keys`.
     """
 
     def __init__(
@@ -136,13 +182,13 @@ class KeyedTable:
         spark: SparkSession,
         path: str,
         keys: Sequence[str],
-        compact_after: int = 32,
+        compact_after: int = MAX_WRITES,
         keep_lowest: Column | None = None,
+        partition_by: str | None = None,
     ):
         self.keys = list(keys)
-        self.compact_after = compact_after
         self.precedence = -F.col(_VERSION) if keep_lowest is None else keep_lowest
-        self.changes = Table(spark, path)
+        self.changes = Table(spark, path, partition_by, compact_after)
 
     @property
     def marks(self) -> dict:
@@ -152,23 +198,28 @@ class KeyedTable:
         self.changes.create_if_missing(StructType(list(schema)).add(DELETED, "boolean").add(_VERSION, "long"))
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `matching`, only those that agree with one of its rows on some of the key columns."""
+        """The current rows; with `matching`, only those that agree with one of its rows on some of the key columns.
+
+        A filter on the keys of the result reaches the scan.
+        """
         changes = self.changes.read()
         if matching is not None:
             changes = changes.join(matching, matching.columns, "left_semi").select(*changes.columns)
-        return self._winners(changes).drop(DELETED, _VERSION)
+        return self._winners(changes, is_whole_table=True).drop(DELETED, _VERSION)
 
     def upsert(self, rows: DataFrame, marks: Mapping | None = None) -> None:
         """Insert or overwrite `rows`, one per key. A row with true in the optional column `DELETED` removes its key."""
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        rows = rows.withColumn(_VERSION, F.lit(self.changes.version).cast("long"))
-        if len(self.changes.folders()) < self.compact_after:
-            self.changes.append(rows, marks)
-        else:
-            self.changes.replace(self._winners(rows.unionByName(self.changes.read())), marks)
+        self.changes.append(rows.withColumn(_VERSION, F.lit(self.changes.version).cast("long")), marks, self._winners)
 
-    def _winners(self, changes: DataFrame) -> DataFrame:
+    def _winners(self, changes: DataFrame, is_whole_table: bool) -> DataFrame:
+        """A deletion must stay for as long as an older write may hold its key."""
         values = [name for name in changes.columns if name not in self.keys]
         winners = changes.groupBy(*self.keys).agg(F.min_by(F.struct(*values), self.precedence).alias("_row"))
-        return winners.select(*self.keys, "_row.*").where(~F.col(DELETED)).select(*changes.columns)
+        winners = winners.select(*self.keys, "_row.*").select(*changes.columns)
+        return winners.where(~F.col(DELETED)) if is_whole_table else winners
+
+
+def _writes_of(folders: list[str]) -> list[str]:
+    return list(dict.fromkeys(folder.partition("/")[0] for folder in folders))
