@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from watchstats.operators.skew import HOT_KEY_ROWS_SETTING
 from watchstats.plans import audience, cleaning, languages, profiles
 
 
@@ -30,6 +31,17 @@ def test_one_scan_and_one_shuffle(plan_of, query):
     assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 1, 0)
 
 
+@pytest.mark.parametrize(
+    "query, summaries", [(profiles.event_detail, 1), (languages.peak_usage_events, 2), (audience.viewing_sessions, 2)]
+)
+def test_hot_rows_and_their_summaries_are_each_scanned_once(plan_of, configure, odd_dir, query, summaries):
+    configure({HOT_KEY_ROWS_SETTING: 12})
+    plan = plan_of(query)
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert sum(odd_dir in scan for scan in scans) == 1 and len(scans) == 2 + summaries
+    assert plan.count("ArrowEvalPython") <= 1 and len(re.findall(r"\bExchange", plan)) <= 4
+
+
 def test_the_profile_reads_seven_columns_and_combines_before_its_shuffle(plan_of):
     plan = plan_of(profiles.viewing_profile)
     used = {"event_order", "userid", "content_id", "content_type", "value", "ts", "additionalproperties"}

@@ -6,6 +6,8 @@ The rows of hot keys take another route to the same result:
 - an aggregate over a whole key is computed in parallel and broadcast back, one row per hot key;
 - for anything that depends on order, the rows are cut into consecutive slices of equal size. Each slice runs its own
   window, and a summary of the slices before it carries the result across the cut.
+
+Aggregates and carries are stored as soon as they are asked for, so that later steps do not compute them again.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from watchstats.operators.skew import MAX_SLICES, HotKeys, null_safe_join
-from watchstats.scratch import materialize
+from watchstats.scratch import materialize, shared_root
 
 _SLICE = "_slice"
 
@@ -41,14 +43,16 @@ class KeyedRows:
     ) -> "KeyedRows":
         """Divide `rows`. The ordered functions need `order`, whose columns must tell the rows of a key apart.
 
-        Hot rows are stored with all their columns if `order` is given, so select the ones you need first.
+        Hot rows are stored once with all their columns, so select the ones you need first. The shared folder for that
+        must be set even if no key is hot yet, so that a job does not begin to fail when its data grows.
         """
+        shared_root(rows.sparkSession)
         hot = HotKeys.find(rows, keys) if hot is None else hot
         if not hot:
             return cls(keys, order, rows, None)
         is_hot = hot.include(keys)
         if not order:
-            return cls(keys, order, rows.where(~is_hot), rows.where(is_hot))
+            return cls(keys, order, rows.where(~is_hot), materialize(rows.where(is_hot)))
         slices = min(sum(hot.slices.values()), MAX_SLICES)
         sliced = rows.where(is_hot).repartitionByRange(slices, *keys, *order).withColumn(_SLICE, F.spark_partition_id())
         # Stored, because Spark picks new range bounds each time it evaluates the plan.
@@ -58,6 +62,11 @@ class KeyedRows:
         """All rows as one DataFrame again."""
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot.drop(_SLICE))
 
+    def in_slices(self, name: str) -> DataFrame:
+        """All rows, with the ascending number of their slice in column `name`; null where a key is in one piece."""
+        whole = self.ordinary.withColumn(name, F.lit(None).cast("int"))
+        return whole if self.hot is None else whole.unionByName(self.hot.withColumnRenamed(_SLICE, name))
+
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "KeyedRows":
         """Apply a step that treats each key on its own. A grouping done here reuses the shuffle of the window."""
         return self._map(step, step)
@@ -71,7 +80,7 @@ class KeyedRows:
 
         def by_broadcast(rows: DataFrame) -> DataFrame:
             per_hot_key = rows.groupBy(*self.keys).agg(*[value.alias(name) for name, value in aggregates.items()])
-            return null_safe_join(rows, F.broadcast(per_hot_key), self.keys)
+            return null_safe_join(rows, F.broadcast(materialize(per_hot_key)), self.keys)
 
         return self._map(by_window, by_broadcast)
 
@@ -114,7 +123,7 @@ class KeyedRows:
             if self.unplaced_slices:
                 rows = rows.repartitionById(self.unplaced_slices, _SLICE)
             within = rows.withColumn(name, fold(value).over(_earlier_rows(slice_keys, self.order)))
-            joined = null_safe_join(within, F.broadcast(carries), slice_keys)
+            joined = null_safe_join(within, F.broadcast(materialize(carries)), slice_keys)
             return joined.withColumn(name, merge(F.col(name), F.col("_carry"))).drop("_carry")
 
         # The first such step gives each slice a task of its own, and later ones find it there.

@@ -15,7 +15,7 @@ _run_folders: dict[tuple[str, str], str] = {}
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path in this application's own folder under `spark.checkpoint.dir`, which ends with the application."""
-    root = _shared_root(spark)
+    root = shared_root(spark)
     run = (spark.sparkContext.applicationId, root)
     if run not in _run_folders:
         _run_folders[run] = filesystem.create_temporary_folder(spark, root)
@@ -41,7 +41,8 @@ def materialize_with(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, R
     return stored, stored.agg(*[total.alias(name) for name, total in totals.items()]).first()
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The folder for intermediate results. Only a session on a single machine may leave it unset."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
