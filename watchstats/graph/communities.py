@@ -1,10 +1,12 @@
 """Communities by modularity, with the Louvain method of Blondel et al. (2008) run in parallel.
 
 Nodes move to the neighbouring community that raises modularity most. When that stalls, each community becomes a single
-node and the search goes on in the smaller graph.
+node and the search goes on in the smaller graph. It ends only at a level where no move raises modularity at all.
 """
 
 from dataclasses import dataclass
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,28 +18,29 @@ from watchstats.operators.windows import KeyedRows
 from watchstats.scratch import materialize, materialize_with
 
 # Only this share of the nodes may move in one sweep; if all did, neighbours would swap places forever.
-_MOVING_PERCENT = 85
+_MOVING_SHARE = 0.85
+# A level has stalled when a sweep adds less than this share of what the level has gained.
+_STALLED_SHARE = 0.05
+# Modularity is at most 1, so a smaller gain is an error of rounding.
+_ROUNDING = 1e-13
 
 
-def communities(edges: DataFrame, sweeps: int = 4, min_gain: float = 0.01) -> DataFrame:
+def communities(edges: DataFrame) -> DataFrame:
     """For each `node` of an undirected weighted graph: the smallest node of its `community`, and its `size`.
 
-    Every community is connected. See `modularity_labels` for the options of the search.
+    Every community is connected.
     """
     graph = _Graph.of(both_ways(edges))
     # A node that leaves can cut its community in two. Separating such parts only raises modularity.
     ends = graph.links.where("src < dst").select("src", "dst", F.struct("src", "dst").alias("edge"))
-    labels = materialize(_search(graph, sweeps, min_gain))
+    labels = materialize(_search(graph))
     inner = relabel(ends, labels, graph.hubs).where("src = dst").select("edge.*")
     return connected_components(labels.select("node"), inner).withColumnRenamed("component", "community")
 
 
-def modularity_labels(edges: DataFrame, sweeps: int, min_gain: float) -> DataFrame:
-    """A `label` for each `node`, such that modularity is high. Cheaper than `communities`, but not always connected.
-
-    A level ends after `sweeps` sweeps, and the search ends when a level adds less than `min_gain` to modularity.
-    """
-    return _search(_Graph.of(both_ways(edges)), sweeps, min_gain)
+def modularity_labels(edges: DataFrame) -> DataFrame:
+    """A `label` for each `node` from the same search as `communities`, without separating disconnected parts."""
+    return _search(_Graph.of(both_ways(edges)))
 
 
 @dataclass(frozen=True)
@@ -64,31 +67,54 @@ class _Graph:
         return HotKeys.find(members, ["label"], at_most=self.nodes)
 
 
-def _search(graph: _Graph, sweeps: int, min_gain: float) -> DataFrame:
+class _Grouping(NamedTuple):
+    """The `_choices` of all nodes under some labels, their modularity, and the node that gains most from moving."""
+
+    choices: DataFrame
+    modularity: float
+    best_gain: float
+    best_node: object
+
+    @classmethod
+    def of(cls, graph: _Graph, members: DataFrame) -> "_Grouping":
+        choices, totals = materialize_with(
+            _choices(graph, members),
+            modularity=F.zeroifnull(F.sum("modularity")),
+            best_gain=F.zeroifnull(F.max("gain")),
+            best_node=F.max_by("node", F.struct("gain", "node")),
+        )
+        return cls(choices, *totals)
+
+
+def _search(graph: _Graph) -> DataFrame:
     levels, nodes = [], graph.nodes
     while True:
-        labels, gain = _move_nodes(graph, sweeps, min_gain)
-        levels.append(labels)
-        if gain < min_gain:
+        members = graph.links.select(F.col("src").alias("node"), F.col("src").alias("label"), "degree").distinct()
+        alone = _Grouping.of(graph, members)
+        improved = _move_nodes(graph, alone)
+        levels.append(improved.choices.select("node", "label"))
+        if improved is alone:
             return follow_labels(levels, nodes).select("node", "label")
-        graph = _Graph.of(relabel(graph.links, labels, graph.hubs))
+        graph = _Graph.of(relabel(graph.links, levels[-1], graph.hubs))
 
 
-def _move_nodes(graph: _Graph, sweeps: int, min_gain: float) -> tuple[DataFrame, float]:
-    """Start with every node on its own. Return the best labels seen, and how much modularity they add."""
-    members = graph.links.select(F.col("src").alias("node"), F.col("src").alias("label"), "degree").distinct()
-    seen = []
-    for sweep in range(sweeps + 1):
-        choices, totals = materialize_with(
-            _choices(graph, members), modularity=F.zeroifnull(F.sum("modularity")), promise=F.zeroifnull(F.sum("gain"))
-        )
-        seen.append((totals.modularity, choices.select("node", "label")))
-        # Both ends of an edge claim the gain of joining, so the promise counts it about twice.
-        if totals.promise < 2 * min_gain:
-            break
-        members = _move_some(choices, sweep) if sweep else _gather(graph, choices)
-    modularity, labels = max(seen, key=lambda candidate: candidate[0])
-    return labels, modularity - seen[0][0]
+def _move_nodes(graph: _Graph, alone: _Grouping) -> _Grouping:
+    """Improve on a grouping with every node on its own until that stalls. It is returned only if no move improves it.
+
+    Moves made at once can spoil each other. Fewer nodes then try, down to the single best one, which cannot fail.
+    """
+    best, share = alone, _MOVING_SHARE
+    for sweep in count():
+        if best.best_gain <= _ROUNDING:
+            return best
+        trial = _Grouping.of(graph, _move_some(best, share, sweep) if sweep else _gather(graph, best.choices))
+        gain = trial.modularity - best.modularity
+        if gain > _ROUNDING or not share:
+            best = trial
+        elif sweep:
+            share = share / 2 if share * graph.nodes > 1 else 0
+        if best is not alone and (not share or gain < _STALLED_SHARE * (best.modularity - alone.modularity)):
+            return best
 
 
 def _choices(graph: _Graph, members: DataFrame) -> DataFrame:
@@ -129,6 +155,7 @@ def _gather(graph: _Graph, choices: DataFrame) -> DataFrame:
     return follow_labels([settled, settled], graph.nodes)
 
 
-def _move_some(choices: DataFrame, sweep: int) -> DataFrame:
-    may_move = F.pmod(F.xxhash64("node", F.lit(sweep)), 100) < _MOVING_PERCENT
-    return choices.select("node", F.when(may_move, F.col("choice")).otherwise(F.col("label")).alias("label"), "degree")
+def _move_some(grouping: _Grouping, share: float, sweep: int) -> DataFrame:
+    may_move = (F.xxhash64("node", F.lit(sweep)) / 2.0**64 + 0.5 < share) | (F.col("node") == grouping.best_node)
+    label = F.when(may_move, F.col("choice")).otherwise(F.col("label"))
+    return grouping.choices.select("node", label.alias("label"), "degree")

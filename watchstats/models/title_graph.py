@@ -23,8 +23,8 @@ def title_communities(plays: DataFrame) -> DataFrame:
 
 
 def title_themes(plays: DataFrame) -> DataFrame:
-    """A `theme` for each title that viewers move to or from: a cheaper stand-in for its community."""
-    return modularity_labels(_move_edges(plays), sweeps=2, min_gain=0.02).toDF("content_id", "theme")
+    """A `theme` for each title that viewers move to or from, which is shared by the titles of a community."""
+    return modularity_labels(_move_edges(plays)).toDF("content_id", "theme")
 
 
 def _move_edges(plays: DataFrame) -> DataFrame:
