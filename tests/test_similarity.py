@@ -10,6 +10,7 @@ import pytest
 from tests.brute_force import grouped, titles_by_viewer
 from tests.builders import frame
 from tests.comparison import assert_same_rows
+from watchstats.models import title_overlap
 from watchstats.models.title_overlap import similar_titles
 from watchstats.models.viewer_overlap import similar_viewers
 from watchstats.plans.learning import approx_similar_viewers
@@ -44,7 +45,7 @@ def test_similar_titles_are_exact_however_many_accounts_count_as_broad(spark, br
     catalogue = ["", "～", "🍿", *(f"t{n}" for n in range(77))]
     breadths = [80, 60, 55, 30, 20, 12, *(rng.randint(1, 4) for _ in range(120))]
     watched = {f"u{n}": set(rng.sample(catalogue, breadth)) for n, breadth in enumerate(breadths)}
-    found = similar_titles(as_plays(spark, watched), places=3, broad_account_titles=broad_account_titles)
+    found = similar_titles(as_plays(spark, watched), 3, broad_account_titles, block_titles=8)
     assert_same_rows(found, nearest_titles(watched, places=3))
 
 
@@ -55,6 +56,23 @@ def test_crawlers_of_a_large_catalogue_do_not_pair_every_title_with_every_other(
     assert_same_rows(times_chosen, [("t00000", 39_999), ("t00001", 39_999), ("t00002", 2)])
 
 
+def test_differing_crawlers_are_compared_in_few_blocks(spark, monkeypatch):
+    rng = random.Random(0)
+    catalogue = [f"t{n}" for n in range(600)]
+    watched = {f"crawler {n}": set(rng.sample(catalogue, 300)) for n in range(40)}
+    watched |= {f"fan {n} of {title}": {title} for title in catalogue[:300] for n in range(400)}
+    tiles, promising_blocks = [], title_overlap._promising_blocks
+
+    def counted(*args):
+        tiles.append(promising_blocks(*args))
+        return tiles[0]
+
+    monkeypatch.setattr(title_overlap, "_promising_blocks", counted)
+    assert_same_rows(similar_titles(as_plays(spark, watched), 3, block_titles=50), nearest_titles(watched, places=3))
+    # Of the 12 blocks, the 6 with niche titles need not meet the 6 with large audiences.
+    assert tiles[0].count() <= 12 * 11 - 6 * 6
+
+
 def test_similar_viewers_on_sample_data(spark, sample):
     expected = alike_viewers(titles_by_viewer(sample.plays))
     found = [tuple(row) for row in approx_similar_viewers(spark, sample.data_dir).collect()]

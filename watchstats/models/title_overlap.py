@@ -5,23 +5,33 @@ would pair every title with every other. The broadest accounts are therefore nev
 bit in a mask per title, and their part of any overlap is the number of bits that two masks share.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchstats.graph.edges import both_ways, with_end_columns
 from watchstats.operators.skew import HotKeys, salted_join, spread_out
-from watchstats.operators.windows import top_per_group
-from watchstats.scratch import materialize
+from watchstats.operators.windows import KeyedRows, top_per_group
+from watchstats.scratch import materialize, materialize_with
+from watchstats.shipping import ship_package
 
 MIN_SHARED_VIEWERS = 2
+BLOCK_TITLES = 1024
+
 _MASK_BITS = 63
 
 
-def similar_titles(plays: DataFrame, places: int = 10, broad_account_titles: int = 256) -> DataFrame:
+def similar_titles(
+    plays: DataFrame, places: int = 10, broad_account_titles: int = 256, block_titles: int = BLOCK_TITLES
+) -> DataFrame:
     """For each title, the `places` titles with the highest cosine between the two sets of viewers.
 
     Titles must share at least two viewers, and equal scores go by id. Every account counts: `broad_account_titles` only
-    says from which breadth on an account is counted through the masks.
+    says from which breadth on an account is counted through the masks, and `block_titles` how many are compared at once.
     """
     watched = materialize(plays.where(F.col("content_id").isNotNull()).select("user_id", "content_id").distinct())
     breadths = watched.groupBy("user_id").count().where(F.col("count") > broad_account_titles)
@@ -34,7 +44,7 @@ def similar_titles(plays: DataFrame, places: int = 10, broad_account_titles: int
 
     overlaps = _counted_overlaps(watched.where(F.col("bit") < 0), broad_account_titles)
     if len(broadest) >= MIN_SHARED_VIEWERS:
-        uncounted = _nearest_by_mask(materialize(titles), places).withColumn("counted", F.lit(0))
+        uncounted = _nearest_by_mask(materialize(titles), places, block_titles).withColumn("counted", F.lit(0))
         overlaps = overlaps.unionByName(uncounted).groupBy("src", "dst").agg(F.max("counted").alias("counted"))
 
     shared = F.col("shared_viewers")
@@ -58,29 +68,72 @@ def _counted_overlaps(watched: DataFrame, titles_per_slice: int) -> DataFrame:
     return both_ways(together.groupBy("src", "dst").agg(F.count("*").alias("counted")))
 
 
-def _nearest_by_mask(titles: DataFrame, places: int) -> DataFrame:
+def _nearest_by_mask(titles: DataFrame, places: int, block_titles: int) -> DataFrame:
     """For each title, its best partners if only the broadest accounts counted.
 
     A partner that shares no other viewer and is not among these is beaten by each of them, so it cannot place. Titles
-    with equal masks are interchangeable here, which is why masks are compared rather than titles.
+    with equal masks are interchangeable here, which is why masks are compared rather than titles. A mask first meets
+    its own block, which sets the score to beat, and then only those blocks that could beat it.
     """
+    ship_package(titles.sparkSession)
     with_self = places + 1
-    leaders = top_per_group(titles, ["mask"], ["audience", "content_id"], with_self).drop("place")
-    left = titles.select(F.col("mask").alias("src_mask")).distinct().withColumn("bit", _join_bits("src_mask"))
-    right = leaders.toDF("dst", "dst_audience", "dst_mask").withColumn("bit", _join_bits("dst_mask"))
-    hot = HotKeys.find(left, ["bit"], rows_per_slice=1000)
-    met = salted_join(left, right, ["bit"], spread_by=["src_mask"], hot=hot)
-    # Two masks meet once for each bit that they share; the meeting at the highest one is kept.
-    enough = met.where("shiftright(src_mask & dst_mask, bit) = 1").where(_shared_bits() >= MIN_SHARED_VIEWERS)
-    best = top_per_group(enough, ["src_mask"], _best_first(_shared_bits()), with_self).select("src_mask", "dst")
+    blocks, found = materialize_with(_mask_blocks(titles, with_self, block_titles), blocks=F.count("*"))
+
+    def compare(tiles: DataFrame) -> DataFrame:
+        schema = "src_block long, src_mask long, dst string, closeness double"
+        return materialize(spread_out(tiles, "src", "dst").mapInArrow(partial(_compare_blocks, with_self), schema))
+
+    own = compare(blocks.selectExpr("block AS src", "block AS dst", "0D AS bar", "titles AS src_titles", "titles AS dst_titles"))
+    others = with_end_columns(_promising_blocks(blocks, found.blocks, own, with_self), blocks.select("block", "titles"))
+    best = top_per_group(own.union(compare(others)), ["src_mask"], [F.desc("closeness"), "dst"], with_self)
     members = titles.toDF("src", "src_audience", "src_mask")
-    return salted_join(members, best, ["src_mask"], spread_by=["src"]).where("src != dst").select("src", "dst")
+    partners = salted_join(members, best.select("src_mask", "dst"), ["src_mask"], spread_by=["src"])
+    return partners.where("src != dst").select("src", "dst")
+
+
+def _mask_blocks(titles: DataFrame, per_mask: int, block_titles: int) -> DataFrame:
+    """The best titles of each mask, in blocks of like audiences and masks. The first of a mask `leads` it."""
+    leaders = top_per_group(
+        titles.where(F.bit_count("mask") >= MIN_SHARED_VIEWERS), ["mask"], ["audience", "content_id"], per_mask
+    )
+    leaders = materialize(leaders.withColumns({"catalogue": F.lit(0), "band": F.floor(F.log2("audience"))}))
+    numbered = KeyedRows.of(leaders, ["catalogue"], order=["band", "mask", "place"]).with_running_total("nth", F.lit(1))
+    title = F.struct("content_id", "audience", "mask", (F.col("place") == 1).alias("leads"))
+    return numbered.rows().groupBy(F.ceil(F.col("nth") / block_titles).alias("block")).agg(
+        F.sort_array(F.collect_list(title)).alias("titles"),
+        F.count_if(F.col("place") == 1).alias("masks"),
+        F.bit_or("mask").alias("mask"),
+        F.max(F.bit_count("mask")).alias("most_bits"),
+        F.min("audience").alias("least_audience"),
+    )
 
 
-def _join_bits(mask: str) -> Column:
-    """Each set bit but that of the broadest account. Two masks that share two bits always share one of these."""
-    set_bits = F.filter(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1)), lambda bit: F.getbit(mask, bit) == 1)
-    return F.explode(F.slice(set_bits, MIN_SHARED_VIEWERS, _MASK_BITS))
+def _promising_blocks(blocks: DataFrame, block_count: int, own: DataFrame, places: int) -> DataFrame:
+    """Each block `src`, the `bar` that its masks' `own` partners set, and each other block `dst` that may reach it."""
+    reached = own.groupBy(F.col("src_block").alias("block")).agg(F.count("*").alias("found"), F.min("closeness").alias("bar"))
+    bar = F.when(F.col("found") == F.col("masks") * places, F.col("bar")).otherwise(0.0)
+    sources = blocks.where("masks > 0").join(reached, "block").select(F.col("block").alias("src"), bar.alias("bar"))
+    pairs = sources.withColumn("dst", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(block_count)))).where("src != dst")
+    pairs = with_end_columns(pairs, blocks.select("block", "mask", "most_bits", "least_audience"))
+    most = F.least(_shared_bits(), "src_most_bits", "dst_most_bits")
+    may_reach = most * most / F.greatest("dst_least_audience", most) >= F.col("bar")
+    return pairs.where((most >= MIN_SHARED_VIEWERS) & may_reach).select("src", "dst", "bar")
+
+
+def _compare_blocks(places: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each mask of one block, its best titles in another that reach the `bar`. A block's titles are in id order."""
+    for tile in (tile for batch in batches for tile in batch.to_struct_array()):
+        sources, targets = tile["src_titles"].values, tile["dst_titles"].values
+        masks = sources.field("mask").filter(sources.field("leads")).to_numpy()
+        shared = np.bitwise_count(masks[:, None] & targets.field("mask").to_numpy()).astype(float)
+        closeness = np.where(shared >= MIN_SHARED_VIEWERS, shared * shared / targets.field("audience").to_numpy(), -1)
+        last_place = max(len(targets) - places, 0)
+        bars = np.maximum(np.partition(closeness, last_place)[:, [last_place]], tile["bar"].as_py())
+        above, tied = closeness > bars, closeness == bars
+        rows, columns = np.nonzero(above | tied & (tied.cumsum(axis=1) + above.sum(axis=1, keepdims=True) <= places))
+        block = np.full(len(rows), tile["src"].as_py())
+        found = block, masks[rows], targets.field("content_id").take(columns), closeness[rows, columns]
+        yield pa.record_batch(list(found), ["src_block", "src_mask", "dst", "closeness"])
 
 
 def _shared_bits() -> Column:
