@@ -1,11 +1,10 @@
 """Reruns and restarts of the jobs that keep profiles in tables."""
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 
-from tests.builders import event, frame, plays_of
+from tests.builders import REQUEST_DDL, event, frame, plays_of
 from tests.comparison import assert_same_rows
 from tests.failures import Stopped, stop_at_commit
 from watchstats.jobs.incremental import RunningProfile, upsert_published_profile
@@ -17,15 +16,31 @@ from watchstats.sources.datasets import playback_events
 from watchstats.sources.tables import Table
 
 FIRST, SECOND, LATE = date(2023, 1, 1), date(2023, 1, 2), date(2023, 1, 29)
-REQUEST_DDL = "request_id long, start_date date, end_date date, content_type string"
 
 
-def test_each_type_has_its_folder_and_a_rerun_drops_types_that_are_gone(spark, tmp_path):
+def test_each_type_has_a_fixed_folder_that_a_rerun_replaces(spark, tmp_path):
     events = [event(content_type=name) for name in ("movie", "vod", "live")]
-    table = publish_profiles_by_type(plays_of(spark, events), str(tmp_path))
-    assert [Path(folder).name for folder in table.folders()] == ["content_type=movie", "content_type=vod"]
-    table = publish_profiles_by_type(plays_of(spark, events[1:]), str(tmp_path))
-    assert_same_rows(table.read().select("content_type", "streams"), [("vod", 1.0)])
+    publish_profiles_by_type(plays_of(spark, events), str(tmp_path))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/content_type=movie").select("streams"), [(1.0,)])
+    published = publish_profiles_by_type(plays_of(spark, events[1:] * 2), str(tmp_path))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/content_type=vod").select("streams"), [(2.0,)])
+    assert spark.read.parquet(f"{tmp_path}/content_type=movie").isEmpty()
+    for everything in (published, spark.read.parquet(str(tmp_path))):
+        assert_same_rows(everything.select("content_type", "streams"), [("vod", 2.0)])
+
+
+def test_publishing_leaves_a_folder_of_someone_else_alone(spark, tmp_path):
+    (tmp_path / "content_type=vod").mkdir()
+    with pytest.raises(FileExistsError, match="content_type=vod"):
+        publish_profiles_by_type(plays_of(spark, [event()]), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["content_type=vod"]
+
+
+def test_a_new_backfill_picks_up_a_day_that_was_exported_again(spark, tmp_path):
+    requests = frame(spark, [(1, FIRST, FIRST, "all")], REQUEST_DDL)
+    for plays in (1, 3):
+        table = backfill_profiles(plays_of(spark, [event(folder_date=FIRST)] * plays), requests, str(tmp_path))
+        assert_same_rows(table.read().select("streams"), [(float(plays),)])
 
 
 def test_a_restarted_backfill_builds_only_what_is_missing_or_changed(spark, tmp_path):
@@ -68,6 +83,19 @@ def test_deliveries_merge_once_in_any_order_and_across_a_stop(spark, tmp_path):
     assert_same_rows(restarted.read(), [("t1", "ann", "Hindi", 10.0, 2.0, 15, FIRST, LATE)])
 
 
+def test_a_delivery_writes_only_its_own_pairs(spark, tmp_path):
+    running = RunningProfile(spark, str(tmp_path))
+    running.merge("history", plays_of(spark, [event(f"viewer {n}") for n in range(50)]))
+    history = running.table.folders()
+    running.merge("one pair", plays_of(spark, [event("viewer 7", event_order=50)]))
+    assert running.table.folders()[:-1] == history
+    assert spark.read.parquet(running.table.folders()[-1]).count() == 1
+
+    running.table.max_writes = 2
+    running.merge("compacting", plays_of(spark, [event("viewer 7", event_order=51)]))
+    assert_same_rows(running.read().groupBy("streams").count(), [(1.0, 49), (3.0, 1)])
+
+
 def test_an_upsert_is_atomic_and_can_be_repeated(spark, tmp_path):
     old = viewing_profile(plays_of(spark, [event(title="kept"), event(title="both"), event(title=None)]))
     later = [event(title=title, value="7", language=None) for title in ("both", None, "new")]

@@ -13,7 +13,11 @@ from watchstats.sources.tables import Table
 
 
 class RunningProfile:
-    """The exact profile of all deliveries merged so far, in whatever order they came."""
+    """The exact profile of all deliveries merged so far, in whatever order they came.
+
+    A delivery writes one row for each pair that it touches and reads nothing back. The rows of a pair are merged on
+    reading, and for good when the table compacts its small writes.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path)
@@ -32,15 +36,13 @@ class RunningProfile:
         merged = self.deliveries
         if delivery in merged:
             return False
-        profile = mergeable_profile(plays)
-        if merged:
-            profile = merge_profiles(self.table.read(), profile)
-        self.table.replace(profile, marks={"deliveries": [*merged, delivery]})
+        marks = {"deliveries": [*merged, delivery]}
+        self.table.append(mergeable_profile(plays), marks, combine=lambda parts, _: merge_profiles(parts))
         return True
 
     def read(self) -> DataFrame:
         """The profile, with the `first_day` and `last_day` on which each pair was delivered."""
-        return self.table.read().select(*PROFILE_COLUMNS, "first_day", "last_day")
+        return merge_profiles(self.table.read()).select(*PROFILE_COLUMNS, "first_day", "last_day")
 
 
 def weekly_deliveries(events: DataFrame) -> Iterator[tuple[str, DataFrame]]:

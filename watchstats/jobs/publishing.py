@@ -1,5 +1,6 @@
 """Publish profiles and lookups for other systems to read. A rerun replaces what it published before."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import date, timedelta
 from itertools import batched
@@ -12,7 +13,8 @@ from watchstats.operators.language import top_language_per_pair
 from watchstats.operators.periods import Period, folder_days, profiles_for_periods, valid_requests
 from watchstats.operators.profile import profile_by_type
 from watchstats.reports.estimates import daily_reach_summaries
-from watchstats.schema import PROFILE_DDL
+from watchstats.schema import PROFILE_DDL, PROFILE_TYPES
+from watchstats.sources import filesystem
 from watchstats.sources.tables import Table
 
 # Periods that share one pass over the plays. Each such wave is stored before the next begins.
@@ -20,12 +22,35 @@ PERIODS_PER_WAVE = 32
 
 SNAPSHOT_DAYS = 28
 
+_PUBLISHED_MARK = "_PUBLISHED"
 
-def publish_profiles_by_type(plays: DataFrame, path: str) -> Table:
-    """Store the movie, tvepisode and vod profiles, each in a folder of its own."""
-    table = Table(plays.sparkSession, path, partition_by="content_type")
-    table.replace(profile_by_type(plays))
-    return table
+
+def publish_profiles_by_type(plays: DataFrame, path: str) -> DataFrame:
+    """Store the movie, tvepisode and vod profiles as plain Parquet at `<path>/content_type=<type>`, and return them.
+
+    Any tool can read one such folder, or `path` for all three. A type without plays has an empty profile. New folders
+    are written aside and then renamed into place. Those that they replace move to `<path>/_superseded`, and a folder
+    that this job did not publish raises `FileExistsError` rather than being moved.
+    """
+    spark, run = plays.sparkSession, uuid.uuid4().hex
+    folders = [f"content_type={name}" for name in PROFILE_TYPES]
+    earlier = [folder for folder in folders if filesystem.exists(spark, f"{path}/{folder}")]
+    for folder in earlier:
+        if not filesystem.exists(spark, f"{path}/{folder}/{_PUBLISHED_MARK}"):
+            raise FileExistsError(f"{path}/{folder} is not a published profile.")
+
+    profiles, draft = profile_by_type(plays), f"{path}/_drafts/{run}"
+    profiles.write.parquet(draft, partitionBy="content_type")
+    for folder in folders:
+        if not filesystem.exists(spark, f"{draft}/{folder}"):
+            profiles.drop("content_type").limit(0).write.parquet(f"{draft}/{folder}")
+        filesystem.create_text(spark, f"{draft}/{folder}/{_PUBLISHED_MARK}", run)
+    for folder in folders:
+        if folder in earlier:
+            filesystem.move(spark, f"{path}/{folder}", f"{path}/_superseded/{run}/{folder}")
+        filesystem.move(spark, f"{draft}/{folder}", f"{path}/{folder}")
+    published = [filesystem.literal_path(f"{path}/{folder}") for folder in folders]
+    return spark.read.schema(profiles.schema).option("basePath", path).parquet(*published).select(*profiles.columns)
 
 
 def publish_language_mapping(plays: DataFrame, path: str) -> Table:
@@ -67,20 +92,20 @@ def sundays_of(events: DataFrame, window_days: int = SNAPSHOT_DAYS) -> list[date
 def backfill_profiles(plays: DataFrame, requests: DataFrame, path: str, wave_size: int = PERIODS_PER_WAVE) -> Table:
     """Store the profile of every valid run request, each in a folder of its own. Invalid requests are passed over.
 
-    A request that is stored already with the same arguments is not built again, so a restart completes the rest.
+    A run that stopped is completed by the next, which builds only what is missing. After a complete run, the next one
+    builds every request anew, since its days may have been exported again.
     """
     table = Table(plays.sparkSession, path, partition_by="request_id")
-    served = table.marks
+    served = table.marks.get("unfinished run", {})
     # Neighbouring ranges go into the same wave, where they share their reading.
     ordered = valid_requests(requests).orderBy("start_date", "end_date", "content_type").toLocalIterator()
     asked = ((row.request_id, Period(row.start_date, row.end_date, row.content_type)) for row in ordered)
-    pending = ((number, period) for number, period in asked if served.get(f"request {number}") != str(period))
+    pending = ((number, period) for number, period in asked if served.get(str(number)) != str(period))
     for wave in batched(pending, wave_size):
         periods = [(F.lit(number).cast("long"), period) for number, period in wave]
-        table.replace_partitions(
-            profiles_for_periods(plays, periods, "request_id"),
-            [number for number, _ in wave],
-            marks={f"request {number}": str(period) for number, period in wave},
-        )
+        served |= {str(number): str(period) for number, period in wave}
+        profiles = profiles_for_periods(plays, periods, "request_id")
+        table.replace_partitions(profiles, [number for number, _ in wave], marks={"unfinished run": served})
     table.create_if_missing(StructType.fromDDL(f"request_id long, {PROFILE_DDL}"))
+    table.set_marks({"unfinished run": {}})
     return table

@@ -95,7 +95,7 @@ def viewing_hours(plays: DataFrame) -> DataFrame:
     )
 
 
-def mergeable_profile(plays: DataFrame) -> DataFrame:
+def mergeable_profile(plays: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The profile of `plays`, with the further columns that let `merge_profiles` add others to it exactly."""
     return _with_language_and_hour(
         per_pair(
@@ -106,15 +106,16 @@ def mergeable_profile(plays: DataFrame) -> DataFrame:
             hour_counts().alias("hours"),
             F.min("folder_date").alias("first_day"),
             F.max("folder_date").alias("last_day"),
+            within=within,
         )
     )
 
 
-def merge_profiles(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The `mergeable_profile` of two sets of plays together, from theirs. The order of merging does not matter."""
+def merge_profiles(parts: DataFrame) -> DataFrame:
+    """The `mergeable_profile` of several sets of plays together, from the rows of theirs, in any order."""
     return _with_language_and_hour(
         per_pair(
-            left.unionByName(right),
+            parts,
             F.min("top_play").alias("top_play"),
             F.sum("mou").alias("mou"),
             F.sum("streams").alias("streams"),

@@ -49,7 +49,7 @@ def viewing_profile_deduplicated(spark: SparkSession, data_dir: str) -> DataFram
 def viewing_profile_by_type(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Publish the movie, tvepisode and vod profiles in one run."""
     output = output or scratch_path(spark, "profiles")
-    return publishing.publish_profiles_by_type(load_plays(spark, data_dir), output).read()
+    return publishing.publish_profiles_by_type(load_plays(spark, data_dir), output)
 
 
 def profile_backfill(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
