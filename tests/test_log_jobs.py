@@ -11,7 +11,7 @@ from watchstats import Table, clean_events, event_detail_from_logs, viewing_prof
 from watchstats.cli import main
 from watchstats.jobs.event_store import EventStore
 from watchstats.operators.cleaning import InvalidEventError
-from watchstats.schema import DETAIL_COLUMNS, LANGUAGE, PROFILE_COLUMNS
+from watchstats.schema import DETAIL_COLUMNS, LANGUAGE, LOG_HEADER, PROFILE_COLUMNS
 from watchstats.streaming.ingest import IngestedPlays
 
 DAY = {"start": date(2023, 1, 1), "end": date(2023, 1, 1)}
@@ -121,10 +121,16 @@ def test_a_day_exported_with_fewer_files_is_reloaded_but_a_day_cleared_away_is_k
     assert stored_viewers(store) == [(1, "a"), (2, "c")]
 
 
-def test_stored_events_give_the_same_profile_as_their_logs(spark, project, tmp_path):
+def test_stored_events_settle_ties_as_their_logs_do(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": 3000})
+    for name, viewers, header in (("a", 5, LOG_HEADER[::-1]), ("b", 20, LOG_HEADER), ("c", 200, LOG_HEADER[:13])):
+        events = [event(f"u{n}", language=f"{name}{copy}") for copy in range(3) for n in range(viewers)]
+        write_log(tmp_path, "20230101", f"events_{name}.csv", events, header)
     store = EventStore(spark, str(tmp_path / "store"))
-    store.load_logs(str(project))
-    assert_same_rows(viewing_profile(clean_events(store.read())), PROFILES.values())
+    store.load_logs(str(tmp_path))
+    stored = viewing_profile(clean_events(store.read()))
+    assert_same_rows(stored, viewing_profile_from_logs(spark, str(tmp_path), **DAY))
+    assert_same_rows(stored.groupBy(LANGUAGE).count(), [("a0", 5), ("b0", 15), ("c0", 180)])
 
 
 @pytest.mark.parametrize("commit", [2, 3])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchstats.jobs.event_store import EventStore
 from watchstats.jobs.from_logs import event_detail_from_logs, viewing_profile_from_logs
+from watchstats.jobs.restatement import RestatedProfile
 from watchstats.plans.catalog import named_queries
 from watchstats.reports import landing
 from watchstats.schema import ANY_TYPE, REQUEST_TYPES
@@ -42,6 +43,11 @@ def _run_load(spark: SparkSession, args: argparse.Namespace) -> None:
     print("Loaded:", ", ".join(map(str, days)) or "nothing new")
 
 
+def _run_restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    outcomes = RestatedProfile(spark, args.store).load_logs(args.project_dir).groupBy("outcome").count().collect()
+    print("Pairs:", ", ".join(f"{pairs} {outcome}" for outcome, pairs in sorted(outcomes)) or "none")
+
+
 def _run_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     trigger = {"processingTime": args.every} if args.every else CATCH_UP
     IngestedPlays(spark, args.store).start(args.project_dir, trigger=trigger).awaitTermination()
@@ -92,6 +98,9 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("load", parents=[project, store], help="load changed days into an event table")
     command.set_defaults(run=_run_load)
 
+    command = commands.add_parser("restate", parents=[project, store], help="load, and correct the stored profile")
+    command.set_defaults(run=_run_restate)
+
     command = commands.add_parser("ingest", parents=[project, store], help="append the plays of new log files")
     command.add_argument("--every", help="keep running and look this often, for example '1 minute'")
     command.set_defaults(run=_run_ingest)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from watchstats.operators.periods import folder_days
 from watchstats.schema import EVENT_FIELDS, ORDER
+from watchstats.scratch import materialize
 from watchstats.sources import log_files
 from watchstats.sources.event_logs import read_log_files
 from watchstats.sources.tables import Table
 
-_COLUMNS = ("folder_date", *EVENT_FIELDS)
+_COLUMNS = (ORDER, "folder_date", *EVENT_FIELDS)
 
 
 class EventStore:
@@ -23,14 +24,17 @@ class EventStore:
         self.loaded_files = Table(spark, f"{path}/loaded_files")
 
     def read(self) -> DataFrame:
-        """The stored events, ready for cleaning: their day and their place in its files serve as `event_order`."""
-        order = F.struct("folder_date", "_metadata.file_name", "_metadata.row_index")
-        return self.events.read().select(order.alias(ORDER), *_COLUMNS)
+        """The stored events, ready for cleaning. Their `event_order` is the order in which they were first read."""
+        return self.events.read()
 
     def start_from(self, events: DataFrame) -> None:
-        """Fill a new store with events from elsewhere. A store that exists already is left as it is."""
+        """Fill a new store with events from elsewhere. A store that exists already is left as it is.
+
+        They keep the order of their numeric `event_order`, and come before all events that are loaded from logs.
+        """
         if not self.events.version:
-            self.events.replace(events.select(*_COLUMNS))
+            place = f"struct(date(NULL) AS folder_date, string(NULL) AS file_name, 0L AS block, bigint({ORDER}) AS row)"
+            self.events.replace(events.withColumn(ORDER, F.expr(place)).select(*_COLUMNS))
 
     def load_logs(self, project_dir: str) -> list[date]:
         """Load the days that have new or changed log files, and return them.
@@ -39,7 +43,7 @@ class EventStore:
         Files are recorded after their events, so a load that stops in between is simply done again.
         """
         root = log_files.landing_folder(self.spark, project_dir)
-        landed = log_files.select_files(log_files.list_files(self.spark, root), same_name="keep_all")
+        landed = materialize(log_files.select_files(log_files.list_file_versions(self.spark, root), same_name="keep_all"))
         self.loaded_files.create_if_missing(landed.schema)
         recorded = self.loaded_files.read()
         withdrawn = recorded.exceptAll(landed).join(landed, "folder_date", "left_semi")
