@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("playback_events", "typed_plays", "log_lines", "run_requests")
+TABLES = ("playback_events", "typed_plays", "log_lines", "run_requests", "title_catalogue")
 
 
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:

@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tests.builders import HEADER_LINE, event_table
+from tests.builders import CATALOGUE_DDL, HEADER_LINE, event_table, table
 from watchstats.schema import LANGUAGE, LOG_HEADER
 
 # The last two sort one way by code point and the other way in UTF-16.
@@ -93,8 +93,20 @@ def odd_log_files(seed: int = 0) -> dict[tuple[str, str], list[str | None]]:
     return files
 
 
+def odd_catalogue(seed: int = 0) -> pa.Table:
+    """Entries with drafts, titles entered again, episodes that share a number, and untidy lists of genres."""
+    rng = random.Random(seed)
+    titles = [*NAMES, *"abcdefghij", "hit", "unplayed", None] * 2
+    genres = [None, [], [None], ["drama"], ["drama", "Drama", "drama"], ["", None, "comedy"], ["comedy", "drama", "🍿"]]
+    entries = [
+        (entry_id, title, rng.choice(genres), rng.choice([1, 1, 2, 2**40, None]), rng.choice([0, 1, 2, 3, 7, 9, None]))
+        for entry_id, title in zip(rng.sample(range(2**40), len(titles)), titles)
+    ]
+    return table(entries, CATALOGUE_DDL)
+
+
 def write_odd_tables(folder: Path, empty: bool = False) -> str:
-    """Write the four input tables into `folder`; with `empty`, their columns only."""
+    """Write the input tables into `folder`; with `empty`, their columns only."""
     rng = random.Random(1)
     events = odd_events(900)
     typed_plays = {
@@ -117,6 +129,8 @@ def write_odd_tables(folder: Path, empty: bool = False) -> str:
     ]
     tables = {
         "playback_events": event_table(events),
+        "household_events": event_table(odd_events(300, seed=2)),
+        "title_catalogue": odd_catalogue(),
         "typed_plays": pa.table(typed_plays),
         "log_lines": pa.Table.from_pylist(rng.sample(lines, len(lines))),
         "run_requests": pa.Table.from_pylist(requests),

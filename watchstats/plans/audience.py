@@ -6,9 +6,9 @@ from watchstats.jobs.publishing import publish_reach_summaries
 from watchstats.operators import sessions
 from watchstats.operators.profile import profile_by_type
 from watchstats.plans.defaults import load_plays
-from watchstats.reports import estimates, titles, usage, viewers
+from watchstats.reports import capacity, catalogue, estimates, titles, usage, viewers
 from watchstats.scratch import scratch_path
-from watchstats.sources.datasets import playback_events, run_requests
+from watchstats.sources.datasets import playback_events, run_requests, title_catalogue
 
 
 def viewer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +76,21 @@ def viewing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.viewing_sessions(load_plays(spark, data_dir))
 
 
+def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many viewing sessions are open at the same moment in each local hour, to size delivery capacity."""
+    return capacity.peak_concurrency(load_plays(spark, data_dir))
+
+
+def series_drop_off(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far viewers follow each series in episode order."""
+    return catalogue.series_drop_off(load_plays(spark, data_dir), title_catalogue(spark, data_dir))
+
+
+def viewer_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which genres each viewer favours, compared with the whole audience."""
+    return catalogue.genre_affinity(load_plays(spark, data_dir), title_catalogue(spark, data_dir))
+
+
 def next_title_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which title viewers play next after each title, as the basis of an up-next rail."""
     return sessions.title_transitions(load_plays(spark, data_dir))

@@ -8,6 +8,16 @@ def playback_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/playback_events.parquet")
 
 
+def household_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw events of the family plan, in which several people may use one account. Columns as `playback_events`."""
+    return spark.read.parquet(f"{data_dir}/household_events.parquet")
+
+
+def title_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What editors have entered, drafts included: `entry_id`, `content_id`, `genres`, `series_id` and `episode_no`."""
+    return spark.read.parquet(f"{data_dir}/title_catalogue.parquet")
+
+
 def typed_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays that a caller has typed already: order, viewer, title, usage and audio language."""
     plays = spark.read.parquet(f"{data_dir}/typed_plays.parquet")
