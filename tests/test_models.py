@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from datetime import date, datetime, timedelta
+from itertools import combinations
 
 import numpy as np
 import pyarrow.compute as pc
@@ -12,17 +13,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import components_of, grouped, modularity_of, pagerank_of, titles_by_viewer
-from tests.builders import event, frame, plays_of
+from tests.builders import event, event_table, frame, plays_of
 from tests.comparison import assert_same_rows
 from watchstats.models.embeddings import title_embeddings
 from watchstats.models.forecast import forecast_hourly_plays
 from watchstats.models.language_choice import predict_languages
 from watchstats.models.lapse import lapse_probabilities
 from watchstats.models.personas import persona_profiles
-from watchstats.models.recommendations import recommend_titles
+from watchstats.models.recommendations import recommend_titles, related_titles
 from watchstats.models.segments import hour_segments
 from watchstats.models.title_graph import title_themes
 from watchstats.operators.sessions import title_moves
+from watchstats.operators.skew import HOT_KEY_ROWS_SETTING
 from watchstats.plans import audience, learning, profiles
 from watchstats.plans.defaults import FORECAST_WEEK_START, HISTORY_END, load_plays
 from watchstats.schema import LANGUAGE, PAIR
@@ -63,6 +65,34 @@ def test_communities_are_connected_and_modular(spark, realistic):
     assert modularity_of(community, edges) > 0.45
 
 
+@pytest.mark.parametrize("groups, titles", [(5, 120), (2, 60)])
+def test_dense_groups_of_titles_become_the_communities(spark, tmp_path, groups, titles):
+    members = [[f"{group}-{title:03}" for title in range(titles)] for group in range(groups)]
+    moves = [pair for group in members for pair in combinations(group, 2)]
+    events = [event(f"viewer {number}", title) for number, pair in enumerate(moves) for title in pair]
+    pq.write_table(event_table(events), tmp_path / "playback_events.parquet")
+    expected = [(title, group[0], titles) for group in members for title in group]
+    assert_same_rows(learning.title_communities(spark, str(tmp_path)), expected)
+
+
+def test_recommendations_equal_scoring_every_link(spark, either_route):
+    rng = random.Random(0)
+    events = [event(f"{n} {copy}", title) for n in range(60) for copy in range(1 + (n < 40)) for title in ("hub", f"t{n}")]
+    events += [event("fan", title) for title in ("hub", *(f"t{n}" for n in range(40)))]
+    events += [event(f"browser {n % 9}", f"t{rng.randrange(40)}") for n in range(60)]
+    plays = plays_of(spark, events)
+    links = grouped(related_titles(plays).collect(), lambda link: link.content_id, lambda link: link)
+    counts, scores = Counter((row["userid"], row["content_id"]) for row in events), {}
+    for (user, title), count in counts.items():
+        for link in links[title]:
+            if (user, link.candidate) not in counts:
+                own = scores.setdefault(user, Counter())
+                own[link.candidate] = max(own[link.candidate], math.log1p(count) * link.affinity)
+    assert len(scores["fan"]) == 20
+    expected = [(user, score) for user, own in scores.items() for _, score in own.most_common(10)]
+    assert_same_rows(recommend_titles(plays).where("score > 0").select("user_id", "score"), expected)
+
+
 def test_recommendations_are_complete_unwatched_and_ordered(spark, sample):
     watched = titles_by_viewer(split(sample.plays)[0])
     catalogue = set().union(*watched.values())
@@ -191,6 +221,13 @@ def test_one_day_of_history_is_repeated_for_every_weekday(spark):
     assert_same_rows(forecast.drop("last_week_plays"), [(datetime(2023, 1, day, 15), 3.0) for day in range(2, 9)])
 
 
+def test_history_of_any_age_shapes_the_forecast_and_fades(spark):
+    old = event(folder_date=date(2022, 6, 5), ts="2022-06-05T03:00:00")
+    forecast = forecast_hourly_plays(plays_of(spark, [old, event()]), date(2023, 1, 2))
+    by_hour = dict(forecast.groupBy(F.hour("hour_start")).sum("forecast_plays").collect())
+    assert 0 == by_hour[9] < by_hour[8] < by_hour[15] / 8
+
+
 def test_embeddings_put_titles_of_the_same_sessions_together(spark):
     rng = random.Random(0)
     events = [event("loner", "lonely"), event("loner", None)]
@@ -216,38 +253,66 @@ def test_embeddings_foresee_later_moves_better_than_popularity(spark, realistic)
     assert sum(to in nearest[start] for start, to in moves) >= 2 * sum(to in popular for _, to in moves) > 0
 
 
-def test_two_people_on_one_account_are_told_apart_and_one_person_is_not_split(spark, either_route):
-    rng = random.Random(0)
+def habit(user: str, days: int, utc_hour: int, device: str, language: str, theme: str) -> list[dict]:
+    """One person's daily play."""
+    rng = random.Random(theme)
+    return [
+        event(
+            user,
+            f"{theme} {rng.randrange(3)}",
+            language=rng.choice([language, language, ""]),
+            device=rng.choice([device] * 9 + [None]),
+            ts=(datetime(2023, 1, 1, utc_hour) + timedelta(day, hours=rng.randrange(3))).isoformat(),
+        )
+        for day in range(days)
+    ]
+
 
-    def habit(user: str, days: int, utc_hour: int, device: str, language: str, theme: str) -> list[dict]:
-        return [
-            event(
-                user,
-                f"{theme} {rng.randrange(3)}",
-                language=rng.choice([language, language, ""]),
-                device=rng.choice([device] * 9 + [None]),
-                ts=(datetime(2023, 1, 1, utc_hour) + timedelta(day, hours=rng.randrange(3))).isoformat(),
-            )
-            for day in range(days)
-        ]
+def plays_by_persona(spark, events: list[dict]):
+    theme = F.substring_index("content_id", " ", 1).alias("theme")
+    plays = plays_of(spark, events)
+    personas = persona_profiles(plays, plays.select("content_id", theme).distinct())
+    return personas.groupBy("user_id", "persona", theme).sum("streams")
 
+
+@pytest.mark.parametrize("hot_key_rows", [50_000, 10], ids=["in one task", "by aggregations"])
+def test_two_people_on_one_account_are_told_apart_and_one_person_is_not_split(spark, configure, hot_key_rows):
+    configure({HOT_KEY_ROWS_SETTING: hot_key_rows})
     parent, child = (14, "tv", "Hindi", "drama"), (2, "tablet", "English", "cartoon")
     events = habit("family", 60, *parent) + habit("family", 30, *child) + habit("single", 90, *parent)
-    events += habit("newcomer", 4, *parent) + habit("newcomer", 4, *child)
-    themes = [(f"{theme} {n}", theme) for theme in ("drama", "cartoon") for n in range(3)]
-    personas = persona_profiles(plays_of(spark, events), frame(spark, themes, "content_id string, theme string"))
+    events += habit("newcomers", 5, *parent) + habit("newcomers", 4, *child)
     assert_same_rows(
-        personas.groupBy("user_id", "persona", F.substring_index("content_id", " ", 1)).sum("streams"),
+        plays_by_persona(spark, events),
         [
             ("family", 1, "drama", 60.0),
             ("family", 2, "cartoon", 30.0),
             ("single", 1, "drama", 90.0),
-            ("newcomer", 1, "drama", 4.0),
-            ("newcomer", 1, "cartoon", 4.0),
+            ("newcomers", 1, "drama", 5.0),
+            ("newcomers", 2, "cartoon", 4.0),
         ],
     )
 
 
+def test_five_people_on_one_account_are_told_apart(spark):
+    people = [(60 - 5 * n, 4 * n, f"device {n}", f"language {n % 3}", f"theme{n}") for n in range(5)]
+    events = [play for person in people for play in habit("house", *person)]
+    assert_same_rows(plays_by_persona(spark, events), [("house", n + 1, f"theme{n}", 60.0 - 5 * n) for n in range(5)])
+
+
+def test_any_two_of_many_themes_tell_people_apart(spark):
+    def sittings(user: str, days: range, language: str, theme: int) -> list[dict]:
+        return [event(user, f"theme{theme} 0", language=language, ts=f"2023-01-{day + 1:02}") for day in days]
+
+    couples = {f"{a} and {b}": (a, b) for a, b in combinations(range(34), 2)}
+    events = [
+        play
+        for user, (a, b) in couples.items()
+        for play in sittings(user, range(10), "Hindi", a) + sittings(user, range(10, 18), "Tamil", b)
+    ]
+    expected = [row for user, (a, b) in couples.items() for row in ((user, 1, f"theme{a}", 10.0), (user, 2, f"theme{b}", 8.0))]
+    assert_same_rows(plays_by_persona(spark, events), expected)
+
+
 def test_viewers_who_are_put_on_one_account_are_found_again(spark, realistic):
     keen = [user for user, _ in Counter(play.user_id for play in realistic.plays).most_common(81) if user != "guest"]
     host_of = dict(zip(keen[0::4], keen[1::4]))
@@ -267,3 +332,9 @@ def test_viewers_who_are_put_on_one_account_are_found_again(spark, realistic):
 def test_the_personas_of_an_account_add_up_to_its_profile(spark, odd_dir):
     summed = learning.split_shared_accounts(spark, odd_dir).groupBy(*PAIR).sum("mou", "streams")
     assert_same_rows(summed, profiles.viewing_profile(spark, odd_dir).select(*PAIR, "mou", "streams"))
+
+
+def test_most_family_plans_have_several_personas(spark, data_root):
+    rows = learning.split_household_accounts(spark, str(data_root / "sf0.01"))
+    accounts = rows.groupBy("user_id").agg(F.max("persona").alias("personas"), F.sum("streams").alias("plays"))
+    assert 0.5 < np.mean([account.personas > 1 for account in accounts.where("plays >= 50").collect()]) < 0.95

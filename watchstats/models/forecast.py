@@ -1,34 +1,39 @@
 """Forecast a week of plays per local hour.
 
-The forecast is a product of three factors: the recent plays per hour, the weekday and the hour of the day. Each pools
-many hours of history, which makes it much less noisy than repeating last week.
+The forecast is a product of three factors: the plays per hour, the weekday and the hour of the day. Each pools all of
+the history, with weights that fade week by week, which makes it much less noisy than repeating last week.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from watchstats.functions.times import minutes
 from watchstats.scratch import materialize_with
 
+# Weighted percentiles take whole numbers as weights.
+_WEIGHT_STEPS = 10**6
 
-def forecast_hourly_plays(plays: DataFrame, as_of: date, history_weeks: int = 8, recent_days: int = 14) -> DataFrame:
-    """The 168 hours from `as_of` on, with `last_week_plays` and `forecast_plays`, from the earlier folder days."""
-    history = plays.where(F.col("folder_date") < as_of)
-    (first_folder,) = history.agg(F.min("folder_date")).first()
-    days_on_record = min((as_of - (first_folder or as_of)).days, 7 * history_weeks)
 
-    hour, day = F.col("hour"), F.col("day")
-    on_record = F.when(day >= -days_on_record, F.col("plays"))
+def forecast_hourly_plays(
+    plays: DataFrame, as_of: date, level_half_life: float = 1, pattern_half_life: float = 8
+) -> DataFrame:
+    """The 168 hours from `as_of` on, with `last_week_plays` and `forecast_plays`, from the earlier folder days.
+
+    The half-lives say after how many weeks a play counts half, for the size of the audience and for its habits.
+    """
+    hour, day, on_record = F.col("hour"), F.col("day"), F.col("on_record")
+    level_weight, pattern_weight = _fading(level_half_life), _fading(pattern_half_life)
+    # A median, so that one outage or premiere does not mark its weekday.
+    median_day = F.percentile("day_plays", 0.5, F.ceil(pattern_weight * _WEIGHT_STEPS))
     hours, means = materialize_with(
-        _plays_per_hour(history, as_of, max(days_on_record, 7))
+        _plays_per_hour(plays.where(F.col("folder_date") < as_of), as_of)
         .withColumn("day_plays", F.sum(on_record).over(Window.partitionBy(day)))
-        # A median, so that one outage or premiere does not mark its weekday.
-        .withColumn("typical_day", F.median("day_plays").over(Window.partitionBy(F.pmod(day, 7))))
-        .withColumn("typical_hour", F.avg(on_record).over(Window.partitionBy(F.pmod(hour, 24)))),
-        recent_level=F.avg(F.when(day >= -recent_days, on_record)),
-        typical_day=F.avg("typical_day"),
+        .withColumn("typical_day", median_day.over(Window.partitionBy(F.pmod(day, 7))))
+        .withColumn("typical_hour", _mean(on_record, pattern_weight, Window.partitionBy(F.pmod(hour, 24)))),
+        level=_mean(on_record, level_weight),
+        typical_day=F.avg(F.when(day >= -7, F.col("typical_day"))),
         typical_hour=F.avg("typical_hour"),
     )
     weekday_factor = F.coalesce(F.try_divide("typical_day", F.lit(means.typical_day or 0.0)), F.lit(1.0))
@@ -36,14 +41,33 @@ def forecast_hourly_plays(plays: DataFrame, as_of: date, history_weeks: int = 8,
     return hours.where(day >= -7).select(
         (F.lit(as_of).cast("timestamp_ntz") + minutes((hour + 7 * 24) * 60)).alias("hour_start"),
         F.col("plays").alias("last_week_plays"),
-        ((means.recent_level or 0.0) * weekday_factor * hour_factor).alias("forecast_plays"),
+        ((means.level or 0.0) * weekday_factor * hour_factor).alias("forecast_plays"),
     )
 
 
-def _plays_per_hour(plays: DataFrame, as_of: date, days: int) -> DataFrame:
-    """One row for every local hour of the last `days` days. `hour` and `day` count from `as_of`, so are negative."""
+def _plays_per_hour(history: DataFrame, as_of: date) -> DataFrame:
+    """One row for every local hour since the first folder day, and of the last week in any case.
+
+    `hour` and `day` count from `as_of`, so are negative. `on_record` is the `plays`, but null before the first folder.
+    """
     hour = F.datediff(F.col("local_time").cast("date"), F.lit(as_of)) * 24 + F.col("hour_segment")
-    every_hour = plays.sparkSession.range(-24 * days, 0).select(F.col("id").cast("int").alias("hour"))
-    return every_hour.join(plays.groupBy(hour.alias("hour")).count(), "hour", "left").select(
-        "hour", F.floor(F.col("hour") / 24).alias("day"), F.zeroifnull("count").alias("plays")
+    counted, found = materialize_with(
+        history.groupBy(hour.alias("hour")).agg(F.count("*").alias("plays"), F.min("folder_date").alias("first_folder")),
+        first_folder=F.min("first_folder"),
     )
+    days_on_record = (as_of - (found.first_folder or as_of)).days
+    every_hour = history.sparkSession.range(-24 * max(days_on_record, 7), 0).selectExpr("int(id) AS hour")
+    day, plays = F.floor(F.col("hour") / 24), F.zeroifnull("plays")
+    return every_hour.join(counted, "hour", "left").select(
+        "hour", day.alias("day"), plays.alias("plays"), F.when(day >= -days_on_record, plays).alias("on_record")
+    )
+
+
+def _fading(half_life: float) -> Column:
+    """The weight of a day. It changes by whole weeks, so that it favours no weekday."""
+    return F.pow(0.5, F.floor((-F.col("day") - 1) / 7) / half_life)
+
+
+def _mean(value: Column, weight: Column, window: WindowSpec | None = None) -> Column:
+    sums = F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight))
+    return F.try_divide(*(total.over(window) if window else total for total in sums))

@@ -1,57 +1,105 @@
-"""Divide one account's viewing situations among the people who seem to use it. Runs inside a Spark task."""
+"""A mixture of people behind one account: each persona has its own distribution over every trait.
 
-import sys
+The mixture is fitted by expectation-maximization. The search sees the data only through `Totals`, which add up over any
+division of the rows, so it gives the same personas whether one task holds the account or many share it.
+"""
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-
-# These functions travel with the task, so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import pyarrow.compute as pc
 
-_ITERATIONS = 60
 _SMOOTHING = 0.1
+# A fit has converged when a step adds less log-likelihood than this for each unit of weight.
+_TOLERANCE = 1e-4
+
+
+class Totals(NamedTuple):
+    """The log-likelihood of some rows, and their weight by persona: in all, and then with each value of each trait."""
+
+    fit: float
+    counts: np.ndarray
+
+
+class Vocabulary:
+    """The values that an account's traits take. Value number 0 is that of every row, and each trait's follow in turn."""
+
+    def __init__(self, values: dict[str, Sequence[str]]) -> None:
+        self._values = {trait: sorted(known) for trait, known in values.items()}
+        sizes = [1, *map(len, self._values.values())]
+        self._firsts = np.cumsum(sizes[:-1])
+        self.trait_of = np.repeat(np.arange(len(sizes)), sizes)
+        self._free_chances = np.maximum(np.array(sizes[1:]) - 1, 0)
+
+    def encode(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+        """The value numbers of each row, by trait. An unknown value gets the number after the last."""
+        codes = np.zeros((1 + len(self._values), len(rows)), np.int64)
+        for at, (trait, known) in enumerate(self._values.items()):
+            places = pc.index_in(rows[trait], pa.array(known, pa.string())).fill_null(-1).to_numpy()
+            codes[1 + at] = np.where(places < 0, len(self.trait_of), self._firsts[at] + places)
+        return codes
 
-# Codes with a smaller share of an account count as unknown; they would cost a parameter each and tell nothing.
-_RARE_SHARE = 0.01
+    def chances(self, counts: np.ndarray) -> np.ndarray:
+        """The maximization step: each persona's share, and its chance of each value; 1 for an unknown one."""
+        counts = counts + _SMOOTHING
+        totals = np.zeros((self.trait_of[-1] + 1, counts.shape[1]))
+        np.add.at(totals, self.trait_of, counts)
+        totals[0] = counts[0].sum()
+        return np.vstack([counts / totals[self.trait_of], np.ones(counts.shape[1])])
 
+    def penalty(self, counts: np.ndarray) -> float:
+        """What the Akaike information criterion charges, in log-likelihood, for the personas beyond the first.
 
-def assign_personas(situations: pa.Table, traits: list[str], max_personas: int) -> pa.Table:
-    """Add `persona`, numbered from 1 by weight, to rows of trait codes (negative if unknown) and a `weight`.
+        A trait in which they hardly differ is better shared by all, and then costs the fit that it added instead.
+        """
+        further = counts.shape[1] - 1
+        own, shared = self.chances(counts)[:-1], self.chances(counts.sum(axis=1, keepdims=True))[:-1]
+        added = np.bincount(self.trait_of, (counts * np.log(own / shared)).sum(axis=1), 1 + len(self._values))[1:]
+        return further + np.clip(added, 0, further * self._free_chances).sum()
 
-    Each persona has its own distribution over every trait. Personas are added for as long as that lowers the Akaike
-    information criterion, so an account with one consistent set of habits stays whole.
+
+def expectation(chances: np.ndarray, codes: np.ndarray, weights: np.ndarray) -> Totals:
+    """Share each row's weight among the personas by how well they explain it."""
+    joint = chances[codes].prod(axis=0)
+    likelihood = joint.sum(axis=1)
+    shares = joint * (weights / likelihood)[:, None]
+    cells = codes[:, :, None] * chances.shape[1] + np.arange(chances.shape[1])
+    counts = np.bincount(cells.ravel(), np.tile(shares.ravel(), len(codes)), chances.size)
+    return Totals(float(weights @ np.log(likelihood)), counts.reshape(chances.shape)[:-1])
+
+
+def find_personas(vocabulary: Vocabulary, expect: Callable[[np.ndarray], Totals]) -> np.ndarray:
+    """The chances of each persona, the heaviest first. `expect` is the `expectation` over all rows of the account.
+
+    Starting from one, each persona is split in two for as long as that lowers the Akaike information criterion. So an
+    account with one consistent set of habits, or with too few plays to tell, stays whole.
     """
-    situations = situations.sort_by([(trait, "ascending") for trait in traits])
-    weights = situations["weight"].to_numpy()
-    codes = [situations[trait].to_numpy() for trait in traits]
-    blocks = [column[:, None] == np.unique(column[column >= 0]) for column in codes]
-    blocks = [block[:, weights @ block >= _RARE_SHARE * weights.sum()] for block in blocks]
-    indicators = np.hstack(blocks).astype(float)
-    trait_of = np.repeat(np.arange(len(traits)), [block.shape[1] for block in blocks])
-    parameters = 1 + len(trait_of) - len(set(trait_of))
-
-    best_cost, labels = np.inf, None
-    for personas in range(1, max_personas + 1):
-        fit, membership = _fit_mixture(indicators, trait_of, weights, personas)
-        cost = personas * parameters - fit
-        if cost >= best_cost:
-            break
-        best_cost, labels = cost, membership.argmax(axis=1)
-    by_weight = np.argsort(-np.bincount(labels, weights), kind="stable")
-    return situations.append_column("persona", pa.array(np.argsort(by_weight)[labels] + 1, pa.int32()))
-
-
-def _fit_mixture(
-    indicators: np.ndarray, trait_of: np.ndarray, weights: np.ndarray, personas: int
-) -> tuple[float, np.ndarray]:
-    """Expectation-maximization from a fixed random start. Return the log-likelihood and each row's memberships."""
-    same_trait = (trait_of[:, None] == trait_of).astype(float)
-    membership = np.random.default_rng(0).dirichlet(np.ones(personas), len(weights))
-    for _ in range(_ITERATIONS if personas > 1 else 1):
-        mass = membership * weights[:, None]
-        sizes, counts = mass.sum(axis=0) + _SMOOTHING, indicators.T @ mass + _SMOOTHING
-        joint = sizes / sizes.sum() * np.exp(indicators @ np.log(counts / (same_trait @ counts)))
-        likelihood = joint.sum(axis=1)
-        membership = joint / likelihood[:, None]
-    return weights @ np.log(likelihood), membership
+    random = np.random.default_rng(0)
+    best = _converge(vocabulary, expect, np.ones((len(vocabulary.trait_of), 1)))
+    persona = 0
+    while persona < best.counts.shape[1]:
+        leaving = best.counts[:, persona] * np.append(0.5, random.random(len(vocabulary.trait_of) - 1))
+        start = np.column_stack([best.counts, leaving])
+        start[:, persona] -= leaving
+        split = _converge(vocabulary, expect, start)
+        if split.fit - vocabulary.penalty(split.counts) > best.fit - vocabulary.penalty(best.counts):
+            best = split
+        else:
+            persona += 1
+    return vocabulary.chances(best.counts[:, np.argsort(-best.counts[0].round(6), kind="stable")])
+
+
+def likeliest_personas(chances: np.ndarray, codes: np.ndarray) -> pa.Array:
+    """The persona of each row, numbered from 1."""
+    return pa.array(chances[codes].prod(axis=0).argmax(axis=1) + 1, pa.int32())
+
+
+def _converge(vocabulary: Vocabulary, expect: Callable[[np.ndarray], Totals], counts: np.ndarray) -> Totals:
+    previous = Totals(-np.inf, counts)
+    while True:
+        current = expect(vocabulary.chances(previous.counts))
+        if current.fit - previous.fit <= _TOLERANCE * current.counts[0].sum():
+            return current
+        previous = current

@@ -1,59 +1,117 @@
-"""Split an account that several people use into personas, by hour, device, language and taste."""
+"""Split an account that several people use into personas, by hour, device, language and taste.
 
-from pyspark.sql import Column, DataFrame, Window
+Plays are first summed into *situations*, the distinct combinations of an account's traits. Ordinary accounts are fitted
+side by side, each in one task. The situations of a hot account stay spread over the cluster, and every step of the same
+fit is one aggregation over them.
+"""
+
+from collections.abc import Iterator
+from functools import partial, reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from watchstats.functions.aggregates import is_named
-from watchstats.models.latent_classes import assign_personas
+from watchstats.models.latent_classes import Totals, Vocabulary, expectation, find_personas, likeliest_personas
 from watchstats.operators.profile import profile_where
-from watchstats.operators.skew import lookup_join, salted_join, spread_out
-from watchstats.operators.windows import share_within
+from watchstats.operators.skew import HotKeys, lookup_join, salted_join, spread_out
+from watchstats.operators.windows import KeyedRows, share_within
 from watchstats.schema import LANGUAGE, ORDER, PAIR, PROFILE_VALUES
 from watchstats.scratch import materialize
+from watchstats.shipping import ship_package
 
-# Traits are hashed to this many codes, so an account has at most 6 * 33**3 situations however much it plays.
-_CODES = 32
 _HOURS_PER_DAYPART = 4
+_TRAITS = ("daypart", "device", "language", "theme")
 
 
-def persona_profiles(plays: DataFrame, themes: DataFrame, max_personas: int = 4, min_sittings: int = 20) -> DataFrame:
+def persona_profiles(plays: DataFrame, themes: DataFrame) -> DataFrame:
     """The viewing profile of each persona of each account. An account's personas are numbered from 1, the main one.
 
     `themes` gives titles a `theme`, such as their genre or community, which stands for taste. A sitting is one app
-    installation on one device in one part of a day; accounts with fewer than `min_sittings` are not split.
+    installation on one device in one part of a day.
     """
-    traits = {
-        "daypart": F.floor(F.col("hour_segment") / _HOURS_PER_DAYPART),
-        "device_code": _code(F.col("device")),
-        "language_code": _code(F.when(is_named(), F.col(LANGUAGE))),
-        "theme_code": _code(F.col("theme")),
-    }
     themed = lookup_join(plays, themes.select("content_id", "theme"), ["content_id"], "left", spread_by=[ORDER])
-    coded = materialize(
-        themed.withColumns({**traits, "day": F.col("local_time").cast("date")}).select(
-            ORDER, *PAIR, "mou", "hour_segment", LANGUAGE, "trackingid", "day", *traits
-        )
-    )
+    derived = {
+        "daypart": F.floor(F.col("hour_segment") / _HOURS_PER_DAYPART).cast("string"),
+        "language": F.when(is_named(), F.col(LANGUAGE)),
+        "theme": F.col("theme").cast("string"),
+        "day": F.col("local_time").cast("date"),
+    }
+    columns = [ORDER, *PAIR, "mou", "hour_segment", LANGUAGE, "trackingid", "day", *_TRAITS]
+    described = materialize(_with_devices_told_apart(materialize(themed.withColumns(derived).select(*columns))))
 
     # Every sitting weighs 1, or a single evening of binge watching would look like another person.
-    situations = (
-        coded.groupBy("user_id", "trackingid", "day", *traits)
+    situations = materialize(
+        described.groupBy("user_id", "trackingid", "day", *_TRAITS)
         .count()
-        .withColumn("weight", share_within(["user_id", "trackingid", "day", "daypart", "device_code"], "count"))
-        .groupBy("user_id", *traits)
+        .withColumn("weight", share_within(["user_id", "trackingid", "day", "daypart", "device"], "count"))
+        .groupBy("user_id", *_TRAITS)
         .agg(F.round(F.sum("weight"), 6).alias("weight"))
     )
-    names = list(traits)
-    sittings = F.round(F.sum("weight").over(Window.partitionBy("user_id")))
-    busy = spread_out(situations, "user_id").withColumn("sittings", sittings).where(F.col("sittings") >= min_sittings)
-    personas = busy.groupBy("user_id").applyInArrow(
-        lambda account: assign_personas(account, names, max_personas), busy.withColumn("persona", F.lit(1)).schema
-    )
-
-    assigned = salted_join(coded, personas, ["user_id", *traits], "left", spread_by=[ORDER]).fillna({"persona": 1})
+    # Inside a struct, an unknown trait joins like any other value.
+    situation = F.struct("user_id", *_TRAITS).alias("situation")
+    personas = _with_personas(situations).select(situation, "persona")
+    assigned = salted_join(described.select("*", situation), personas, ["situation"], spread_by=[ORDER])
     profiles = profile_where(assigned, F.lit(True), within=["persona"])
     return profiles.select("user_id", "persona", "content_id", *PROFILE_VALUES)
 
 
-def _code(trait: Column) -> Column:
-    return F.when(trait.isNull(), -1).otherwise(F.pmod(F.xxhash64(trait), _CODES))
+def _with_devices_told_apart(plays: DataFrame) -> DataFrame:
+    """Number an account's devices of each kind by how much they are used, as a second handset hints at a second person.
+
+    The numbers follow the logarithm of the rank. That gives each of a family's devices its own, while a public account
+    with millions of installations still has a small model.
+    """
+    installation = F.struct("user_id", "device", "trackingid").alias("installation")
+    uses = materialize(plays.groupBy("user_id", "device", "trackingid").agg((-F.count("*")).alias("fewer_plays")))
+    ranked = KeyedRows.of(uses, ["user_id", "device"], order=["fewer_plays", "trackingid"])
+    ranked = ranked.with_running_total("rank", F.lit(1)).rows()
+    number = F.when(F.col("trackingid").isNull(), 0).otherwise(F.floor(4 * F.log2("rank")))
+    numbers = ranked.select(installation, number.cast("string").alias("number"))
+    numbered = salted_join(plays.select("*", installation), numbers, ["installation"], spread_by=[ORDER])
+    return numbered.withColumn("device", F.concat("device", F.lit(" "), "number")).select(*plays.columns)
+
+
+def _with_personas(situations: DataFrame) -> DataFrame:
+    ship_package(situations.sparkSession)
+    schema = StructType(list(situations.schema)).add("persona", "integer")
+    hot = HotKeys.find(situations, ["user_id"])
+    is_hot = hot.include(["user_id"])
+    parts = [spread_out(situations.where(~is_hot), "user_id").groupBy("user_id").applyInArrow(_fit_in_one_task, schema)]
+    if hot:
+        values = [F.collect_set(trait).alias(trait) for trait in _TRAITS]
+        for account in situations.where(is_hot).groupBy("user_id").agg(*values).toLocalIterator():
+            vocabulary = Vocabulary({trait: account[trait] for trait in _TRAITS})
+            parts.append(_fit_by_aggregations(situations.where(F.col("user_id") == account.user_id), vocabulary, schema))
+    return reduce(DataFrame.union, parts)
+
+
+def _fit_in_one_task(account: pa.Table) -> pa.Table:
+    vocabulary = Vocabulary({trait: account[trait].unique().drop_null().to_pylist() for trait in _TRAITS})
+    codes = vocabulary.encode(account)
+    chances = find_personas(vocabulary, partial(expectation, codes=codes, weights=account["weight"].to_numpy()))
+    return account.append_column("persona", likeliest_personas(chances, codes))
+
+
+def _fit_by_aggregations(account: DataFrame, vocabulary: Vocabulary, schema: StructType) -> DataFrame:
+    """Only the model comes here: a number per persona and value, where the situations are combinations of values."""
+
+    def expect(chances: np.ndarray) -> Totals:
+        def partial_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                fit, counts = expectation(chances, vocabulary.encode(batch), batch["weight"].to_numpy())
+                yield pa.record_batch({"cell": np.arange(1 + counts.size), "total": np.append(fit, counts)})
+
+        cells = account.mapInArrow(partial_totals, "cell long, total double").groupBy("cell").sum("total").toArrow()
+        totals = cells.sort_by("cell")["sum(total)"].to_numpy()
+        return Totals(totals[0], totals[1:].reshape(-1, chances.shape[1]))
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("persona", likeliest_personas(personas, vocabulary.encode(batch)))
+
+    personas = find_personas(vocabulary, expect)
+    return account.mapInArrow(assign, schema)

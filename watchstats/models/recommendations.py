@@ -1,13 +1,15 @@
 """Recommend unwatched titles with an item-to-item model.
 
-Two titles are related if viewers tend to play them close together. A viewer's taste is their viewing profile, and a
-title scores by how strongly it is related to that profile. No viewer is ever scored against the whole catalogue.
+Two titles are related if viewers tend to play them close together. A title scores by its strongest relation to any that
+the viewer has played, weighted by how often they played that one.
+
+Every link of the model counts, yet no viewer is scored against the whole catalogue. For a viewer of n titles, a link
+beyond a title's first n + places comes after enough unwatched ones to fill the list, so it need not be read.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchstats.functions.aggregates import stable_sum
 from watchstats.graph.edges import with_end_columns
 from watchstats.models.title_graph import co_occurrences
 from watchstats.operators.sessions import timelines
@@ -17,15 +19,17 @@ from watchstats.schema import PAIR
 from watchstats.scratch import materialize
 
 
-def related_titles(plays: DataFrame, neighbours: int = 30) -> DataFrame:
-    """The model: for each title, its `neighbours` most related titles as `candidate`, with their `affinity`."""
+def related_titles(plays: DataFrame) -> DataFrame:
+    """The model: for each title, every related title as `candidate`, with their `affinity` and its `rank` from 1."""
     titled = plays.where(F.col("content_id").isNotNull())
     links = materialize(co_occurrences(timelines(titled, "content_id"), reach=2, stretch=F.lit(True)))
     links = with_end_columns(links, links.groupBy("src").agg(F.sum("weight").alias("volume")))
     # An asymmetric cosine: popular candidates are discounted, but less than a plain cosine would.
     affinity = F.col("weight") / (F.col("src_volume") ** 0.75 * F.col("dst_volume") ** 0.25)
     scored = links.select(F.col("src").alias("content_id"), F.col("dst").alias("candidate"), affinity.alias("affinity"))
-    return top_per_group(scored, ["content_id"], [F.desc("affinity"), "candidate"], neighbours).drop("place")
+    scored = materialize(scored.withColumn("weaker", -F.col("affinity")))
+    ranked = KeyedRows.of(scored, ["content_id"], order=["weaker", "candidate"]).with_running_total("rank", F.lit(1))
+    return ranked.rows().drop("weaker")
 
 
 def recommend_titles(plays: DataFrame, places: int = 10) -> DataFrame:
@@ -36,7 +40,7 @@ def recommend_titles(plays: DataFrame, places: int = 10) -> DataFrame:
     profile = materialize(plays.where(F.col("content_id").isNotNull()).groupBy(*PAIR).agg(F.count("*").alias("plays")))
     audiences = materialize(profile.groupBy("content_id").agg(F.count("*").alias("viewers")))
     # Each title is also its own candidate, with no affinity. That marks it as watched without a second join.
-    itself = audiences.select("content_id", F.col("content_id").alias("candidate"))
+    itself = audiences.select("content_id", F.col("content_id").alias("candidate"), F.lit(1).alias("rank"))
     model = related_titles(plays).unionByName(itself, allowMissingColumns=True)
     picks = materialize(_best_candidates(profile, model, places))
     fillers = _popular_titles(profile.select(*PAIR), picks, audiences, places)
@@ -49,21 +53,28 @@ def _best(scored: DataFrame, places: int) -> DataFrame:
 
 def _best_candidates(profile: DataFrame, model: DataFrame, places: int) -> DataFrame:
     """The unwatched titles that the model scores highest for each viewer."""
-    model, hot_titles = prepare_lookup(model)
+    model, hot_titles = prepare_lookup(model.withColumn("tier", _tier(F.col("rank"))))
 
     def best_for(rows: DataFrame) -> DataFrame:
-        votes = salted_join(rows, model, ["content_id"], spread_by=["user_id"], hot=hot_titles)
+        tiers = rows.withColumn("tier", F.explode(F.sequence(F.lit(0), _tier(F.col("titles") + places))))
+        votes = salted_join(tiers, model, ["content_id", "tier"], spread_by=["user_id"], hot=hot_titles)
+        votes = votes.where(F.col("rank") <= F.col("titles") + places)
         scored = votes.groupBy("user_id", F.col("candidate").alias("content_id")).agg(
-            stable_sum(F.log1p("plays") * F.col("affinity")).alias("score"),
+            F.max(F.log1p("plays") * F.col("affinity")).alias("score"),
             F.bool_or(F.col("affinity").isNull()).alias("is_watched"),
         )
         return _best(scored.where(~F.col("is_watched")), places).select(*PAIR, "score")
 
+    # An ordinary viewer's titles share a task, so their votes are compared there and not shuffled.
     broad = HotKeys.find(profile, ["user_id"])
-    is_broad = broad.include(["user_id"])
-    # An ordinary viewer's titles share a task, so their votes are added up there and not shuffled.
-    ordinary = best_for(spread_out(profile.where(~is_broad), "user_id"))
-    return ordinary.union(best_for(spread_out(profile.where(is_broad), *PAIR))) if broad else ordinary
+    viewers = KeyedRows.of(profile, ["user_id"], hot=broad).with_aggregates(titles=F.count("*"))
+    ordinary = best_for(spread_out(viewers.ordinary, "user_id"))
+    return ordinary.union(best_for(spread_out(viewers.hot, *PAIR))) if broad else ordinary
+
+
+def _tier(rank: Column) -> Column:
+    """Ranks in bands that double in width, so that a join reads a title's links only about as deep as it needs them."""
+    return F.length(F.bin(F.shiftright(rank, 4) + 1)) - 1
 
 
 def _popular_titles(watched: DataFrame, picks: DataFrame, audiences: DataFrame, places: int) -> DataFrame:

@@ -11,7 +11,10 @@ from watchstats.models.lapse import lapse_probabilities
 from watchstats.models.personas import persona_profiles
 from watchstats.models.segments import hour_segments
 from watchstats.models.viewer_overlap import similar_viewers
+from watchstats.operators.cleaning import clean_events
 from watchstats.plans.defaults import FORECAST_WEEK_START, HISTORY_END, load_plays
+from watchstats.reports.catalogue import latest_entries
+from watchstats.sources.datasets import household_events, title_catalogue
 
 
 def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +73,9 @@ def split_shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A viewing profile for each persona of each account, with learned title themes standing for taste."""
     plays = load_plays(spark, data_dir)
     return persona_profiles(plays, title_graph.title_themes(plays))
+
+
+def split_household_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A viewing profile for each person on a family-plan account, with a title's first genre standing for taste."""
+    themes = latest_entries(title_catalogue(spark, data_dir)).withColumn("theme", F.get("genres", 0))
+    return persona_profiles(clean_events(household_events(spark, data_dir)), themes)
