@@ -6,7 +6,7 @@ further order must agree, and only then are the sets compared.
 
 The result is the connected groups, so links within a group that is already known are never listed:
 
-1. Documents with the same set become one node.
+1. Documents with the same set become one node, and tokens with the same holders become one token.
 2. Each node is tried against one leader of a prefix token that it shares. This joins up most of a family of near copies
    in linear work, however large it is.
 3. All that remains to try are the pairs that share a prefix token and lie in different groups. They are compared in
@@ -39,7 +39,7 @@ from watchstats.llm.documents import (
     with_fields,
     with_lookup,
 )
-from watchstats.llm.shingles import SKETCH_WORDS, GlobalOrders, parity_sketch, shingle_sets
+from watchstats.llm.shingles import MIN_SKETCH_WORDS, GlobalOrders, parity_sketch, shingle_sets
 from watchstats.llm.texts import Texts
 from watchstats.operators.skew import lookup_join, salted_join, spread_out
 from watchstats.scratch import materialize
@@ -106,9 +106,9 @@ class _SelfJoin:
         nodes = materialize(rows.where("n_shingles > 0").groupBy("digest").agg(F.min("key").alias("key"), *shared_columns))
 
         postings = self._shared_postings(nodes)
-        links = self._verify(self._pairs_with_leaders(postings))
+        links = self._verify(self._pairs_with_leaders(postings), nodes)
         components = _components(links)
-        more_links = self._verify(self._pairs_across_groups(postings, nodes, components))
+        more_links = self._verify(self._pairs_across_groups(postings, nodes, components), nodes)
         if not more_links.isEmpty():
             components = _components(links.union(more_links))
 
@@ -124,10 +124,15 @@ class _SelfJoin:
         return GlobalOrders(frequent["shingle"].to_numpy().astype(np.uint64), frequent["sets"].to_numpy(), self._threshold)
 
     def _shared_postings(self, nodes: DataFrame) -> DataFrame:
-        """The `token`s of the first order that several prefixes hold, with how many do and each holder's `position`."""
+        """The `token`s of the first order that several prefixes hold, with how many do and each holder's `position`.
+
+        A pair only needs the first token that it shares, so of tokens with the same holders the first is enough.
+        """
         postings = nodes.select("key", "n_shingles", F.posexplode("prefix").alias("position", "token"))
-        shared = materialize(postings.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1"))
-        return materialize(salted_join(postings, shared, ["token"], spread_by=["key"]))
+        holders = {"holders": F.count("*"), "first": F.min("key.id"), "checksum": F.bit_xor(F.xxhash64("key"))}
+        shared = postings.groupBy("token").agg(*[value.alias(name) for name, value in holders.items()])
+        needed = shared.where("holders > 1").groupBy(*holders).agg(F.min("token").alias("token")).select("token", "holders")
+        return materialize(lookup_join(postings, needed, ["token"], spread_by=["key"], max_bytes=MAX_LOOKUP_BYTES))
 
     def _pairs_with_leaders(self, postings: DataFrame) -> DataFrame:
         """One pair per node. A token's leader has it earliest, and so has the fewest rare shingles of its own."""
@@ -140,14 +145,16 @@ class _SelfJoin:
 
     def _pairs_across_groups(self, postings: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
         """Every pair from two groups that may link. Nodes of a token's largest group are not compared with each other."""
-        grouped = postings.join(components, "key", "left").withColumn("component", F.coalesce("component", "key"))
+        grouped = postings.join(components, "key", "left")
+        grouped = materialize(grouped.withColumn("component", F.coalesce("component", "key")))
         sizes = grouped.groupBy("token", "component").count()
         mixed = sizes.groupBy("token").agg(
             F.max(F.struct("count", "component"))["component"].alias("largest"),
             (F.sum("count") - F.max("count")).alias("outsiders"),
         )
-        contested = lookup_join(grouped, mixed.where("outsiders > 0"), ["token"], spread_by=["key"], max_bytes=MAX_LOOKUP_BYTES)
-        contested = materialize(contested.join(nodes.select("key", "sketch"), "key"))
+        contested = salted_join(grouped, mixed.where("outsiders > 0"), ["token"], spread_by=["key"])
+        sketches = nodes.select("key", _folded(F.col("sketch"), F.lit(MIN_SKETCH_WORDS)).alias("sketch"))
+        contested = materialize(contested.join(sketches, "key"))
 
         def tiles(count: str) -> Column:
             return F.ceil(F.col(count) / self._tile_nodes)
@@ -160,13 +167,22 @@ class _SelfJoin:
 
         tile = ["token", "outsiders_tile", "holders_tile"]
         outsiders = side(contested.where("component != largest"), "a", "outsiders", "holders")
+        apart = " + ".join(f"bit_count(a.sketch[{word}] ^ b.sketch[{word}])" for word in range(MIN_SKETCH_WORDS))
+        close = self._is_close(F.expr(apart), F.expr("a.n_shingles + b.n_shingles"))
         pairs = outsiders.join(side(contested, "b", "holders", "outsiders"), tile)
-        pairs = pairs.where(self._has_room() & (F.col("a.component") != F.col("b.component")) & self._sketches_agree())
+        pairs = pairs.where(self._has_room() & (F.col("a.component") != F.col("b.component")) & close)
         return pairs.select(F.col("a.key").alias("src"), F.col("b.key").alias("dst"))
 
-    def _verify(self, candidates: DataFrame) -> DataFrame:
-        """The candidates that share a prefix token under every further order, and whose sets then prove similar."""
-        pairs = materialize(candidates.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct())
+    def _verify(self, candidates: DataFrame, nodes: DataFrame) -> DataFrame:
+        """The candidates with close sketches that share a token under every further order, and then prove similar."""
+        pairs = candidates.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
+        pairs = _with_ends(pairs, nodes, "n_shingles", "sketch")
+        words = F.least(F.size("src_sketch"), F.size("dst_sketch"))
+        sketches = _folded(F.col("src_sketch"), words), _folded(F.col("dst_sketch"), words)
+        differences = F.zip_with(*sketches, lambda left, right: left.bitwiseXOR(right))
+        apart = F.aggregate(differences, F.lit(0), lambda bits, word: bits + F.bit_count(word))
+        close = self._is_close(apart, F.col("src_n_shingles") + F.col("dst_n_shingles"))
+        pairs = materialize(pairs.where(close).select("src", "dst"))
         if pairs.isEmpty():
             return pairs
         ends = pairs.select(F.explode(F.array("src", "dst")).alias("key")).distinct()
@@ -178,25 +194,19 @@ class _SelfJoin:
         docs = docs.where(F.col(wanted)).select(document_key().alias("key"), "text").dropDuplicates(["key"])
         sets = materialize(with_fields(docs, expand("text")).drop("text"))
 
-        def with_both(rows: DataFrame, column: str) -> DataFrame:
-            for end in ("src", "dst"):
-                rows = rows.join(sets.select(F.col("key").alias(end), F.col(column).alias(f"{end}_{column}")), end)
-            return rows
-
         all_orders_agree = F.forall(F.zip_with("src_prefixes", "dst_prefixes", F.arrays_overlap), lambda shared: shared)
-        pairs = materialize(with_both(pairs, "prefixes").where(all_orders_agree).select("src", "dst"))
+        pairs = materialize(_with_ends(pairs, sets, "prefixes").where(all_orders_agree).select("src", "dst"))
         overlap = F.size(F.array_intersect("src_shingles", "dst_shingles"))
         similar = self._is_enough(overlap, F.size("src_shingles") + F.size("dst_shingles"))
-        return materialize(with_both(pairs, "shingles").where(similar).select("src", "dst"))
+        return materialize(_with_ends(pairs, sets, "shingles").where(similar).select("src", "dst"))
 
     def _has_room(self) -> Column:
         """Whether enough shingles follow a token for it to be the first that two similar sets `a` and `b` share."""
         rest = F.least(*[F.col(f"{side}.n_shingles") - F.col(f"{side}.position") for side in "ab"])
         return self._is_enough(rest, F.col("a.n_shingles") + F.col("b.n_shingles"))
 
-    def _sketches_agree(self) -> Column:
-        total = F.col("a.n_shingles") + F.col("b.n_shingles")
-        apart = sum(F.bit_count(F.col("a.sketch")[word].bitwiseXOR(F.col("b.sketch")[word])) for word in range(SKETCH_WORDS))
+    def _is_close(self, apart: Column, total: Column) -> Column:
+        """Whether two sets with `total` elements between them can be similar if they differ in at least `apart`."""
         return self._is_enough(F.shiftright(total - apart, 1), total)
 
     def _is_enough(self, overlap: Column, total: Column) -> Column:
@@ -205,6 +215,23 @@ class _SelfJoin:
         return overlap * self._threshold.denominator >= (total - overlap) * self._threshold.numerator
 
 
+def _with_ends(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
+    """Both sides of these joins are plain shuffles, so adaptive execution splits the pairs of a family's leader."""
+    for end in ("src", "dst"):
+        pairs = pairs.join(nodes.select("key", *columns).toDF(end, *[f"{end}_{name}" for name in columns]), end)
+    return pairs
+
+
+def _folded(sketch: Column, words: Column) -> Column:
+    """The XOR of all parts of a sketch that are `words` long."""
+
+    def across_parts(word: Column) -> Column:
+        places = F.sequence(word, F.size(sketch) - 1, words)
+        return F.aggregate(places, F.lit(0).cast("long"), lambda bits, place: bits.bitwiseXOR(sketch[place]))
+
+    return F.transform(F.sequence(F.lit(0), words - 1), across_parts)
+
+
 def _components(links: DataFrame) -> DataFrame:
     """The `component` of the `key` of each linked node."""
     ends = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()

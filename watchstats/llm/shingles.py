@@ -9,7 +9,7 @@ import numpy as np
 from watchstats.llm.arrays import HashSet, distinct, mix
 from watchstats.llm.texts import BETWEEN_WHITESPACE, Texts, Words, hash_ngrams
 
-SKETCH_WORDS = 16
+MIN_SKETCH_WORDS = 16
 
 _BAND_BITS = 6
 
@@ -27,8 +27,12 @@ def shingle_sets(texts: Texts, shingle_words: int) -> Iterator[np.ndarray]:
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """One bit per bucket of shingles, set if the bucket is odd. Two sketches differ in no more bits than their sets do."""
-    bits = 64 * SKETCH_WORDS
+    """One bit per bucket of shingles, set if the bucket is odd. There are more buckets than shingles, a power of two.
+
+    XOR-ing the parts of a sketch gives that for fewer buckets. Two sketches of one length differ in no more bits than
+    their sets differ in shingles.
+    """
+    bits = max(64 * MIN_SKETCH_WORDS, 1 << len(shingles).bit_length())
     return np.packbits(np.bincount((shingles % bits).view(np.int64), minlength=bits) & 1).view(np.int64)
 
 
