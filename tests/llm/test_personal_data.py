@@ -67,11 +67,17 @@ def test_identifiers_and_the_terms_that_disclose_them_are_hidden(spark):
         4: "Write to [EMAIL] about the zeppelin",
         5: "😀 [PHONE], [IP], 10.0.0.256, [CARD], 4111111111111112, [EMAIL]",
     }
-    cleaned = sanitize(frame(spark, DOCS))
+    cleaned = sanitize(frame(spark, DOCS), Policy(min_support=2))
     assert_same_rows(cleaned.select("doc_id", "text"), [(doc_id, changed.get(doc_id, text)) for doc_id, text in DOCS])
     assert_passes_through(cleaned)
 
 
+def test_by_default_a_rare_word_beside_a_lone_mention_is_hidden_too(spark):
+    far = "about the " * 10 + "Zeppelin"
+    cleaned = sanitize(frame(spark, [(1, f"Write to Quibbleworth, 10.0.0.1 {far}"), *FILLER]))
+    assert_same_rows(cleaned.select("doc_id", "text"), [(1, f"Write to [REMOVED], [IP] {far}"), *FILLER])
+
+
 @pytest.mark.parametrize("margin, hidden", [(-0.001, True), (0.001, False)])
 def test_the_threshold_is_the_disclosed_share_of_information(spark, margin, hidden):
     docs = [(1, "é Jo Doe, violinist"), (2, "violinist jo doe"), (3, "Jo Doe"), (4, "violinist Jo Doeman"), *FILLER]

@@ -22,8 +22,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchstats.llm.arrays import merge_ranges, ranges, run_heads
+from watchstats.llm.arrays import distinct, merge_ranges, ranges, run_heads
 from watchstats.llm.documents import (
+    MAX_LOOKUP_BYTES,
     byte_lengths,
     chunks,
     document_key,
@@ -34,7 +35,7 @@ from watchstats.llm.documents import (
 )
 from watchstats.llm.identifiers import Mention, find_identifiers, names_pattern
 from watchstats.llm.texts import BETWEEN_PUNCTUATION, Texts, Words, code_point_offsets, hash_spans
-from watchstats.operators.skew import salted_join
+from watchstats.operators.skew import lookup_join, salted_join
 from watchstats.scratch import materialize
 
 _STEM_LETTERS = 3
@@ -49,15 +50,17 @@ class Policy:
     """What is protected, and how strictly.
 
     A term is sanitised from a disclosure of `term_threshold` on, and its generalisation is refused from
-    `generalisation_threshold` on. At 1, only terms that never occur away from the entity count. The term must stand
-    within `context_words` of the entity in at least `min_support` different texts, so that copies are no evidence.
+    `generalisation_threshold` on. At 1, only terms that never occur away from the entity count.
+
+    The term must stand within `context_words` of the entity in at least `min_support` different texts. At 1 that
+    includes a rare word beside a lone mention, such as a surname; from 2 on it takes a recurring association.
     """
 
     names: tuple[str, ...] = ()
     term_threshold: float = 0.9
     generalisation_threshold: float = 0.7
     context_words: int = 20
-    min_support: int = 2
+    min_support: int = 1
 
 
 def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -85,9 +88,13 @@ def _terms_to_hide(docs: DataFrame, policy: Policy) -> DataFrame:
     """For the `key` of each document that needs any: the hashes of its disclosing terms, and whether to remove each."""
     texts = docs.select(document_key().alias("key"), "text")
     schema = "key struct<id:long, text_hash:long>, entity long, terms array<long>, stems array<long>"
-    contexts = materialize(map_batches(texts, partial(_contexts, policy), schema))
-    holders = contexts.select("key", "entity").distinct()
-    hidden = salted_join(holders, _disclosures(contexts, texts, policy), ["entity"], spread_by=["key"])
+    found = materialize(map_batches(texts, partial(_contexts, policy), schema))
+    contexts = found.where("entity IS NOT NULL")
+    # Starting from a document's own terms keeps an entity that very many hold from bringing all its terms to each.
+    own_terms = found.where("entity IS NULL").select("key", F.explode("terms").alias("term"))
+    disclosures = _disclosures(contexts, texts, policy)
+    telling = lookup_join(own_terms, disclosures, ["term"], spread_by=["key"], max_bytes=MAX_LOOKUP_BYTES)
+    hidden = telling.join(contexts.select("key", "entity").distinct(), ["key", "entity"])
     return hidden.groupBy("key").agg(F.collect_set(F.struct("term", "remove")).alias("value"))
 
 
@@ -150,14 +157,17 @@ def _count_terms(bit_table: Broadcast, batch: pa.RecordBatch) -> Iterator[dict]:
 
 
 def _contexts(policy: Policy, batch: pa.RecordBatch) -> Iterator[dict]:
-    """For each document and entity in it: the distinct words around its mentions, and their stems."""
-    names = names_pattern(policy.names)
-    rows, columns = [], {"entity": [], "terms": [], "stems": []}
+    """For each document and entity in it: the distinct words around its mentions, and their stems.
+
+    Each of these documents also has a row without an entity, with all its words.
+    """
+    names, found = names_pattern(policy.names), []
     for row, text in enumerate(Texts.of(batch["text"])):
         if not (mentions := find_identifiers(text, names)):
             continue
         words, outside = _words_outside(text, mentions)
         terms, stems = words.hashes().view(np.int64), _stem_hashes(words).view(np.int64)
+        found.append((row, None, distinct(terms[outside]), None))
         by_entity: dict[bytes, list[Mention]] = {}
         for mention in mentions:
             by_entity.setdefault(f"{mention.kind}:".encode() + mention.value, []).append(mention)
@@ -165,11 +175,10 @@ def _contexts(policy: Policy, batch: pa.RecordBatch) -> Iterator[dict]:
             near = _words_around(words, own, policy.context_words)
             near = near[outside[near]]
             near = near[np.unique(terms[near], return_index=True)[1]]
-            rows.append(row)
-            columns["entity"].append(xxhash.xxh3_64_intdigest(entity) - 2**63)
-            columns["terms"].append(terms[near])
-            columns["stems"].append(stems[near])
-    yield {"key": batch["key"].take(pa.array(rows, pa.int64())), **columns}
+            found.append((row, xxhash.xxh3_64_intdigest(entity) - 2**63, terms[near], stems[near]))
+    if found:
+        rows, *columns = zip(*found)
+        yield {"key": batch["key"].take(list(rows)), **dict(zip(("entity", "terms", "stems"), columns))}
 
 
 def _words_outside(text: bytes, mentions: list[Mention]) -> tuple[Words, np.ndarray]:
