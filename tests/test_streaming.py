@@ -1,6 +1,8 @@
 """Each live table equals its batch counterpart after every delivery, also when a batch fails and is replayed."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -105,6 +107,34 @@ def test_a_bigger_or_earlier_play_relabels_those_before_it(spark, tmp_path):
         assert [row[LANGUAGE] for row in detail.collect()] == [language] * count
 
 
+def test_settled_plays_are_still_relabelled(spark, tmp_path):
+    feed = Feed(spark, tmp_path, partial(LiveEventDetail, settle_share=0.5, settle_from=1))
+    events, done = odd_events(300), 0
+    for end, states in ((150, {"settled"}), (200, {"settled", "new"}), (300, {"settled"})):
+        detail, done = feed.deliver(events[done:end]).run(), end
+        assert {row.state for row in detail.plays.read().collect()} == states
+        assert_same_rows(detail.read(), event_detail(plays_of(spark, events[:end])))
+
+
+def test_sessions_are_found_across_weeks_without_reading_other_weeks(spark, tmp_path):
+    def plays_at(start: datetime, count: int) -> list[dict]:
+        return [event(ts=(start + timedelta(minutes=30 * n)).isoformat()) for n in range(count)]
+
+    feed, sunday_night = Feed(spark, tmp_path, LiveSessions), datetime(2023, 1, 1, 18, 20)
+    table = feed.deliver(plays_at(sunday_night, 1) + plays_at(datetime(2022, 6, 1), 1)).run().table
+    (old_week,) = (folder for folder in table.changes.folders() if "period=2022-05-30" in folder)
+    # Made-up damage: a batch that read this week would fail.
+    contents = {file: file.read_bytes() for file in Path(old_week).glob("*.parquet")}
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    feed.deliver(plays_at(sunday_night + timedelta(minutes=30), 20 * 48)).run()
+    sessions = feed.deliver(plays_at(sunday_night + timedelta(20, minutes=30), 1)).run()
+    for file, content in contents.items():
+        file.write_bytes(content)
+    expected = [(datetime(2022, 6, 1, 5, 30), 1), (datetime(2023, 1, 1, 23, 50), 20 * 48 + 2)]
+    assert_same_rows(sessions.read().select("session_start", "plays"), expected)
+
+
 def test_a_late_play_joins_two_sessions(spark, tmp_path):
     feed = Feed(spark, tmp_path, LiveSessions)
     assert feed.deliver([event(ts="2023-01-01T10:00"), event(ts="2023-01-01T11:00")]).run().read().count() == 2

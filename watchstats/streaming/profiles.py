@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from watchstats.operators.cleaning import clean_events
-from watchstats.operators.language import label_from_mapping, top_language_per_pair
+from watchstats.operators.language import top_language_per_pair
 from watchstats.operators.profile import viewing_profile
-from watchstats.schema import ANY_TYPE, DETAIL_COLUMNS, ORDER, PAIR
+from watchstats.operators.skew import lookup_join
+from watchstats.schema import ANY_TYPE, DETAIL_COLUMNS, LANGUAGE, ORDER, PAIR
 from watchstats.sources.tables import KeyedTable, Table
 from watchstats.streaming.sink import CATCH_UP, append_once, reused, start_query, upsert_once
 
@@ -34,18 +35,19 @@ class LiveProfile:
 class LiveEventDetail:
     """Every play so far, labelled with the current dominant language of its pair.
 
-    Plays and labels are stored apart and joined on reading. When a bigger play changes the language of a pair, writing
-    one row relabels all its earlier plays, be they billions. A batch only adds its own plays and its own best play
-    per pair; it reads nothing back.
+    A batch only adds its own plays and its own best play per pair; it reads nothing back. Once the newer plays number
+    `settle_from` and amount to `settle_share` of the older ones, the labels are written into the plays. A read looks up
+    only the pairs played since then, so one new row still relabels all earlier plays of its pair, be they billions.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, settle_share: float = 0.25, settle_from: int = 1_000_000):
         self.path = path
-        self.plays = Table(spark, f"{path}/plays")
+        self.settle_share, self.settle_from = settle_share, settle_from
+        self.plays = Table(spark, f"{path}/plays", partition_by="state")
         self.labels = KeyedTable(spark, f"{path}/labels", PAIR, keep_lowest=F.struct(-F.col("mou"), ORDER))
 
     def start(self, events: DataFrame, *, trigger: Mapping = CATCH_UP) -> StreamingQuery:
-        plays = clean_events(events).select(ORDER, *DETAIL_COLUMNS)
+        plays = clean_events(events).select(ORDER, *DETAIL_COLUMNS, F.lit("new").alias("state"))
         self.labels.create_if_missing(top_language_per_pair(plays).schema)
         self.plays.create_if_missing(plays.schema)
         return start_query(plays, self.path, self._store, trigger)
@@ -53,9 +55,19 @@ class LiveEventDetail:
     def read(self) -> DataFrame:
         # Labels are written before their plays and read after them, so they are never the older of the two.
         plays = self.plays.read()
-        return label_from_mapping(plays, self.labels.read()).select(*plays.columns)
+        recent = self.labels.read(matching=plays.where(F.col("state") == "new").select(*PAIR).distinct())
+        lookup = recent.select(*PAIR, F.struct(LANGUAGE).alias("label"))
+        labelled = lookup_join(plays, lookup, PAIR, "left", spread_by=[ORDER])
+        language = F.coalesce("label", F.struct(LANGUAGE))[LANGUAGE]
+        return labelled.withColumn(LANGUAGE, language).select(ORDER, *DETAIL_COLUMNS)
 
     def _store(self, plays: DataFrame, batch_id: int) -> None:
+        counts = {"new": 0, "settled": 0} | self.plays.marks
         with reused(plays):
             upsert_once(self.labels, top_language_per_pair(plays.where(F.col("content_id").isNotNull())), batch_id)
-            append_once(self.plays, plays, batch_id)
+            unlabelled = plays.withColumn(LANGUAGE, F.lit(None).cast("string"))
+            append_once(self.plays, unlabelled, batch_id, marks={"new": counts["new"] + plays.count()})
+        counts |= self.plays.marks
+        if counts["new"] >= max(self.settle_share * counts["settled"], self.settle_from):
+            marks = {"new": 0, "settled": counts["settled"] + counts["new"]}
+            self.plays.replace(self.read().withColumn("state", F.lit("settled")), marks)

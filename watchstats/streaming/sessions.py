@@ -2,39 +2,56 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from watchstats.functions.aggregates import total_usage
+from watchstats.functions.times import minutes, week_start
 from watchstats.operators.cleaning import clean_events
 from watchstats.operators.sessions import SESSION_GAP_MINUTES, continues_session
 from watchstats.operators.skew import fits_broadcast
 from watchstats.sources.tables import DELETED, KeyedTable
 from watchstats.streaming.sink import CATCH_UP, reused, start_query, upsert_once
 
+_KEYS = ("period", "user_id", "session_start")
+_LONG_MINUTES = 24 * 60
+_LONG = "long"
+
 
 class LiveSessions:
-    """One row per session so far, those still open included. No play is ever too late."""
+    """One row per session so far, those still open included. No play is ever too late.
+
+    Sessions are stored by `period`: the week of their start, or `long` for the few that last more than a day. So a
+    batch reads only the weeks that its plays can touch, however much history there is.
+    """
 
     def __init__(self, spark: SparkSession, path: str, gap_minutes: int = SESSION_GAP_MINUTES):
         self.path = path
         self.gap_minutes = gap_minutes
-        self.table = KeyedTable(spark, f"{path}/sessions", ("user_id", "session_start"))
+        self.table = KeyedTable(spark, f"{path}/sessions", _KEYS, partition_by="period")
 
     def start(self, events: DataFrame, *, trigger: Mapping = CATCH_UP) -> StreamingQuery:
         plays = clean_events(events).select("user_id", "local_time", "mou")
-        self.table.create_if_missing(self._stretches(plays).schema)
+        self.table.create_if_missing(self._stretches(plays).withColumn("period", F.lit(_LONG)).schema)
         return start_query(plays, self.path, self._store, trigger)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("period")
 
     def _store(self, plays: DataFrame, batch_id: int) -> None:
         with reused(self._stretches(plays)) as stretches:
             viewers = stretches.select("user_id")
             stored = self.table.read(matching=F.broadcast(viewers) if fits_broadcast(viewers) else viewers)
-            upsert_once(self.table, self._changes(stored, stretches), batch_id)
+            changes = self._changes(stored.where(F.col("period").isin(self._periods_near(stretches))), stretches)
+            upsert_once(self.table, changes.hint("rebalance", "period"), batch_id)
+
+    def _periods_near(self, stretches: DataFrame) -> list[str]:
+        """The periods of all sessions that the stretches could continue. The calendar bounds their number."""
+        earliest = F.col("session_start") - minutes(self.gap_minutes + _LONG_MINUTES)
+        latest = F.col("session_end") + minutes(self.gap_minutes)
+        days = stretches.select(F.explode(F.sequence(earliest.cast("date"), latest.cast("date"))).alias("day"))
+        return [_LONG, *(week for (week,) in days.select(_week_of(F.col("day"))).distinct().collect())]
 
     def _stretches(self, plays: DataFrame) -> DataFrame:
         """Sum up each viewer's plays per slot of the clock. A slot is as long as the gap, so it lies in one session.
@@ -56,27 +73,34 @@ class LiveSessions:
 
     def _changes(self, stored: DataFrame, stretches: DataFrame) -> DataFrame:
         """The sessions that the new stretches create or alter, and a deletion for each stored one they swallow."""
-        start, is_new = F.col("session_start"), F.col("is_new")
-        parts = stored.withColumn("is_new", F.lit(False)).unionByName(stretches.withColumn("is_new", F.lit(True)))
+        start, is_new = F.col("session_start"), F.col("period").isNull()
         in_order = Window.partitionBy("user_id").orderBy(start, is_new)
         reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         opening = F.when(~continues_session(reached, start, self.gap_minutes), start)
-        merged_start = F.max("opening").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+        merged, merged_start = Window.partitionBy("user_id", "merged_start"), F.col("merged_start")
+        is_long = F.max("session_end").over(merged) > merged_start + minutes(_LONG_MINUTES)
 
-        # Each part counts towards its merged session. A stored one that no longer opens it also retires its own key.
-        is_swallowed = ~is_new & (start != F.col("merged_start"))
+        # Each part counts towards its merged session. A stored one under another key also retires that key.
+        own_key = F.struct("period", "session_start")
+        merged_key = F.struct(F.col("merged_period").alias("period"), merged_start.alias("session_start"))
         return (
-            parts.withColumn("opening", opening)
-            .withColumn("merged_start", merged_start)
-            .withColumn(DELETED, F.explode(F.array_distinct(F.array(F.lit(False), is_swallowed))))
-            .withColumn("session_start", F.when(F.col(DELETED), start).otherwise(F.col("merged_start")))
-            .groupBy("user_id", "session_start", DELETED)
+            stored.unionByName(stretches, allowMissingColumns=True)
+            .withColumn("opening", opening)
+            .withColumn("merged_start", F.max("opening").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("merged_period", F.when(is_long, _LONG).otherwise(_week_of(merged_start)))
+            .withColumn(DELETED, F.explode(F.array_distinct(F.array(F.lit(False), ~is_new & (own_key != merged_key)))))
+            .withColumn("key", F.when(F.col(DELETED), own_key).otherwise(merged_key))
+            .groupBy("user_id", "key", DELETED)
             .agg(
                 F.max("session_end").alias("session_end"),
                 F.sum("plays").alias("plays"),
                 F.sum("mou").alias("mou"),
                 F.bool_or(is_new).alias("is_new"),
             )
-            .where(is_new | F.col(DELETED))
-            .drop("is_new")
+            .where(F.col("is_new") | F.col(DELETED))
+            .select("user_id", "key.*", "session_end", "plays", "mou", DELETED)
         )
+
+
+def _week_of(time: Column) -> Column:
+    return week_start(time.cast("date")).cast("string")

@@ -30,10 +30,10 @@ def reused(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+def append_once(table: Table, rows: DataFrame, batch_id: int, marks: Mapping | None = None) -> None:
     """Append a micro-batch, unless it is a replay of one that the table holds."""
     if _is_new(table, rows, batch_id):
-        table.append(rows, marks={"batch": batch_id})
+        table.append(rows, marks={"batch": batch_id, **(marks or {})})
 
 
 def upsert_once(table: KeyedTable, rows: DataFrame, batch_id: int) -> None:
