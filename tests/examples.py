@@ -60,14 +60,18 @@ QUALITY = {
             on(1, value="2", language=None),
             *[on(3, None)] * 2,
         ],
-        expected=[(jan(1), 4, 4, 0, 1, 1, 1, 2, 4.0), (jan(2), 1, 1, 0, 0, 0, 0, 0, 1.0), (jan(3), 2, 0, 2, 1, 0, 0, 0, 0.0)],
+        expected=[
+            (jan(1), 4, 4, 0, 1, 1, 1, 2, 4.0),
+            (jan(2), 1, 1, 0, 0, 0, 0, 0, 1.0),
+            (jan(3), 2, 0, 2, 1, 0, 0, 0, 0.0),
+        ],
     ),
     "late_arrival_report": Example(
         events=[*[on(3, ts="2023-01-02T23:59:59")] * 2, on(3, ts="2023-01-03T00:00"), on(3, "bob", ts="2023-01-05")],
         expected=[(jan(3), 1, 2, 1, 0.5), (jan(3), 0, 1, 1, 0.25), (jan(3), -2, 1, 1, 0.25)],
     ),
     "raw_field_statistics": Example(
-        events=[{"folder_date": jan(1), "userid": user, "device": device} for user, device in ((HIGH, ""), (LOW, None))],
+        events=[{"folder_date": jan(1), "userid": HIGH, "device": ""}, {"folder_date": jan(1), "userid": LOW}],
         expected=[
             ("userid", 0, 2, 1, LOW, 1),
             ("device", 1, 1, 0, "", 1),
@@ -140,7 +144,13 @@ VIEWERS = {
     ),
     "active_viewers": Example(
         events=[on(1, "a"), on(7, "b"), on(8, "b"), on(28, "c"), on(29, "c"), on(30, None)],
-        expected=[(jan(1), 1, 1, 1, 1), (jan(7), 1, 2, 2, 1), (jan(8), 1, 1, 2, 0), (jan(28), 1, 1, 3, 1), (jan(29), 1, 1, 2, 0)],
+        expected=[
+            (jan(1), 1, 1, 1, 1),
+            (jan(7), 1, 2, 2, 1),
+            (jan(8), 1, 1, 2, 0),
+            (jan(28), 1, 1, 3, 1),
+            (jan(29), 1, 1, 2, 0),
+        ],
     ),
     "retention_cohorts": Example(
         events=[on(2, "a"), on(8, "b"), on(22, "a"), on(16, "a"), on(9, "c")],
@@ -164,7 +174,11 @@ LANGUAGES = {
             on(4, value="2", language="Hindi"),
             on(5, title=None),
         ],
-        expected=[("ann", "t1", jan(1), jan(3), None), ("ann", "t1", jan(3), jan(6), ""), ("ann", "t1", jan(6), None, "Tamil")],
+        expected=[
+            ("ann", "t1", jan(1), jan(3), None),
+            ("ann", "t1", jan(3), jan(6), ""),
+            ("ann", "t1", jan(6), None, "Tamil"),
+        ],
     ),
     "viewer_language_shares": Example(
         events=[
@@ -214,7 +228,11 @@ LANGUAGES = {
 
 USAGE = {
     "audience_by_weekday_hour": Example(
-        events=[*[event(ts="2023-01-01T18:29:59")] * 3, event(value="x", ts="2023-01-01T18:30"), event(content_type="live")],
+        events=[
+            *[event(ts="2023-01-01T18:29:59")] * 3,
+            event(value="x", ts="2023-01-01T18:30"),
+            event(content_type="live"),
+        ],
         expected=[("movie", 7, 23, 3, 1, 3.0, 0.75), ("movie", 1, 0, 1, 1, 0.0, 0.25), ("live", 7, 15, 1, 1, 1.0, 1.0)],
     ),
     "usage_cube": Example(
@@ -258,11 +276,22 @@ USAGE = {
             at("10:00:00.000001", value="16", day=2),
             at("11:00", "bob", value="32"),
         ],
-        expected=[("", None, "ad", 1, 1, 1, 2.0), ("push", None, None, 1, 2, 1, 12.0), (None, None, None, 0, 3, 2, 49.0)],
+        expected=[
+            ("", None, "ad", 1, 1, 1, 2.0),
+            ("push", None, None, 1, 2, 1, 12.0),
+            (None, None, None, 0, 3, 2, 49.0),
+        ],
     ),
     # Open are a from 10:00 to 10:30, b from 10:30 to 11:30, c from 10:45 to 11:15 and d from 11:30 to 12:00.
     "peak_concurrency": Example(
-        events=[at("10:00", "a"), at("10:30", "b"), at("11:00", "b"), *[at("10:45", "c")] * 2, at("11:30", "d"), at("23:45", "e")],
+        events=[
+            at("10:00", "a"),
+            at("10:30", "b"),
+            at("11:00", "b"),
+            *[at("10:45", "c")] * 2,
+            at("11:30", "d"),
+            at("23:45", "e"),
+        ],
         expected=[
             (datetime(2023, 1, 1, 10), 3, 2, datetime(2023, 1, 1, 10, 45), 1.25),
             (datetime(2023, 1, 1, 11), 3, 2, datetime(2023, 1, 1, 11), 1.25),
@@ -304,7 +333,12 @@ TITLES = {
             *[on(15, title=title) for title in ("flat", HIGH, LOW)],
             on(23),
         ],
-        expected=[(jan(9), 1, "t1", 3, 1, 2), (jan(9), 2, LOW, 1, 0, 1), (jan(9), 3, HIGH, 1, 0, 1), (jan(23), 1, "t1", 1, 0, 1)],
+        expected=[
+            (jan(9), 1, "t1", 3, 1, 2),
+            (jan(9), 2, LOW, 1, 0, 1),
+            (jan(9), 3, HIGH, 1, 0, 1),
+            (jan(23), 1, "t1", 1, 0, 1),
+        ],
     ),
     "series_drop_off": Example(
         catalogue=[
@@ -328,7 +362,12 @@ TITLES = {
         expected=[(7, 1, 3, 3, None), (7, 3, 4, 2, 2 / 3), (7, 4, 2, 1, 0.5), (7, 5, 0, 0, 0.0), (7, 6, 0, 0, None)],
     ),
     "viewer_genre_affinity": Example(
-        catalogue=[(1, "t1", ["old"]), (2, "t1", ["drama", None, "Drama", "drama"]), (3, "t2", []), (4, None, ["draft"])],
+        catalogue=[
+            (1, "t1", ["old"]),
+            (2, "t1", ["drama", None, "Drama", "drama"]),
+            (3, "t2", []),
+            (4, None, ["draft"]),
+        ],
         events=[event(value="4"), event(value="2"), event(title="t2"), event(title=None), event("bob", value="x")],
         expected=[
             *[("ann", genre, 1, 1.0, 3.0, 0.25, 0.25 / 0.3) for genre in ("drama", "Drama")],
@@ -343,7 +382,7 @@ LANDING = {
     "check_log_headers": Example(
         files={
             ("f", "empty"): [None, " \t"],
-            ("f", "standard"): [f"﻿{HEADER_LINE}\r", "", "a", HEADER_LINE],
+            ("f", "standard"): [f"\ufeff{HEADER_LINE}\r", "", "a", HEADER_LINE],
             ("f", "reordered"): ["\t".join(LOG_HEADER[::-1])],
             ("f", "doubled"): [f"{HEADER_LINE}\tuserid"],
             ("f", "renamed"): ["\t".join(["x", *LOG_HEADER[1:-1], "updated_type", "", "x"])],
@@ -358,7 +397,11 @@ LANDING = {
     ),
     "quarantine_ragged_lines": Example(
         files={("f", "n"): ["", "a\tb", "1", "1", '"1\t2"\t3', "1\t", "\t", "1\t2\t\r"]},
-        expected=[("f", "n", 3, "short", 2, 1, "1"), ("f", "n", 4, "short", 2, 1, "1"), ("f", "n", 8, "long", 2, 3, "1\t2\t\r")],
+        expected=[
+            ("f", "n", 3, "short", 2, 1, "1"),
+            ("f", "n", 4, "short", 2, 1, "1"),
+            ("f", "n", 8, "long", 2, 3, "1\t2\t\r"),
+        ],
     ),
     "log_day_coverage": Example(
         files={

@@ -32,8 +32,9 @@ def results(request, spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
         return named_queries()[name](spark, data_dir).collect()
 
     selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    inputs = {name: write_inputs(EXAMPLES[name], tmp_path_factory.mktemp(name)) for name in selected}
     pool = ThreadPoolExecutor(6)
-    yield {name: pool.submit(run, name, write_inputs(EXAMPLES[name], tmp_path_factory.mktemp(name))) for name in selected}
+    yield {name: pool.submit(run, name, data_dir) for name, data_dir in inputs.items()}
     pool.shutdown(cancel_futures=True)
 
 

@@ -77,7 +77,8 @@ def test_dense_groups_of_titles_become_the_communities(spark, tmp_path, groups,
 
 def test_recommendations_equal_scoring_every_link(spark, either_route):
     rng = random.Random(0)
-    events = [event(f"{n} {copy}", title) for n in range(60) for copy in range(1 + (n < 40)) for title in ("hub", f"t{n}")]
+    neighbours = [f"t{n}" for n in (*range(60), *range(40))]
+    events = [event(f"viewer {n}", title) for n, neighbour in enumerate(neighbours) for title in ("hub", neighbour)]
     events += [event("fan", title) for title in ("hub", *(f"t{n}" for n in range(40)))]
     events += [event(f"browser {n % 9}", f"t{rng.randrange(40)}") for n in range(60)]
     plays = plays_of(spark, events)
@@ -309,7 +310,8 @@ def test_any_two_of_many_themes_tell_people_apart(spark):
         for user, (a, b) in couples.items()
         for play in sittings(user, range(10), "Hindi", a) + sittings(user, range(10, 18), "Tamil", b)
     ]
-    expected = [row for user, (a, b) in couples.items() for row in ((user, 1, f"theme{a}", 10.0), (user, 2, f"theme{b}", 8.0))]
+    expected = [(user, 1, f"theme{a}", 10.0) for user, (a, _) in couples.items()]
+    expected += [(user, 2, f"theme{b}", 8.0) for user, (_, b) in couples.items()]
     assert_same_rows(plays_by_persona(spark, events), expected)
 
 

@@ -31,7 +31,8 @@ def profile(spark, tmp_path) -> RestatedProfile:
         event("cy"),
         event("cy", None, folder_date=REPLACED_DAY),
     ]
-    write_log(tmp_path, "20230102", "events_a.csv", [event("ann", value="2", ts=EVENING), event("cy", None), event("dee")])
+    exported_again = [event("ann", value="2", ts=EVENING), event("cy", None), event("dee")]
+    write_log(tmp_path, "20230102", "events_a.csv", exported_again)
     profile = RestatedProfile(spark, str(tmp_path / "store"))
     profile.start_from(events_of(spark, earlier))
     return profile

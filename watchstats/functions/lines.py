@@ -31,7 +31,8 @@ def split_fields(line: Column) -> Column:
         return F.when(field.startswith('"'), inner).otherwise(field)
 
     line = F.when(line.endswith("\r"), F.substr(line, F.lit(1), F.length(line) - 1)).otherwise(line)
-    return F.when(_has_quoted_field(line), F.transform(_respecting_quotes(line), unquote)).otherwise(F.split(line, "\t"))
+    unquoted = F.transform(_respecting_quotes(line), unquote)
+    return F.when(_has_quoted_field(line), unquoted).otherwise(F.split(line, "\t"))
 
 
 def _has_quoted_field(line: Column) -> Column:

@@ -43,7 +43,8 @@ class EventStore:
         Files are recorded after their events, so a load that stops in between is simply done again.
         """
         root = log_files.landing_folder(self.spark, project_dir)
-        landed = materialize(log_files.select_files(log_files.list_file_versions(self.spark, root), same_name="keep_all"))
+        files = log_files.list_file_versions(self.spark, root)
+        landed = materialize(log_files.select_files(files, same_name="keep_all"))
         self.loaded_files.create_if_missing(landed.schema)
         recorded = self.loaded_files.read()
         withdrawn = recorded.exceptAll(landed).join(landed, "folder_date", "left_semi")

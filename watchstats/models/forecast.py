@@ -51,10 +51,9 @@ def _plays_per_hour(history: DataFrame, as_of: date) -> DataFrame:
     `hour` and `day` count from `as_of`, so are negative. `on_record` is the `plays`, but null before the first folder.
     """
     hour = F.datediff(F.col("local_time").cast("date"), F.lit(as_of)) * 24 + F.col("hour_segment")
-    counted, found = materialize_with(
-        history.groupBy(hour.alias("hour")).agg(F.count("*").alias("plays"), F.min("folder_date").alias("first_folder")),
-        first_folder=F.min("first_folder"),
-    )
+    earliest = F.min("folder_date")
+    hours = history.groupBy(hour.alias("hour")).agg(F.count("*").alias("plays"), earliest.alias("folder_date"))
+    counted, found = materialize_with(hours, first_folder=earliest)
     days_on_record = (as_of - (found.first_folder or as_of)).days
     every_hour = history.sparkSession.range(-24 * max(days_on_record, 7), 0).selectExpr("int(id) AS hour")
     day, plays = F.floor(F.col("hour") / 24), F.zeroifnull("plays")

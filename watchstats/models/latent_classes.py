@@ -24,7 +24,7 @@ class Totals(NamedTuple):
 
 
 class Vocabulary:
-    """The values that an account's traits take. Value number 0 is that of every row, and each trait's follow in turn."""
+    """The values that an account's traits take. Every row has value number 0, and each trait's follow in turn."""
 
     def __init__(self, values: dict[str, Sequence[str]]) -> None:
         self._values = {trait: sorted(known) for trait, known in values.items()}

@@ -85,7 +85,8 @@ def _with_personas(situations: DataFrame) -> DataFrame:
         values = [F.collect_set(trait).alias(trait) for trait in _TRAITS]
         for account in situations.where(is_hot).groupBy("user_id").agg(*values).toLocalIterator():
             vocabulary = Vocabulary({trait: account[trait] for trait in _TRAITS})
-            parts.append(_fit_by_aggregations(situations.where(F.col("user_id") == account.user_id), vocabulary, schema))
+            own = situations.where(F.col("user_id") == account.user_id)
+            parts.append(_fit_by_aggregations(own, vocabulary, schema))
     return reduce(DataFrame.union, parts)
 
 

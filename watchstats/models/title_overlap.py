@@ -31,7 +31,7 @@ def similar_titles(
     """For each title, the `places` titles with the highest cosine between the two sets of viewers.
 
     Titles must share at least two viewers, and equal scores go by id. Every account counts: `broad_account_titles` only
-    says from which breadth on an account is counted through the masks, and `block_titles` how many are compared at once.
+    says from which breadth on an account is counted through the masks, and `block_titles` sizes their comparison.
     """
     watched = materialize(plays.where(F.col("content_id").isNotNull()).select("user_id", "content_id").distinct())
     breadths = watched.groupBy("user_id").count().where(F.col("count") > broad_account_titles)
@@ -83,7 +83,8 @@ def _nearest_by_mask(titles: DataFrame, places: int, block_titles: int) -> DataF
         schema = "src_block long, src_mask long, dst string, closeness double"
         return materialize(spread_out(tiles, "src", "dst").mapInArrow(partial(_compare_blocks, with_self), schema))
 
-    own = compare(blocks.selectExpr("block AS src", "block AS dst", "0D AS bar", "titles AS src_titles", "titles AS dst_titles"))
+    ends = ["block AS src", "block AS dst", "titles AS src_titles", "titles AS dst_titles"]
+    own = compare(blocks.selectExpr(*ends, "0D AS bar"))
     others = with_end_columns(_promising_blocks(blocks, found.blocks, own, with_self), blocks.select("block", "titles"))
     best = top_per_group(own.union(compare(others)), ["src_mask"], [F.desc("closeness"), "dst"], with_self)
     members = titles.toDF("src", "src_audience", "src_mask")
@@ -110,11 +111,11 @@ def _mask_blocks(titles: DataFrame, per_mask: int, block_titles: int) -> DataFra
 
 def _promising_blocks(blocks: DataFrame, block_count: int, own: DataFrame, places: int) -> DataFrame:
     """Each block `src`, the `bar` that its masks' `own` partners set, and each other block `dst` that may reach it."""
-    reached = own.groupBy(F.col("src_block").alias("block")).agg(F.count("*").alias("found"), F.min("closeness").alias("bar"))
+    reached = own.groupBy("src_block").agg(F.count("*"), F.min("closeness")).toDF("block", "found", "bar")
     bar = F.when(F.col("found") == F.col("masks") * places, F.col("bar")).otherwise(0.0)
     sources = blocks.where("masks > 0").join(reached, "block").select(F.col("block").alias("src"), bar.alias("bar"))
-    pairs = sources.withColumn("dst", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(block_count)))).where("src != dst")
-    pairs = with_end_columns(pairs, blocks.select("block", "mask", "most_bits", "least_audience"))
+    pairs = sources.withColumn("dst", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(block_count))))
+    pairs = with_end_columns(pairs.where("src != dst"), blocks.select("block", "mask", "most_bits", "least_audience"))
     most = F.least(_shared_bits(), "src_most_bits", "dst_most_bits")
     may_reach = most * most / F.greatest("dst_least_audience", most) >= F.col("bar")
     return pairs.where((most >= MIN_SHARED_VIEWERS) & may_reach).select("src", "dst", "bar")

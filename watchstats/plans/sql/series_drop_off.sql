@@ -15,7 +15,8 @@ WITH RECURSIVE steps AS MATERIALIZED (
 ), funnel AS (
     SELECT series_id, episode_no, coalesce(viewers, 0) AS viewers, coalesce(reached, 0) AS reached
     FROM (SELECT DISTINCT series_id, episode_no, step FROM steps)
-    LEFT JOIN (SELECT series_id, step, count(DISTINCT user_id) AS viewers FROM played GROUP BY ALL) USING (series_id, step)
+    LEFT JOIN (SELECT series_id, step, count(DISTINCT user_id) AS viewers FROM played GROUP BY ALL)
+        USING (series_id, step)
     LEFT JOIN (SELECT series_id, step, count(*) AS reached FROM journeys GROUP BY ALL) USING (series_id, step)
 )
 SELECT *, reached / nullif(lag(reached) OVER (PARTITION BY series_id ORDER BY episode_no), 0) AS continuation

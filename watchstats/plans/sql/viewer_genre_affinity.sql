@@ -5,7 +5,8 @@ WITH title_genres AS (
     SELECT *, count(*) OVER (PARTITION BY user_id, content_id) AS genres
     FROM viewing_profile LEFT JOIN title_genres USING (content_id)
 ), tastes AS (
-    SELECT user_id, genre, count(DISTINCT content_id) AS titles, sum(streams / genres) AS plays, sum(mou / genres) AS mou
+    SELECT user_id, genre, count(DISTINCT content_id) AS titles,
+        sum(streams / genres) AS plays, sum(mou / genres) AS mou
     FROM parts GROUP BY ALL
 ), shares AS (
     SELECT *, plays / sum(plays) OVER (PARTITION BY user_id) AS play_share FROM tastes

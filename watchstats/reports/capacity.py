@@ -19,8 +19,9 @@ def peak_concurrency(plays: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -
     timeout = F.col("session_end") + minutes(gap_minutes)
     opens, closes = F.greatest("session_start", hour), F.least(timeout, hour + minutes(60))
 
-    def instant(time: Column, step: int, seconds: Column) -> Column:
-        return F.struct(time.alias("time"), F.lit(step).alias("change"), seconds.cast("decimal(10, 6)").alias("seconds"))
+    def instant(time: Column, step: int, duration: Column) -> Column:
+        seconds = duration.cast("decimal(10, 6)")
+        return F.struct(time.alias("time"), F.lit(step).alias("change"), seconds.alias("seconds"))
 
     instants = materialize(
         viewing_sessions(plays, gap_minutes)

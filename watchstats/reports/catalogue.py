@@ -73,11 +73,12 @@ def _steps_reached(played: DataFrame) -> DataFrame:
     """A row for each viewer, series and `step` that they reach.
 
     A viewer's progress is the step that they await. The plays of a shared account are cut into slices of time. Each
-    slice works out, for every step that could be awaited before it, which one is awaited after it, and these are chained.
+    slice maps every step that could be awaited before it to the one awaited after it, and these maps are chained.
     """
 
-    def after_slice(awaited: Column) -> Column:
-        return F.aggregate("steps", awaited, lambda next_step, step: next_step + (step == next_step).cast("long"))
+    def across_slice(awaited: Column) -> Column:
+        after = F.aggregate("steps", awaited, lambda next_step, step: next_step + (step == next_step).cast("long"))
+        return F.struct(awaited.alias("before"), after.alias("after"))
 
     def through(awaited: Column, part: Column) -> Column:
         return F.coalesce(F.try_element_at(F.map_from_entries(part["progress"]), awaited), awaited)
@@ -89,7 +90,7 @@ def _steps_reached(played: DataFrame) -> DataFrame:
         .in_slices("slice")
         .groupBy(*journey, "slice")
         .agg(F.sort_array(F.collect_list(F.struct(*PLAY_ORDER, "step")))["step"].alias("steps"))
-        .withColumn("progress", F.transform(starts, lambda awaited: F.struct(awaited.alias("before"), after_slice(awaited))))
+        .withColumn("progress", F.transform(starts, across_slice))
         .groupBy(*journey)
         .agg(F.sort_array(F.collect_list(F.struct("slice", "progress"))).alias("parts"))
         .withColumn("awaited", F.aggregate("parts", first_step, through))

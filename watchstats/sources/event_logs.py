@@ -62,7 +62,8 @@ def read_log_files(spark: SparkSession, paths: Sequence[str], *, align_by_name:
         lines = lines.join(_field_places(spark, layouts), ["folder", "file_name"], "left")
         places = [f"coalesce(places[{place}], {place})" for place in places]
     fields = [f"nullif(get(fields, {place}), '') AS {name}" for place, name in zip(places, EVENT_FIELDS)]
-    return lines.selectExpr(f"struct(folder_date, file_name, block, row) AS {ORDER}", "folder_date", "file_name", *fields)
+    order = f"struct(folder_date, file_name, block, row) AS {ORDER}"
+    return lines.selectExpr(order, "folder_date", "file_name", *fields)
 
 
 def other_layouts(spark: SparkSession, paths: Sequence[str]) -> dict[Header, list[str]]:
@@ -106,7 +107,7 @@ def _by_header(headers: DataFrame) -> dict[Header, list[str]]:
     """Collect the files that are neither standard nor empty. Those that could not be opened have the header ()."""
     header = split_fields(F.col("line"))
     unusual = F.col("line").isNull() | (F.col("line") != "") & (header != F.lit(list(LOG_HEADER)))
-    layouts = headers.where(unusual).select(header.alias("header"), "path").groupBy("header").agg(F.collect_list("path"))
+    layouts = headers.where(unusual).withColumn("header", header).groupBy("header").agg(F.collect_list("path"))
     return {tuple(names or ()): files for names, files in layouts.collect()}
 
 

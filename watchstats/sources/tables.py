@@ -101,7 +101,10 @@ class Table:
         self._commit(self._current(), rows.schema, self._write(rows), marks)
 
     def append(
-        self, rows: DataFrame, marks: Mapping | None = None, combine: Callable[[DataFrame, bool], DataFrame] | None = None
+        self,
+        rows: DataFrame,
+        marks: Mapping | None = None,
+        combine: Callable[[DataFrame, bool], DataFrame] | None = None,
     ) -> None:
         """Add `rows` as a new write. A table that has `max_writes` already first compacts its latest, small writes.
 
@@ -124,7 +127,7 @@ class Table:
         self._commit(current, rows.schema, kept + self._write(rows), marks)
 
     def _small_writes(self, writes: list[str]) -> list[str]:
-        """The writes from the first that is no larger than all later ones; so a row's write doubles when it is copied."""
+        """The writes from the first that is no larger than all later ones together, and at least the last two."""
         sizes = [filesystem.total_bytes(self.spark, f"{self.path}/data/{write}") for write in writes]
         return writes[next((at for at, size in enumerate(sizes[:-2]) if size <= sum(sizes[at + 1 :])), -2) :]
 
