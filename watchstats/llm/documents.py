@@ -15,6 +15,7 @@ from pyspark.sql.types import DataType
 from watchstats.llm.arrays import merge_ranges, offsets_of
 from watchstats.llm.texts import Texts
 from watchstats.operators.skew import prepare_lookup
+from watchstats.scratch import materialize
 from watchstats.shipping import ship_package
 
 # Arrays made from this much text stay in the processor's cache.
@@ -116,14 +117,15 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
-def with_lookup(docs: DataFrame, lookup: DataFrame) -> tuple[DataFrame, str]:
+def with_lookup(docs: DataFrame, lookup: DataFrame, *, sparse: bool = True) -> tuple[DataFrame, str]:
     """Give each document the `value` of its `key` in `lookup`, or null. Also returns the name of the new column.
 
-    The lookup is stored and measured. If it fits it is broadcast and the texts stay where they are; if not, both sides
-    are plain scans, whose skewed partitions adaptive execution splits.
+    The lookup is stored. A `sparse` one is also measured, and if it fits it is broadcast and the texts stay where they
+    are. Otherwise both sides are plain scans, whose skewed partitions adaptive execution splits.
     """
     key, value = unused_name(), unused_name()
-    stored, _ = prepare_lookup(lookup.select("key", "value"), MAX_LOOKUP_BYTES)
+    lookup = lookup.select("key", "value")
+    stored = prepare_lookup(lookup, MAX_LOOKUP_BYTES)[0] if sparse else materialize(lookup)
     return docs.join(stored.toDF(key, value), document_key() == F.col(key), "left").drop(key), value
 
 

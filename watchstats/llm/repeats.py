@@ -36,7 +36,7 @@ from watchstats.llm.documents import (
 )
 from watchstats.llm.segments import MIN_WINDOW_BYTES, cut_segments
 from watchstats.llm.texts import Texts
-from watchstats.scratch import materialize_with
+from watchstats.scratch import materialize, materialize_with
 
 REPEAT_BYTES = 100
 # A merge needs about a hundred times this much memory.
@@ -75,7 +75,8 @@ def remove_repeats(
     shards = _build_shards(texts, sifted.where("anchor IS NOT NULL"), group_count(found.open_bytes, group_bytes))
     merged = map_groups(shards, ["group"], partial(_merge_shards, min_bytes), f"{_KEY}, start int, end int")
     spans = merged.unionByName(sifted.where("anchor IS NULL").drop("anchor"))
-    docs, repeats = with_lookup(docs, spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("value")))
+    spans = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("value"))
+    docs, repeats = with_lookup(docs, spans, sparse=False)
     return with_fields(docs, cut_spans(F.col("text"), F.col(repeats))).drop(repeats)
 
 
@@ -158,9 +159,8 @@ def _combine_copies(segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _build_shards(texts: DataFrame, segments: DataFrame, groups: int) -> DataFrame:
     """A row for each shard: its `group`, its `transform`, and the places of its strings."""
     place = F.struct(F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("group"), "start", "end")
-    wanted = segments.groupBy("key").agg(F.collect_list(place).alias("value"))
-    texts, places = with_lookup(texts.select(F.col("key.id").alias("doc_id"), "key", "text"), wanted)
-    texts = texts.where(F.col(places).isNotNull()).select("key", "text", F.col(places).alias("places"))
+    wanted = materialize(segments.groupBy("key").agg(F.collect_list(place).alias("places")))
+    texts = texts.join(wanted, "key")
     pieces = map_batches(texts, _cut_pieces, f"{_KEY}, group long, start int, bytes binary").distinct()
     pieces = pieces.withColumn("shard", F.pmod(F.xxhash64("key", "start"), F.lit(_SHARDS)))
     return map_groups(pieces, ["group", "shard"], _transform_shard, "group long, transform binary, places binary")
