@@ -32,7 +32,7 @@ def odd_docs() -> list[Doc]:
         (9006, prose(9006, 40)),
         (9007, prose(9007, 40)),
         (9007, prose(9008, 40)),
-        (-9008, "Ünï cödé 漢字 😀 é \x00 İ <|endoftext|> it's  done.\n\n"),
+        (-9008, "Ünï\u00a0cödé 漢字 😀 e\u0301 \x00 İ <|endoftext|> it's  done.\n\n"),
         (None, prose(9009, 40)),
         (None, None),
     ]

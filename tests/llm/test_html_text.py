@@ -10,7 +10,7 @@ from tests.llm.corpus import assert_passes_through, frame
 from watchstats.llm import queries
 from watchstats.llm.html_text import extract_text, render_html
 
-SHOWN_TAGS = "a b blockquote br caption dd div dl dt form h1 h2 li ol option p pre select table tbody td th tr ul".split()
+TAGS = "a b blockquote br caption dd div dl dt form h1 h2 li ol option p pre select table tbody td th tr ul".split()
 
 LAYOUTS = {
     "inline text": ("<b>bo</b>ld \n and <i> <u>more</u> </i> &amp;&nbsp;&#x41; < 3", "bold and more & A < 3"),
@@ -53,7 +53,7 @@ def test_layout(page, text):
 
 
 @settings(max_examples=300)
-@given(st.lists(st.sampled_from([f"<{slash}{tag}>" for tag in SHOWN_TAGS for slash in ("", "/")]), max_size=30))
+@given(st.lists(st.sampled_from([f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")]), max_size=30))
 def test_no_nesting_loses_or_repeats_visible_text(tags):
     page = "".join(f"{tag} w{number} " for number, tag in enumerate(tags))
     assert sorted(map(int, re.findall(r"w(\d+)", render_html(page)))) == list(range(len(tags)))

@@ -63,7 +63,8 @@ def test_evolution_beats_best_fit_decreasing(spark):
 
 def test_odd_documents_are_packed_whole(spark):
     docs = [*odd_docs(), *((number, prose(number, number)) for number in range(80)), (80, "a " * 255), (81, "a " * 256)]
-    pieces = pack_documents(frame(spark, docs), tokenizer_file(PACKING_VOCABULARY), end_id=0, capacity=256, with_ids=True)
+    vocabulary = tokenizer_file(PACKING_VOCABULARY)
+    pieces = pack_documents(frame(spark, docs), vocabulary, end_id=0, capacity=256, with_ids=True)
     rows = pieces.collect()
     assert_same_rows([row[:5] for row in rows], expected_pieces(docs, 256))
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(pieces).collect()}

@@ -13,7 +13,8 @@ from watchstats.llm.texts import Texts
 from watchstats.llm.tokenization import ID_TYPE, Encoder, tokenizer_file
 
 VOCABULARIES = ("byte_bpe_50k.json", "word_bpe_49k.json")
-PARTS = [*" \n\t\r.,;!?'-09aZéßÿÞ×İΣ漢😀 \u0085  　́\x1f\x00", "  ", "'s", "'ll", "the", "<|endoftext|>"]
+BLANKS = " \n\t\r\u00a0\u0085\u2003\u2028\u3000\x1f\x00"
+PARTS = [*BLANKS, *".,;!?'-09aZéßÿÞ×İΣ漢😀\u0301", "  ", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 @cache

@@ -29,8 +29,8 @@ def transform(strings: Texts) -> np.ndarray:
 class MergedTransforms:
     """The transforms of several shards as one, to a context of `depth` symbols, from the transforms alone.
 
-    *Rows* number the suffixes shard after shard. `interleave` lists the rows in merged order, in which every shard keeps
-    its own. `common_prefixes` has, for each place, how many symbols up to `depth` it shares with the place before.
+    *Rows* number the suffixes shard after shard. `interleave` lists the rows in merged order, in which every shard
+    keeps its own. `common_prefixes` has, for each place, how many symbols up to `depth` it shares with the one before.
     """
 
     def __init__(self, transforms: Sequence[np.ndarray], depth: int) -> None:
@@ -48,14 +48,14 @@ class MergedTransforms:
         return self._before[self.interleave]
 
     def repeated_intervals(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The suffixes that share `depth` symbols with another: whether each opens an interval, its string and offset."""
+        """For each suffix that shares `depth` symbols with another: if it opens an interval, its string and offset."""
         continues = self.common_prefixes == self._depth
         places = np.flatnonzero(continues | np.roll(continues, -1))
         strings, offsets = self._locate_rows()
         return ~continues[places], strings[self.interleave[places]], offsets[self.interleave[places]]
 
     def _refine(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each pass lengthens the context by one symbol. A *block* is the rows of one context, named by its first place.
+        """Each pass adds one symbol of context. A *block* is the rows of one context, named by its first place.
 
         A block can only split if the suffixes that follow its rows were just parted, so only such blocks are touched.
         Their rows are already in order within each shard, and the stable sort merges those runs.

@@ -147,7 +147,8 @@ def _verified_hits(windows: WindowSet, words: Words) -> tuple[list[list], list[s
         firsts, places = windows.hash_set.find(hash_ngrams(word_hashes, length))
         texts = words.text_of(firsts)
         candidates = np.column_stack([texts, firsts, places, words.starts[firsts], words.ends[firsts + length - 1]])
-        for text, first, place, first_byte, end_byte in candidates[firsts + length <= words.offsets[texts + 1]].tolist():
+        within_text = firsts + length <= words.offsets[texts + 1]
+        for text, first, place, first_byte, end_byte in candidates[within_text].tolist():
             wording = tuple(words.data[first_byte:end_byte].split())
             if wording not in verified:
                 verified[wording] = windows.items_with(wording, place)

@@ -43,7 +43,9 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy()
 
 
-def text_function(compute: Callable[..., object], returns: str, chunk_bytes: int = CHUNK_BYTES) -> Callable[..., Column]:
+def text_function(
+    compute: Callable[..., object], returns: str, chunk_bytes: int = CHUNK_BYTES
+) -> Callable[..., Column]:
     """An Arrow UDF that calls `compute` on chunks of rows, sized by the texts in its first argument.
 
     `compute` gets one Arrow array per argument. It returns a value for each row or, for a struct, a dict of columns.

@@ -2,8 +2,8 @@
 
 One pass over a text gives the hash of each of its prefixes, modulo three primes. From that array the hash of any span
 follows in constant time, so two spans are compared without reading them, and the longest common extension of two
-positions is a binary search. Unequal spans agree by accident with a chance of about 2**-96; the bases are fixed, so this
-is no defence against texts made to collide.
+positions is a binary search. Unequal spans agree by accident with a chance of about 2**-96; the bases are fixed, so
+this is no defence against texts made to collide.
 
 Positions and lengths count code points from 0. A null text is an empty one.
 """
@@ -73,7 +73,7 @@ def with_fingerprints(docs: DataFrame, compare: Mapping[str, Column | str] | Non
     others = dict(compare or {})
     fields = ["fingerprint string"]
     for name in others:
-        fields += [f"`{name}_fingerprint` string", f"`{name}_prefix` long", f"`{name}_suffix` long", f"`near_{name}` double"]
+        fields.append(f"`{name}_fingerprint` string, `{name}_prefix` long, `{name}_suffix` long, `near_{name}` double")
     fingerprint = text_function(partial(_fingerprints, list(others)), ", ".join(fields))
     return with_fields(docs, fingerprint("text", *others.values()))
 
@@ -102,8 +102,8 @@ def _fingerprints(names: list[str], *columns: pa.Array) -> dict:
     ends = starts + lengths
 
     def spelled(column: int) -> list[str]:
-        parts = np.column_stack([lengths[column].astype(np.uint64), *hashes.span_hashes(starts[column], lengths[column])])
-        return [row.tobytes().hex() for row in parts.astype(">u4")]
+        parts = [lengths[column].astype(np.uint64), *hashes.span_hashes(starts[column], lengths[column])]
+        return [row.tobytes().hex() for row in np.column_stack(parts).astype(">u4")]
 
     result = {"fingerprint": spelled(0)}
     for other, name in enumerate(names, 1):
@@ -130,9 +130,9 @@ def _spans_equal(left: pa.Array, right: pa.Array, spans: pa.Array) -> list[np.nd
     hashes, starts, lengths = _hash_columns(left, right)
     counts = spans.value_lengths().fill_null(0).to_numpy()
     rows = np.repeat(np.arange(len(spans)), counts)
-    fields = pa.RecordBatch.from_struct_array(spans.flatten())
-    *at, length = (fields[name].cast(pa.int64()).fill_null(-1).to_numpy() for name in ("left_start", "right_start", "length"))
-    at = np.array(at)
+    fields = pa.RecordBatch.from_struct_array(spans.flatten()).select(["left_start", "right_start", "length"])
+    numbers = np.array([field.cast(pa.int64()).fill_null(-1).to_numpy() for field in fields.columns])
+    at, length = numbers[:2], numbers[2]
     inside = (length >= 0) & ((at >= 0) & (length <= lengths[:, rows] - at)).all(axis=0)
     return np.split(inside & hashes.equal(*(starts[:, rows] + at * inside), length * inside), np.cumsum(counts)[:-1])
 

@@ -42,15 +42,15 @@ class Styles:
         self._rules = {selector: rule for selector, rule in self._rules.items() if rule}
 
     def of(self, element: Element) -> dict[str, str]:
-        """The properties that are set on an element itself, by the cascade of the page's rules and its own attributes."""
+        """The properties that the page's rules and an element's attributes set on that element itself."""
         tag, attributes = element.tag, element.attributes
         if tag in _NEVER_SHOWN or "hidden" in attributes or tag == "dialog" and "open" not in attributes:
             return {"display": "none"}
         if not self._rules and "style" not in attributes:
             return {}
-        marks = ["", f"#{attributes.get('id') or ''}", *(f".{name}" for name in (attributes.get("class") or "").split())]
+        marks = [f"#{attributes.get('id') or ''}", *(f".{name}" for name in (attributes.get("class") or "").split())]
         winners = _declarations(attributes.get("style") or "", _INLINE_SPECIFICITY, 0)
-        for selector in (*marks[1:], *(tag + mark for mark in marks)):
+        for selector in (tag, *marks, *(tag + mark for mark in marks)):
             _cascade(winners, self._rules.get(selector, {}))
         return {name: value for name, (*_, value) in winners.items()}
 

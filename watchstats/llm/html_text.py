@@ -39,7 +39,7 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
 def render_html(html: str) -> str:
     """The visible text of one page."""
-    root, sheets = parse_html(html.removeprefix("﻿"))
+    root, sheets = parse_html(html.removeprefix("\ufeff"))
     return "\n".join(_Renderer(Styles(sheets)).lines_of(root, _Context()))
 
 
@@ -177,7 +177,9 @@ class _Renderer:
         flow.end_block()
         flow.add_lines(_aligned(rows))
 
-    def _parts_of(self, parent: Element, tags: set[str], flow: _Flow, outer: _Context) -> Iterator[tuple[Element, _Context]]:
+    def _parts_of(
+        self, parent: Element, tags: set[str], flow: _Flow, outer: _Context
+    ) -> Iterator[tuple[Element, _Context]]:
         """The shown rows or cells under `parent`. Its other content goes to `flow`."""
         for node in parent.children:
             if isinstance(node, str) or not (node.tag in tags or _holds_table_parts(node)):

@@ -17,7 +17,6 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from watchstats.llm.arrays import merge_ranges
 from watchstats.llm.documents import text_function, with_fields
 from watchstats.llm.license_templates import CUES, DECISIVE_WORDS, TEMPLATES, Template
 from watchstats.llm.texts import BETWEEN_PUNCTUATION, Texts, Words, code_point_offsets

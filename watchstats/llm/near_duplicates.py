@@ -1,8 +1,8 @@
 """Exact groups of near duplicates, by a Jaccard self-join on word shingles with multiple prefix filters.
 
 Two sets that are similar enough share a token among their first few under *any* global order of the tokens. So, as in
-Rong et al., "Efficient and scalable processing of string similarity join" (2013), the first order finds candidates, each
-further order must agree, and only then are the sets compared.
+Rong et al., "Efficient and scalable processing of string similarity join" (2013), the first order finds candidates,
+each further order must agree, and only then are the sets compared.
 
 The result is the connected groups, so links within a group that is already known are never listed:
 
@@ -78,8 +78,8 @@ def drop_near_duplicates(
     grouped = _SelfJoin(docs, shingle_words, threshold, orders, TILE_NODES).groups()
     counted = grouped.groupBy("key", (F.col("key") == F.col("leader")).alias("leads")).count()
     docs, leads = with_lookup(docs, counted.where("NOT leads OR count > 1").withColumnRenamed("leads", "value"))
-    copy = unused_name()
-    numbered = docs.where(F.col(leads)).withColumn(copy, F.row_number().over(Window.partitionBy(document_key()).orderBy("doc_id")))
+    copy, repeats = unused_name(), Window.partitionBy(document_key()).orderBy("doc_id")
+    numbered = docs.where(F.col(leads)).withColumn(copy, F.row_number().over(repeats))
     return docs.where(F.col(leads).isNull()).union(numbered.where(F.col(copy) == 1).drop(copy)).drop(leads)
 
 
@@ -103,7 +103,8 @@ class _SelfJoin:
         keyed = self._docs.withColumn("key", document_key())
         rows = materialize(with_fields(keyed, describe("text")).drop("text"))
         shared_columns = [F.first(name).alias(name) for name in ("n_shingles", "prefix", "sketch")]
-        nodes = materialize(rows.where("n_shingles > 0").groupBy("digest").agg(F.min("key").alias("key"), *shared_columns))
+        same_set = rows.where("n_shingles > 0").groupBy("digest")
+        nodes = materialize(same_set.agg(F.min("key").alias("key"), *shared_columns))
 
         postings = self._shared_postings(nodes)
         links = self._verify(self._pairs_with_leaders(postings), nodes)
@@ -117,11 +118,12 @@ class _SelfJoin:
         return grouped.select("doc_id", "key", "n_shingles", F.coalesce("leader", "key").alias("leader"))
 
     def _choose_orders(self) -> GlobalOrders:
-        """Find the most frequent shingles of all documents. The counts only make prefixes selective; any order is exact."""
-        counts = map_batches(self._docs.select("text"), partial(_count_recurring, self._words), "shingle long, sets long")
+        """Find the most frequent shingles of all documents. They only make prefixes selective; any order is exact."""
+        count = partial(_count_recurring, self._words)
+        counts = map_batches(self._docs.select("text"), count, "shingle long, sets long")
         totals = counts.groupBy("shingle").agg(F.sum("sets").alias("sets"))
-        frequent = totals.orderBy(F.desc("sets"), "shingle").limit(_MAX_FREQUENT_SHINGLES).toArrow()
-        return GlobalOrders(frequent["shingle"].to_numpy().astype(np.uint64), frequent["sets"].to_numpy(), self._threshold)
+        shingles, sets = totals.orderBy(F.desc("sets"), "shingle").limit(_MAX_FREQUENT_SHINGLES).toArrow().columns
+        return GlobalOrders(shingles.to_numpy().astype(np.uint64), sets.to_numpy(), self._threshold)
 
     def _shared_postings(self, nodes: DataFrame) -> DataFrame:
         """The `token`s of the first order that several prefixes hold, with how many do and each holder's `position`.
@@ -131,7 +133,8 @@ class _SelfJoin:
         postings = nodes.select("key", "n_shingles", F.posexplode("prefix").alias("position", "token"))
         holders = {"holders": F.count("*"), "first": F.min("key.id"), "checksum": F.bit_xor(F.xxhash64("key"))}
         shared = postings.groupBy("token").agg(*[value.alias(name) for name, value in holders.items()])
-        needed = shared.where("holders > 1").groupBy(*holders).agg(F.min("token").alias("token")).select("token", "holders")
+        needed = shared.where("holders > 1").groupBy(*holders).agg(F.min("token").alias("token"))
+        needed = needed.select("token", "holders")
         return materialize(lookup_join(postings, needed, ["token"], spread_by=["key"], max_bytes=MAX_LOOKUP_BYTES))
 
     def _pairs_with_leaders(self, postings: DataFrame) -> DataFrame:
@@ -144,7 +147,7 @@ class _SelfJoin:
         return tried.groupBy(F.col("key").alias("src")).agg(best.alias("dst"))
 
     def _pairs_across_groups(self, postings: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
-        """Every pair from two groups that may link. Nodes of a token's largest group are not compared with each other."""
+        """Every pair from two groups that may link. The nodes of a token's largest group never meet each other."""
         grouped = postings.join(components, "key", "left")
         grouped = materialize(grouped.withColumn("component", F.coalesce("component", "key")))
         sizes = grouped.groupBy("token", "component").count()

@@ -1,8 +1,8 @@
 """Pack tokenised documents into as few fixed-length training sequences as possible, without cutting short ones.
 
-Pieces are dealt at random into pools of bounded size, so every pool has the corpus's mix of lengths. Each pool is packed
-by several islands of a grouping genetic algorithm, which are separate Spark groups. After each epoch a shuffle carries
-every island's best packing to the next island of its pool's ring.
+Pieces are dealt at random into pools of bounded size, so every pool has the corpus's mix of lengths. Each pool is
+packed by several islands of a grouping genetic algorithm, which are separate Spark groups. After each epoch a shuffle
+carries every island's best packing to the next island of its pool's ring.
 """
 
 import zlib
@@ -72,8 +72,8 @@ def pack(pieces: DataFrame, capacity: int, search: Search = Search()) -> DataFra
         raise ValueError(f"Every length must be from 1 to {capacity}.")
 
     pool = F.pmod(F.xxhash64(item), F.lit(group_count(found.rows, search.pool_size)))
-    members = F.sort_array(F.collect_list(F.struct(F.col(item).alias("item"), F.col("length").cast("int").alias("size"))))
-    pools = pieces.groupBy(pool.alias("pool")).agg(members.alias("members"))
+    member = F.struct(F.col(item).alias("item"), F.col("length").cast("int").alias("size"))
+    pools = pieces.groupBy(pool.alias("pool")).agg(F.sort_array(F.collect_list(member)).alias("members"))
     packings = pools.select(
         "pool",
         F.explode(F.sequence(F.lit(0), F.lit(search.islands - 1))).alias("island"),
@@ -87,7 +87,7 @@ def pack(pieces: DataFrame, capacity: int, search: Search = Search()) -> DataFra
 
     fewest_bins = F.struct(F.array_max("bins"), "island")
     winners = packings.groupBy("pool").agg(F.min_by(F.arrays_zip("items", "sizes", "bins"), fewest_bins).alias("best"))
-    so_far = Window.partitionBy("pool", "bins").orderBy(F.desc("sizes"), "items").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("pool", "bins").orderBy(F.desc("sizes"), "items")
     places = winners.select("pool", F.inline("best")).select(
         F.col("items").alias(item),
         (F.shiftleft("pool", 32) + F.col("bins")).alias("sequence_id"),
@@ -97,7 +97,7 @@ def pack(pieces: DataFrame, capacity: int, search: Search = Search()) -> DataFra
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """Join pieces that were packed `with_ids` into a row per sequence: `sequence_id`, `doc_ids`, `lengths` and `ids`."""
+    """Join pieces packed `with_ids` into a row per sequence: `sequence_id`, `doc_ids`, `lengths` and `ids`."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"))
     return sequences.select(

@@ -1,9 +1,9 @@
 """Score the quality of texts by which of two Zstandard dictionaries compresses them better.
 
-One dictionary is built from texts labelled good and one from texts labelled bad. A text's *margin* is its size under the
-bad dictionary less its size under the good one, divided by its length. Logistic calibration turns the margin into the
-probability of a good label. A very repetitive text leaves neither dictionary anything to save, so the calibration also
-knows how far the text shrank at all.
+One dictionary is built from texts labelled good and one from texts labelled bad. A text's *margin* is its size under
+the bad dictionary less its size under the good one, divided by its length. Logistic calibration turns the margin into
+the probability of a good label. A very repetitive text leaves neither dictionary anything to save, so the calibration
+also knows how far the text shrank at all.
 """
 
 from dataclasses import dataclass
@@ -80,10 +80,12 @@ def keep_good_documents(docs: DataFrame, model: QualityModel, threshold: float =
     return docs.where(text_function(lambda texts: _scores(model, threshold, texts)["predicted"], "int")("text") == 1)
 
 
-def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+def _training_sample(
+    docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int
+) -> tuple[np.ndarray, np.ndarray]:
     quality = F.col("quality").cast("int")
-    agreed = labels.where(quality.isin(0, 1)).groupBy("doc_id").agg(F.avg(quality).alias("good")).where("good IN (0, 1)")
-    drawn = agreed.orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    votes = labels.where(quality.isin(0, 1)).groupBy("doc_id").agg(F.avg(quality).alias("good"))
+    drawn = votes.where("good IN (0, 1)").orderBy(F.xxhash64("doc_id")).limit(max_rows)
 
     # Both broadcasts and the window hold at most `max_rows` rows without their texts.
     texts = docs.where(F.col("text") != "").select("doc_id", document_key().alias("key"), "text")
@@ -125,7 +127,7 @@ def _features(dictionaries: tuple[bytes, bytes], texts: np.ndarray | Texts) -> n
 
 
 def _calibrate(features: np.ndarray, good: np.ndarray) -> tuple[float, float, float]:
-    """Platt scaling by Newton's method. His softened targets keep the weights finite when the classes separate."""
+    """Platt scaling by Newton's method. The softened targets keep the weights finite when the classes separate."""
     targets = np.where(good, (good.sum() + 1) / (good.sum() + 2), 1 / ((~good).sum() + 2))
     scales = np.sqrt((features**2).mean(axis=0)) + 1e-9
     features, weights = features / scales, np.zeros(features.shape[1])

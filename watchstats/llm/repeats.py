@@ -6,7 +6,7 @@ straddle:
 1. Texts are cut into `segments`, and equal windows get the same anchor. Only hashes and places are shuffled.
 2. Identical segments are combined before and after that shuffle, so a mass of copies costs one segment. A segment that
    is then alone with its anchor can share no window with another, and is left out.
-3. The others are grouped by anchor. Each group is cut into shards, and each shard's suffixes are sorted into a transform.
+3. The others are grouped by anchor. Each group is cut into shards, whose suffixes are sorted into one transform each.
 4. A group's transforms are merged by interleave refinement. In every interval of suffixes with a long enough common
    prefix, all but the earliest start a repeat.
 
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchstats.llm import bwt
-from watchstats.llm.arrays import HashSet, head_values, is_repeated, merge_ranges, run_heads
+from watchstats.llm.arrays import HashSet, is_repeated, merge_ranges, run_heads
 from watchstats.llm.documents import (
     cut_spans,
     document_key,
@@ -56,7 +56,11 @@ _SEGMENT = np.dtype([("anchor", "<u8"), ("digest", "<u8"), *_PLACE])
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = REPEAT_BYTES, *, group_bytes: int = GROUP_BYTES, crowded_at: int = CROWDED_VARIANTS
+    docs: DataFrame,
+    min_bytes: int = REPEAT_BYTES,
+    *,
+    group_bytes: int = GROUP_BYTES,
+    crowded_at: int = CROWDED_VARIANTS,
 ) -> DataFrame:
     """Add the byte `spans` of each text that repeat earlier text, and the bytes that are `kept` without them.
 
@@ -85,13 +89,14 @@ def _sift_segments(texts: DataFrame, window: int, crowded_at: int) -> DataFrame:
     (size,) = texts.agg(F.sum(F.octet_length("text"))).first()
     buckets = max(group_count(size, _BUCKET_BYTES), partition_count(texts))
     crowded = texts.sparkSession.sparkContext.broadcast(_crowded_anchors(texts, window, crowded_at))
+    deal = partial(_deal_segments, window, crowded, buckets)
     # A row carries all that one batch has for one bucket, which spares the JVM a row for every few dozen bytes of text.
-    parcels = map_batches(texts, partial(_deal_segments, window, crowded, buckets), "bucket long, segments binary, copies binary")
+    parcels = map_batches(texts, deal, "bucket long, segments binary, copies binary")
     return map_groups(parcels, ["bucket"], _sift_bucket, f"{_KEY}, start int, end int, anchor long")
 
 
 def _crowded_anchors(texts: DataFrame, window: int, crowded_at: int) -> HashSet:
-    """The anchors that a sample shows to have very many different segments. Cut finer or not, the result is the same."""
+    """The anchors that a sample shows to have very many different segments. They only shape the plan."""
 
     def variants(batch: pa.RecordBatch) -> Iterator[dict]:
         for segments in _segments_of(batch, window, HashSet(np.empty(0, np.uint64))):
@@ -142,8 +147,8 @@ def _sift_bucket(parcels: pa.Table) -> dict:
     firsts, more_copies = _combine_copies(segments.compress(is_repeated(segments["anchor"])))
     rivals = firsts.compress(is_repeated(firsts["anchor"]))
     spans = np.concatenate([rivals[list(_SPAN.names)].astype(_SPAN), copies, more_copies])
-    anchors = pa.array(rivals["anchor"].astype(np.int64))
-    return _span_columns(spans) | {"anchor": pa.concat_arrays([anchors, pa.nulls(len(spans) - len(rivals), pa.int64())])}
+    anchors = [pa.array(rivals["anchor"].astype(np.int64)), pa.nulls(len(spans) - len(rivals), pa.int64())]
+    return _span_columns(spans) | {"anchor": pa.concat_arrays(anchors)}
 
 
 def _combine_copies(segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -171,7 +176,8 @@ def _cut_pieces(batch: pa.RecordBatch) -> Iterator[dict]:
     rows = batch["places"].value_parent_indices().to_numpy()
     starts, ends = ((texts.offsets[rows] + places.field(name).to_numpy()).tolist() for name in ("start", "end"))
     pieces = [texts.data[start:end] for start, end in zip(starts, ends)]
-    yield {"key": batch["key"].take(rows), "group": places.field("group"), "start": places.field("start"), "bytes": pieces}
+    keys = batch["key"].take(rows)
+    yield {"key": keys, "group": places.field("group"), "start": places.field("start"), "bytes": pieces}
 
 
 def _transform_shard(pieces: pa.Table) -> dict:
@@ -182,8 +188,8 @@ def _transform_shard(pieces: pa.Table) -> dict:
 
 
 def _merge_shards(window: int, shards: pa.Table) -> dict:
-    merged = bwt.MergedTransforms([np.frombuffer(shard, bwt.SYMBOL) for shard in shards["transform"].to_pylist()], window)
-    opens_interval, strings, offsets = merged.repeated_intervals()
+    transforms = [np.frombuffer(shard, bwt.SYMBOL) for shard in shards["transform"].to_pylist()]
+    opens_interval, strings, offsets = bwt.MergedTransforms(transforms, window).repeated_intervals()
     places = np.frombuffer(b"".join(shards["places"].to_pylist()), _SPAN)
     documents, positions = _corpus_positions(places)
     positions = positions[strings] + offsets

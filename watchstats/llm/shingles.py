@@ -37,7 +37,7 @@ def parity_sketch(shingles: np.ndarray) -> np.ndarray:
 
 
 class GlobalOrders:
-    """Total orders of all shingles. Each has rare shingles first, by bands of frequency, and shuffles the bands its own way."""
+    """Total orders of all shingles. Each puts rare bands of frequency first, and shuffles every band its own way."""
 
     def __init__(self, frequent: np.ndarray, counts: np.ndarray, threshold: Fraction) -> None:
         order = np.argsort(frequent)

@@ -11,7 +11,8 @@ split AS MATERIALIZED (
     FROM texts
 ),
 item_windows AS MATERIALIZED (
-    SELECT id AS item_id, size, unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS wording
+    SELECT id AS item_id, size,
+           unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS wording
     FROM (SELECT id, words, least(len(words), 10) AS size FROM split WHERE is_item AND len(words) > 0)
 ),
 document_words AS (

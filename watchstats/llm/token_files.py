@@ -56,9 +56,8 @@ def write_token_files(
 
     # The last key lets even a mass of identical rows span several ranges.
     order = [F.asc_nulls_last("doc_id"), "text_hash", "origin"]
-    keyed = docs.select(
-        F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"), F.spark_partition_id().alias("origin")
-    )
+    tie_breakers = F.xxhash64("text").alias("text_hash"), F.spark_partition_id().alias("origin")
+    keyed = docs.select(F.col("doc_id").cast("long"), "text", *tie_breakers)
     in_order = keyed.repartitionByRange(partition_count(docs), *order).sortWithinPartitions(*order)
     files = materialize(in_order.select("doc_id", "text").mapInArrow(write, from_arrow_schema(_FILES)))
 

@@ -113,8 +113,9 @@ def _family_of(definition: dict) -> str | None:
 
     def steps(stage: str, members: str) -> list[tuple]:
         step = definition.get(stage)
+        parts = step.get(members, [step]) if step else []
         settings = ("type", "pattern", "content", "behavior", "invert", "add_prefix_space", "use_regex")
-        return [tuple(part[name] for name in settings if name in part) for part in step.get(members, [step])] if step else []
+        return [tuple(part[name] for name in settings if name in part) for part in parts]
 
     for token in definition.get("added_tokens", []):
         if re.search(r"[\s.,;:!?]|^\w*$", token["content"]) or token["lstrip"] or token["rstrip"]:
