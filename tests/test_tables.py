@@ -8,7 +8,7 @@ from tests.comparison import assert_same_rows
 from tests.failures import Stopped, stop_at_commit
 from watchstats.operators.skew import HotKeys
 from watchstats.operators.windows import KeyedRows
-from watchstats.scratch import materialize, scratch_path
+from watchstats.scratch import materialize, release, scratch_path
 from watchstats.sources import filesystem
 from watchstats.sources.tables import DELETED, KeyedTable, Table
 
@@ -100,6 +100,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared.removeprefix("file:") in path for path in files)
 
 
+def test_only_intermediate_results_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "mine"))
+    mine, stored = spark.read.parquet(str(tmp_path / "mine")), materialize(spark.range(3))
+    for result, remains in ((mine, True), (stored, False)):
+        release(result)
+        assert filesystem.exists(spark, result.inputFiles()[0]) == remains
+
+
 def test_a_cluster_without_a_shared_folder_is_refused_whatever_the_size_of_the_data():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

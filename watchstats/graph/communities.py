@@ -15,7 +15,7 @@ from watchstats.graph.components import connected_components
 from watchstats.graph.edges import both_ways, follow_labels, relabel
 from watchstats.operators.skew import HotKeys, salted_join
 from watchstats.operators.windows import KeyedRows
-from watchstats.scratch import materialize, materialize_with
+from watchstats.scratch import materialize, materialize_with, release
 
 # Only this share of the nodes may move in one sweep; if all did, neighbours would swap places forever.
 _MOVING_SHARE = 0.85
@@ -110,9 +110,10 @@ def _move_nodes(graph: _Graph, alone: _Grouping) -> _Grouping:
         trial = _Grouping.of(graph, _move_some(best, share, sweep) if sweep else _gather(graph, best.choices))
         gain = trial.modularity - best.modularity
         if gain > _ROUNDING or not share:
-            best = trial
+            best, trial = trial, best
         elif sweep:
             share = share / 2 if share * graph.nodes > 1 else 0
+        release(trial.choices)
         if best is not alone and (not share or gain < _STALLED_SHARE * (best.modularity - alone.modularity)):
             return best
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchstats.operators.skew import HotKeys, salted_join
-from watchstats.scratch import materialize, materialize_with
+from watchstats.scratch import materialize, materialize_with, release
 
 # Iterations that share one plan, and with it one shuffle of the edges.
 _STEPS_PER_PLAN = 6
@@ -37,6 +37,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     while True:
         # The base that keeps the total mass constant, which is what makes the iteration converge quickly.
         base = (total - damping * on_senders) / counts.nodes
+        start = masses
         for _ in range(_STEPS_PER_PLAN):
             before, masses = masses, iterate(masses, base)
         masses, (total, on_senders, moved) = materialize_with(
@@ -45,5 +46,6 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
             on_senders=F.zeroifnull(F.sum(F.when(F.col("sends"), F.col("mass")))),
             moved=F.max(F.abs(F.col("mass") - F.col("before"))),
         )
+        release(start)
         if moved <= base * tolerance / 2:
             return masses.select("node", (F.col("mass") / total).alias("score"))

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
@@ -11,6 +12,7 @@ from watchstats.sources import filesystem
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _run_folders: dict[tuple[str, str], str] = {}
+_stored_steps: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -32,7 +34,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "step")
     with settings_changed(spark, _FREE_SHUFFLE_FILES):
         rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(filesystem.literal_path(path))
+    stored = spark.read.schema(rows.schema).parquet(filesystem.literal_path(path))
+    _stored_steps[stored] = path
+    return stored
 
 
 def materialize_with(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, Row]:
@@ -41,6 +45,12 @@ def materialize_with(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, R
     return stored, stored.agg(*[total.alias(name) for name, total in totals.items()]).first()
 
 
+def release(stored: DataFrame) -> None:
+    """Free the files of a result of `materialize` that nothing will read again. Any other DataFrame is left alone."""
+    if path := _stored_steps.pop(stored, None):
+        filesystem.remove_temporary(stored.sparkSession, path)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder for intermediate results. Only a session on a single machine may leave it unset."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -80,6 +80,12 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+def remove_temporary(spark: SparkSession, path: str) -> None:
+    """Remove early something that this application wrote inside a folder from `create_temporary_folder`."""
+    fs, location = _resolve(spark, path)
+    fs.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
