@@ -19,7 +19,7 @@ NOTICES = {
 }
 
 
-def verdicts(text):
+def findings(text):
     return [(match.license, match.confirmed) for match in SCANNER.scan(text.encode())]
 
 
@@ -27,11 +27,11 @@ def verdicts(text):
 def test_every_template_is_told_from_its_relatives(around):
     for number, template in enumerate(TEMPLATES):
         comment = textwrap.indent(textwrap.fill(template.wording.upper(), 60), " * ")
-        assert verdicts(f"{prose(number, around)}\n/*{comment} */\n{prose(-1, around)}") == [(template.license, True)]
+        assert findings(f"{prose(number, around)}\n/*{comment} */\n{prose(-1, around)}") == [(template.license, True)]
 
 
 def test_several_notices_in_one_block_are_all_found():
-    assert verdicts("\n".join([*NOTICES, *NOTICES])) == [(name, True) for name in NOTICES.values()] * 2
+    assert findings("\n".join([*NOTICES, *NOTICES])) == [(name, True) for name in NOTICES.values()] * 2
 
 
 def test_small_changes_are_listed_and_confirmed():
@@ -44,16 +44,16 @@ def test_small_changes_are_listed_and_confirmed():
 def test_a_decisive_change_is_not_confirmed():
     (match,) = SCANNER.scan(MIT.replace("is hereby granted", "is hereby not granted").encode())
     assert (match.license, match.confirmed, match.added) == ("MIT", False, ["not"])
-    assert not any(confirmed for _, confirmed in verdicts("GNU General Public License, version 9"))
+    assert not any(confirmed for _, confirmed in findings("GNU General Public License, version 9"))
 
 
 def test_talk_about_licences_is_no_licence():
-    assert verdicts("My driving license expired, so I lost the rights to a car without permission or warranty.") == []
+    assert findings("My driving license expired, so I lost the rights to a car without permission or warranty.") == []
 
 
 def test_a_text_full_of_cues_is_searched_to_its_end():
     filler = " ".join(f"rights {word}" for word in prose(1, 995).split())
-    assert verdicts(f"{filler} {MIT} {filler} {filler} {MIT}") == [("MIT", True)] * 2
+    assert findings(f"{filler} {MIT} {filler} {filler} {MIT}") == [("MIT", True)] * 2
 
 
 def test_own_templates_and_odd_rows(spark):

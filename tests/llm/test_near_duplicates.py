@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import assert_passes_through, frame, odd_docs, prose, read_docs
-from watchstats.llm import queries
+from watchstats.llm import near_duplicates, queries
 from watchstats.llm.arrays import mix
 from watchstats.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from watchstats.llm.shingles import GlobalOrders, parity_sketch
@@ -83,6 +83,14 @@ def test_groups_equal_brute_force(spark):
     assert_same_rows(find_near_duplicates(frame(spark, DOCS), tile_nodes=16), expected)
 
 
+def test_the_sweep_alone_finds_every_link(spark, monkeypatch):
+    def no_pairs(join, postings):
+        return postings.selectExpr("key AS src", "key AS dst").limit(0)
+
+    monkeypatch.setattr(near_duplicates._SelfJoin, "_pairs_with_leaders", no_pairs)
+    assert_same_rows(find_near_duplicates(frame(spark, DOCS), tile_nodes=16), brute_force(DOCS))
+
+
 def test_other_settings_on_hot_keys(spark, configure):
     configure({"spark.watchstats.hotKeyRows": 100})
     found = find_near_duplicates(frame(spark, DOCS), shingle_words=2, threshold=0.9, orders=1)

@@ -42,7 +42,7 @@ from watchstats.llm.documents import (
 from watchstats.llm.shingles import MIN_SKETCH_WORDS, GlobalOrders, parity_sketch, shingle_sets
 from watchstats.llm.texts import Texts
 from watchstats.operators.skew import lookup_join, salted_join, spread_out
-from watchstats.scratch import materialize
+from watchstats.scratch import materialize, release
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -51,6 +51,10 @@ TILE_NODES = 512
 
 _MAX_FREQUENT_SHINGLES = 2**19
 _COUNTING_BYTES = 2**24
+_TILE = ["token", "meeting", "a_part", "b_part"]
+
+# Which holders of a token take one side of a meeting, and the column that says how many do at most.
+_Party = tuple[Column, str]
 
 
 def find_near_duplicates(
@@ -147,35 +151,55 @@ class _SelfJoin:
         return tried.groupBy(F.col("key").alias("src")).agg(best.alias("dst"))
 
     def _pairs_across_groups(self, postings: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
-        """Every pair from two groups that may link. The nodes of a token's largest group never meet each other."""
+        """Every pair from two groups that may link.
+
+        The nodes of a token's largest group never meet each other. Neither do two that hold the token *late*, too late
+        to link with a set of their own size, so a mass of texts that only share boilerplate costs no pairs.
+        """
+        is_early = self._is_enough(F.col("n_shingles") - F.col("position"), 2 * F.col("n_shingles"))
         grouped = postings.join(components, "key", "left")
         grouped = materialize(grouped.withColumn("component", F.coalesce("component", "key")))
-        sizes = grouped.groupBy("token", "component").count()
+        sizes = grouped.groupBy("token", "component").agg(F.count("*").alias("n"), F.count_if(is_early).alias("early"))
+        largest = F.max(F.struct("n", "early", "component"))
         mixed = sizes.groupBy("token").agg(
-            F.max(F.struct("count", "component"))["component"].alias("largest"),
-            (F.sum("count") - F.max("count")).alias("outsiders"),
+            largest["component"].alias("largest"),
+            largest["early"].alias("early_insiders"),
+            (F.sum("early") - largest["early"]).alias("early_outsiders"),
+            (F.sum("n") - largest["n"]).alias("outsiders"),
         )
-        contested = salted_join(grouped, mixed.where("outsiders > 0"), ["token"], spread_by=["key"])
+        mixed = mixed.where("outsiders > 0 AND early_insiders + early_outsiders > 0")
         sketches = nodes.select("key", _folded(F.col("sketch"), F.lit(MIN_SKETCH_WORDS)).alias("sketch"))
-        contested = materialize(contested.join(sketches, "key"))
-
-        def tiles(count: str) -> Column:
-            return F.ceil(F.col(count) / self._tile_nodes)
-
-        def side(rows: DataFrame, name: str, own: str, other: str) -> DataFrame:
-            member = F.struct("key", "component", "position", "n_shingles", "sketch").alias(name)
-            placed = F.pmod(F.xxhash64("key"), tiles(own)).alias(f"{own}_tile")
-            repeated = F.explode(F.sequence(F.lit(0), tiles(other) - 1)).alias(f"{other}_tile")
-            return spread_out(rows.select("token", member, placed, repeated), *tile)
-
-        tile = ["token", "outsiders_tile", "holders_tile"]
-        outsiders = side(contested.where("component != largest"), "a", "outsiders", "holders")
+        contested = materialize(salted_join(grouped, mixed, ["token"], spread_by=["key"]).join(sketches, "key"))
+
+        # Early outsiders meet every holder. Late outsiders have met the early ones that way, and meet early insiders.
+        is_outsider = F.col("component") != F.col("largest")
+        meetings = [
+            ((is_outsider & is_early, "early_outsiders"), (F.lit(True), "holders")),
+            ((is_outsider & ~is_early, "outsiders"), (~is_outsider & is_early, "early_insiders")),
+        ]
+        a, b = (self._in_tiles(contested, meetings, side).toDF(*_TILE, name) for side, name in enumerate("ab"))
         apart = " + ".join(f"bit_count(a.sketch[{word}] ^ b.sketch[{word}])" for word in range(MIN_SKETCH_WORDS))
         close = self._is_close(F.expr(apart), F.expr("a.n_shingles + b.n_shingles"))
-        pairs = outsiders.join(side(contested, "b", "holders", "outsiders"), tile)
+        pairs = spread_out(a, *_TILE).join(spread_out(b, *_TILE), _TILE)
         pairs = pairs.where(self._has_room() & (F.col("a.component") != F.col("b.component")) & close)
         return pairs.select(F.col("a.key").alias("src"), F.col("b.key").alias("dst"))
 
+    def _in_tiles(self, postings: DataFrame, meetings: list[tuple[_Party, _Party]], side: int) -> DataFrame:
+        """One side of each meeting, in parts of bounded size that are repeated for each part of the other side."""
+
+        def seat(number: int, parties: tuple[_Party, _Party]) -> Column:
+            (takes_part, own), (_, other) = parties[side], parties[1 - side]
+            parts, other_parts = (F.ceil(F.col(count) / self._tile_nodes) for count in (own, other))
+            place = F.lit(number).alias("meeting"), F.pmod(F.xxhash64("key"), parts).alias("part")
+            return F.when(takes_part & (other_parts > 0), F.struct(*place, other_parts.alias("other_parts")))
+
+        seats = F.array(*[seat(number, parties) for number, parties in enumerate(meetings)])
+        seated = postings.select("*", F.inline(seats)).where("meeting IS NOT NULL")
+        repeated = seated.withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("other_parts") - 1)))
+        member = F.struct("key", "component", "position", "n_shingles", "sketch")
+        parts = ("other_part", "part") if side else ("part", "other_part")
+        return repeated.select("token", "meeting", *parts, member)
+
     def _verify(self, candidates: DataFrame, nodes: DataFrame) -> DataFrame:
         """The candidates with close sketches that share a token under every further order, and then prove similar."""
         pairs = candidates.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
@@ -201,7 +225,9 @@ class _SelfJoin:
         pairs = materialize(_with_ends(pairs, sets, "prefixes").where(all_orders_agree).select("src", "dst"))
         overlap = F.size(F.array_intersect("src_shingles", "dst_shingles"))
         similar = self._is_enough(overlap, F.size("src_shingles") + F.size("dst_shingles"))
-        return materialize(_with_ends(pairs, sets, "shingles").where(similar).select("src", "dst"))
+        links = materialize(_with_ends(pairs, sets, "shingles").where(similar).select("src", "dst"))
+        release(sets)
+        return links
 
     def _has_room(self) -> Column:
         """Whether enough shingles follow a token for it to be the first that two similar sets `a` and `b` share."""
