@@ -23,6 +23,8 @@ CHUNK_BYTES = 2**18
 MAX_LOOKUP_BYTES = 16 * 2**20
 NULL_ID = 2**63 - 1
 
+_TEXT_TYPES = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
+
 
 def document_key() -> Column:
     """What tells documents apart and orders them, even where ids are null or repeated."""
@@ -46,7 +48,7 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
 def text_function(
     compute: Callable[..., object], returns: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Callable[..., Column]:
-    """An Arrow UDF that calls `compute` on chunks of rows, sized by the texts in its first argument.
+    """An Arrow UDF that calls `compute` on chunks of rows, sized by the texts among its arguments.
 
     `compute` gets one Arrow array per argument. It returns a value for each row or, for a struct, a dict of columns.
     """
@@ -61,10 +63,9 @@ def text_function(
         return pa.array(values, arrow_type)
 
     def over_chunks(*columns: pa.Array) -> pa.Array:
-        parts = [
-            as_array(compute(*[column[rows] for column in columns]))
-            for rows in chunks(byte_lengths(columns[0]), chunk_bytes)
-        ]
+        texts = [column for column in columns if column.type in _TEXT_TYPES]
+        sizes = sum(map(byte_lengths, texts), np.zeros(len(columns[0]), np.int64))
+        parts = [as_array(compute(*[column[rows] for column in columns])) for rows in chunks(sizes, chunk_bytes)]
         return pa.concat_arrays(parts or [as_array([])])
 
     # The result is deterministic. The mark only stops Spark from copying the call into each filter on that result.

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchstats.llm.arrays import offsets_of
-from watchstats.llm.documents import text_function, with_fields
+from watchstats.llm.documents import CHUNK_BYTES, text_function, with_fields
 from watchstats.llm.texts import Texts
 
 # The three largest primes below 2**32, each with an arbitrary base.
@@ -74,7 +74,7 @@ def with_fingerprints(docs: DataFrame, compare: Mapping[str, Column | str] | Non
     fields = ["fingerprint string"]
     for name in others:
         fields.append(f"`{name}_fingerprint` string, `{name}_prefix` long, `{name}_suffix` long, `near_{name}` double")
-    fingerprint = text_function(partial(_fingerprints, list(others)), ", ".join(fields))
+    fingerprint = text_function(partial(_fingerprints, list(others)), ", ".join(fields), CHUNK_BYTES * len(fields))
     return with_fields(docs, fingerprint("text", *others.values()))
 
 
