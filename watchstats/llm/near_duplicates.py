@@ -267,18 +267,17 @@ def _components(links: DataFrame) -> DataFrame:
     return materialize(connected_components(ends, links).select(F.col("node").alias("key"), "component"))
 
 
-def _count_recurring(shingle_words: int, batch: pa.RecordBatch) -> Iterator[dict]:
+def _count_recurring(words: int, batch: pa.RecordBatch) -> Iterator[dict]:
     """The shingles that several different sets of one stretch of documents hold, which frequent shingles mostly are."""
-    for stretch in chunks(byte_lengths(batch["text"]), _COUNTING_BYTES):
-        texts = batch["text"][stretch]
-        sets = {
-            xxhash.xxh3_128_digest(shingles): shingles
-            for rows in chunks(byte_lengths(texts))
-            for shingles in shingle_sets(Texts.of(texts[rows]), shingle_words)
-        }
-        shingles = np.sort(np.concatenate(list(sets.values())))
+
+    def count(texts: pa.Array) -> dict:
+        sets = (found for rows in chunks(byte_lengths(texts)) for found in shingle_sets(Texts.of(texts[rows]), words))
+        shingles = np.concatenate(list({xxhash.xxh3_128_digest(found): found for found in sets}.values()))
+        shingles.sort()
         recurring, repeats = np.unique(shingles[1:][shingles[1:] == shingles[:-1]], return_counts=True)
-        yield {"shingle": recurring.view(np.int64), "sets": repeats + 1}
+        return {"shingle": recurring.view(np.int64), "sets": repeats + 1}
+
+    return (count(batch["text"][stretch]) for stretch in chunks(byte_lengths(batch["text"]), _COUNTING_BYTES))
 
 
 def _describe_sets(shingle_words: int, orders: Broadcast, texts: pa.Array) -> dict:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from watchstats.llm.bin_evolution import Island
 from watchstats.llm.documents import group_count, map_groups, text_function, unused_name
 from watchstats.llm.texts import Texts
-from watchstats.llm.tokenization import ID_TYPE, TOKENIZER_CHUNK_BYTES, broadcast_tokenizer, encoder_of
+from watchstats.llm.tokenization import ID_TYPE, TOKENIZER_CHUNK_BYTES, broadcast_encoder
 from watchstats.scratch import materialize_with
 
 SEQUENCE_TOKENS = 2048
@@ -53,7 +53,7 @@ def pack_documents(
     document, `length`, the `ids_crc32` of its ids as little-endian 32-bit integers, those `ids` if asked for,
     `sequence_id` and its `offset` there. A null or empty text is one piece of `end_id`; repeated rows are each packed.
     """
-    split = partial(_split, broadcast_tokenizer(docs.sparkSession, tokenizer_path), end_id, capacity, with_ids)
+    split = partial(_split, broadcast_encoder(docs.sparkSession, tokenizer_path), end_id, capacity, with_ids)
     piece = "struct<piece:int, start:long, length:long, ids_crc32:long, ids:binary>"
     pieces = docs.select("doc_id", text_function(split, f"array<{piece}>", TOKENIZER_CHUNK_BYTES)("text").alias("all"))
     pieces = pieces.select("doc_id", F.inline("all"))
@@ -108,7 +108,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _split(tokenizer: Broadcast, end_id: int, capacity: int, with_ids: bool, texts: pa.Array) -> list[list[tuple]]:
+def _split(encoder: Broadcast, end_id: int, capacity: int, with_ids: bool, texts: pa.Array) -> list[list[tuple]]:
     def pieces_of(ids: bytes) -> list[tuple]:
         step = capacity * ID_TYPE.itemsize
         parts = (ids[start : start + step] for start in range(0, len(ids), step))
@@ -117,7 +117,7 @@ def _split(tokenizer: Broadcast, end_id: int, capacity: int, with_ids: bool, tex
             for number, part in enumerate(parts)
         ]
 
-    return [pieces_of(ids) for ids in encoder_of(tokenizer.value).encode(Texts.of(texts), end_id)]
+    return [pieces_of(ids) for ids in encoder.value.encode(Texts.of(texts), end_id)]
 
 
 def _run_epoch(capacity: int, search: Search, epoch: int, rows: pa.Table) -> dict:

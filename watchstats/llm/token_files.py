@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from watchstats.llm.documents import byte_lengths, chunks, map_batches, partition_count
 from watchstats.llm.seekable import FrameReader, FrameWriter
 from watchstats.llm.texts import Texts
-from watchstats.llm.tokenization import ID_TYPE, TOKENIZER_CHUNK_BYTES, broadcast_tokenizer, encoder_of
+from watchstats.llm.tokenization import ID_TYPE, TOKENIZER_CHUNK_BYTES, broadcast_encoder
 from watchstats.scratch import materialize
 from watchstats.shipping import ship_package
 from watchstats.sources import filesystem
@@ -52,7 +52,7 @@ def write_token_files(
     if filesystem.exists(spark, f"{path}/manifest"):
         raise FileExistsError(f"{path} already holds token files.")
     ship_package(spark)
-    write = partial(_write_partition, path, broadcast_tokenizer(spark, tokenizer_path), end_id, tokens_per_file)
+    write = partial(_write_partition, path, broadcast_encoder(spark, tokenizer_path), end_id, tokens_per_file)
 
     # The last key lets even a mass of identical rows span several ranges.
     order = [F.asc_nulls_last("doc_id"), "text_hash", "origin"]
@@ -83,11 +83,11 @@ def read_token_files(
 
 
 def _write_partition(
-    path: str, tokenizer: Broadcast, end_id: int, tokens_per_file: int, batches: Iterator[pa.RecordBatch]
+    path: str, encoder: Broadcast, end_id: int, tokens_per_file: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     store, folder = _data_folder(path)
     store.create_dir(folder)
-    documents = _encode(batches, tokenizer, end_id)
+    documents = _encode(batches, encoder, end_id)
     for number, first in enumerate(documents):
         name = f"{TaskContext.get().partitionId():08d}-{number:06d}-{uuid.uuid4().hex}.zst"
         file = {"file": name, "first_doc_id": first[0], "last_doc_id": None, "n_docs": 0, "n_tokens": 0}
@@ -105,10 +105,10 @@ def _write_partition(
         yield pa.RecordBatch.from_pylist([file], _FILES)
 
 
-def _encode(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, end_id: int) -> Iterator[tuple[int | None, bytes]]:
+def _encode(batches: Iterator[pa.RecordBatch], encoder: Broadcast, end_id: int) -> Iterator[tuple[int | None, bytes]]:
     for batch in batches:
         for rows in chunks(byte_lengths(batch["text"]), TOKENIZER_CHUNK_BYTES):
-            ids = encoder_of(tokenizer.value).encode(Texts.of(batch["text"][rows]), end_id)
+            ids = encoder.value.encode(Texts.of(batch["text"][rows]), end_id)
             yield from zip(batch["doc_id"][rows].to_pylist(), ids)
 
 

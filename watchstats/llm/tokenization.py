@@ -4,7 +4,6 @@ import json
 import os
 import re
 from array import array
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -42,9 +41,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Read a tokenizer's JSON file here and send it to the executors, for `encoder_of`."""
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+def broadcast_encoder(spark: SparkSession, path: str) -> Broadcast:
+    """Read a tokenizer's JSON file here and send its `Encoder` to the executors.
+
+    A Python worker keeps a broadcast value for as long as its tasks use it. So the encoder's words carry over from task
+    to task, and their memory is freed when the worker turns to other work.
+    """
+    return spark.sparkContext.broadcast(Encoder(Path(path).read_text(encoding="utf-8")))
 
 
 class Encoder:
@@ -55,6 +58,7 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
+        self._definition = definition
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -62,6 +66,9 @@ class Encoder:
         self._family = _family_of(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
 
+    def __reduce__(self) -> tuple:
+        return Encoder, (self._definition,)
+
     def encode(self, texts: Texts, end_id: int) -> list[bytes]:
         """The ids of each text, followed by `end_id`, as the bytes of `ID_TYPE` integers."""
         is_cut = np.zeros(len(texts.data) + 1, bool)
@@ -94,12 +101,6 @@ class Encoder:
         return packed
 
 
-@lru_cache(maxsize=1)
-def encoder_of(definition: str) -> Encoder:
-    """The encoder of this Python worker, which keeps its words from task to task."""
-    return Encoder(definition)
-
-
 def _word_ends(data: bytes) -> np.ndarray:
     """The positions of punctuation after an ASCII letter, and of blanks after anything that is surely not blank."""
     values, kinds = np.frombuffer(data, np.uint8), np.frombuffer(data.translate(_BYTE_KINDS), np.uint8)
