@@ -18,15 +18,22 @@ item_windows AS MATERIALIZED (
 document_words AS (
     SELECT id AS doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split WHERE NOT is_item
 ),
-document_windows AS (
-    SELECT doc_id, place,
-           list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
-    FROM document_words
+document_windows AS MATERIALIZED (
+    SELECT doc_id, place, word,
+           concat_ws(' ', word, lead(word, 1) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w, lead(word, 4) OVER w,
+                     lead(word, 5) OVER w, lead(word, 6) OVER w, lead(word, 7) OVER w, lead(word, 8) OVER w,
+                     lead(word, 9) OVER w) AS ahead
+    FROM document_words WINDOW w AS (PARTITION BY doc_id ORDER BY place)
+),
+occurrences AS (
+    SELECT doc_id, item_id, place, size FROM document_windows JOIN item_windows ON size = 10 AND ahead = wording
+    UNION ALL
+    SELECT doc_id, item_id, place, size
+    FROM document_windows JOIN item_windows
+        ON size < 10 AND word = split_part(wording, ' ', 1) AND starts_with(ahead || ' ', wording || ' ')
 ),
 hits AS (
-    SELECT doc_id, item_id, unnest(range(place, place + item_windows.size)) AS place
-    FROM document_windows, (SELECT DISTINCT size FROM item_windows) AS sizes, item_windows
-    WHERE item_windows.size = sizes.size AND wording = array_to_string(ahead[:sizes.size], ' ')
+    SELECT doc_id, item_id, unnest(range(place, place + size)) AS place FROM occurrences
 ),
 found AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
