@@ -13,6 +13,7 @@ from tests.comparison import assert_same_rows
 from tests.odd_data import odd_log_files
 from watchstats.reports.landing import day_coverage, header_drift
 from watchstats.schema import EVENT_FIELDS, LOG_HEADER
+from watchstats.scratch import materialize
 from watchstats.sources import event_logs
 from watchstats.sources.datasets import log_lines
 from watchstats.sources.event_logs import HeaderMismatchError, read_event_logs
@@ -119,6 +120,12 @@ def test_only_the_first_of_equal_lines_is_the_header_in_every_file_of_a_task(spa
     assert viewers(spark, tmp_path) == ["userid"] * (1 + 2 + 3 + 4)
 
 
+def test_a_filter_that_the_header_fails_does_not_cost_the_first_event(spark, tmp_path):
+    write_log(tmp_path, "20230101", "events_a.csv", [event("ann"), event("ann")])
+    anns = read_event_logs(spark, str(tmp_path)).where("userid = 'ann'").select("userid")
+    assert anns.count() == materialize(anns).count() == 2
+
+
 def test_listing_makes_no_call_to_the_jvm_per_file(spark, tmp_path):
     for number in range(1000):
         write_file(tmp_path, "temp_20230101_00001", f"events_{number}.csv", "")
