@@ -178,6 +178,14 @@ def test_log_files_are_ingested_once_each_across_restarts(spark, tmp_path):
     assert run() == [(1, "events_a b.csv", "bob"), (1, "events_a b.csv", "bob"), (2, "events_a b.csv", "ann")]
 
 
+def test_names_that_look_like_patterns_are_ingested_once(spark, tmp_path):
+    for name in ("[a]", "{b}", "c"):
+        write_log(tmp_path, "20230101", f"events_{name}.csv", [event(name)])
+    plays = IngestedPlays(spark, str(tmp_path / "table"))
+    plays.start(str(tmp_path)).awaitTermination()
+    assert_same_rows(plays.read().select("user_id"), [("[a]",), ("{b}",), ("c",)])
+
+
 def test_a_running_ingest_picks_up_a_day_folder_that_appears_later(spark, tmp_path):
     write_log(tmp_path, "20230101", "events_a.csv", [event("ann")])
     plays = IngestedPlays(spark, str(tmp_path / "table"))

@@ -52,6 +52,8 @@ def read_log_files(spark: SparkSession, paths: Sequence[str], *, align_by_name:
     and nothing is trimmed. Without `align_by_name`, any header but the standard one raises `HeaderMismatchError`.
     """
     ship_package(spark)
+    # A file stream repeats the files of a batch in which some name looks like a glob pattern.
+    paths = sorted(set(paths))
     layouts = other_layouts(spark, paths)
     if layouts and not align_by_name:
         path, header = min((min(files), header) for header, files in layouts.items())
