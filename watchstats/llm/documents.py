@@ -20,12 +20,25 @@ from watchstats.shipping import ship_package
 
 # Arrays made from this much text stay in the processor's cache.
 CHUNK_BYTES = 2**18
+BATCH_BYTES = 6 * 2**20
 MAX_LOOKUP_BYTES = 16 * 2**20
 NULL_ID = 2**63 - 1
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _TEXT_TYPES = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Get a session ready to send texts to Python.
+
+    Unless the caller has chosen a size, Arrow batches are cut to `BATCH_BYTES`. A task holds several copies of a batch
+    outside the JVM's heap, which at Spark's default of 64 MB takes more than an executor's usual memory overhead.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def document_key() -> Column:
     """What tells documents apart and orders them, even where ids are null or repeated."""
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID))
@@ -52,7 +65,7 @@ def text_function(
 
     `compute` gets one Arrow array per argument. It returns a value for each row or, for a struct, a dict of columns.
     """
-    ship_package(SparkSession.active())
+    prepare_session(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
@@ -74,7 +87,7 @@ def text_function(
 
 def map_batches(rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[dict]], schema: str) -> DataFrame:
     """Turn each Arrow batch into any number of batches, which `compute` yields as dicts of columns."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     arrow_schema = _arrow_schema(schema)
 
     def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +103,7 @@ def map_groups(rows: DataFrame, keys: list[str], compute: Callable[[pa.Table], d
 
     The groups are dealt over all shuffle partitions, since their cost is in computing rather than in their bytes.
     """
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     arrow_schema = _arrow_schema(schema)
 
     def over_group(group: pa.Table) -> pa.Table:

@@ -22,12 +22,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from watchstats.llm.documents import byte_lengths, chunks, map_batches, partition_count
+from watchstats.llm.documents import byte_lengths, chunks, map_batches, partition_count, prepare_session
 from watchstats.llm.seekable import FrameReader, FrameWriter
 from watchstats.llm.texts import Texts
 from watchstats.llm.tokenization import ID_TYPE, TOKENIZER_CHUNK_BYTES, broadcast_encoder
 from watchstats.scratch import materialize
-from watchstats.shipping import ship_package
 from watchstats.sources import filesystem
 
 TOKENS_PER_FILE = 2**28
@@ -51,7 +50,7 @@ def write_token_files(
     path = filesystem.qualified(spark, path)
     if filesystem.exists(spark, f"{path}/manifest"):
         raise FileExistsError(f"{path} already holds token files.")
-    ship_package(spark)
+    prepare_session(spark)
     write = partial(_write_partition, path, broadcast_encoder(spark, tokenizer_path), end_id, tokens_per_file)
 
     # The last key lets even a mass of identical rows span several ranges.

@@ -18,7 +18,7 @@ ID_TYPE = np.dtype("<u4")
 # Larger chunks have fewer distinct words for their size.
 TOKENIZER_CHUNK_BYTES = 2**21
 
-_MAX_REMEMBERED_WORDS = 1_200_000
+_MAX_REMEMBERED_WORDS = 600_000
 _MAX_REMEMBERED_BYTES = 64
 
 # The split pattern of word-level BPE vocabularies.
@@ -80,7 +80,9 @@ class Encoder:
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
 
         if len(self._known) > _MAX_REMEMBERED_WORDS:
-            self._known.clear()
+            # Frequent words turn up early, so the latest are the ones to forget.
+            while len(self._known) > 0.75 * _MAX_REMEMBERED_WORDS:
+                self._known.popitem()
         recall = self._known.get
         word_ids = [recall(word) or self._learn(word) for word in words.dictionary.to_numpy(zero_copy_only=False)]
         ids = Texts.of(pa.array(word_ids, pa.large_binary()).take(words.indices))
