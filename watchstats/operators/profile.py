@@ -5,6 +5,7 @@ to the plays first, so plays are combined before they are shuffled, and are shuf
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -111,11 +112,11 @@ def mergeable_profile(plays: DataFrame, within: Sequence[str] = ()) -> DataFrame
     )
 
 
-def merge_profiles(parts: DataFrame) -> DataFrame:
+def merge_profiles(*parts: DataFrame) -> DataFrame:
     """The `mergeable_profile` of several sets of plays together, from the rows of theirs, in any order."""
     return _with_language_and_hour(
         per_pair(
-            parts,
+            reduce(DataFrame.unionByName, parts),
             F.min("top_play").alias("top_play"),
             F.sum("mou").alias("mou"),
             F.sum("streams").alias("streams"),
