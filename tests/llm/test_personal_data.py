@@ -83,7 +83,8 @@ def test_the_threshold_is_the_disclosed_share_of_information(spark, margin, hidd
     docs = [(1, "é Jo Doe, violinist"), (2, "violinist jo doe"), (3, "Jo Doe"), (4, "violinist Jo Doeman"), *FILLER]
     with_entity, with_term, with_both = (count / len(docs) for count in (3, 3, 2))
     disclosure = math.log(with_both / (with_entity * with_term)) / -math.log(with_entity)
-    found = find_personal_data(frame(spark, docs), Policy(names=("Jo Doe",), term_threshold=disclosure + margin))
+    policy = Policy(names=("Jo Doe",), term_threshold=disclosure + margin, min_support=2)
+    found = find_personal_data(frame(spark, docs), policy)
     spans = {row.doc_id: list(map(tuple, row.spans)) for row in found.collect()}
     assert spans[1] == [("name", 2, 8)] + [("removed", 10, 19)] * hidden
     assert spans[4] == []
