@@ -8,7 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import read_docs
+from tests.llm.corpus import prose, read_docs
+from watchstats.llm import tokenization
 from watchstats.llm.texts import Texts
 from watchstats.llm.tokenization import ID_TYPE, Encoder, tokenizer_file
 
@@ -43,5 +44,13 @@ def test_on_sample_documents(name, data_root):
     assert_same_ids(*encoders(name), [text for _, text in read_docs(data_root / "sf0.001")])
 
 
+def test_a_tiny_cache_that_overflows_and_collides_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokenization, "_CACHE_BYTES", 1000)
+    monkeypatch.setattr(tokenization, "_CACHE_SLOTS", 64)
+    encoder, library = encoders.__wrapped__(VOCABULARIES[0])
+    for seed in range(30):
+        assert_same_ids(encoder, library, [prose(seed, 100, vocabulary=300)])
+
+
 def test_an_unfamiliar_tokenizer_gets_whole_texts():
     assert_same_ids(*encoders(VOCABULARIES[0], prefix_space=True), ["One, two.\nThree", ""])

@@ -4,22 +4,26 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Callable
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from watchstats.llm.texts import Texts
+from watchstats.llm.texts import Texts, hash_spans
 
 ID_TYPE = np.dtype("<u4")
 # Larger chunks have fewer distinct words for their size.
-TOKENIZER_CHUNK_BYTES = 2**21
+TOKENIZER_CHUNK_BYTES = 2**20
 
-_MAX_REMEMBERED_WORDS = 600_000
-_MAX_REMEMBERED_BYTES = 64
+_CACHE_BYTES = 24 * 2**20
+_CACHE_SLOTS = 2**21
+_MAX_CACHED_WORD_BYTES = 64
 
 # The split pattern of word-level BPE vocabularies.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -51,7 +55,7 @@ def broadcast_encoder(spark: SparkSession, path: str) -> Broadcast:
 
 
 class Encoder:
-    """Encodes texts without adding special tokens.
+    """Encodes texts without adding special tokens. Nothing is built until it is first used, on an executor.
 
     The usual byte-level and word-level BPE tokenizers treat what lies before and after the end of a word independently.
     For them, texts are cut there and the ids of the words are remembered. Any other tokenizer is given whole texts.
@@ -59,15 +63,21 @@ class Encoder:
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._model = self._tokenizer.model
-        self._family = _family_of(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
 
-    def __reduce__(self) -> tuple:
-        return Encoder, (self._definition,)
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _family(self) -> str | None:
+        return _family_of(json.loads(self._definition))
+
+    @cached_property
+    def _cache(self) -> "_WordCache":
+        return _WordCache()
 
     def encode(self, texts: Texts, end_id: int) -> list[bytes]:
         """The ids of each text, followed by `end_id`, as the bytes of `ID_TYPE` integers."""
@@ -78,29 +88,54 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(texts.data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-
-        if len(self._known) > _MAX_REMEMBERED_WORDS:
-            # Frequent words turn up early, so the latest are the ones to forget.
-            while len(self._known) > 0.75 * _MAX_REMEMBERED_WORDS:
-                self._known.popitem()
-        recall = self._known.get
-        word_ids = [recall(word) or self._learn(word) for word in words.dictionary.to_numpy(zero_copy_only=False)]
-        ids = Texts.of(pa.array(word_ids, pa.large_binary()).take(words.indices))
+        ids = Texts.of(self._cache.ids_of(words.dictionary, self._encode_word).take(words.indices))
         end = np.array(end_id, ID_TYPE).tobytes()
         return [body + end for body in Texts(ids.data, ids.offsets[np.searchsorted(cuts, texts.offsets)])]
 
-    def _learn(self, word: bytes) -> bytes:
+    def _encode_word(self, word: bytes) -> bytes:
         text = word.decode(errors="replace")
         if self._family and _PLAIN_WORD.fullmatch(text):
             # Such a word needs no splitting, which takes the library longer than merging its bytes does.
             plain = text.lstrip().lower().encode() if self._family == "word-level" else word
-            ids = [token.id for token in self._model.tokenize(plain.decode("latin-1").translate(_BYTE_SPELLING))]
+            spelled = plain.decode("latin-1").translate(_BYTE_SPELLING)
+            ids = [token.id for token in self._tokenizer.model.tokenize(spelled)]
         else:
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        packed = array("I", ids).tobytes()
-        if len(word) <= _MAX_REMEMBERED_BYTES:
-            self._known[word] = packed
-        return packed
+        return array("I", ids).tobytes()
+
+
+class _WordCache:
+    """Words and their ids in Arrow arrays, which take a quarter of the memory of a dict.
+
+    A word's hash names one slot, which holds the entry of the first word that came there, or 0. Entry 0 is the empty
+    word, which never occurs. Frequent words turn up early, so a full cache forgets its latest entries.
+    """
+
+    def __init__(self) -> None:
+        self._words = self._ids = pa.array([b""], pa.large_binary())
+        self._slots = np.zeros(_CACHE_SLOTS, np.int32)
+
+    def ids_of(self, words: pa.Array, encode: Callable[[bytes], bytes]) -> pa.Array:
+        """The ids of distinct words. Those that are not known yet come from `encode`."""
+        spelled = Texts.of(words)
+        slots = hash_spans(spelled.data, spelled.offsets[:-1], spelled.offsets[1:]) % len(self._slots)
+        entries = self._slots[slots]
+        is_new = pc.not_equal(self._words.take(entries), words)
+        new_words = words.filter(is_new)
+        new_ids = pa.array(map(encode, new_words.to_numpy(zero_copy_only=False)), pa.large_binary())
+        ids = pc.replace_with_mask(self._ids.take(entries), is_new, new_ids)
+
+        fitting = np.flatnonzero((entries == 0) & (np.diff(spelled.offsets) <= _MAX_CACHED_WORD_BYTES))
+        kept = len(self._words)
+        if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            kept -= kept // 4
+            self._slots[self._slots >= kept] = 0
+        self._slots[slots[fitting]] = kept + np.arange(len(fitting))
+        self._words = pa.concat_arrays([self._words[:kept], words.take(fitting)])
+        self._ids = pa.concat_arrays([self._ids[:kept], ids.take(fitting)])
+        # Arrow's allocator would otherwise hold on to several outgrown copies.
+        pa.default_memory_pool().release_unused()
+        return ids
 
 
 def _word_ends(data: bytes) -> np.ndarray:
