@@ -34,6 +34,14 @@ def test_several_notices_in_one_block_are_all_found():
     assert findings("\n".join([*NOTICES, *NOTICES])) == [(name, True) for name in NOTICES.values()] * 2
 
 
+@pytest.mark.parametrize("notice, name", NOTICES.items())
+@pytest.mark.parametrize("tagged", ["Apache-2.0", "GPL-2.0"])
+def test_a_notice_beside_an_spdx_line_is_found_at_every_alignment(notice, name, tagged):
+    for before in range(16):
+        text = f"{prose(1, before)} {notice} SPDX-License-Identifier: {tagged} {prose(2, 20)}"
+        assert findings(text) == [(name, True), (tagged, True)]
+
+
 def test_small_changes_are_listed_and_confirmed():
     text = "é😀 " + MIT.replace("THE AUTHORS", "EXAMPLE LTD").replace('"', "“")
     (match,) = SCANNER.scan(text.encode())

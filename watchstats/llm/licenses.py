@@ -26,7 +26,6 @@ MIN_SIMILARITY = 0.9
 # Typographic quotes and dashes separate words too.
 _ASCII_WORDS = BETWEEN_PUNCTUATION[:128] + b" " * 128
 _LEVEL = 3
-_WINNERS = 8
 # A winner saves at least this share of what it saves on its own wording.
 _MIN_SAVING = 0.25
 # With a lower similarity a passage is other text, not an altered wording.
@@ -123,7 +122,7 @@ class Scanner:
         alone = len(self._plain.compress(block))
         savings = [(alone - dictionary.size_of(block), dictionary) for dictionary in dictionaries]
         ranked = sorted(savings, key=lambda entry: -entry[0])
-        return [(saving, dictionary) for saving, dictionary in ranked if saving >= dictionary.min_saving][:_WINNERS]
+        return [(saving, dictionary) for saving, dictionary in ranked if saving >= dictionary.min_saving]
 
     def _compare(self, dictionary: "_Dictionary", block: list[str], saving: int) -> Match | None:
         wording = dictionary.words
