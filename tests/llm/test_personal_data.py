@@ -78,6 +78,24 @@ def test_by_default_a_rare_word_beside_a_lone_mention_is_hidden_too(spark):
     assert_same_rows(cleaned.select("doc_id", "text"), [(1, f"Write to [REMOVED], [IP] {far}"), *FILLER])
 
 
+@pytest.mark.usefixtures("either_route")
+def test_a_recurring_term_is_hidden_however_far_from_the_entity(spark):
+    def letters(surname, address):
+        return [(number, f"{surname} {'about the ' * (20 + number)}{address}") for number in range(3)]
+
+    cleaned = sanitize(frame(spark, [*letters("Quibbleworth", "ann@example.org"), *FILLER]))
+    assert_same_rows(cleaned.select("doc_id", "text"), [*letters("[REMOVED]", "[EMAIL]"), *FILLER])
+
+
+@pytest.mark.parametrize("margin, hidden", [(-0.001, True), (0.001, False)])
+def test_near_far_and_repeated_rows_each_count_once_towards_disclosure(spark, margin, hidden):
+    far = (2, f"violinist {'about the ' * 20}ann@example.org")
+    docs = [(1, "violinist ann@example.org"), far, far, (3, "violinist"), *FILLER]
+    disclosure = 1 + math.log(3 / 4) / math.log(len(docs) / 3)
+    rows = find_personal_data(frame(spark, docs), Policy(term_threshold=disclosure + margin)).collect()
+    assert sorted(row.doc_id for row in rows if ("removed", 0, 9) in row.spans) == [1, 2, 2] * hidden
+
+
 @pytest.mark.parametrize("margin, hidden", [(-0.001, True), (0.001, False)])
 def test_the_threshold_is_the_disclosed_share_of_information(spark, margin, hidden):
     docs = [(1, "é Jo Doe, violinist"), (2, "violinist jo doe"), (3, "Jo Doe"), (4, "violinist Jo Doeman"), *FILLER]

@@ -6,8 +6,9 @@ and Batet, "C-sanitized: a privacy model for document redaction and sanitization
     PMI(c; t) / IC(c) = log(p(c | t) / p(c)) / -log p(c)
 
 of the information in an entity `c`. The probabilities are shares of all documents, and a term occurs with an entity
-where it stands within a few words of it. In the documents that hold an entity, each term that discloses too much of it
-is generalised to its first letters, or removed if those disclose too much as well. Other documents are left alone.
+in every document that holds both, however far apart. In the documents that hold an entity, each term that discloses too
+much of it is generalised to its first letters, or removed if those disclose too much as well. Other documents are left
+alone.
 """
 
 import re
@@ -22,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchstats.llm.arrays import distinct, merge_ranges, ranges, run_heads
+from watchstats.llm.arrays import merge_ranges, ranges, run_heads
 from watchstats.llm.documents import (
     MAX_LOOKUP_BYTES,
     byte_lengths,
@@ -35,7 +36,7 @@ from watchstats.llm.documents import (
 )
 from watchstats.llm.identifiers import Mention, find_identifiers, names_pattern
 from watchstats.llm.texts import BETWEEN_PUNCTUATION, Texts, Words, code_point_offsets, hash_spans
-from watchstats.operators.skew import lookup_join, salted_join
+from watchstats.operators.skew import lookup_join, salted_join, spread_out
 from watchstats.scratch import materialize
 
 _STEM_LETTERS = 3
@@ -52,8 +53,8 @@ class Policy:
     A term is sanitised from a disclosure of `term_threshold` on, and its generalisation is refused from
     `generalisation_threshold` on. At 1, only terms that never occur away from the entity count.
 
-    The term must stand within `context_words` of the entity in at least `min_support` different texts. At 1 that
-    includes a rare word beside a lone mention, such as a surname; from 2 on it takes a recurring association.
+    The term must occur with the entity in at least `min_support` different texts, at any distance. A single text cannot
+    tell a surname from its other rare words, so there the term must also stand within `context_words` of a mention.
     """
 
     names: tuple[str, ...] = ()
@@ -90,20 +91,27 @@ def _terms_to_hide(docs: DataFrame, policy: Policy) -> DataFrame:
     schema = "key struct<id:long, text_hash:long>, entity long, terms array<long>, stems array<long>"
     found = materialize(map_batches(texts, partial(_contexts, policy), schema))
     contexts = found.where("entity IS NOT NULL")
+    documents = found.where("entity IS NULL").drop("entity")
     # Starting from a document's own terms keeps an entity that very many hold from bringing all its terms to each.
-    own_terms = found.where("entity IS NULL").select("key", F.explode("terms").alias("term"))
-    disclosures = _disclosures(contexts, texts, policy)
+    own_terms = documents.select("key", F.explode("terms").alias("term"))
+    disclosures = _disclosures(contexts, documents, texts, policy)
     telling = lookup_join(own_terms, disclosures, ["term"], spread_by=["key"], max_bytes=MAX_LOOKUP_BYTES)
     hidden = telling.join(contexts.select("key", "entity").distinct(), ["key", "entity"])
     return hidden.groupBy("key").agg(F.collect_set(F.struct("term", "remove")).alias("value"))
 
 
-def _disclosures(contexts: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame:
+def _disclosures(contexts: DataFrame, documents: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame:
     """Each `entity` and `term` that discloses too much of it, and whether the term's stem does too (`remove`)."""
     support = F.count_distinct("key.text_hash").alias("support")
-    supported = F.col("support") >= policy.min_support
+    supported, recurring = F.col("support") >= policy.min_support, F.col("support") > 1
     entities = contexts.groupBy("entity").agg(F.count("*").alias("with_entity"), support).where(supported)
-    contexts = salted_join(contexts, entities.drop("support"), ["entity"], spread_by=["key"])
+    contexts = salted_join(contexts, entities, ["entity"], spread_by=["key"])
+
+    # An entity of several texts is counted with all their words, and its contexts only mark the near ones. For an
+    # entity of one text no other word can qualify, so its contexts are all that needs counting.
+    holders = contexts.where(recurring).select("key", "entity", "with_entity").distinct()
+    whole = documents.join(holders, "key").withColumns({"counted": F.lit(True), "near": F.lit(False)})
+    near = contexts.withColumns({"counted": ~recurring, "near": F.lit(True)}).drop("support")
 
     def entry(term: Column, stem: Column) -> Column:
         return F.struct(term.alias("term"), stem.alias("stem"))
@@ -112,10 +120,11 @@ def _disclosures(contexts: DataFrame, texts: DataFrame, policy: Policy) -> DataF
     words = F.zip_with("terms", "stems", entry)
     stems = F.transform(F.array_distinct("stems"), lambda stem: entry(stem, F.lit(None).cast("long")))
     together = materialize(
-        contexts.select("key", "entity", "with_entity", F.inline(F.concat(words, stems)))
+        spread_out(whole.unionByName(near), "key", "entity")
+        .select("key", "entity", "with_entity", "counted", "near", F.inline(F.concat(words, stems)))
         .groupBy("entity", "with_entity", "term", "stem")
-        .agg(F.count("*").alias("with_both"), support)
-        .where(supported)
+        .agg(F.count_if("counted").alias("with_both"), F.bool_or("near").alias("near"), support)
+        .where(supported & (recurring | F.col("near")))
     )
     measured = salted_join(together, _document_frequencies(texts, together), ["term"], spread_by=["entity"])
     measured = measured.select("entity", "term", "stem", _disclosure(texts.count()).alias("disclosure"))
@@ -159,7 +168,7 @@ def _count_terms(bit_table: Broadcast, batch: pa.RecordBatch) -> Iterator[dict]:
 def _contexts(policy: Policy, batch: pa.RecordBatch) -> Iterator[dict]:
     """For each document and entity in it: the distinct words around its mentions, and their stems.
 
-    Each of these documents also has a row without an entity, with all its words.
+    Each of these documents also has a row without an entity, with all its words and their stems.
     """
     names, found = names_pattern(policy.names), []
     for row, text in enumerate(Texts.of(batch["text"])):
@@ -167,7 +176,8 @@ def _contexts(policy: Policy, batch: pa.RecordBatch) -> Iterator[dict]:
             continue
         words, outside = _words_outside(text, mentions)
         terms, stems = words.hashes().view(np.int64), _stem_hashes(words).view(np.int64)
-        found.append((row, None, distinct(terms[outside]), None))
+        own_terms, firsts = np.unique(terms[outside], return_index=True)
+        found.append((row, None, own_terms, stems[outside][firsts]))
         by_entity: dict[bytes, list[Mention]] = {}
         for mention in mentions:
             by_entity.setdefault(f"{mention.kind}:".encode() + mention.value, []).append(mention)
