@@ -55,6 +55,27 @@ def test_a_decisive_change_is_not_confirmed():
     assert not any(confirmed for _, confirmed in findings("GNU General Public License, version 9"))
 
 
+@pytest.mark.parametrize("name", ["ISC", "BSD-2-Clause", "BSD-3-Clause", "Unlicense"])
+def test_a_changed_disclaimer_is_not_confirmed(name):
+    wording = next(template.wording for template in TEMPLATES if template.license == name)
+    # The altered licence is made up for the test.
+    (match,) = SCANNER.scan(wording.replace("IN NO EVENT", "IN EVERY EVENT").encode())
+    assert (match.license, match.confirmed, match.missing, match.added) == (name, False, ["no"], ["every"])
+
+
+@pytest.mark.parametrize("name", ["ISC", "BSD-2-Clause", "BSD-3-Clause", "Unlicense"])
+@pytest.mark.parametrize("further_words", [0, 20])
+def test_a_licence_that_breaks_off_is_reported_with_what_it_lacks(name, further_words):
+    template = next(template for template in TEMPLATES if template.license == name)
+    # The shortened licence is made up for the test.
+    text = " ".join(template.wording.split()[: len(template.opening.split()) + further_words]).rstrip(".,")
+    (match,) = SCANNER.scan(text.encode())
+    assert (match.license, match.confirmed, match.end, len(match.missing)) == (name, False, len(text), 1)
+    for before in range(0, 130, 10):
+        for other in (MIT, "Released under the MIT License."):
+            assert findings(f"{prose(1, before)} {text} {other}") == [(name, False), ("MIT", True)]
+
+
 def test_talk_about_licences_is_no_licence():
     assert findings("My driving license expired, so I lost the rights to a car without permission or warranty.") == []
 

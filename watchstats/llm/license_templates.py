@@ -4,10 +4,15 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One way to state a licence. Case, punctuation and line breaks of the `wording` do not matter."""
+    """One way to state a licence. Case, punctuation and line breaks of the `wording` do not matter.
+
+    An `opening` is a start of the wording that names the licence by itself. With it, a copy is still reported as an
+    altered wording when all the rest was rewritten or left out.
+    """
 
     license: str
     wording: str
+    opening: str = ""
 
 
 # The published texts of the short licences, without their copyright lines.
@@ -21,11 +26,15 @@ MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVE
 HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
 ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 
-_ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-hereby granted, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE
-IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED
+_ISC_OPENING = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
+is hereby granted, provided that the above copyright notice and this permission notice appear in all copies. THE
+SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED
 WARRANTIES OF MERCHANTABILITY AND FITNESS."""
 
+_ISC = f"""{_ISC_OPENING} IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL
+DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+
 _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright
 notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the
@@ -35,10 +44,34 @@ materials provided with the distribution."""
 _BSD_THIRD_CONDITION = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission."""
 
-_UNLICENSE = """This is free and unencumbered software released into the public domain. Anyone is free to copy,
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY
+OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+_BSD_2 = f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"
+_BSD_3_OPENING = f"{_BSD_CONDITIONS} {_BSD_THIRD_CONDITION}"
+_BSD_3 = f"{_BSD_3_OPENING} {_BSD_DISCLAIMER}"
+
+_UNLICENSE_OPENING = """This is free and unencumbered software released into the public domain. Anyone is free to copy,
 modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary,
 for any purpose, commercial or non-commercial, and by any means."""
 
+_UNLICENSE = f"""{_UNLICENSE_OPENING} In jurisdictions that recognize copyright laws, the author or authors of this
+software dedicate any and all copyright interest in the software to the public domain. We make this dedication for the
+benefit of the public at large and to the detriment of our heirs and successors. We intend this dedication to be an
+overt act of relinquishment in perpetuity of all present and future rights to this software under copyright law. THE
+SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE
+LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT
+OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE. For more information, please refer
+to <https://unlicense.org/>"""
+
+_OPENINGS = {_ISC: _ISC_OPENING, _BSD_2: _BSD_CONDITIONS, _BSD_3: _BSD_3_OPENING, _UNLICENSE: _UNLICENSE_OPENING}
+
 # The headers that the long licences ask authors to put in each file.
 _APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
 in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
@@ -72,8 +105,8 @@ _CREATIVE_COMMONS = {
 _WORDINGS = {
     "MIT": [_MIT, "under the MIT License"],
     "ISC": [_ISC, "under the ISC License"],
-    "BSD-2-Clause": [_BSD_CONDITIONS, "BSD 2-Clause License"],
-    "BSD-3-Clause": [f"{_BSD_CONDITIONS} {_BSD_THIRD_CONDITION}", "BSD 3-Clause License"],
+    "BSD-2-Clause": [_BSD_2, "BSD 2-Clause License"],
+    "BSD-3-Clause": [_BSD_3, "BSD 3-Clause License"],
     "Unlicense": [_UNLICENSE],
     "Apache-2.0": [_APACHE_HEADER, "Apache License, Version 2.0"],
     "MPL-2.0": [_MOZILLA_HEADER, "Mozilla Public License, Version 2.0"],
@@ -89,7 +122,11 @@ _WORDINGS = {
 }
 
 TEMPLATES = (
-    *(Template(identifier, wording) for identifier, wordings in _WORDINGS.items() for wording in wordings),
+    *(
+        Template(identifier, wording, _OPENINGS.get(wording, ""))
+        for identifier, wordings in _WORDINGS.items()
+        for wording in wordings
+    ),
     *(Template(identifier, f"SPDX-License-Identifier: {identifier}") for identifier in _WORDINGS),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
 )

@@ -31,6 +31,8 @@ _MIN_SAVING = 0.25
 # With a lower similarity a passage is other text, not an altered wording.
 _MIN_RESEMBLANCE = 0.8
 _MAX_GAP_WORDS = 30
+# After a licence that breaks off, shorter runs of its words turn up in any text.
+_MIN_LAST_RUN = 4
 # Whether a tiny block is worth entropy coding is a toss-up that would hide the saving. With this tail it never is.
 _PADDING = bytes(range(128, 256))
 
@@ -73,8 +75,9 @@ class Scanner:
         self._plain = zstandard.ZstdCompressor(level=_LEVEL)
         self._cues = {cue.encode() for cue in CUES}
         self._by_stride: dict[int, list[_Dictionary]] = defaultdict(list)
-        for template in templates:
-            dictionary = _Dictionary(template, self._plain)
+        wholes = [_Dictionary(template, template.wording, self._plain) for template in templates]
+        openings = [_Dictionary(template, template.opening, self._plain) for template in templates if template.opening]
+        for dictionary in wholes + openings:
             self._by_stride[max(1 << len(dictionary.words).bit_length(), 8)].append(dictionary)
             if not any(cue in _spelled(dictionary.words) for cue in self._cues):
                 self._cues.add(max(dictionary.words, key=len).encode())
@@ -87,7 +90,7 @@ class Scanner:
         words = Words.of(Texts.joined([text]), _ASCII_WORDS)
         found = self._search(words.data.decode().split(), np.searchsorted(words.ends, cues))
         taken, matches = np.zeros(len(words.starts), bool), []
-        for match in sorted(found, key=lambda match: (match.start - match.end) * (2 * match.similarity - 1)):
+        for match in sorted(found, key=_precedence):
             if not taken[match.start : match.end].any():
                 taken[match.start : match.end] = True
                 matches.append(match)
@@ -115,7 +118,8 @@ class Scanner:
             for first in (stride * np.union1d(cues // stride, np.maximum(cues // stride - 1, 0))).tolist():
                 block = words[first : first + 2 * stride]
                 for saving, dictionary in self._winners(_spelled(block), dictionaries):
-                    if match := self._compare(dictionary, block, saving):
+                    following = words[first + len(block) : first + len(block) + len(dictionary.whole)]
+                    for match in self._compare(dictionary, block, following, saving):
                         yield match._replace(start=first + match.start, end=first + match.end)
 
     def _winners(self, block: bytes, dictionaries: list["_Dictionary"]) -> list[tuple[int, "_Dictionary"]]:
@@ -124,29 +128,49 @@ class Scanner:
         ranked = sorted(savings, key=lambda entry: -entry[0])
         return [(saving, dictionary) for saving, dictionary in ranked if saving >= dictionary.min_saving]
 
-    def _compare(self, dictionary: "_Dictionary", block: list[str], saving: int) -> Match | None:
-        wording = dictionary.words
+    def _compare(
+        self, dictionary: "_Dictionary", block: list[str], following: list[str], saving: int
+    ) -> Iterator[Match]:
+        """The passage that resembles a dictionary, judged against the whole wording.
+
+        An opening is offered both alone and with what remains of the rest, since that may belong to another licence.
+        """
+        wording, whole = dictionary.words, dictionary.whole
         if sum(word in block for word in wording) < _MIN_RESEMBLANCE * len(wording):
-            return None
-        runs = _common_runs(wording, block)
+            return
+        judge, runs = partial(self._judge, dictionary.license, saving), _common_runs(wording, block)
+        match = judge(wording, block, runs)
+        if match.similarity < _MIN_RESEMBLANCE:
+            return
+        if wording == whole:
+            yield match
+            return
+        yield judge(whole, block, runs)
+        onward = (block + following)[match.start : match.end + len(whole)]
+        runs = _common_runs(whole, onward)
+        while runs and runs[-1].size < _MIN_LAST_RUN:
+            runs.pop()
+        # A closer copy is found by the dictionary of the whole wording.
+        if runs and (longer := judge(whole, onward, runs)).similarity < _MIN_RESEMBLANCE:
+            yield longer._replace(start=match.start + longer.start, end=match.start + longer.end)
+
+    def _judge(self, name: str, saving: int, wording: list[str], block: list[str], runs: list) -> Match:
         gaps = [(wording[run.a + run.size : to.a], block[run.b + run.size : to.b]) for run, to in pairwise(runs)]
         changes = [(wording[: runs[0].a], []), *gaps, (wording[runs[-1].a + runs[-1].size :], [])]
         common = sum(run.size for run in runs)
         similarity = common / (common + sum(max(len(missing), len(added)) for missing, added in changes))
-        if similarity < _MIN_RESEMBLANCE:
-            return None
         confirmed = similarity >= self._min_similarity and not any(_is_decisive(*change) for change in changes)
         missing, added = ([" ".join(phrase) for phrase in side if phrase] for side in zip(*changes))
         start, end = runs[0].b, runs[-1].b + runs[-1].size
-        return Match(dictionary.license, start, end, saving, similarity, confirmed, missing, added)
+        return Match(name, start, end, saving, similarity, confirmed, missing, added)
 
 
 class _Dictionary:
-    """A template as a raw dictionary, and the least that it saves on a block that holds its wording."""
+    """A template's wording or opening as a raw dictionary, and the least that it saves on a block that holds it."""
 
-    def __init__(self, template: Template, plain: zstandard.ZstdCompressor) -> None:
+    def __init__(self, template: Template, passage: str, plain: zstandard.ZstdCompressor) -> None:
         self.license = template.license
-        self.words = template.wording.encode().translate(_ASCII_WORDS).decode().split()
+        self.words, self.whole = _words_of(passage), _words_of(template.wording)
         if not self.words:
             raise ValueError(f"The template for {template.license} has no words.")
         text = _spelled(self.words)
@@ -159,6 +183,14 @@ class _Dictionary:
         return len(self._compressor.compress(block))
 
 
+def _precedence(match: Match) -> tuple[float, float]:
+    return (match.start - match.end) * max(2 * match.similarity - 1, 0), -match.similarity
+
+
+def _words_of(text: str) -> list[str]:
+    return text.encode().translate(_ASCII_WORDS).decode().split()
+
+
 def _spelled(words: list[str]) -> bytes:
     return f" {' '.join(words)} ".encode() + _PADDING
 
