@@ -64,6 +64,16 @@ def test_very_deep_pages_keep_all_text(tags):
     assert render_html(f"{tags}word " * 3000).count("word") == 3000
 
 
+@pytest.mark.parametrize("tag", ["<font>", "<b>", "<div>"])
+@pytest.mark.parametrize("depth", [127, 3000])
+def test_visibility_and_layout_hold_at_any_depth(tag, depth):
+    assert render_html(tag * depth + "<div hidden><p>a</p></div>b") == "b"
+    assert render_html("<table>" + tag * depth + "<tr><td>a<td>b") == "a  b"
+    for name in ("table", "nested table", "lists", "hidden parts", "visibility"):
+        page, text = LAYOUTS[name]
+        assert render_html(tag * depth + page) == text
+
+
 def test_one_huge_cell_does_not_inflate_its_table():
     page = f"<table><tr><td>{'x' * 10**5}<td colspan=999999999 rowspan=999999999>a" + "<tr><td>b<td>c" * 1000
     assert len(render_html(page)) < 3 * len(page)

@@ -31,6 +31,10 @@ _COLUMN_GAP = 2
 _MAX_COLUMN_WIDTH = 80
 _MAX_ALIGNED_COLUMNS = 64
 
+# A piece of rendering. It yields the inner pieces that must be finished before it goes on.
+type _Steps = Iterator[_Steps]
+type _Lines = list[str | _Indented]
+
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Add the visible `text` of each page in column `html`. A null, empty or wholly hidden page gives ""."""
@@ -40,7 +44,15 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
 def render_html(html: str) -> str:
     """The visible text of one page."""
     root, sheets = parse_html(html.removeprefix("\ufeff"))
-    return "\n".join(_Renderer(Styles(sheets)).lines_of(root, _Context()))
+    flow = _Flow()
+    # Pages can nest deeper than Python can recurse.
+    stack = [_Renderer(Styles(sheets)).add_all(root.children, flow, _Context())]
+    while stack:
+        if inner := next(stack[-1], None):
+            stack.append(inner)
+        else:
+            stack.pop()
+    return "\n".join(_flattened(flow.finish()))
 
 
 class _Context(NamedTuple):
@@ -57,11 +69,18 @@ class _Cell(NamedTuple):
     lines: list[str]
 
 
+class _Indented(NamedTuple):
+    """Lines that hang from a marker. They get their spaces once, at the end, instead of at every level of nesting."""
+
+    marker: str
+    lines: _Lines
+
+
 class _Flow:
     """Lines under construction. Runs of white space collapse, and so do the margins of neighbouring blocks."""
 
     def __init__(self) -> None:
-        self._lines: list[str] = []
+        self._lines: _Lines = []
         self._parts: list[str] = []
         self._margin = False
 
@@ -90,14 +109,14 @@ class _Flow:
             self.break_line()
         self._margin |= margin
 
-    def add_lines(self, lines: list[str]) -> None:
+    def add_lines(self, lines: _Lines) -> None:
         if lines:
             if self._margin and self._lines and self._lines[-1] and lines[0]:
                 self._lines.append("")
             self._lines += lines
             self._margin = False
 
-    def finish(self) -> list[str]:
+    def finish(self) -> _Lines:
         """The lines, without empty ones at either end."""
         self.end_block()
         filled = [number for number, line in enumerate(self._lines) if line]
@@ -108,19 +127,14 @@ class _Renderer:
     def __init__(self, styles: Styles) -> None:
         self._styles = styles
 
-    def lines_of(self, element: Element, context: _Context) -> list[str]:
-        flow = _Flow()
-        self._add_all(element.children, flow, context)
-        return flow.finish()
-
-    def _add_all(self, nodes: list[Element | str], flow: _Flow, context: _Context) -> None:
+    def add_all(self, nodes: list[Element | str], flow: _Flow, context: _Context) -> _Steps:
         for node in nodes:
             if not isinstance(node, str):
-                self._add(node, flow, context)
+                yield from self._add(node, flow, context)
             elif context.visible:
                 flow.write(node, context.preformatted)
 
-    def _add(self, element: Element, flow: _Flow, outer: _Context) -> None:
+    def _add(self, element: Element, flow: _Flow, outer: _Context) -> _Steps:
         tag = element.tag
         display, context = self._resolve(element, outer)
         if display == "none":
@@ -129,27 +143,32 @@ class _Renderer:
             flow.break_line()
         elif tag == "input":
             if (element.attributes.get("type") or "text").lower() in _SHOWN_INPUTS:
-                self._add_all([f" {element.attributes.get('value') or ''} "], flow, context)
+                yield self.add_all([f" {element.attributes.get('value') or ''} "], flow, context)
         elif display in _BLOCK_DISPLAYS or (tag in BLOCKS or tag == "option") and not display.startswith("inline"):
             margin = tag in _SPACED and not (tag in LISTS and outer.markers)
             flow.end_block(margin)
-            self._add_block(element, flow, context)
+            yield from self._add_block(element, flow, context)
             flow.end_block(margin)
         else:
-            self._add_all(element.children, flow, context)
+            yield self.add_all(element.children, flow, context)
 
-    def _add_block(self, element: Element, flow: _Flow, context: _Context) -> None:
+    def _add_block(self, element: Element, flow: _Flow, context: _Context) -> _Steps:
         if element.tag == "table":
-            self._add_table(element, flow, context)
+            yield self._add_table(element, flow, context)
         elif element.tag == "li":
-            marker = next(context.markers) if context.markers else "* "
-            flow.add_lines(_indented(self.lines_of(element, context), marker))
+            yield self._add_indented(element, next(context.markers) if context.markers else "* ", flow, context)
         elif element.tag in _INDENTS:
-            flow.add_lines(_indented(self.lines_of(element, context), _INDENTS[element.tag]))
+            yield self._add_indented(element, _INDENTS[element.tag], flow, context)
         elif element.tag in LISTS:
-            self._add_all(element.children, flow, context._replace(markers=_markers(element)))
+            yield self.add_all(element.children, flow, context._replace(markers=_markers(element)))
         else:
-            self._add_all(element.children, flow, context)
+            yield self.add_all(element.children, flow, context)
+
+    def _add_indented(self, element: Element, marker: str, flow: _Flow, context: _Context) -> _Steps:
+        inner = _Flow()
+        yield self.add_all(element.children, inner, context)
+        if lines := inner.finish():
+            flow.add_lines([_Indented(marker, lines)])
 
     def _resolve(self, element: Element, context: _Context) -> tuple[str, _Context]:
         """The `display` of an element, and the context of its children."""
@@ -160,40 +179,48 @@ class _Renderer:
             context = context._replace(preformatted=style.get("white-space", "pre").startswith("pre"))
         return style.get("display", ""), context
 
-    def _add_table(self, table: Element, flow: _Flow, context: _Context) -> None:
+    def _add_table(self, table: Element, flow: _Flow, context: _Context) -> _Steps:
         """The caption and anything else outside the cells come first, where browsers put them."""
         rows, spanned_until = [], {}
-        for row, row_context in self._parts_of(table, {"tr"}, flow, context):
+        for row, row_context, is_row in self._parts_of(table, {"tr"}, context):
+            if not is_row:
+                yield self.add_all([row], flow, row_context)
+                continue
             cells, column = [], 0
-            for cell, cell_context in self._parts_of(row, CELLS, flow, row_context):
+            for cell, cell_context, is_cell in self._parts_of(row, CELLS, row_context):
+                if not is_cell:
+                    yield self.add_all([cell], flow, cell_context)
+                    continue
                 while spanned_until.get(column, 0) > len(rows):
                     column += 1
                 span = min(max(_integer(cell, "colspan", 1), 1), _MAX_ALIGNED_COLUMNS)
                 covered = range(column, min(column + span, _MAX_ALIGNED_COLUMNS))
                 spanned_until |= dict.fromkeys(covered, len(rows) + _integer(cell, "rowspan", 1))
-                cells.append(_Cell(column, span, self.lines_of(cell, cell_context._replace(markers=None))))
+                inner = _Flow()
+                yield self.add_all(cell.children, inner, cell_context._replace(markers=None))
+                cells.append(_Cell(column, span, _flattened(inner.finish())))
                 column += span
             rows.append(cells)
         flow.end_block()
         flow.add_lines(_aligned(rows))
 
     def _parts_of(
-        self, parent: Element, tags: set[str], flow: _Flow, outer: _Context
-    ) -> Iterator[tuple[Element, _Context]]:
-        """The shown rows or cells under `parent`. Its other content goes to `flow`."""
-        for node in parent.children:
-            if isinstance(node, str) or not (node.tag in tags or _holds_table_parts(node)):
-                self._add_all([node], flow, outer)
+        self, parent: Element, tags: set[str], context: _Context
+    ) -> Iterator[tuple[Element | str, _Context, bool]]:
+        """The content of `parent` in order, and whether each node is one of its shown rows or cells."""
+        pending = [(node, context) for node in reversed(parent.children)]
+        while pending:
+            node, outer = pending.pop()
+            if isinstance(node, str) or not node.holds_table_parts:
+                yield node, outer, False
                 continue
             display, context = self._resolve(node, outer)
-            if display != "none":
-                yield from [(node, context)] if node.tag in tags else self._parts_of(node, tags, flow, context)
-
-
-def _holds_table_parts(element: Element) -> bool:
-    """Row groups do, and so does a `form` or the like that an author has wrapped around rows or cells."""
-    inner = (child for child in element.children if not isinstance(child, str))
-    return element.tag in ROW_GROUPS | CELLS | {"tr"} or element.tag != "table" and any(map(_holds_table_parts, inner))
+            if display == "none":
+                continue
+            if node.tag in tags:
+                yield node, context, True
+            else:
+                pending += [(child, context) for child in reversed(node.children)]
 
 
 def _markers(items: Element) -> Iterator[str]:
@@ -210,8 +237,20 @@ def _integer(element: Element, name: str, default: int) -> int:
     return int(number[0]) if number else default
 
 
-def _indented(lines: list[str], marker: str) -> list[str]:
-    return [line and (" " * len(marker) if number else marker) + line for number, line in enumerate(lines)]
+def _flattened(lines: _Lines) -> list[str]:
+    flat, markers, stack = [], "", [(iter(lines), 0)]
+    while stack:
+        rest, indent = stack[-1]
+        for line in rest:
+            if not isinstance(line, str):
+                markers += line.marker
+                stack.append((iter(line.lines), indent + len(line.marker)))
+                break
+            flat.append(markers.rjust(indent) + line if indent and line else line)
+            markers = ""
+        else:
+            stack.pop()
+    return flat
 
 
 def _aligned(rows: list[list[_Cell]]) -> list[str]:
@@ -224,6 +263,9 @@ def _aligned(rows: list[list[_Cell]]) -> list[str]:
             starts[end:] = [max(starts[end], needed)] * (len(starts) - end)
     lines = []
     for row in rows:
+        if len(row) == 1 and not row[0].column:
+            lines += row[0].lines
+            continue
         height = max((len(cell.lines) for cell in row), default=0)
         parts, widths = [[] for _ in range(height)], [0] * height
         for cell in row:

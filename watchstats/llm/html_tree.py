@@ -1,13 +1,9 @@
 """Build a tree from real-world HTML, with the start and end tags that authors may leave out."""
 
 import re
-from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
-# Like browsers, the builder puts elements that would lie deeper than a limit side by side.
-MAX_DEPTH = 128
-
 # Groups of elements from the HTML standard's parsing and rendering rules.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
@@ -47,6 +43,8 @@ class Element:
     tag: str
     attributes: dict[str, str | None]
     children: list["Element | str"] = field(default_factory=list)
+    # True of cells, rows and row groups, and of a `form` or the like that an author has wrapped around them.
+    holds_table_parts: bool = False
 
 
 def parse_html(html: str) -> tuple[Element, list[Element]]:
@@ -64,7 +62,9 @@ class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.root, self.styles = Element("html", {}), []
-        self._open, self._open_tags = [self.root], Counter()
+        self._open = [self.root]
+        # The depths at which each tag is open, so that no search has to walk a deep page.
+        self._open_tags: dict[str, list[int]] = {}
 
     def updatepos(self, start: int, end: int) -> int:
         """Nothing here asks for line numbers, so none are counted."""
@@ -87,19 +87,22 @@ class _TreeBuilder(HTMLParser):
         if tag in CELLS and self._find({"tr"}, _TABLE_SCOPE) is None:
             self.handle_starttag("tr", [])
 
-        if len(self._open) >= MAX_DEPTH:
-            self._pop_to(MAX_DEPTH - 1)
         element = Element(tag, dict(reversed(attrs)))
         self._open[-1].children.append(element)
         if tag == "style" and self._open_tags.keys().isdisjoint(("noscript", "template")):
             self.styles.append(element)
         if tag not in _VOID:
+            self._open_tags.setdefault(tag, []).append(len(self._open))
             self._open.append(element)
-            self._open_tags[tag] += 1
+        if tag in _TABLE_PARTS and tag != "caption":
+            for holder in reversed(self._open):
+                if holder.holds_table_parts or holder.tag == "table":
+                    break
+                holder.holds_table_parts = True
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
-        if tag in _HEAD_CONTENT or not _FOREIGN.isdisjoint(self._open_tags):
+        if tag in _HEAD_CONTENT or not self._open_tags.keys().isdisjoint(_FOREIGN):
             self._end({tag}, _SCOPE)
 
     def handle_endtag(self, tag: str) -> None:
@@ -114,13 +117,13 @@ class _TreeBuilder(HTMLParser):
 
     def _find(self, tags: set[str], scope: set[str]) -> int | None:
         """The depth of the innermost open element of `tags`, unless one of `scope` lies further in."""
-        if not self._open_tags.keys().isdisjoint(tags):
-            for depth in range(len(self._open) - 1, 0, -1):
-                if self._open[depth].tag in tags:
-                    return depth
-                if self._open[depth].tag in scope:
-                    break
-        return None
+        if self._open_tags.keys().isdisjoint(tags):
+            return None
+        depth = self._innermost(tags)
+        return depth if depth == len(self._open) - 1 or depth >= self._innermost(scope) else None
+
+    def _innermost(self, tags: set[str]) -> int:
+        return max((self._open_tags[tag][-1] for tag in tags if tag in self._open_tags), default=0)
 
     def _end(self, tags: set[str], scope: set[str]) -> bool:
         depth = self._find(tags, scope)
@@ -131,6 +134,6 @@ class _TreeBuilder(HTMLParser):
     def _pop_to(self, depth: int) -> None:
         while len(self._open) > depth:
             tag = self._open.pop().tag
-            self._open_tags[tag] -= 1
+            self._open_tags[tag].pop()
             if not self._open_tags[tag]:
                 self._open_tags.pop(tag)
