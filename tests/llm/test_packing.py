@@ -61,6 +61,20 @@ def test_evolution_beats_best_fit_decreasing(spark):
     assert count_gapless_sequences(rows, 1000) < 0.97 * (best_fit(sizes, np.argsort(-sizes), 1000).max() + 1)
 
 
+def test_a_large_pool_evolves_for_as_long_as_it_improves():
+    random = np.random.default_rng(0)
+    island = Island(random.integers(500, 900, Search().pool_size), 2048, 4, random)
+    island.populate()
+    seeded = island.packings()[0].max() + 1
+    island.evolve(30)
+    assert island.packings()[0].max() + 1 < 0.97 * seeded
+
+
+def test_part_filled_sequences_of_different_pools_are_packed_together(spark):
+    rows = pack(spark.createDataFrame([(1,)] * 400, "length long"), 10, Search(pool_size=70)).collect()
+    assert len(rows) == 400 and count_gapless_sequences(rows, 10) == 40
+
+
 def test_odd_documents_are_packed_whole(spark):
     docs = [*odd_docs(), *((number, prose(number, number)) for number in range(80)), (80, "a " * 255), (81, "a " * 256)]
     vocabulary = tokenizer_file(PACKING_VOCABULARY)

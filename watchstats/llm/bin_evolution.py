@@ -47,13 +47,14 @@ class Island:
             if self.is_optimal():
                 return
 
-    def evolve(self, children: int) -> None:
-        """Breed up to so many children, each of a tournament's winner and a random donor."""
-        for _ in range(children):
-            if self.is_optimal():
-                return
+    def evolve(self, patience: int) -> None:
+        """Breed tournament winners with random donors until so many children in a row fail to beat the fittest."""
+        failures = 0
+        while failures < patience and not self.is_optimal():
+            best = self._ranked[0][0]
             *tournament, donor = self._random.integers(len(self._ranked), size=3)
             self.admit(self.crossover(self._ranked[min(tournament)][1], self._ranked[donor][1]))
+            failures = 0 if self._ranked[0][0] < best else failures + 1
 
     def crossover(self, host: np.ndarray, donor: np.ndarray) -> np.ndarray:
         """Inject well-filled bins of `donor` into `host`, remove the bins that hold their items twice, and refit.

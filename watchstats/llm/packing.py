@@ -2,12 +2,13 @@
 
 Pieces are dealt at random into pools of bounded size, so every pool has the corpus's mix of lengths. Each pool is
 packed by several islands of a grouping genetic algorithm, which are separate Spark groups. After each epoch a shuffle
-carries every island's best packing to the next island of its pool's ring.
+carries every island's best packing to the next island of its pool's ring. The part-filled sequences of all pools are
+then dealt into new pools and packed again.
 """
 
 import zlib
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from watchstats.llm.bin_evolution import Island
 from watchstats.llm.documents import group_count, map_groups, text_function, unused_name
 from watchstats.llm.texts import Texts
 from watchstats.llm.tokenization import ID_TYPE, TOKENIZER_CHUNK_BYTES, broadcast_encoder
-from watchstats.scratch import materialize_with
+from watchstats.scratch import materialize, materialize_with
 
 SEQUENCE_TOKENS = 2048
 
@@ -28,13 +29,16 @@ _PACKINGS = "pool long, island int, rank int, items array<long>, sizes array<int
 
 @dataclass(frozen=True)
 class Search:
-    """The effort of the genetic search. Every setting packs every piece; an island stops once it is provably best."""
+    """The effort of the genetic search. Every setting packs every piece.
+
+    An island's epoch ends once it is provably best, or after `patience` children in a row that did not improve it.
+    """
 
     pool_size: int = 8192
     islands: int = 3
     epochs: int = 3
     population: int = 4
-    children_per_epoch: int = 30
+    patience: int = 30
     seed: int = 0
 
 
@@ -71,29 +75,25 @@ def pack(pieces: DataFrame, capacity: int, search: Search = Search()) -> DataFra
     if found.fitting < found.rows:
         raise ValueError(f"Every length must be from 1 to {capacity}.")
 
-    pool = F.pmod(F.xxhash64(item), F.lit(group_count(found.rows, search.pool_size)))
-    member = F.struct(F.col(item).alias("item"), F.col("length").cast("int").alias("size"))
-    pools = pieces.groupBy(pool.alias("pool")).agg(F.sort_array(F.collect_list(member)).alias("members"))
-    packings = pools.select(
-        "pool",
-        F.explode(F.sequence(F.lit(0), F.lit(search.islands - 1))).alias("island"),
-        F.lit(0).alias("rank"),
-        F.col("members.item").alias("items"),
-        F.col("members.size").alias("sizes"),
-        F.lit(None).cast("array<int>").alias("bins"),
-    )
-    for epoch in range(search.epochs):
-        packings = map_groups(packings, ["pool", "island"], partial(_run_epoch, capacity, search, epoch), _PACKINGS)
-
-    fewest_bins = F.struct(F.array_max("bins"), "island")
-    winners = packings.groupBy("pool").agg(F.min_by(F.arrays_zip("items", "sizes", "bins"), fewest_bins).alias("best"))
-    so_far = Window.partitionBy("pool", "bins").orderBy(F.desc("sizes"), "items")
-    places = winners.select("pool", F.inline("best")).select(
-        F.col("items").alias(item),
-        (F.shiftleft("pool", 32) + F.col("bins")).alias("sequence_id"),
-        (F.sum("sizes").over(so_far) - F.col("sizes")).alias("offset"),
+    loose = pieces.select(
+        F.col(item).alias("item"),
+        F.col("length").cast("int").alias("size"),
+        F.lit(None).cast("long").alias("sequence_id"),
     )
-    return pieces.join(places, item).drop(item)
+    pools, settled = range(group_count(found.rows, search.pool_size)), []
+    places = _pack_pools(loose, pools, capacity, search)
+    while len(pools) > 1:
+        places = materialize(places)
+        loose = places.where(F.col("fill") < capacity)
+        needed = group_count(loose.count(), search.pool_size)
+        # Some lengths never fill a sequence, so repacking is repeated only while it halves what is left.
+        if settled and 2 * needed > len(pools):
+            break
+        settled.append(places.where(F.col("fill") == capacity))
+        pools = range(pools.stop, pools.stop + needed)
+        places = _pack_pools(loose, pools, capacity, search)
+    places = reduce(DataFrame.union, settled, places)
+    return pieces.join(places.select(F.col("item").alias(item), "sequence_id", "offset"), item).drop(item)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -120,6 +120,37 @@ def _split(encoder: Broadcast, end_id: int, capacity: int, with_ids: bool, texts
     return [pieces_of(ids) for ids in encoder.value.encode(Texts.of(texts), end_id)]
 
 
+def _pack_pools(items: DataFrame, pools: range, capacity: int, search: Search) -> DataFrame:
+    """Give each `item` of a `size` its `sequence_id` in one of the `pools`, its `offset`, and that sequence's `fill`.
+
+    Items that have a sequence already are dealt with it, and the islands start from those, so none are ever added.
+    """
+    pool = pools.start + F.pmod(F.xxhash64(F.coalesce("sequence_id", "item")), F.lit(len(pools)))
+    members = F.sort_array(F.collect_list(F.struct("item", "size", "sequence_id")))
+    dealt = items.groupBy(pool.alias("pool")).agg(members.alias("members"))
+    packings = dealt.select(
+        "pool",
+        F.explode(F.sequence(F.lit(0), F.lit(search.islands - 1))).alias("island"),
+        F.lit(0).alias("rank"),
+        F.col("members.item").alias("items"),
+        F.col("members.size").alias("sizes"),
+        F.when(F.col("members.sequence_id")[0].isNotNull(), F.col("members.sequence_id")).alias("bins"),
+    )
+    for epoch in range(search.epochs):
+        packings = map_groups(packings, ["pool", "island"], partial(_run_epoch, capacity, search, epoch), _PACKINGS)
+
+    fewest_bins = F.struct(F.array_max("bins"), "island")
+    winners = packings.groupBy("pool").agg(F.min_by(F.arrays_zip("items", "sizes", "bins"), fewest_bins).alias("best"))
+    sequence = Window.partitionBy("pool", "bins")
+    return winners.select("pool", F.inline("best")).select(
+        F.col("items").alias("item"),
+        F.col("sizes").alias("size"),
+        (F.shiftleft("pool", 32) + F.col("bins")).alias("sequence_id"),
+        (F.sum("sizes").over(sequence.orderBy(F.desc("sizes"), "items")) - F.col("sizes")).alias("offset"),
+        F.sum("sizes").over(sequence).alias("fill"),
+    )
+
+
 def _run_epoch(capacity: int, search: Search, epoch: int, rows: pa.Table) -> dict:
     """Evolve one island. Its row of rank 0 carries the pool's items; the random numbers repeat if the task does."""
     rows = rows.sort_by("rank")
@@ -129,8 +160,8 @@ def _run_epoch(capacity: int, search: Search, epoch: int, rows: pa.Table) -> dic
     if not epoch:
         island.populate()
     for bins in rows["bins"].drop_null():
-        island.admit(bins.values.to_numpy().astype(np.int64))
-    island.evolve(search.children_per_epoch)
+        island.admit(np.unique(bins.values.to_numpy(), return_inverse=True)[1])
+    island.evolve(search.patience)
 
     elite, *others = island.packings()
     results = [(number, 0, items, sizes, elite)]
