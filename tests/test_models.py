@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import components_of, grouped, modularity_of, pagerank_of, titles_by_viewer
-from tests.builders import event, event_table, frame, plays_of
+from tests.builders import event, event_table, events_of, frame, plays_of
 from tests.comparison import assert_same_rows
 from watchstats.models.embeddings import title_embeddings
 from watchstats.models.forecast import forecast_hourly_plays
@@ -336,6 +336,26 @@ def test_the_personas_of_an_account_add_up_to_its_profile(spark, odd_dir):
     assert_same_rows(summed, profiles.viewing_profile(spark, odd_dir).select(*PAIR, "mou", "streams"))
 
 
+@pytest.mark.parametrize("hot_key_rows", [50_000, 2], ids=["in one task", "by aggregations"])
+def test_every_genre_of_a_title_counts_as_taste(spark, configure, monkeypatch, hot_key_rows):
+    configure({HOT_KEY_ROWS_SETTING: hot_key_rows})
+    habits = [("a", "Hindi", range(1, 17)), ("b", "Tamil", range(17, 30)), ("c", "Hindi", [30]), ("d", "Hindi", [31])]
+    events = [
+        event("house", title, language=language, ts=f"2023-01-{day:02}")
+        for title, language, days in habits
+        for day in days
+    ]
+    genres = {"a": ["action", "crime", "drama"], "b": ["action", "kids", "music"], "c": []}
+    catalogue = spark.createDataFrame(
+        [(number, *entry, None, None) for number, entry in enumerate(genres.items())],
+        "entry_id long, content_id string, genres array<string>, series_id long, episode_no int",
+    )
+    monkeypatch.setattr(learning, "household_events", lambda *_: events_of(spark, events))
+    monkeypatch.setattr(learning, "title_catalogue", lambda *_: catalogue)
+    found = learning.split_household_accounts(spark, "").select("content_id", "persona", "streams")
+    assert_same_rows(found, [("a", 1, 16.0), ("b", 2, 13.0), ("c", 1, 1.0), ("d", 1, 1.0)])
+
+
 def test_most_family_plans_have_several_personas(spark, data_root):
     rows = learning.split_household_accounts(spark, str(data_root / "sf0.01"))
     accounts = rows.groupBy("user_id").agg(F.max("persona").alias("personas"), F.sum("streams").alias("plays"))

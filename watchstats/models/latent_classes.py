@@ -91,9 +91,11 @@ def find_personas(vocabulary: Vocabulary, expect: Callable[[np.ndarray], Totals]
     return vocabulary.chances(best.counts[:, np.argsort(-best.counts[0].round(6), kind="stable")])
 
 
-def likeliest_personas(chances: np.ndarray, codes: np.ndarray) -> pa.Array:
-    """The persona of each row, numbered from 1."""
-    return pa.array(chances[codes].prod(axis=0).argmax(axis=1) + 1, pa.int32())
+def likeliest_personas(chances: np.ndarray, codes: np.ndarray, firsts: np.ndarray) -> pa.Array:
+    """The persona, numbered from 1, with the largest share of each run of rows. The runs begin at `firsts`."""
+    joint = chances[codes].prod(axis=0)
+    shares = np.add.reduceat(joint / joint.sum(axis=1, keepdims=True), firsts)
+    return pa.array(shares.argmax(axis=1) + 1, pa.int32())
 
 
 def _converge(vocabulary: Vocabulary, expect: Callable[[np.ndarray], Totals], counts: np.ndarray) -> Totals:

@@ -10,9 +10,10 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from watchstats.functions.aggregates import is_named
 from watchstats.models.latent_classes import Totals, Vocabulary, expectation, find_personas, likeliest_personas
@@ -30,14 +31,16 @@ _TRAITS = ("daypart", "device", "language", "theme")
 def persona_profiles(plays: DataFrame, themes: DataFrame) -> DataFrame:
     """The viewing profile of each persona of each account. An account's personas are numbered from 1, the main one.
 
-    `themes` gives titles a `theme`, such as their genre or community, which stands for taste. A sitting is one app
-    installation on one device in one part of a day.
+    `themes` gives titles a `theme`, such as their genre or community, which stands for taste. If it is an array, a
+    play's weight is divided evenly among its entries. A sitting is one app installation on one device in one part of
+    a day.
     """
+    listed = F.col("theme") if isinstance(themes.schema["theme"].dataType, ArrayType) else F.array("theme")
     themed = lookup_join(plays, themes.select("content_id", "theme"), ["content_id"], "left", spread_by=[ORDER])
     derived = {
         "daypart": F.floor(F.col("hour_segment") / _HOURS_PER_DAYPART).cast("string"),
         "language": F.when(is_named(), F.col(LANGUAGE)),
-        "theme": F.col("theme").cast("string"),
+        "theme": F.when(F.array_size(listed) > 0, listed).otherwise(F.array(F.lit(None))).cast("array<string>"),
         "day": F.col("local_time").cast("date"),
     }
     columns = [ORDER, *PAIR, "mou", "hour_segment", LANGUAGE, "trackingid", "day", *_TRAITS]
@@ -83,18 +86,30 @@ def _with_personas(situations: DataFrame) -> DataFrame:
     parts = [spread_out(situations.where(~is_hot), "user_id").groupBy("user_id").applyInArrow(_fit_in_one_task, schema)]
     if hot:
         values = [F.collect_set(trait).alias(trait) for trait in _TRAITS]
-        for account in situations.where(is_hot).groupBy("user_id").agg(*values).toLocalIterator():
+        by_theme = situations.where(is_hot).withColumn("theme", F.explode("theme"))
+        for account in by_theme.groupBy("user_id").agg(*values).toLocalIterator():
             vocabulary = Vocabulary({trait: account[trait] for trait in _TRAITS})
             own = situations.where(F.col("user_id") == account.user_id)
             parts.append(_fit_by_aggregations(own, vocabulary, schema))
     return reduce(DataFrame.union, parts)
 
 
+def _by_theme(situations: pa.Table | pa.RecordBatch) -> tuple[pa.Table, np.ndarray]:
+    """A row for each theme of each situation, with an even part of its weight, and where each situation's begin."""
+    counts = pc.list_value_length(situations["theme"]).to_numpy()
+    owners = np.repeat(np.arange(len(counts)), counts)
+    traits = {trait: situations[trait].take(owners) for trait in _TRAITS if trait != "theme"}
+    weights = (situations["weight"].to_numpy() / counts)[owners]
+    parts = pa.table({**traits, "theme": pc.list_flatten(situations["theme"]), "weight": weights})
+    return parts, np.cumsum(counts) - counts
+
+
 def _fit_in_one_task(account: pa.Table) -> pa.Table:
-    vocabulary = Vocabulary({trait: account[trait].unique().drop_null().to_pylist() for trait in _TRAITS})
-    codes = vocabulary.encode(account)
-    chances = find_personas(vocabulary, partial(expectation, codes=codes, weights=account["weight"].to_numpy()))
-    return account.append_column("persona", likeliest_personas(chances, codes))
+    parts, firsts = _by_theme(account)
+    vocabulary = Vocabulary({trait: parts[trait].unique().drop_null().to_pylist() for trait in _TRAITS})
+    codes = vocabulary.encode(parts)
+    chances = find_personas(vocabulary, partial(expectation, codes=codes, weights=parts["weight"].to_numpy()))
+    return account.append_column("persona", likeliest_personas(chances, codes, firsts))
 
 
 def _fit_by_aggregations(account: DataFrame, vocabulary: Vocabulary, schema: StructType) -> DataFrame:
@@ -103,7 +118,8 @@ def _fit_by_aggregations(account: DataFrame, vocabulary: Vocabulary, schema: Str
     def expect(chances: np.ndarray) -> Totals:
         def partial_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                fit, counts = expectation(chances, vocabulary.encode(batch), batch["weight"].to_numpy())
+                parts, _ = _by_theme(batch)
+                fit, counts = expectation(chances, vocabulary.encode(parts), parts["weight"].to_numpy())
                 yield pa.record_batch({"cell": np.arange(1 + counts.size), "total": np.append(fit, counts)})
 
         cells = account.mapInArrow(partial_totals, "cell long, total double").groupBy("cell").sum("total").toArrow()
@@ -112,7 +128,8 @@ def _fit_by_aggregations(account: DataFrame, vocabulary: Vocabulary, schema: Str
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("persona", likeliest_personas(personas, vocabulary.encode(batch)))
+            parts, firsts = _by_theme(batch)
+            yield batch.append_column("persona", likeliest_personas(personas, vocabulary.encode(parts), firsts))
 
     personas = find_personas(vocabulary, expect)
     return account.mapInArrow(assign, schema)

@@ -76,6 +76,6 @@ def split_shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_household_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A viewing profile for each person on a family-plan account, with a title's first genre standing for taste."""
-    themes = latest_entries(title_catalogue(spark, data_dir)).withColumn("theme", F.get("genres", 0))
+    """A viewing profile for each person on a family-plan account, with a title's genres standing for taste."""
+    themes = latest_entries(title_catalogue(spark, data_dir)).withColumn("theme", F.col("genres"))
     return persona_profiles(clean_events(household_events(spark, data_dir)), themes)
