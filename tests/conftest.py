@@ -10,6 +10,7 @@ from pyspark.sql import Row, SparkSession
 from tests.odd_data import write_odd_tables
 from watchstats.operators.skew import HOT_KEY_ROWS_SETTING
 from watchstats.plans.cleaning import clean_events
+from watchstats.schema import PAIR
 from watchstats.session import build_session, settings_changed
 
 
@@ -60,6 +61,21 @@ def either_route(request, configure) -> None:
         configure({HOT_KEY_ROWS_SETTING: 2})
 
 
+@pytest.fixture
+def grouped_rows(spark, monkeypatch) -> list[int]:
+    """How many rows enter each grouping by viewer and title from now on."""
+    sizes, frame_type = [], type(spark.range(0))
+    group_by = frame_type.groupBy
+
+    def count_and_group(rows, *keys):
+        if set(PAIR) <= set(rows.select(*keys).columns):
+            sizes.append(rows.count())
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(frame_type, "groupBy", count_and_group)
+    return sizes
+
+
 class Sample(NamedTuple):
     """A data folder, and all its plays for brute-force checks."""
 

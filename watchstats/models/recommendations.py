@@ -4,7 +4,9 @@ Two titles are related if viewers tend to play them close together. A title scor
 the viewer has played, weighted by how often they played that one.
 
 Every link of the model counts, yet no viewer is scored against the whole catalogue. For a viewer of n titles, a link
-beyond a title's first n + places comes after enough unwatched ones to fill the list, so it need not be read.
+beyond a title's first n + places comes after enough unwatched ones to fill the list, so it need not be read. That
+still leaves about n * n votes. So a first pass over a few links per title finds a score that the viewer's last place is
+sure to reach, and only the votes that reach it are shuffled and compared.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from watchstats.graph.edges import with_end_columns
 from watchstats.models.title_graph import co_occurrences
 from watchstats.operators.sessions import timelines
-from watchstats.operators.skew import HotKeys, lookup_join, prepare_lookup, salted_join, spread_out
+from watchstats.operators.skew import lookup_join, salted_join
 from watchstats.operators.windows import KeyedRows, top_per_group
 from watchstats.schema import PAIR
 from watchstats.scratch import materialize
@@ -39,10 +41,7 @@ def recommend_titles(plays: DataFrame, places: int = 10) -> DataFrame:
     """
     profile = materialize(plays.where(F.col("content_id").isNotNull()).groupBy(*PAIR).agg(F.count("*").alias("plays")))
     audiences = materialize(profile.groupBy("content_id").agg(F.count("*").alias("viewers")))
-    # Each title is also its own candidate, with no affinity. That marks it as watched without a second join.
-    itself = audiences.select("content_id", F.col("content_id").alias("candidate"), F.lit(1).alias("rank"))
-    model = related_titles(plays).unionByName(itself, allowMissingColumns=True)
-    picks = materialize(_best_candidates(profile, model, places))
+    picks = materialize(_best_candidates(profile, related_titles(plays), places))
     fillers = _popular_titles(profile.select(*PAIR), picks, audiences, places)
     return _best(picks.unionByName(fillers), places).select("user_id", "place", "content_id", "score")
 
@@ -53,23 +52,35 @@ def _best(scored: DataFrame, places: int) -> DataFrame:
 
 def _best_candidates(profile: DataFrame, model: DataFrame, places: int) -> DataFrame:
     """The unwatched titles that the model scores highest for each viewer."""
-    model, hot_titles = prepare_lookup(model.withColumn("tier", _tier(F.col("rank"))))
-
-    def best_for(rows: DataFrame) -> DataFrame:
-        tiers = rows.withColumn("tier", F.explode(F.sequence(F.lit(0), _tier(F.col("titles") + places))))
-        votes = salted_join(tiers, model, ["content_id", "tier"], spread_by=["user_id"], hot=hot_titles)
-        votes = votes.where(F.col("rank") <= F.col("titles") + places)
-        scored = votes.groupBy("user_id", F.col("candidate").alias("content_id")).agg(
-            F.max(F.log1p("plays") * F.col("affinity")).alias("score"),
-            F.bool_or(F.col("affinity").isNull()).alias("is_watched"),
-        )
-        return _best(scored.where(~F.col("is_watched")), places).select(*PAIR, "score")
-
-    # An ordinary viewer's titles share a task, so their votes are compared there and not shuffled.
-    broad = HotKeys.find(profile, ["user_id"])
-    viewers = KeyedRows.of(profile, ["user_id"], hot=broad).with_aggregates(titles=F.count("*"))
-    ordinary = best_for(spread_out(viewers.ordinary, "user_id"))
-    return ordinary.union(best_for(spread_out(viewers.hot, *PAIR))) if broad else ordinary
+    model = materialize(model).withColumn("tier", _tier(F.col("rank")))
+    viewers = materialize(KeyedRows.of(profile, ["user_id"]).with_aggregates(titles=F.count("*")).rows())
+
+    strongest = model.where(F.col("rank") <= 2 * places + 1)
+    drafts = _best_unwatched(_votes(viewers, strongest, F.ceil(2 * places / F.col("titles")) + 1), profile, places)
+    # Further votes can only raise the last place. A viewer whose draft is short has no floor and keeps all votes.
+    floors = drafts.where(F.col("place") == places).select("user_id", F.col("score").alias("floor"))
+    bounded = materialize(salted_join(viewers, floors, ["user_id"], "left", spread_by=["content_id"]))
+    votes = _votes(bounded, model, F.col("titles") + places).where(F.col("score") >= F.zeroifnull("floor"))
+    return _best_unwatched(votes, profile, places).drop("place")
+
+
+def _votes(viewers: DataFrame, model: DataFrame, depth: Column) -> DataFrame:
+    """The `score` that each played title gives to each `candidate` among its first `depth` links."""
+    tiers = viewers.withColumn("tier", F.explode(F.sequence(F.lit(0), _tier(depth))))
+    votes = salted_join(tiers, model, ["content_id", "tier"], spread_by=["user_id"]).where(F.col("rank") <= depth)
+    return votes.withColumn("score", F.log1p("plays") * F.col("affinity"))
+
+
+def _best_unwatched(votes: DataFrame, profile: DataFrame, places: int) -> DataFrame:
+    """Each viewer's leading candidates, by their strongest vote."""
+    # A played title joins the votes with no score. That marks it as watched without a second join.
+    offered = votes.select(F.col("candidate").alias("content_id"), "user_id", "score")
+    scored = (
+        offered.unionByName(profile.select(*PAIR), allowMissingColumns=True)
+        .groupBy(*PAIR)
+        .agg(F.max("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("is_watched"))
+    )
+    return _best(scored.where(~F.col("is_watched")).drop("is_watched"), places)
 
 
 def _tier(rank: Column) -> Column:
