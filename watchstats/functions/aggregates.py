@@ -16,9 +16,9 @@ def total_usage(usage: Column | str = "mou") -> Column:
     return F.coalesce(F.sum(usage), F.lit(0.0))
 
 
-def stable_sum(value: Column) -> Column:
+def stable(total: Column) -> Column:
     """A sum cut to nine decimals, so that the order of adding does not decide between scores that tie."""
-    return F.rint(F.sum(value) * 1e9) / 1e9
+    return F.rint(total * 1e9) / 1e9
 
 
 def audience() -> list[Column]:

@@ -4,13 +4,12 @@ Three sources vote with the shares that they saw in training: the viewer's earli
 viewer's plays, and all plays of the title. A source with few plays behind it has a weak voice.
 """
 
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchstats.functions.aggregates import most_counted, stable_sum
+from watchstats.functions.aggregates import most_counted, stable
 from watchstats.operators.cleaning import with_named_language
 from watchstats.operators.skew import HotKeys, salted_join
 from watchstats.schema import LANGUAGE, ORDER, PAIR
@@ -25,7 +24,7 @@ class _Source(NamedTuple):
 
 _SOURCES = (_Source(PAIR, 1.0, 2), _Source(("user_id",), 1.0, 2), _Source(("content_id",), 0.5, 5))
 
-# Smaller than usual, because each pair turns into as many rows as its source has languages.
+# Smaller than usual, because each pair is handed a vote for every language of its source.
 _PAIRS_PER_SLICE = 5000
 
 
@@ -39,25 +38,38 @@ def predict_languages(history: DataFrame, upcoming: DataFrame) -> DataFrame:
     (most_frequent,) = overall.agg(most_counted(F.col(LANGUAGE), F.col("count"))).first()
 
     asked = materialize(upcoming.select(*PAIR).distinct())
-    votes = [_votes(asked, counts, source) for source in _SOURCES]
+    # A pair stays one row throughout. Titles have most languages and come last, so their votes are not shuffled again.
+    tallied = asked.withColumn("tally", F.create_map().cast("map<string,double>"))
+    for source in _SOURCES:
+        hot = HotKeys.find(asked, source.keys, rows_per_slice=_PAIRS_PER_SLICE)
+        voted = salted_join(tallied, _votes(counts, source), source.keys, "left", spread_by=PAIR, hot=hot)
+        tallied = voted.select(*PAIR, _added(F.col("tally"), F.col("votes")).alias("tally"))
     # Inside a struct a null title equals a null title, so plays without one find their prediction too.
     pair = F.struct(*PAIR).alias("pair")
-    choices = (
-        reduce(DataFrame.unionByName, votes)
-        .groupBy(*PAIR, LANGUAGE)
-        .agg(stable_sum(F.col("vote")).alias("vote"))
-        .groupBy(pair)
-        .agg(most_counted(F.col(LANGUAGE), F.col("vote")).alias("choice"))
-    )
+    choices = tallied.select(pair, _winner(F.col("tally")).alias("choice"))
     predicted = salted_join(upcoming.select(ORDER, pair), choices, ["pair"], "left", spread_by=[ORDER])
     prediction = F.coalesce("choice", F.lit(most_frequent)).alias("predicted_language")
     return predicted.select(ORDER, "pair.user_id", "pair.content_id", prediction)
 
 
-def _votes(asked: DataFrame, counts: DataFrame, source: _Source) -> DataFrame:
-    """What one source says about each asked pair: a row for every language that it has seen."""
-    seen = counts.groupBy(*source.keys, LANGUAGE).agg(F.sum("count").alias("count"))
-    evidence = F.sum("count").over(Window.partitionBy(*source.keys)) + source.plays_for_half_weight
-    votes = seen.select(*source.keys, LANGUAGE, (source.weight * F.col("count") / evidence).alias("vote"))
-    hot = HotKeys.find(asked, source.keys, rows_per_slice=_PAIRS_PER_SLICE)
-    return salted_join(asked, votes, source.keys, spread_by=PAIR, hot=hot)
+def _votes(counts: DataFrame, source: _Source) -> DataFrame:
+    """What one source says: for each of its keys, a map from every language that it has seen to its vote."""
+    by_language = counts.groupBy(*source.keys, LANGUAGE).agg(F.sum("count").alias("count"))
+    seen = (counts if source.keys == PAIR else by_language).groupBy(*source.keys).agg(
+        F.map_from_entries(F.collect_list(F.struct(LANGUAGE, "count"))).alias("plays"),
+        (F.sum("count") + source.plays_for_half_weight).alias("evidence"),
+    )
+    votes = F.transform_values("plays", lambda _, count: source.weight * count / F.col("evidence"))
+    return seen.select(*source.keys, votes.alias("votes"))
+
+
+def _added(tally: Column, votes: Column) -> Column:
+    """The sum of two maps of votes. `votes` is null where a source has nothing to say."""
+    zero = F.lit(0.0)
+    return F.coalesce(F.map_zip_with(tally, votes, lambda _, a, b: F.coalesce(a, zero) + F.coalesce(b, zero)), tally)
+
+
+def _winner(tally: Column) -> Column:
+    """The language with most votes, the smallest on ties; null if there are none."""
+    ranked = F.transform(F.map_entries(tally), lambda vote: F.struct(-stable(vote.value), vote.key.alias(LANGUAGE)))
+    return F.array_min(ranked)[LANGUAGE]
