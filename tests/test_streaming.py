@@ -3,6 +3,7 @@
 from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,7 @@ from tests.builders import event, event_table, events_of, plays_of, write_file,
 from tests.comparison import assert_same_rows
 from tests.failures import stop_at_commit
 from tests.odd_data import odd_events
+from watchstats import scratch
 from watchstats.operators.cleaning import clean_events
 from watchstats.operators.profile import event_detail, viewing_profile
 from watchstats.operators.sessions import viewing_sessions
@@ -116,6 +118,15 @@ def test_settled_plays_are_still_relabelled(spark, tmp_path):
         assert_same_rows(detail.read(), event_detail(plays_of(spark, events[:end])))
 
 
+def test_settling_and_reading_settled_plays_store_no_copy_of_the_labels(spark, tmp_path):
+    feed, events = Feed(spark, tmp_path, partial(LiveEventDetail, settle_from=1)), odd_events(200)
+    with patch.object(scratch, "scratch_path", wraps=scratch.scratch_path) as copies:
+        feed.deliver(events[:100]).run()
+        rows = feed.deliver(events[100:]).run().read().collect()
+    assert_same_rows(rows, event_detail(plays_of(spark, events)))
+    assert copies.call_count == 0
+
+
 def test_sessions_are_found_across_weeks_without_reading_other_weeks(spark, tmp_path):
     def plays_at(start: datetime, count: int) -> list[dict]:
         return [event(ts=(start + timedelta(minutes=30 * n)).isoformat()) for n in range(count)]

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from watchstats.operators.cleaning import clean_events
 from watchstats.operators.language import top_language_per_pair
 from watchstats.operators.profile import viewing_profile
-from watchstats.operators.skew import lookup_join
+from watchstats.operators.skew import lookup_join, salted_join
 from watchstats.schema import ANY_TYPE, DETAIL_COLUMNS, LANGUAGE, ORDER, PAIR
 from watchstats.sources.tables import KeyedTable, Table
 from watchstats.streaming.sink import CATCH_UP, append_once, reused, start_query, upsert_once
@@ -55,7 +55,10 @@ class LiveEventDetail:
     def read(self) -> DataFrame:
         # Labels are written before their plays and read after them, so they are never the older of the two.
         plays = self.plays.read()
-        recent = self.labels.read(matching=plays.where(F.col("state") == "new").select(*PAIR).distinct())
+        unsettled = plays.where(F.col("state") == "new")
+        if unsettled.isEmpty():
+            return plays.select(ORDER, *DETAIL_COLUMNS)
+        recent = self.labels.read(matching=unsettled.select(*PAIR).distinct())
         lookup = recent.select(*PAIR, F.struct(LANGUAGE).alias("label"))
         labelled = lookup_join(plays, lookup, PAIR, "left", spread_by=[ORDER])
         language = F.coalesce("label", F.struct(LANGUAGE))[LANGUAGE]
@@ -70,4 +73,10 @@ class LiveEventDetail:
         counts |= self.plays.marks
         if counts["new"] >= max(self.settle_share * counts["settled"], self.settle_from):
             marks = {"new": 0, "settled": counts["settled"] + counts["new"]}
-            self.plays.replace(self.read().withColumn("state", F.lit("settled")), marks)
+            self.plays.replace(self._settled(), marks)
+
+    def _settled(self) -> DataFrame:
+        """All plays, labelled afresh. So many are new that picking out their pairs would move more than it saves."""
+        plays, labels = self.plays.read().drop(LANGUAGE), self.labels.read().select(*PAIR, LANGUAGE)
+        labelled = salted_join(plays, labels, PAIR, "left", spread_by=[ORDER])
+        return labelled.select(ORDER, *DETAIL_COLUMNS, F.lit("settled").alias("state"))
