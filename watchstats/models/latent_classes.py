@@ -1,11 +1,14 @@
-"""A mixture of people behind one account: each persona has its own distribution over every trait.
+"""A mixture of people behind each account: each persona has its own distribution over every trait.
 
 The mixture is fitted by expectation-maximization. The search sees the data only through `Totals`, which add up over any
 division of the rows, so it gives the same personas whether one task holds the account or many share it.
+
+Most accounts have a handful of rows, so many take each step together. Counts and chances have a row per persona and a
+column per value of each account. No account affects another.
 """
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -17,91 +20,174 @@ _TOLERANCE = 1e-4
 
 
 class Totals(NamedTuple):
-    """The log-likelihood of some rows, and their weight by persona: in all, and then with each value of each trait."""
+    """The log-likelihood of each account's rows, and their weight by persona and value."""
 
-    fit: float
+    fit: np.ndarray
     counts: np.ndarray
 
 
 class Vocabulary:
-    """The values that an account's traits take. Every row has value number 0, and each trait's follow in turn."""
-
-    def __init__(self, values: dict[str, Sequence[str]]) -> None:
-        self._values = {trait: sorted(known) for trait, known in values.items()}
-        sizes = [1, *map(len, self._values.values())]
-        self._firsts = np.cumsum(sizes[:-1])
-        self.trait_of = np.repeat(np.arange(len(sizes)), sizes)
-        self._free_chances = np.maximum(np.array(sizes[1:]) - 1, 0)
-
-    def encode(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-        """The value numbers of each row, by trait. An unknown value gets the number after the last."""
-        codes = np.zeros((1 + len(self._values), len(rows)), np.int64)
-        for at, (trait, known) in enumerate(self._values.items()):
-            places = pc.index_in(rows[trait], pa.array(known, pa.string())).fill_null(-1).to_numpy()
-            codes[1 + at] = np.where(places < 0, len(self.trait_of), self._firsts[at] + places)
-        return codes
+    """Numbers the values of some accounts. An account begins with one that all its rows have, then come its traits'.
+
+    `sizes` has a row per account: a 1 for that first value, and how many values each trait takes.
+    """
+
+    def __init__(self, sizes: np.ndarray) -> None:
+        self.sizes = sizes
+        self.lengths = sizes.sum(axis=1)
+        self.firsts = np.cumsum(self.lengths) - self.lengths
+        self.account_of = np.repeat(np.arange(len(sizes)), self.lengths)
+        self.trait_of = np.repeat(np.arange(sizes.size), sizes.ravel())
+
+    @classmethod
+    def of(cls, values: Mapping[str, Sequence[str]]) -> "Vocabulary":
+        """For a single account, whose traits take the given values."""
+        return cls(np.array([[1, *map(len, values.values())]]))
+
+    def __len__(self) -> int:
+        return len(self.trait_of)
 
     def chances(self, counts: np.ndarray) -> np.ndarray:
         """The maximization step: each persona's share, and its chance of each value; 1 for an unknown one."""
         counts = counts + _SMOOTHING
-        totals = np.zeros((self.trait_of[-1] + 1, counts.shape[1]))
-        np.add.at(totals, self.trait_of, counts)
-        totals[0] = counts[0].sum()
-        return np.vstack([counts / totals[self.trait_of], np.ones(counts.shape[1])])
+        totals = np.array([np.bincount(self.trait_of, persona)[self.trait_of] for persona in counts])
+        totals[:, self.firsts] = counts[:, self.firsts].sum(axis=0)
+        return np.column_stack([counts / totals, np.ones(len(counts))])
 
-    def penalty(self, counts: np.ndarray) -> float:
+    def penalty(self, counts: np.ndarray) -> np.ndarray:
         """What the Akaike information criterion charges, in log-likelihood, for the personas beyond the first.
 
         A trait in which they hardly differ is better shared by all, and then costs the fit that it added instead.
         """
-        further = counts.shape[1] - 1
-        own, shared = self.chances(counts)[:-1], self.chances(counts.sum(axis=1, keepdims=True))[:-1]
-        added = np.bincount(self.trait_of, (counts * np.log(own / shared)).sum(axis=1), 1 + len(self._values))[1:]
-        return further + np.clip(added, 0, further * self._free_chances).sum()
-
-
-def expectation(chances: np.ndarray, codes: np.ndarray, weights: np.ndarray) -> Totals:
-    """Share each row's weight among the personas by how well they explain it."""
-    joint = chances[codes].prod(axis=0)
-    likelihood = joint.sum(axis=1)
-    shares = joint * (weights / likelihood)[:, None]
-    cells = codes[:, :, None] * chances.shape[1] + np.arange(chances.shape[1])
-    counts = np.bincount(cells.ravel(), np.tile(shares.ravel(), len(codes)), chances.size)
-    return Totals(float(weights @ np.log(likelihood)), counts.reshape(chances.shape)[:-1])
-
-
-def find_personas(vocabulary: Vocabulary, expect: Callable[[np.ndarray], Totals]) -> np.ndarray:
-    """The chances of each persona, the heaviest first. `expect` is the `expectation` over all rows of the account.
+        further = len(counts) - 1
+        own, shared = self.chances(counts)[:, :-1], self.chances(counts.sum(axis=0, keepdims=True))[:, :-1]
+        added = np.bincount(self.trait_of, (counts * np.log(own / shared)).sum(axis=0), self.sizes.size)
+        free_chances = np.maximum(self.sizes - 1, 0)
+        return further + np.clip(added.reshape(self.sizes.shape), 0, further * free_chances).sum(axis=1)
+
+
+class Accounts(Protocol):
+    """What the search needs of the data."""
+
+    vocabulary: Vocabulary
+
+    def only(self, chosen: np.ndarray) -> "Accounts":
+        """The accounts that a mask picks, which is at least one."""
+
+    def expectation(self, chances: np.ndarray) -> Totals:
+        """Share each row's weight among the personas by how well they explain it."""
+
+
+class CodedRows(NamedTuple):
+    """`Accounts` in memory. `codes` has each row's value numbers by trait; an unknown value has that after the last."""
+
+    vocabulary: Vocabulary
+    codes: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table, values: Mapping[str, Sequence[str]]) -> "CodedRows":
+        """Rows with a `weight` as those of a single account, whose traits take the given values."""
+        vocabulary = Vocabulary.of(values)
+        codes = [np.zeros(len(rows), np.int64)]
+        for first, (trait, known) in zip(np.cumsum(vocabulary.sizes), values.items()):
+            places = pc.index_in(rows[trait], pa.array(sorted(known), pa.string())).fill_null(-1).to_numpy()
+            codes.append(np.where(places < 0, len(vocabulary), first + places))
+        return cls(vocabulary, np.array(codes), rows["weight"].to_numpy())
+
+    def divided(self, owners: np.ndarray) -> "CodedRows":
+        """Give each row to one of several accounts, numbered from 0. Each knows only the values of its own rows."""
+        width, traits = len(self.vocabulary), len(self.codes)
+        is_known = self.codes < width
+        used, numbers = np.unique((owners.astype(np.int64) * width + self.codes)[is_known], return_inverse=True)
+        codes = np.full_like(self.codes, len(used))
+        codes[is_known] = numbers
+        sizes = np.zeros((owners.max() + 1, traits), np.int64)
+        np.add.at(sizes, (used // width, self.vocabulary.trait_of[used % width]), 1)
+        return CodedRows(Vocabulary(sizes), codes, self.weights)
+
+    def only(self, chosen: np.ndarray) -> "CodedRows":
+        if chosen.all():
+            return self
+        stays = np.append(chosen[self.vocabulary.account_of], True)
+        rows = np.flatnonzero(stays[self.codes[0]])
+        codes = (np.cumsum(stays) - 1)[self.codes.take(rows, axis=1)]
+        return CodedRows(Vocabulary(self.vocabulary.sizes[chosen]), codes, self.weights[rows])
+
+    def expectation(self, chances: np.ndarray) -> Totals:
+        joint = self._joint(chances)
+        likelihood = joint.sum(axis=0)
+        counts = [
+            np.bincount(self.codes.ravel(), np.tile(shares, len(self.codes)), chances.shape[1])[:-1]
+            for shares in joint * (self.weights / likelihood)
+        ]
+        fit = np.bincount(self.vocabulary.account_of[self.codes[0]], self.weights * np.log(likelihood))
+        return Totals(fit, np.array(counts))
+
+    def likeliest_personas(self, chances: np.ndarray, firsts: np.ndarray) -> pa.Array:
+        """The persona, numbered from 1, with the largest share of each run of rows. The runs begin at `firsts`."""
+        joint = self._joint(chances)
+        shares = np.add.reduceat(joint / joint.sum(axis=0), firsts, axis=1)
+        return pa.array(shares.argmax(axis=0) + 1, pa.int32())
+
+    def _joint(self, chances: np.ndarray) -> np.ndarray:
+        return np.array([persona.take(self.codes).prod(axis=0) for persona in chances])
+
+
+def find_personas(accounts: Accounts) -> np.ndarray:
+    """The chances of each account's personas, the heaviest first. Those that an account lacks have a share of 0.
 
     Starting from one, each persona is split in two for as long as that lowers the Akaike information criterion. So an
     account with one consistent set of habits, or with too few plays to tell, stays whole.
     """
-    random = np.random.default_rng(0)
-    best = _converge(vocabulary, expect, np.ones((len(vocabulary.trait_of), 1)))
-    persona = 0
-    while persona < best.counts.shape[1]:
-        leaving = best.counts[:, persona] * np.append(0.5, random.random(len(vocabulary.trait_of) - 1))
-        start = np.column_stack([best.counts, leaving])
-        start[:, persona] -= leaving
-        split = _converge(vocabulary, expect, start)
-        if split.fit - vocabulary.penalty(split.counts) > best.fit - vocabulary.penalty(best.counts):
-            best = split
-        else:
-            persona += 1
-    return vocabulary.chances(best.counts[:, np.argsort(-best.counts[0].round(6), kind="stable")])
-
-
-def likeliest_personas(chances: np.ndarray, codes: np.ndarray, firsts: np.ndarray) -> pa.Array:
-    """The persona, numbered from 1, with the largest share of each run of rows. The runs begin at `firsts`."""
-    joint = chances[codes].prod(axis=0)
-    shares = np.add.reduceat(joint / joint.sum(axis=1, keepdims=True), firsts)
-    return pa.array(shares.argmax(axis=1) + 1, pa.int32())
-
-
-def _converge(vocabulary: Vocabulary, expect: Callable[[np.ndarray], Totals], counts: np.ndarray) -> Totals:
-    previous = Totals(-np.inf, counts)
+    vocabulary = accounts.vocabulary
+    fit, counts = _converge(accounts, np.ones((1, len(vocabulary))))
+    best = fit - vocabulary.penalty(counts)
+    found, settled, attempts = np.ones(len(best), int), np.zeros(len(best), int), np.zeros(len(best), int)
+    while (is_open := settled < found).any():
+        personas = found[is_open].min()
+        tries = is_open & (found == personas)
+        trying, values = accounts.only(tries), tries[vocabulary.account_of]
+        start = _split(trying.vocabulary, counts[:personas, values], settled[tries], attempts[tries])
+        split = _converge(trying, start)
+        worth = np.full(len(best), -np.inf)
+        worth[tries] = split.fit - trying.vocabulary.penalty(split.counts)
+        gains = worth > best
+        if gains.any():
+            changed = gains[vocabulary.account_of]
+            counts = np.pad(counts, [(0, max(personas + 1 - len(counts), 0)), (0, 0)])
+            counts[: personas + 1, changed] = split.counts[:, changed[values]]
+        best = np.maximum(best, worth)
+        found += gains
+        settled += tries & ~gains
+        attempts += tries
+
+    exists = np.arange(len(counts))[:, None] < found
+    counts[:, vocabulary.firsts] = np.where(exists, counts[:, vocabulary.firsts], -_SMOOTHING)
+    order = np.argsort(-counts[:, vocabulary.firsts].round(6), axis=0, kind="stable")
+    return vocabulary.chances(np.take_along_axis(counts, order[:, vocabulary.account_of], axis=0))
+
+
+def _split(vocabulary: Vocabulary, counts: np.ndarray, persona: np.ndarray, attempts: np.ndarray) -> np.ndarray:
+    """Move a random part of one `persona` of each account to a new one. Every account draws the same sequence."""
+    account, values = vocabulary.account_of, np.arange(len(vocabulary))
+    turns = values + (attempts * (vocabulary.lengths - 1) - vocabulary.firsts)[account]
+    turns[vocabulary.firsts] = 0
+    leaving = counts[persona[account], values] * np.append(0.5, np.random.default_rng(0).random(turns.max()))[turns]
+    start = np.vstack([counts, leaving])
+    start[persona[account], values] -= leaving
+    return start
+
+
+def _converge(accounts: Accounts, counts: np.ndarray) -> Totals:
+    """Take steps from `counts` on. Each account leaves at the step at which its own fit has converged."""
+    last = Totals(np.full(len(accounts.vocabulary.sizes), -np.inf), counts.copy())
+    left, values = np.arange(len(last.fit)), np.arange(counts.shape[1])
     while True:
-        current = expect(vocabulary.chances(previous.counts))
-        if current.fit - previous.fit <= _TOLERANCE * current.counts[0].sum():
-            return current
-        previous = current
+        vocabulary = accounts.vocabulary
+        current = accounts.expectation(vocabulary.chances(last.counts.take(values, axis=1)))
+        improves = current.fit - last.fit[left] > _TOLERANCE * current.counts[:, vocabulary.firsts].sum(axis=0)
+        last.fit[left], last.counts[:, values] = current
+        if not improves.any():
+            return last
+        accounts, left, values = accounts.only(improves), left[improves], values[improves[vocabulary.account_of]]

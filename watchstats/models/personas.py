@@ -1,12 +1,14 @@
 """Split an account that several people use into personas, by hour, device, language and taste.
 
-Plays are first summed into *situations*, the distinct combinations of an account's traits. Ordinary accounts are fitted
-side by side, each in one task. The situations of a hot account stay spread over the cluster, and every step of the same
-fit is one aggregation over them.
+Plays are first summed into *situations*, the distinct combinations of an account's traits. Ordinary accounts are dealt
+into batches, and a task fits a whole batch at once. The situations of a hot account stay spread over the cluster, and
+every step of the same fit is one aggregation over them.
 """
 
-from collections.abc import Iterator
-from functools import partial, reduce
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +18,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from watchstats.functions.aggregates import is_named
-from watchstats.models.latent_classes import Totals, Vocabulary, expectation, find_personas, likeliest_personas
+from watchstats.models.latent_classes import CodedRows, Totals, Vocabulary, find_personas
 from watchstats.operators.profile import profile_where
 from watchstats.operators.skew import HotKeys, lookup_join, salted_join, spread_out
 from watchstats.operators.windows import KeyedRows, share_within
 from watchstats.schema import LANGUAGE, ORDER, PAIR, PROFILE_VALUES
-from watchstats.scratch import materialize
+from watchstats.scratch import materialize, release
 from watchstats.shipping import ship_package
 
 _HOURS_PER_DAYPART = 4
 _TRAITS = ("daypart", "device", "language", "theme")
+_PLAY_COLUMNS = (ORDER, *PAIR, "mou", "hour_segment", LANGUAGE, "trackingid", "device")
+_SITUATIONS_PER_BATCH = 20_000
+
+
+def stored_plays(plays: DataFrame) -> DataFrame:
+    """What `persona_profiles` needs of the plays. It reads them several times, so this saves cleaning them again."""
+    return materialize(plays.select(*_PLAY_COLUMNS, "local_time"))
 
 
 def persona_profiles(plays: DataFrame, themes: DataFrame) -> DataFrame:
@@ -36,46 +45,66 @@ def persona_profiles(plays: DataFrame, themes: DataFrame) -> DataFrame:
     a day.
     """
     listed = F.col("theme") if isinstance(themes.schema["theme"].dataType, ArrayType) else F.array("theme")
-    themed = lookup_join(plays, themes.select("content_id", "theme"), ["content_id"], "left", spread_by=[ORDER])
+    numbered = _with_devices_told_apart(plays.select(*_PLAY_COLUMNS, F.col("local_time").cast("date").alias("day")))
+    themed = lookup_join(numbered, themes.select("content_id", "theme"), ["content_id"], "left", spread_by=[ORDER])
     derived = {
         "daypart": F.floor(F.col("hour_segment") / _HOURS_PER_DAYPART).cast("string"),
         "language": F.when(is_named(), F.col(LANGUAGE)),
         "theme": F.when(F.array_size(listed) > 0, listed).otherwise(F.array(F.lit(None))).cast("array<string>"),
-        "day": F.col("local_time").cast("date"),
     }
-    columns = [ORDER, *PAIR, "mou", "hour_segment", LANGUAGE, "trackingid", "day", *_TRAITS]
-    described = materialize(_with_devices_told_apart(materialize(themed.withColumns(derived).select(*columns))))
-
-    # Every sitting weighs 1, or a single evening of binge watching would look like another person.
-    situations = materialize(
-        described.groupBy("user_id", "trackingid", "day", *_TRAITS)
-        .count()
-        .withColumn("weight", share_within(["user_id", "trackingid", "day", "daypart", "device"], "count"))
-        .groupBy("user_id", *_TRAITS)
-        .agg(F.round(F.sum("weight"), 6).alias("weight"))
-    )
-    # Inside a struct, an unknown trait joins like any other value.
-    situation = F.struct("user_id", *_TRAITS).alias("situation")
-    personas = _with_personas(situations).select(situation, "persona")
-    assigned = salted_join(described.select("*", situation), personas, ["situation"], spread_by=[ORDER])
+    described = materialize(themed.withColumns(derived))
+    situations = materialize(_situations(described))
+    others = _with_personas(situations).where(F.col("persona") > 1).drop("weight")
+    assigned = _looked_up(described, others, ["user_id", *_TRAITS]).fillna({"persona": 1})
     profiles = profile_where(assigned, F.lit(True), within=["persona"])
     return profiles.select("user_id", "persona", "content_id", *PROFILE_VALUES)
 
 
+def _situations(described: DataFrame) -> DataFrame:
+    """Every sitting weighs 1, or a single evening of binge watching would look like another person."""
+
+    def summed(plays: DataFrame) -> DataFrame:
+        return (
+            plays.groupBy("user_id", "trackingid", "day", *_TRAITS)
+            .count()
+            .withColumn("weight", share_within(["user_id", "trackingid", "day", "daypart", "device"], "count"))
+            .groupBy("user_id", *_TRAITS)
+            .agg(F.round(F.sum("weight"), 6).alias("weight"))
+        )
+
+    hot = HotKeys.find(described, ["user_id"])
+    is_hot = hot.include(["user_id"])
+    # Once an ordinary account's plays share a task, all three steps run there without a further shuffle.
+    ordinary = summed(described.where(~is_hot).repartition("user_id"))
+    return ordinary.union(summed(described.where(is_hot))) if hot else ordinary
+
+
 def _with_devices_told_apart(plays: DataFrame) -> DataFrame:
     """Number an account's devices of each kind by how much they are used, as a second handset hints at a second person.
 
     The numbers follow the logarithm of the rank. That gives each of a family's devices its own, while a public account
     with millions of installations still has a small model.
     """
-    installation = F.struct("user_id", "device", "trackingid").alias("installation")
-    uses = materialize(plays.groupBy("user_id", "device", "trackingid").agg((-F.count("*")).alias("fewer_plays")))
+    installation = ["user_id", "device", "trackingid"]
+    uses = materialize(plays.groupBy(*installation).agg((-F.count("*")).alias("fewer_plays")))
     ranked = KeyedRows.of(uses, ["user_id", "device"], order=["fewer_plays", "trackingid"])
     ranked = ranked.with_running_total("rank", F.lit(1)).rows()
     number = F.when(F.col("trackingid").isNull(), 0).otherwise(F.floor(4 * F.log2("rank")))
-    numbers = ranked.select(installation, number.cast("string").alias("number"))
-    numbered = salted_join(plays.select("*", installation), numbers, ["installation"], spread_by=[ORDER])
-    return numbered.withColumn("device", F.concat("device", F.lit(" "), "number")).select(*plays.columns)
+    further = ranked.select(*installation, number.alias("number")).where(F.col("number") > 0)
+    numbered = _looked_up(plays, further, installation)
+    device = F.concat("device", F.lit(" "), F.zeroifnull("number").cast("string"))
+    return numbered.withColumn("device", device).select(*plays.columns)
+
+
+def _looked_up(plays: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which an unknown value matches like any other, as it does inside a struct."""
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        # The join sorts by its key. A leading hash lets it compare one number instead of a struct.
+        return rows.withColumns({"_key_hash": F.hash(*keys), "_key": F.struct(*keys)}).drop(*keys)
+
+    joined = salted_join(keyed(plays), keyed(lookup), ["_key_hash", "_key"], "left", spread_by=[ORDER])
+    return joined.select("*", "_key.*").drop("_key_hash", "_key")
 
 
 def _with_personas(situations: DataFrame) -> DataFrame:
@@ -83,14 +112,17 @@ def _with_personas(situations: DataFrame) -> DataFrame:
     schema = StructType(list(situations.schema)).add("persona", "integer")
     hot = HotKeys.find(situations, ["user_id"])
     is_hot = hot.include(["user_id"])
-    parts = [spread_out(situations.where(~is_hot), "user_id").groupBy("user_id").applyInArrow(_fit_in_one_task, schema)]
+    batch = F.pmod(F.xxhash64("user_id"), F.lit(situations.count() // _SITUATIONS_PER_BATCH + 1))
+    batched = spread_out(situations.where(~is_hot).withColumn("batch", batch), "batch")
+    parts = [batched.groupBy("batch").applyInArrow(_fit_in_one_task, schema)]
     if hot:
-        values = [F.collect_set(trait).alias(trait) for trait in _TRAITS]
-        by_theme = situations.where(is_hot).withColumn("theme", F.explode("theme"))
-        for account in by_theme.groupBy("user_id").agg(*values).toLocalIterator():
-            vocabulary = Vocabulary({trait: account[trait] for trait in _TRAITS})
-            own = situations.where(F.col("user_id") == account.user_id)
-            parts.append(_fit_by_aggregations(own, vocabulary, schema))
+        crowded = materialize(situations.where(is_hot))
+        by_theme = crowded.withColumn("theme", F.explode("theme"))
+        summary = [F.count("*").alias("rows"), *[F.collect_set(trait).alias(trait) for trait in _TRAITS]]
+        for account in by_theme.groupBy("user_id").agg(*summary).toLocalIterator():
+            values = {trait: account[trait] for trait in _TRAITS}
+            own = crowded.where(F.col("user_id") == account.user_id)
+            parts.append(_fit_by_aggregations(own, values, math.ceil(account.rows / _SITUATIONS_PER_BATCH), schema))
     return reduce(DataFrame.union, parts)
 
 
@@ -104,32 +136,57 @@ def _by_theme(situations: pa.Table | pa.RecordBatch) -> tuple[pa.Table, np.ndarr
     return parts, np.cumsum(counts) - counts
 
 
-def _fit_in_one_task(account: pa.Table) -> pa.Table:
-    parts, firsts = _by_theme(account)
-    vocabulary = Vocabulary({trait: parts[trait].unique().drop_null().to_pylist() for trait in _TRAITS})
-    codes = vocabulary.encode(parts)
-    chances = find_personas(vocabulary, partial(expectation, codes=codes, weights=parts["weight"].to_numpy()))
-    return account.append_column("persona", likeliest_personas(chances, codes, firsts))
+def _fit_in_one_task(batch: pa.Table) -> pa.Table:
+    parts, firsts = _by_theme(batch)
+    values = {trait: parts[trait].unique().drop_null().to_pylist() for trait in _TRAITS}
+    owners = pc.index_in(batch["user_id"], batch["user_id"].unique()).to_numpy()
+    accounts = CodedRows.of(parts, values).divided(np.repeat(owners, np.diff(firsts, append=len(parts))))
+    personas = accounts.likeliest_personas(find_personas(accounts), firsts)
+    return batch.drop_columns("batch").append_column("persona", personas)
+
+
+class _SpreadAccount(NamedTuple):
+    """One account in stored `blocks` of coded rows. Only a number per persona and value comes back from each task."""
+
+    vocabulary: Vocabulary
+    blocks: DataFrame
+
+    def only(self, chosen: np.ndarray) -> "_SpreadAccount":
+        return self
 
+    def expectation(self, chances: np.ndarray) -> Totals:
+        vocabulary = self.vocabulary
 
-def _fit_by_aggregations(account: DataFrame, vocabulary: Vocabulary, schema: StructType) -> DataFrame:
-    """Only the model comes here: a number per persona and value, where the situations are combinations of values."""
+        def totals_of(block: dict) -> np.ndarray:
+            weights = np.frombuffer(block["weights"])
+            codes = np.frombuffer(block["codes"], np.int32).reshape(-1, len(weights)).astype(np.int64)
+            return np.append(*CodedRows(vocabulary, codes, weights).expectation(chances))
 
-    def expect(chances: np.ndarray) -> Totals:
-        def partial_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                parts, _ = _by_theme(batch)
-                fit, counts = expectation(chances, vocabulary.encode(parts), parts["weight"].to_numpy())
-                yield pa.record_batch({"cell": np.arange(1 + counts.size), "total": np.append(fit, counts)})
+        def task_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            each = (totals_of(block) for batch in batches for block in batch.to_pylist())
+            yield pa.record_batch({"totals": [sum(each, np.zeros(1 + len(chances) * len(vocabulary))).tobytes()]})
 
-        cells = account.mapInArrow(partial_totals, "cell long, total double").groupBy("cell").sum("total").toArrow()
-        totals = cells.sort_by("cell")["sum(total)"].to_numpy()
-        return Totals(totals[0], totals[1:].reshape(-1, chances.shape[1]))
+        tasks = self.blocks.mapInArrow(task_totals, StructType().add("totals", "binary")).collect()
+        totals = sum(np.frombuffer(task.totals) for task in tasks)
+        return Totals(totals[:1], totals[1:].reshape(len(chances), -1))
+
+
+def _fit_by_aggregations(
+    account: DataFrame, values: Mapping[str, Sequence[str]], tasks: int, schema: StructType
+) -> DataFrame:
+    """The fit takes hundreds of steps, so the account's situations are coded once and stored apart from all others."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, codes, weights = CodedRows.of(_by_theme(batch)[0], values)
+            yield pa.record_batch({"codes": [codes.astype(np.int32).tobytes()], "weights": [weights.tobytes()]})
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts, firsts = _by_theme(batch)
-            yield batch.append_column("persona", likeliest_personas(personas, vocabulary.encode(parts), firsts))
+            yield batch.append_column("persona", CodedRows.of(parts, values).likeliest_personas(personas, firsts))
 
-    personas = find_personas(vocabulary, expect)
+    blocks = materialize(account.repartition(tasks, *_TRAITS).mapInArrow(encode, "codes binary, weights binary"))
+    personas = find_personas(_SpreadAccount(Vocabulary.of(values), blocks))
+    release(blocks)
     return account.mapInArrow(assign, schema)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from watchstats.models import embeddings, forecast, recommendations, title_graph, title_overlap
 from watchstats.models.language_choice import predict_languages
 from watchstats.models.lapse import lapse_probabilities
-from watchstats.models.personas import persona_profiles
+from watchstats.models.personas import persona_profiles, stored_plays
 from watchstats.models.segments import hour_segments
 from watchstats.models.viewer_overlap import similar_viewers
 from watchstats.operators.cleaning import clean_events
@@ -71,11 +71,11 @@ def forecast_hourly_plays(spark: SparkSession, data_dir: str, *, as_of: date = F
 
 def split_shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A viewing profile for each persona of each account, with learned title themes standing for taste."""
-    plays = load_plays(spark, data_dir)
+    plays = stored_plays(load_plays(spark, data_dir))
     return persona_profiles(plays, title_graph.title_themes(plays))
 
 
 def split_household_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A viewing profile for each person on a family-plan account, with a title's genres standing for taste."""
     themes = latest_entries(title_catalogue(spark, data_dir)).withColumn("theme", F.col("genres"))
-    return persona_profiles(clean_events(household_events(spark, data_dir)), themes)
+    return persona_profiles(stored_plays(clean_events(household_events(spark, data_dir))), themes)
