@@ -127,6 +127,26 @@ def test_settling_and_reading_settled_plays_store_no_copy_of_the_labels(spark, t
     assert copies.call_count == 0
 
 
+def test_a_batch_that_settles_the_table_is_written_only_with_its_labels(spark, tmp_path, either_route):
+    feed, events = Feed(spark, tmp_path, partial(LiveEventDetail, settle_from=150)), odd_events(200)
+    events += [event(title=None, event_order=900), event("bob", value=None, event_order=901)] * 2
+    unsettled = feed.deliver(events[:100]).run().plays.folders()
+    detail = feed.deliver(events[100:]).run()
+    assert_same_rows(detail.read(), event_detail(plays_of(spark, events)))
+    assert [f"{write}/state=new" for write in detail.plays.unused_folders()] == unsettled
+
+
+@pytest.mark.parametrize("after", [False, True])
+def test_a_stop_while_settling_neither_loses_nor_doubles_the_batch(spark, tmp_path, after):
+    feed, events = Feed(spark, tmp_path, partial(LiveEventDetail, settle_from=1)), odd_events(200)
+    feed.deliver(events[:100]).run()
+    with pytest.raises(StreamingQueryException, match="Stopped"), stop_at_commit(2, after=after):
+        feed.deliver(events[100:]).run()
+    detail, plays = feed.deliver([]).run(), plays_of(spark, events)
+    assert_same_rows(detail.read(), event_detail(plays))
+    assert detail.plays.marks == {"batch": 2, "new": 0, "settled": plays.count()}
+
+
 def test_sessions_are_found_across_weeks_without_reading_other_weeks(spark, tmp_path):
     def plays_at(start: datetime, count: int) -> list[dict]:
         return [event(ts=(start + timedelta(minutes=30 * n)).isoformat()) for n in range(count)]

@@ -65,18 +65,21 @@ class LiveEventDetail:
         return labelled.withColumn(LANGUAGE, language).select(ORDER, *DETAIL_COLUMNS)
 
     def _store(self, plays: DataFrame, batch_id: int) -> None:
-        counts = {"new": 0, "settled": 0} | self.plays.marks
+        stored = {"batch": -1, "new": 0, "settled": 0} | self.plays.marks
         with reused(plays):
             upsert_once(self.labels, top_language_per_pair(plays.where(F.col("content_id").isNotNull())), batch_id)
-            unlabelled = plays.withColumn(LANGUAGE, F.lit(None).cast("string"))
-            append_once(self.plays, unlabelled, batch_id, marks={"new": counts["new"] + plays.count()})
-        counts |= self.plays.marks
-        if counts["new"] >= max(self.settle_share * counts["settled"], self.settle_from):
-            marks = {"new": 0, "settled": counts["settled"] + counts["new"]}
-            self.plays.replace(self._settled(), marks)
-
-    def _settled(self) -> DataFrame:
-        """All plays, labelled afresh. So many are new that picking out their pairs would move more than it saves."""
-        plays, labels = self.plays.read().drop(LANGUAGE), self.labels.read().select(*PAIR, LANGUAGE)
-        labelled = salted_join(plays, labels, PAIR, "left", spread_by=[ORDER])
+            new = stored["new"] + plays.count()
+            is_replay = batch_id <= stored["batch"]
+            if is_replay or new < max(self.settle_share * stored["settled"], self.settle_from):
+                unlabelled = plays.withColumn(LANGUAGE, F.lit(None).cast("string"))
+                append_once(self.plays, unlabelled, batch_id, marks={"new": new})
+            else:
+                # The whole table is rewritten, so appending the batch first would only mean reading it back.
+                marks = {"batch": batch_id, "new": 0, "settled": stored["settled"] + new}
+                self.plays.replace(self._settled(plays), marks)
+
+    def _settled(self, batch: DataFrame) -> DataFrame:
+        """The stored plays and `batch`, labelled afresh. So many are new that picking out their pairs would not pay."""
+        plays = self.plays.read().unionByName(batch).drop(LANGUAGE)
+        labelled = salted_join(plays, self.labels.read().select(*PAIR, LANGUAGE), PAIR, "left", spread_by=[ORDER])
         return labelled.select(ORDER, *DETAIL_COLUMNS, F.lit("settled").alias("state"))
