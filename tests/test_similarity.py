@@ -2,8 +2,10 @@
 
 import math
 import random
+import re
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 
@@ -73,6 +75,27 @@ def test_differing_crawlers_are_compared_in_few_blocks(spark, monkeypatch):
     assert tiles[0].count() <= 12 * 11 - 6 * 6
 
 
+def test_title_pairs_are_shuffled_once_also_with_broad_accounts(spark, capsys):
+    watched = {"crawler": set("abcdef"), "guest": set("abcde"), "ann": set("abf"), "bob": set("ef"), "cy": set("ef")}
+    with patch.object(title_overlap, "top_per_group", wraps=title_overlap.top_per_group) as ranking:
+        found = similar_titles(as_plays(spark, watched), places=2, broad_account_titles=3)
+    assert_same_rows(found, nearest_titles(watched, places=2))
+    candidates = ranking.call_args.args[0]
+    candidates.explain()
+    assert len(re.findall(r"Exchange hashpartitioning\(src#\w+, dst#", capsys.readouterr().out)) == 1
+
+
+@pytest.mark.parametrize("broad_account_titles", [1, 10])
+def test_plays_without_a_viewer_widen_an_audience_once_but_are_not_shared(spark, broad_account_titles):
+    plays = as_plays(spark, {"ann": {"", "a"}, "bob": {"", "a"}, None: {"", "a", "b"}})
+    found = similar_titles(plays, broad_account_titles=broad_account_titles)
+    assert_same_rows(found, [("", 1, "a", 2, 2 / 3), ("a", 1, "", 2, 2 / 3)])
+
+
+def test_plays_without_a_title_give_no_similar_titles(spark):
+    assert similar_titles(as_plays(spark, {"ann": set(), "bob": set()})).isEmpty()
+
+
 def test_similar_viewers_on_sample_data(spark, sample):
     expected = alike_viewers(titles_by_viewer(sample.plays))
     found = [tuple(row) for row in approx_similar_viewers(spark, sample.data_dir).collect()]

similar_titles: shuffle each pair of titles once

Symptom: The query shuffled more than five times the 53 MB that it read.
Evidence: The counted title pairs were doubled into both directions and grouped again, 6.9 million rows and 133 MB, only to merge in the few partners found through very broad accounts.
Fix: Those partners now enter the first count as rows without an account, and pairs are doubled only after that shuffle.
Effect: at 1 GB of input CPU 1074 -> 864 s, shuffle 4.27 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 5341 -> 3856 s, shuffle 26.19 -> 13.62 GB, spill 6.23 -> 6.15 GB, read 3.69 -> 3.69 GB, longest task 104 -> 107 s, peak JVM execution memory of a task 3624 -> 3557 MB; with hot keys, at 1 GB of input CPU 1050 -> 960 s, shuffle 3.91 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 772 -> 856 MB.

@@ -42,10 +42,10 @@ def similar_titles(
     mask = F.bit_or(F.when(F.col("bit") >= 0, F.expr("shiftleft(1L, bit)")).otherwise(0))
     titles = watched.groupBy("content_id").agg(F.count("*").alias("audience"), mask.alias("mask"))
 
-    overlaps = _counted_overlaps(watched.where(F.col("bit") < 0), broad_account_titles)
+    by_mask = None
     if len(broadest) >= MIN_SHARED_VIEWERS:
-        uncounted = _nearest_by_mask(materialize(titles), places, block_titles).withColumn("counted", F.lit(0))
-        overlaps = overlaps.unionByName(uncounted).groupBy("src", "dst").agg(F.max("counted").alias("counted"))
+        by_mask = _nearest_by_mask(materialize(titles), places, block_titles)
+    overlaps = _counted_overlaps(watched.where(F.col("bit") < 0), broad_account_titles, also=by_mask)
 
     shared = F.col("shared_viewers")
     candidates = with_end_columns(overlaps, titles).withColumn("shared_viewers", F.col("counted") + _shared_bits())
@@ -59,13 +59,20 @@ def similar_titles(
     )
 
 
-def _counted_overlaps(watched: DataFrame, titles_per_slice: int) -> DataFrame:
-    """How many of these accounts each two titles share. Counts are combined in the task that finds them."""
+def _counted_overlaps(watched: DataFrame, titles_per_slice: int, also: DataFrame | None) -> DataFrame:
+    """How many of these accounts each two titles share. The pairs in `also` are listed even if they share none.
+
+    Counts are combined in the task that finds them, and a pair is shuffled in one direction only.
+    """
     hot = HotKeys.find(watched, ["user_id"], rows_per_slice=titles_per_slice)
     by_account = spread_out(watched.select("user_id", "content_id"), "user_id")
     left, right = by_account.toDF("user_id", "src"), by_account.toDF("user_id", "dst")
     together = salted_join(left, right, ["user_id"], spread_by=["src"], hot=hot).where(F.col("src") < F.col("dst"))
-    return both_ways(together.groupBy("src", "dst").agg(F.count("*").alias("counted")))
+    if also is not None:
+        # These rows have no account, so they add nothing to a count.
+        unshared = also.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+        together = together.unionByName(unshared, allowMissingColumns=True)
+    return both_ways(together.groupBy("src", "dst").agg(F.count("user_id").alias("counted")))
 
 
 def _nearest_by_mask(titles: DataFrame, places: int, block_titles: int) -> DataFrame:
